@@ -1,9 +1,11 @@
 """Reading the durations of a time tracker and pricing them."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybook.functions.money import quotient
+from tallybook.functions.integers import quotient
 
 SECONDS_PER_HOUR = 3600
 
@@ -22,13 +24,15 @@ def with_hours_field(duration: Column) -> Column:
 def duration_seconds(duration: Column) -> Column:
     """Total seconds, or null if unreadable. Fields are not range-checked and a fourth is ignored."""
     text = with_hours_field(duration)
-    hours, minutes, seconds = (F.split_part(text, F.lit(":"), F.lit(n)).try_cast("long") for n in (1, 2, 3))
+    hours, minutes, seconds = (_field(text, place).try_cast("long") for place in (1, 2, 3))
     return F.when(text.rlike(_READABLE), hours * SECONDS_PER_HOUR + minutes * 60 + seconds)
 
 
 def decimal_hours(seconds: Column) -> Column:
     """Hours to three places, halves away from zero."""
-    return (seconds.cast("decimal(13,0)") / SECONDS_PER_HOUR).cast("decimal(18,3)")
+    half = F.when(seconds < 0, -SECONDS_PER_HOUR // 2).otherwise(SECONDS_PER_HOUR // 2)
+    thousandths = quotient(seconds * 1000 + half, SECONDS_PER_HOUR)
+    return (thousandths.cast("decimal(14,0)") * Decimal("0.001")).cast("decimal(18,3)")
 
 
 def fee(seconds: Column, hourly_rate: Column) -> Column:
@@ -40,7 +44,7 @@ def fee(seconds: Column, hourly_rate: Column) -> Column:
 
 def fee_label(duration: Column, hours: Column, fee_crowns: Column) -> Column:
     """The calculation in words, such as `01:30:00 = 1,5 h = 750 korun`; null without a fee."""
-    short_hours = F.translate(F.regexp_replace(hours.cast("string"), "0{1,2}$", ""), ".", ",")
+    short_hours = F.regexp_replace(hours.cast("string"), r"\.([0-9]+?)0*$", ",$1")
     return F.concat(
         with_hours_field(duration),
         F.lit(" = "),
@@ -49,3 +53,7 @@ def fee_label(duration: Column, hours: Column, fee_crowns: Column) -> Column:
         fee_crowns.cast("string"),
         F.lit(" korun"),
     )
+
+
+def _field(text: Column, place: int) -> Column:
+    return F.substring_index(F.substring_index(text, ":", place), ":", -1)

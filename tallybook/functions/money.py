@@ -24,8 +24,3 @@ def total_if(condition: Column, amount: str = "amount") -> Column:
 def whole_crowns(amount: Column) -> Column:
     """The amount truncated toward zero."""
     return amount.cast("long")
-
-
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Exact division truncated toward zero."""
-    return F.call_function("div", dividend, F.lit(divisor))

@@ -15,22 +15,22 @@ ACCOUNT = "(?<![0-9])[0-9]++/[0-9]{4}"
 
 def booked_on(line: Column | str) -> Column:
     """The line's first YYYY-MM-DD, or null if there is none or it is no valid date."""
-    return F.regexp_extract(line, f"0000-[0-9]{{2}}-[0-9]{{2}}|({ISO_DATE})", 1).try_cast("date")
+    return first_match(line, f"0000-[0-9]{{2}}-[0-9]{{2}}|({ISO_DATE})", 1).try_cast("date")
 
 
 def signed_amount(line: Column | str) -> Column:
     """The line's first signed amount with a decimal comma, or null."""
-    return F.replace(F.regexp_extract(line, SIGNED_AMOUNT, 0), F.lit(","), F.lit(".")).try_cast(AMOUNT)
+    return F.replace(first_match(line, SIGNED_AMOUNT), F.lit(","), F.lit(".")).try_cast(AMOUNT)
 
 
 def payment_ref(line: Column | str) -> Column:
     """The digits of the line's first variable symbol, leading zeros kept, or null."""
-    return F.nullif(F.regexp_extract(line, PAYMENT_REF, 1), F.lit(""))
+    return first_match(line, PAYMENT_REF, 1)
 
 
 def paid_number(line: Column | str) -> Column:
     """The line's first variable symbol as an invoice number, or null."""
-    return F.regexp_extract(line, PAYMENT_REF, 1).try_cast("long")
+    return payment_ref(line).try_cast("long")
 
 
 def other_account(line: Column | str) -> Column:

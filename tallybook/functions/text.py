@@ -22,9 +22,12 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def first_match(text: Column | str, pattern: str) -> Column:
-    """The first match of the pattern, or null."""
-    return F.regexp_substr(text, F.lit(pattern))
+def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """The first match of the pattern, or a group of it; null if there is none.
+
+    Spark would give empty text, and a failing cast of that costs an exception for every row.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
 def strip(text: Column) -> Column:

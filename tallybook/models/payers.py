@@ -40,7 +40,8 @@ def payer_identification(invoices: DataFrame, credits: DataFrame, cutoff: date)
         .select("clue", F.struct(is_word, -F.col("confidence"), "key").alias("verdict"))
     )
     clues = labelled.where(F.col("booked_on") >= cutoff).withColumn("clue", F.explode_outer(_clues()))
-    return lookup(clues, verdicts, "clue").groupBy("line", "actual_key").agg(F.min("verdict")["key"].alias("predicted_key"))
+    best = F.min("verdict")["key"].alias("predicted_key")
+    return lookup(clues, verdicts, "clue").groupBy("line", "actual_key").agg(best)
 
 
 def _clues() -> Column:

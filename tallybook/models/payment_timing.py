@@ -40,10 +40,14 @@ def late_payment_risk(invoices: DataFrame, cutoff: date, as_of: date) -> DataFra
     if min(seen_late, seen - seen_late) >= MIN_ROWS_PER_OUTCOME:
         before = Window.partitionBy("client_key").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
         known_then = monthly.withColumns({name: F.sum(name).over(before) for name in tallies})
-        examples = lookup(training, known_then, ["client_key", "month"]).select(
-            array_to_vector(F.array(*features)).alias("features"), F.col("late").cast("double").alias("label")
+        # Examples that are alike to one decimal place become one weighted row, so the fit iterates over few.
+        examples = checkpointed(
+            lookup(training, known_then, ["client_key", "month"])
+            .groupBy(F.array(*(F.rint(feature * 10) / 10 for feature in features)).alias("features"), "late")
+            .count()
+            .withColumns({"features": array_to_vector(F.col("features")), "late": F.col("late").cast("double")})
         )
-        model = LogisticRegression(maxIter=30, tol=1e-4).fit(examples)
+        model = LogisticRegression(labelCol="late", weightCol="count", maxIter=30, tol=1e-4).fit(examples)
         intercept, weights = model.intercept, model.coefficients.toArray().tolist()
 
     known_now = monthly.groupBy("client_key").agg(*(F.sum(name).alias(name) for name in tallies))

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.money import or_zero, quotient, total, total_if
+from tallybook.functions.integers import quotient
+from tallybook.functions.money import or_zero, total, total_if
+from tallybook.functions.text import first_match
 from tallybook.operators import graph, ledger
 from tallybook.operators.ordered import numbered, running_totals, with_previous
 from tallybook.operators.relational import flag_matches, lookup, where_present, with_single_row
@@ -183,7 +185,7 @@ def monetary_unit_sample(invoices: DataFrame, points: int) -> DataFrame:
 
 def correction_chains(invoices: DataFrame) -> DataFrame:
     """Credit notes and corrections traced back to the invoice they amend, with the chain's net amount."""
-    named = F.regexp_extract("description", AMENDED_NUMBER, 1).try_cast("long")
+    named = first_match("description", AMENDED_NUMBER, 1).try_cast("long")
     book = checkpointed(ledger.one_row_per_number(invoices.withColumn("parent", named), "parent", "amount"))
     amending = book.where(F.col("parent") < F.col("invoice_no")).withColumnRenamed("invoice_no", "node")
     parents = book.select(F.col("invoice_no").alias("parent"), F.col("amount").alias("parent_amount"))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import quarter_end
-from tallybook.functions.money import quotient, total, whole_crowns
+from tallybook.functions.integers import quotient
+from tallybook.functions.money import total, whole_crowns
 from tallybook.operators import ledger
 from tallybook.operators.ordered import running_totals
 from tallybook.operators.periods import fill_periods
-from tallybook.operators.relational import lookup, where_present, with_single_row
+from tallybook.operators.relational import where_present, with_single_row
 from tallybook.operators.revenue import TRAILING_MONTHS
 from tallybook.session import checkpointed
 
@@ -65,7 +66,7 @@ def top_clients_per_quarter(invoices: DataFrame, clients: DataFrame, top: int) -
         .withColumn("size_rank", F.row_number().over(by_size))
         .where(F.col("size_rank") <= top)
     )
-    named = lookup(largest, ledger.one_row_per_client(clients, "client_name"), "client_key")
+    named = ledger.with_client_details(largest, clients, "client_name")
     return named.select("period_end", "size_rank", "client_key", "client_name", "revenue")
 
 

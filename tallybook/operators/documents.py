@@ -60,14 +60,10 @@ def text_fields() -> dict[str, Column]:
     }
 
 
-def document_text_fields(invoices: DataFrame, clients: DataFrame) -> DataFrame:
-    """The `text_fields` of every invoice."""
-    rows = lookup(
-        ledger.one_row_per_number(invoices, "client_key", "description", "issued_on", "due_on"),
-        ledger.one_row_per_client(clients, "client_name"),
-        "client_key",
-    )
-    return rows.select("invoice_no", *(text.alias(name) for name, text in text_fields().items()))
+def select_text_fields(rows: DataFrame, *names: str) -> DataFrame:
+    """Each row's number and the named `text_fields`."""
+    fields = text_fields()
+    return rows.select("invoice_no", *(fields[name].alias(name) for name in names))
 
 
 def thank_you_notes(invoices: DataFrame, history: DataFrame, issuer: DataFrame) -> DataFrame:
@@ -128,7 +124,7 @@ def changed_documents(
     The details appear only in the addressee block, so the comparison is made once per client, and only the
     invoices of clients whose block differs are resolved and composed.
     """
-    before = lookup(updates.select("client_key"), ledger.one_row_per_client(clients), "client_key").select(
+    before = ledger.with_client_details(updates.select("client_key"), clients).select(
         "client_key", _addressee().alias("printed_before")
     )
     readdressed = checkpointed(

@@ -42,8 +42,8 @@ def trace_roots(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The lowest node, `root`, of the component of each `node`, from undirected `(node, neighbour)` rows.
 
-    Roots themselves get no row. Every node hooks onto its lowest neighbour, the resulting trees are contracted
-    to their roots, and what is left of the edges is treated alike. Two such steps at least halve the nodes.
+    Roots themselves get no row. Every node hooks onto its lowest neighbour, the resulting trees are collapsed
+    into their roots, and what is left of the edges is treated alike. Two such steps at least halve the nodes.
     """
     members = edges.select("node", F.col("neighbour").alias("root")).limit(0)
     edges = _downward(edges)

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.relational import first_per_key, flag_matches, full_outer, lookup, with_single_row
+from tallybook.operators.relational import fan_out, first_per_key, flag_matches, full_outer, lookup, with_single_row
 from tallybook.schemas import CLIENT_DETAILS
 
 log = logging.getLogger(__name__)
@@ -19,12 +19,12 @@ _INVOICE_VALUES = ("issued_on", "due_on", "client_key", "description", "amount")
 
 def join_clients(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     """Invoices with client details, keeping unknown clients' invoices and clients without invoices."""
-    return full_outer(invoices, clients, "client_key")
+    return full_outer(invoices, clients, "client_key", "row_id")
 
 
-def join_history(rows: DataFrame, history: DataFrame) -> DataFrame:
+def join_history(clients: DataFrame, history: DataFrame) -> DataFrame:
     """Add when each cooperation began, keeping the rows of both sides that have no partner."""
-    return full_outer(rows, history, "client_key")
+    return full_outer(clients, history, "client_key", "client_row")
 
 
 def assemble_ledger(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def assemble_ledger(invoices: DataFrame, clients: DataFrame, history: DataFrame)
 
 def per_register_row(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     """Each invoice once per register row of its client, as the ledger holds it, or once without one."""
-    return lookup(invoices, clients, "client_key")
+    return fan_out(invoices, clients, "client_key", "row_id")
 
 
 def repeated_numbers(rows: DataFrame) -> DataFrame:
@@ -88,6 +88,11 @@ def one_row_per_client(clients: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(rows, "client_key", ["client_row"]).drop("client_row")
 
 
+def with_client_details(rows: DataFrame, clients: DataFrame, *columns: str) -> DataFrame:
+    """Add the details (all, or the named `columns`) of the client's first register row."""
+    return lookup(rows, one_row_per_client(clients, *columns), "client_key")
+
+
 def cooperation_starts(history: DataFrame) -> DataFrame:
     """Each client key with the `started_on` of its first history row, even if that is null."""
     return history.groupBy("client_key").agg(F.min_by("started_on", "history_row").alias("started_on"))

@@ -6,7 +6,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.money import quotient, total
+from tallybook.functions.integers import bit, quotient
+from tallybook.functions.money import total
 from tallybook.functions.text import LINE_MARK, digest
 from tallybook.operators import graph, ledger
 from tallybook.operators.relational import lookup, where_present
@@ -88,8 +89,8 @@ def client_entity_groups(clients: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
     revenue = invoices.groupBy("client_key").agg(F.sum("amount").alias("revenue"))
-    keys = register.select("client_key").distinct().join(revenue, "client_key", "left")
-    keys = checkpointed(graph.replace_with_root(keys.withColumn("entity_key", F.col("client_key")), "entity_key", members))
+    keys = register.select("client_key").distinct().withColumn("entity_key", F.col("client_key"))
+    keys = checkpointed(graph.replace_with_root(keys.join(revenue, "client_key", "left"), "entity_key", members))
     entities = keys.groupBy("entity_key").agg(
         F.count("*").alias("entity_size"), total("revenue").alias("entity_revenue")
     )
@@ -123,7 +124,7 @@ def similar_client_names(clients: DataFrame, min_similarity: float) -> DataFrame
         .select("spelling", "keys", "other", (F.col("shared") / either).alias("similarity"))
     )
     equal = spellings.where(F.col("keys") > 1).select("spelling", "keys", "spelling", F.lit(1.0))
-    return _key_pairs(similar.union(equal), keys.select("spelling", "client_key"))
+    return _key_pairs(checkpointed(similar.union(equal)), keys.select("spelling", "client_key"))
 
 
 def _rarest_first(spellings: DataFrame) -> DataFrame:
@@ -141,36 +142,42 @@ def _candidate_pairs(spellings: DataFrame, threshold: Fraction) -> DataFrame:
 
     Two similar sets differ in so few trigrams that their two rarest common ones lie near the front of both
     (Xiao et al. 2008; Wang et al. 2012). Common trigrams, such as those of legal forms, never reach the join.
+    Each trigram also flips one bit of a 64-bit word; sets differ at least as much as their words do, which
+    rules out nearly every remaining false pair inside the join (Sandes et al. 2020).
     """
     size = F.size("trigrams")
     overlap_share = threshold / (1 + threshold)
-    is_long = size > LONG_NAME
-    shorter = _signatures(spellings, _share_of(size, 2 * overlap_share), pairs=~is_long, singles=is_long)
+    shorter = _signatures(spellings, _share_of(size, 2 * overlap_share), pairs=size <= LONG_NAME)
     overlap = _share_of(size, threshold)
-    longer = _signatures(spellings, overlap, pairs=overlap <= LONG_NAME, singles=is_long)
+    longer = _signatures(spellings, overlap, pairs=overlap <= LONG_NAME)
 
     needed = _share_of(F.col("size") + F.col("other_size"), overlap_share)
     in_order = (F.col("size") < F.col("other_size")) | (
         (F.col("size") == F.col("other_size")) & (F.col("spelling") < F.col("other"))
     )
+    differences = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap")))
     return (
-        shorter.join(longer.toDF("signature", "other", "other_size", "other_reach"), "signature")
+        shorter.join(longer.toDF("signature", "other", "other_bitmap", "other_size", "other_reach"), "signature")
+        .where(differences <= F.col("size") + F.col("other_size") - 2 * needed)
         .where(in_order & (F.least("reach", "other_reach") >= needed))
         .select("spelling", "other")
         .distinct()
     )
 
 
-def _signatures(spellings: DataFrame, overlap: Column, pairs: Column, singles: Column) -> DataFrame:
+def _signatures(spellings: DataFrame, overlap: Column, pairs: Column) -> DataFrame:
     """The pairs or single trigrams that can open an overlap of the given size, and the most it can `reach`."""
     size, first, last = F.size("trigrams"), F.col("first"), F.col("last")
+    bitmap = F.aggregate("trigrams", F.lit(0).cast("long"), lambda word, trigram: word.bitwiseXOR(bit(F.hash(trigram))))
     return (
-        spellings.withColumn("last", F.explode(F.sequence(F.lit(0), F.least(size - overlap + 1, size - 1))))
+        spellings.withColumn("bitmap", bitmap)
+        .withColumn("last", F.explode(F.sequence(F.lit(0), F.least(size - overlap + 1, size - 1))))
         .withColumn("first", F.explode(F.sequence(F.when(pairs, 0).otherwise(last), last)))
-        .where((first < last) | singles)
+        .where((first < last) | (size > LONG_NAME) | (overlap < 2))
         .select(
             F.xxhash64(F.get("trigrams", first), F.get("trigrams", last)).alias("signature"),
             "spelling",
+            "bitmap",
             size.alias("size"),
             (size - last + (first < last).cast("int")).alias("reach"),
         )

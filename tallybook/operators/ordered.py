@@ -1,21 +1,23 @@
 """Running totals and look-backs over groups of any size, up to a whole table.
 
-A plain window sends each group to one task. Here the rows are cut, in sort order, into slices of about
-equal size, so that a large group spans many of them. Each slice runs its own window and then adds what the
-earlier slices of its group contribute. Only a group that lies on a cut has anything to carry over, so the
-table of carries has at most two rows per slice, whatever the size of the input.
+A plain window sends each group to one task. Here a small sample of the rows finds the large groups and cuts
+them, in sort order, into slices of similar size. Each slice runs its own window and then adds what the earlier
+slices of its group contribute. That table of carries has one row per slice, whatever the size of the input.
+The sample only steers the work; it has no effect on the result.
 
-`order` names ascending columns and must tell the rows of a group apart. The input is read three times
-(to find the cuts, the carries and the result), so an expensive one should be checkpointed first.
+`order` names ascending columns and must tell the rows of a group apart. The input is read up to three times
+(for the cuts, the carries and the result), so an expensive one should be checkpointed first.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallybook.operators.relational import lookup
+from tallybook.operators.relational import lookup, with_computed
 from tallybook.session import parallelism
 
 SLICES_PER_TASK = 8
@@ -31,7 +33,15 @@ class _Fold(NamedTuple):
     merge: Callable[[Column, Column], Column]
 
 
-_SUM = _Fold(F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
+class _Cuts(NamedTuple):
+    """A sorted array literal of row positions, its length, and the test for a row of a group that is cut."""
+
+    positions: Column
+    length: int
+    in_large_group: Column
+
+
+_SUM = _Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
 _MAX = _Fold(F.max, F.greatest)
 
 
@@ -69,51 +79,54 @@ def _fold_in_order(
     terms: dict[str, Column],
     up_to: int,
 ) -> DataFrame:
-    group_key = F.struct(*group) if group else F.lit(0)
-    position = F.struct(group_key.alias("group_key"), F.struct(*order).alias("order_key"))
-    cut_count = min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_CUTS)
-    cuts = _draw_cuts(rows, position, cut_count)
-    sliced = rows.withColumn(_SLICE, _cuts_below(position, cuts, cut_count))
-
-    adjoining_groups = F.transform(
-        F.slice(cuts, F.greatest(F.col(_SLICE), F.lit(1)), 2), lambda cut: cut["group_key"]
-    )
+    def folded(part: DataFrame, *partition: str) -> DataFrame:
+        window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, up_to)
+        return part.withColumns({name: fold.aggregate(term).over(window) for name, term in terms.items()})
+
+    position = F.struct(*group, *order)
+    cuts = _draw_cuts(rows, position, group)
+    if cuts.length == 0:
+        return folded(rows, *group)
+
     earlier_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (fold.aggregate(F.col(name)).over(earlier_slices).alias(f"_carried_{name}") for name in terms)
+    sliced = _with_slice(rows, position, cuts)
     carries = (
-        (sliced.where(F.array_contains(adjoining_groups, group_key)) if group else sliced)
+        sliced.where(cuts.in_large_group)
         .groupBy(_SLICE, *group)
         .agg(*(fold.aggregate(term).alias(name) for name, term in terms.items()))
-        .select(
-            _SLICE,
-            *group,
-            *(fold.aggregate(F.col(name)).over(earlier_slices).alias(f"_carried_{name}") for name in terms),
-        )
+        .select(_SLICE, *group, *carried)
     )
-
-    in_slice = Window.partitionBy(_SLICE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, up_to)
-    local = sliced.withColumns({name: fold.aggregate(term).over(in_slice) for name, term in terms.items()})
-    return lookup(local, F.broadcast(carries), [_SLICE, *group]).select(
+    return lookup(folded(sliced, _SLICE, *group), F.broadcast(carries), [_SLICE, *group]).select(
         *rows.columns, *(fold.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name in terms)
     )
 
 
-def _draw_cuts(rows: DataFrame, position: Column, count: int) -> Column:
-    """At most `count` positions, drawn evenly from the rows by hash, as a sorted array literal."""
+def _draw_cuts(rows: DataFrame, position: Column, group: Sequence[str]) -> _Cuts:
+    """Draw one row from each of a fixed number of hash buckets. A group that is drawn twice is large."""
+    buckets = min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_CUTS) - 1
+    group_id = F.xxhash64(*group) if group else F.lit(0)
     drawn = (
         rows.select(position.alias("position"), F.xxhash64(position).alias("lot"))
-        .groupBy(F.pmod("lot", F.lit(count)))
+        .groupBy(F.pmod("lot", F.lit(buckets)))
         .agg(F.min_by("position", "lot").alias("position"))
-        .agg(F.sort_array(F.collect_list("position")).alias("cuts"))
-    )
-    as_json = drawn.select(F.to_json("cuts")).first()[0]
-    return F.from_json(F.lit(as_json), drawn.schema["cuts"].dataType)
-
-
-def _cuts_below(position: Column, cuts: Column, count: int) -> Column:
-    """Binary search: how many of the cuts lie strictly below the position."""
-    steps = F.lit([1 << power for power in reversed(range(count.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts, below + step - 1) < position, below + step).otherwise(below),
+        .select("position.*")
+        .orderBy(position)
+        .limit(buckets)
+        .select(group_id, F.to_json(position))
+        .collect()
     )
+    large = {drawn_id for drawn_id, times in Counter(drawn_id for drawn_id, _ in drawn).items() if times > 1}
+    kept = [text for drawn_id, text in drawn if drawn_id in large]
+    array_type = ArrayType(rows.select(position).schema[0].dataType)
+    return _Cuts(F.from_json(F.lit(f"[{','.join(kept)}]"), array_type), len(kept), group_id.isin(sorted(large)))
+
+
+def _with_slice(rows: DataFrame, position: Column, cuts: _Cuts) -> DataFrame:
+    """Add the number of cuts below each row of a large group, by a binary search that Spark can compile."""
+    below = F.col("_below")
+    searched = rows.withColumns({"_large": cuts.in_large_group, "_below": F.lit(0)})
+    for step in (1 << power for power in reversed(range(cuts.length.bit_length()))):
+        is_beyond = F.col("_large") & (F.get(cuts.positions, below + (step - 1)) < position)
+        searched = searched.withColumn("_below", below + F.when(is_beyond, step).otherwise(0))
+    return with_computed(searched, **{_SLICE: below}).drop("_large", "_below")

@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.money import quotient, total, total_if
+from tallybook.functions.integers import quotient
+from tallybook.functions.money import total, total_if
 from tallybook.operators import ledger
 from tallybook.operators.mentions import mentions, number_ranges
 from tallybook.operators.ordered import numbered
@@ -42,6 +43,11 @@ def mentioned_numbers(lines: DataFrame, like: DataFrame) -> DataFrame:
     return mentions(lines.select("line"), number_ranges(like)).select("invoice_no")
 
 
+def mentioned_rows(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows whose number occurs in the lines."""
+    return ledger.rows_of_numbers(rows, mentioned_numbers(lines, rows).distinct())
+
+
 def unpaid_rows(invoices: DataFrame, paid: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
     """The overdue rows with no sign of payment. Both kinds of sign are pooled, so one join does the work."""
     rows = overdue(invoices, as_of)
@@ -91,11 +97,8 @@ def payment_reminders(unpaid: DataFrame, clients: DataFrame, page_size: int = RE
             total("amount").alias("page_total"),
         )
     )
-    debtors = lookup(
-        owed.groupBy("client_key").agg(total("amount").alias("client_total")),
-        ledger.one_row_per_client(clients, "client_name", "address"),
-        "client_key",
-    )
+    debts = owed.groupBy("client_key").agg(total("amount").alias("client_total"))
+    debtors = ledger.with_client_details(debts, clients, "client_name", "address")
     return lookup(pages, debtors, "client_key").select(
         "client_key", "page_no", "client_name", "address", "invoice_numbers", "page_total", "client_total"
     )

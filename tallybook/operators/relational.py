@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.session import parallelism
+
 
 def all_present(*columns: Column | str) -> Column:
     """Whether none of the columns is null."""
@@ -31,14 +33,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def full_outer(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def fan_out(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A `lookup` in a table whose keys repeat, so that a row comes back once per match.
+
+    All rows that lack a key match each other. That makes a large result out of few bytes, which Spark does not
+    recognise as skew, so those rows are salted by `row_id` and the table's are repeated for every salt.
+    """
+    salts = F.when(F.col(key).isNull(), parallelism(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [key, "_salt"]).drop("_salt")
+
+
+def full_outer(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
     """Full outer join in which a null key matches a null key.
 
-    Spark can neither broadcast nor split a full outer join, so this is a `lookup` plus the rows of `table`
+    Spark can neither broadcast nor split a full outer join, so this is a `fan_out` plus the rows of `table`
     that nothing refers to.
     """
     unreferenced = lookup(table, rows.select(key).distinct(), key, "left_anti")
-    return lookup(rows, table, key).unionByName(unreferenced, allowMissingColumns=True)
+    return fan_out(rows, table, key, row_id).unionByName(unreferenced, allowMissingColumns=True)
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:

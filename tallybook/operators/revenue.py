@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import quarter_end, year_end
-from tallybook.functions.money import or_zero, quotient, total, total_if, whole_crowns
+from tallybook.functions.integers import quotient
+from tallybook.functions.money import or_zero, total, total_if, whole_crowns
 from tallybook.operators import ledger
 from tallybook.operators.periods import MONTH, QUARTER, YEAR, fill_periods
 from tallybook.operators.relational import lookup

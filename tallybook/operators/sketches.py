@@ -3,10 +3,11 @@
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import quarter_end, year_end
+from tallybook.functions.integers import bit
 from tallybook.operators import receivables
 from tallybook.operators.relational import lookup, where_present
 
@@ -99,19 +100,15 @@ def unpaid_screen(invoices: DataFrame, paid: DataFrame, lines: DataFrame, as_of:
     anything moves. That takes less room than a Bloom filter would and, unlike one, misses nothing.
     """
     rows = receivables.overdue(invoices, as_of)
-    word = F.shiftright("invoice_no", 6)
+    word, own_bit = F.shiftright("invoice_no", 6), bit(F.col("invoice_no"))
     bitmap = (
         paid.select("invoice_no")
         .union(receivables.mentioned_numbers(lines, rows))
         .groupBy(word.alias("word"))
-        .agg(F.bit_or(_own_bit()).alias("bits"))
+        .agg(F.bit_or(own_bit).alias("bits"))
     )
     return (
         lookup(rows.withColumn("word", word), bitmap, "word")
-        .where(F.coalesce(F.col("bits").bitwiseAND(_own_bit()), F.lit(0)) == 0)
+        .where(F.coalesce(F.col("bits").bitwiseAND(own_bit), F.lit(0)) == 0)
         .select("row_id", "invoice_no", "client_key", "amount")
     )
-
-
-def _own_bit() -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.col("invoice_no").bitwiseAND(63).cast("int"))

@@ -94,11 +94,11 @@ def close_books_run(
     books, outputs = Books(spark, input_dir), Outputs(spark, output_dir)
     inputs = sorted({table for job in jobs for table in OUTPUTS[job].reads})
     books.check(inputs)
-    versions = {table: books.version(table) for table in inputs}
+    versions = books.versions(inputs)
 
     def publish(job: str) -> DataFrame:
         table = outputs.table(job)
-        label = " ".join([as_of.isoformat(), *(versions[name] for name in OUTPUTS[job].reads)])
+        label = f"as of {as_of} from {[versions[name] for name in OUTPUTS[job].reads]}"
         if table.last_label() == label:
             log.info("%s is up to date", job)
             return table.read()

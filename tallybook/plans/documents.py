@@ -102,27 +102,31 @@ def multi_item_invoices(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def document_text_fields(spark: SparkSession, input_dir: str) -> DataFrame:
     """Preview each invoice's printed client name, description, dates and heading underline."""
-    return _text_fields(spark, input_dir).drop("document_name")
+    rows = _with_client_name(Books(spark, input_dir), "description", "issued_on", "due_on")
+    return documents.select_text_fields(rows, "name_text", "description_text", "issued_text", "due_text", "underline")
 
 
 def split_marked_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Preview each invoice's client name, broken at its line marks."""
-    return _text_fields(spark, input_dir).select("invoice_no", "name_text")
+    return documents.select_text_fields(_with_client_name(Books(spark, input_dir)), "name_text")
 
 
 def wrap_descriptions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Preview how each invoice's description is broken into lines."""
-    return _text_fields(spark, input_dir).select("invoice_no", "description_text")
+    rows = ledger.one_row_per_number(Books(spark, input_dir).invoices, "description")
+    return documents.select_text_fields(rows, "description_text")
 
 
 def format_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Preview each invoice's printed issue and due date."""
-    return _text_fields(spark, input_dir).select("invoice_no", "issued_text", "due_text")
+    rows = ledger.one_row_per_number(Books(spark, input_dir).invoices, "issued_on", "due_on")
+    return documents.select_text_fields(rows, "issued_text", "due_text")
 
 
 def document_headings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Preview each invoice's document name and heading underline."""
-    return _text_fields(spark, input_dir).select("invoice_no", "document_name", "underline")
+    rows = ledger.one_row_per_number(Books(spark, input_dir).invoices, "client_key")
+    return documents.select_text_fields(rows, "document_name", "underline")
 
 
 def thank_you_notes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -149,9 +153,9 @@ def _documents_of(invoices: DataFrame, books: Books) -> DataFrame:
     return documents.invoice_documents(invoices, books.clients, books.history, books.issuer)
 
 
-def _text_fields(spark: SparkSession, input_dir: str) -> DataFrame:
-    books = Books(spark, input_dir)
-    return documents.document_text_fields(books.invoices, books.clients)
+def _with_client_name(books: Books, *columns: str) -> DataFrame:
+    rows = ledger.one_row_per_number(books.invoices, "client_key", *columns)
+    return ledger.with_client_details(rows, books.clients, "client_name")
 
 
 def _notes(spark: SparkSession, input_dir: str) -> DataFrame:

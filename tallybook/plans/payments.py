@@ -14,8 +14,8 @@ def statement_transactions(spark: SparkSession, input_dir: str, output_dir: str
     outputs = Outputs(spark, output_dir)
     dated = F.col("booked_on").isNotNull()
     with cached(payments.lines_with_amount(Books(spark, input_dir).statement_lines)) as lines:
-        undated = lines.where(~dated).select("file_name", "line_no", F.lit("booked_on").alias("problem"), "line", "copies")
-        outputs.quarantine("transactions").replace(undated)
+        undated = lines.where(~dated).select("file_name", "line_no", "line", "copies")
+        outputs.quarantine("transactions").replace(undated.withColumn("problem", F.lit("booked_on")))
         return outputs.table("transactions").replace(lines.where(dated).drop("line"))
 
 
@@ -45,7 +45,8 @@ def monthly_open_receivables(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def client_payment_delays(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how early or late each client pays."""
-    return payments.client_payment_delays(*_invoices_and_credits(spark, input_dir))
+    books = Books(spark, input_dir)
+    return payments.client_payment_delays(books.invoices, payments.credit_lines(books.statement_lines))
 
 
 def settlement_groups(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ def valid_date(text: str) -> str:
 
 PARSED_LINE = f"""parsed_line AS (
     SELECT line, {valid_date("date_text")} AS booked_on,
-           try_cast(replace(regexp_extract(line, '[+-][0-9]{{1,12}},[0-9]{{2}}'), ',', '.') AS DECIMAL(18, 2)) AS amount,
+           try_cast(replace(regexp_extract(line, '[+-][0-9]{{1,12}},[0-9]{{2}}'), ',', '.') AS DECIMAL(18, 2))
+               AS amount,
            nullif(regexp_extract(line, 'VS:([0-9]+)', 1), '') AS payment_ref
     FROM (SELECT DISTINCT line, regexp_extract(line, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS date_text
           FROM statement_lines))"""

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -27,6 +29,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a `with` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks this session is set up to spread one stage over."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -39,10 +57,10 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallybook-"))
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tallybook-"))
     return context.getCheckpointDir()
 
 
@@ -57,13 +75,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Like `checkpointed`, but as a Parquet table, which `spark` (by default the same session) reads back.
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table.
 
     Loops need this form: a checkpoint inherits the size estimate of its plan, and estimates multiply with
     every join, whereas a written table reports its true size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

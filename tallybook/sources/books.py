@@ -1,7 +1,7 @@
 """The input tables of one issuer, read with their declared schemas."""
 
-from collections.abc import Iterable
-from functools import cached_property
+from collections.abc import Iterable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,22 +59,24 @@ class Books:
         return self.read("issuer_profile")
 
     def has(self, name: str) -> bool:
-        return self._files.exists(self._parquet(name)) or self._stored(name).exists()
+        return self._is_plain(name) or self._stored(name).exists()
 
     def read(self, name: str) -> DataFrame:
-        if self._files.exists(self._parquet(name)):
+        if self._is_plain(name):
             return self.spark.read.schema(TABLES[name]).parquet(self._parquet(name))
-        if name in OPTIONAL_TABLES and not self.has(name):
+        if self._stored(name).exists():
+            return self._stored(name).read()
+        if name in OPTIONAL_TABLES:
             return empty_table(self.spark, name)
-        return self._stored(name).read()
+        raise FileNotFoundError(f"{self.folder} has no table {name}")
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of `<name>.parquet` as a stream, which picks up every file that is added to it."""
+        if not self._is_plain(name):
+            raise FileNotFoundError(f"{self.folder} has no {name}.parquet to follow")
         reader = self.spark.readStream.schema(TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if not self._files.exists(self._parquet(name)):
-            raise FileNotFoundError(f"No table to follow at {self._parquet(name)}")
         # As a pattern, the path may also be a single file, which a file stream otherwise refuses.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
@@ -84,22 +86,31 @@ class Books:
         if problems:
             raise ValueError(f"The books in {self.folder} cannot be used: {'; '.join(problems)}")
 
-    def version(self, name: str) -> str:
-        """A short text that changes whenever a file of the table is added, removed or rewritten."""
-        in_parquet = self._files.exists(self._parquet(name))
-        return self._files.fingerprint(self._parquet(name) if in_parquet else self._stored(name).path)
+    def versions(self, names: Sequence[str]) -> dict[str, int]:
+        """For each table, a number that changes when one of its files is added, removed or rewritten."""
+        paths = {name: self._parquet(name) if self._is_plain(name) else self._stored(name).path for name in names}
+        # This source does not open a file unless its content is asked for.
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        stamp = F.xxhash64("path", "length", "modificationTime").alias("stamp")
+        stamps = (files.load(paths[name]).select(F.lit(name).alias("name"), stamp) for name in filter(self.has, names))
+        found = reduce(DataFrame.union, stamps).groupBy("name").agg(F.bit_xor("stamp")).collect()
+        return dict.fromkeys(names, 0) | dict(found)
 
     def _problems(self, name: str) -> list[str]:
         if not self.has(name):
             return [] if name in OPTIONAL_TABLES else [f"{name} is missing"]
-        in_parquet = self._files.exists(self._parquet(name))
-        found = dict((self.spark.read.parquet(self._parquet(name)) if in_parquet else self.read(name)).dtypes)
+        as_written = self.spark.read.parquet(self._parquet(name)) if self._is_plain(name) else self.read(name)
+        found = dict(as_written.dtypes)
+        expected = {field.name: field.dataType.simpleString() for field in TABLES[name]}
         return [
-            f"{name}.{field.name} is {found.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
-            for field in TABLES[name]
-            if found.get(field.name) != field.dataType.simpleString()
+            f"{name}.{column} is {found.get(column, 'missing')}, expected {data_type}"
+            for column, data_type in expected.items()
+            if found.get(column) != data_type
         ]
 
+    def _is_plain(self, name: str) -> bool:
+        return self._files.exists(self._parquet(name))
+
     def _parquet(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -17,6 +17,17 @@ from tallybook.sources.inbox import Inbox
 # A CSV file with quoted line feeds is read by a single task, so exported files are kept to this size.
 RECORDS_PER_FILE = 250_000
 
+# RFC 4180. Spark's defaults would escape with backslashes and trim the values.
+_EXPORT_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def _number(text: Column) -> Column:
     return F.when(matches(text, "[0-9]{1,18}"), text.try_cast("long"))
@@ -66,14 +77,15 @@ def read_records(inbox: Inbox, kind: str) -> DataFrame:
     """
     layout = LAYOUTS[kind]
     fields, header = F.col("fields"), F.col("header")
-    records = with_computed(inbox.csv_records(kind), fields=csv.fields(F.col("record")))
-    records = with_computed(
-        records, **{f"{c.name}_field": F.get(fields, (F.array_position(header, c.header) - 1).cast("int")) for c in layout}
+    places = {c.name: (F.array_position(header, c.header) - 1).cast("int") for c in layout}
+    records = (
+        with_computed(inbox.csv_records(kind), fields=csv.fields(F.col("record")))
+        .withColumns({f"{c.name}_text": F.get(fields, places[c.name]) for c in layout})
+        .withColumns({f"{c.name}_text": csv.field_value(F.col(f"{c.name}_text")) for c in layout})
     )
-    records = with_computed(records, **{f"{c.name}_text": csv.field_value(F.col(f"{c.name}_field")) for c in layout})
     records = with_computed(records, **{c.name: c.parse(F.col(f"{c.name}_text")) for c in layout})
 
-    malformed = (F.when(F.col(f"{c.name}_text").isNotNull() & F.col(c.name).isNull(), c.name) for c in layout)
+    malformed = (F.when(F.col(c.name).isNull() & F.col(f"{c.name}_text").isNotNull(), c.name) for c in layout)
     problem = F.coalesce(F.when(F.size(fields) != F.size(header), "field_count"), *malformed)
     return records.withColumn("problem", problem).select(
         "file_name",
@@ -104,22 +116,12 @@ def write_yearly_books(invoices: DataFrame, folder: str) -> None:
     """Write the invoices as CSV, in one `book=<year>` subfolder per year of issue and one `book=undated`."""
     book = F.coalesce(F.year("issued_on").cast("string"), F.lit("undated"))
     rows = invoices.select(*(F.col(c.name).alias(c.header) for c in LAYOUTS["invoices"]), book.alias("book"))
-    rows.write.partitionBy("book").option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
-        folder,
-        header=True,
-        escape='"',
-        lineSep="\n",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    rows.write.partitionBy("book").options(maxRecordsPerFile=RECORDS_PER_FILE, **_EXPORT_DIALECT).csv(folder)
 
 
 def read_yearly_books(spark: SparkSession, folder: str) -> DataFrame:
     """Read what `write_yearly_books` wrote as one table, with each row's `book`."""
     layout = LAYOUTS["invoices"]
     schema = StructType([StructField(c.header, TABLES["invoices"][c.name].dataType) for c in layout])
-    books = spark.read.csv(
-        folder, schema.add("book", "string"), header=True, escape='"', lineSep="\n", multiLine=True, mode="FAILFAST"
-    )
-    return books.select("book", *(F.col(c.header).alias(c.name) for c in layout))
+    reader = spark.read.schema(schema.add("book", "string")).options(multiLine=True, **_EXPORT_DIALECT)
+    return reader.csv(folder, mode="FAILFAST").select("book", *(F.col(c.header).alias(c.name) for c in layout))

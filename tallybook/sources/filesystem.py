@@ -1,7 +1,5 @@
 """The few file operations that DataFrames do not offer, on any storage that Spark can reach."""
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 
@@ -26,16 +24,6 @@ class FileSystem:
         """The sorted paths that match."""
         return sorted(found.getPath().toString() for found in self._fs.globStatus(self._path(pattern)) or ())
 
-    def fingerprint(self, path: str) -> str:
-        """A digest of the names, sizes and modification times of all files at or below the path."""
-        summary = hashlib.sha256()
-        if self.exists(path):
-            listing = self._fs.listFiles(self._path(path), True)
-            while listing.hasNext():
-                file = listing.next()
-                summary.update(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}\n".encode())
-        return summary.hexdigest()[:16]
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

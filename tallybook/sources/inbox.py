@@ -98,11 +98,12 @@ class FolderInbox:
         self._depth = FileSystem(spark, folder).absolute(folder).rstrip("/").count("/")
 
     def whole_files(self, kind: str) -> DataFrame:
-        text = self._text(kind, wholetext=True, pathGlobFilter=f"*.{EXTENSIONS[kind]}")
+        extension = EXTENSIONS[kind]
+        text = self._text(kind, wholetext=True, pathGlobFilter=f"*.{{{extension},{extension.upper()}}}")
         files = text.select("file_name", "received_at", F.col("value").alias("file_text"))
         # Spark lists empty files but does not scan them.
         listed = self._spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
-        names = listed.where(self._kind(F.col("uri")) == kind).select(_file_name(F.col("uri")))
+        names = listed.where(self._kind(F.col("uri")) == kind).select(self._file_name(F.col("uri")))
         return names.join(files, "file_name", "left").fillna({"file_text": ""})
 
     def csv_records(self, kind: str) -> DataFrame:
@@ -143,24 +144,25 @@ class FolderInbox:
         text = self._spark.read.text(self._folder, recursiveFileLookup=True, **options)
         uri = F.col("_metadata.file_path")
         return text.where(self._kind(uri) == kind).select(
-            _file_name(uri),
+            self._file_name(uri),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
             F.col("_metadata.file_block_start").alias("split"),
             "value",
         )
 
     def _kind(self, uri: Column) -> Column:
-        relative = F.regexp_replace(uri, rf"\A[^/]*(//[^/]*)?(/[^/]+){{0,{self._depth}}}/", "")
+        relative = self._relative(uri)
         if self._unnamed_kind == "statement":
             return F.when(~relative.contains("/"), "statement")
-        unnamed = (self._unnamed_kind, rf"[^/]*\.{EXTENSIONS[self._unnamed_kind]}")
-        return F.coalesce(*(F.when(matches(relative, name), kind) for kind, name in (*FILE_NAMES.items(), unnamed)))
+        patterns = [*FILE_NAMES.items(), (self._unnamed_kind, rf"[^/]*\.{EXTENSIONS[self._unnamed_kind]}")]
+        return F.coalesce(*(F.when(matches(relative, f"(?i){pattern}"), kind) for kind, pattern in patterns))
 
+    def _file_name(self, uri: Column) -> Column:
+        # A plus in a path is literal, but `url_decode` would read it as a space.
+        return F.url_decode(F.replace(self._relative(uri), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
-def _file_name(uri: Column) -> Column:
-    # A plus in a path is literal, but `url_decode` would read it as a space.
-    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    def _relative(self, uri: Column) -> Column:
+        return F.regexp_replace(uri, rf"\A[^/]*(//[^/]*)?(/[^/]+){{0,{self._depth}}}/", "")
 
 
 def _count_in_file(lines: DataFrame, name: str, count: Column) -> DataFrame:

@@ -52,11 +52,11 @@ def read_issuer_configs(inbox: Inbox) -> DataFrame:
     issuer = F.when(F.size("values") == 2, F.get("values", 0))[ISSUER_MEMBER]
     details = {name: issuer[member] for member, name in ISSUER_DETAILS.items()}
     retirement = F.coalesce(issuer[RETIREMENT_MEMBER], F.lit(""))
-    retires_on = strict_date(retirement)
-    is_valid = all_present(*details.values()) & ((retirement == "") | retires_on.isNotNull())
+    is_valid = all_present(*details.values()) & ((retirement == "") | strict_date(retirement).isNotNull())
+    details["retires_on"] = strict_date(retirement)
     return files.withColumn("is_valid", is_valid).select(
         "file_name",
-        *(F.when(F.col("is_valid"), value).alias(name) for name, value in {**details, "retires_on": retires_on}.items()),
+        *(F.when(F.col("is_valid"), value).alias(name) for name, value in details.items()),
         "is_valid",
         "received_at",
     )

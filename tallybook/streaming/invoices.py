@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators import documents, ledger, merges, revenue
-from tallybook.session import staged
 from tallybook.sources import csv_files
 from tallybook.sources.inbox import TableInbox
 from tallybook.sources.tables import Table
@@ -48,8 +47,7 @@ def follow_documents(
     table = streams.outputs.documents()
 
     def write(batch: DataFrame, label: str) -> None:
-        # A stateful stream turns adaptive execution off, but the join needs it to split a large client.
-        rows = ledger.with_client_profile(staged(batch, streams.outputs.spark), clients, history)
+        rows = ledger.with_client_profile(batch, clients, history)
         table.upsert(documents.compose(rows, issuer), label=label)
 
     streams.start(ledger.one_row_per_number(invoices), table, write)

@@ -1,13 +1,13 @@
 """Running streams into tables exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallybook.session import configured
 from tallybook.sources.tables import Outputs, Table
 
 # State without a watermark grows with the books, so it belongs on disk and not on the heap.
@@ -41,13 +41,16 @@ class Streams:
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
-            for query in self._queries:
-                query.stop()
+            self.stop()
         for schema, table, write in self._sinks:
             # A stream without input never runs a batch, but its table should exist all the same.
             if not error_type and not table.exists():
                 write(self.outputs.spark.createDataFrame([], schema), label=None)
 
+    def stop(self) -> None:
+        for query in self._queries:
+            query.stop()
+
     def start(self, rows: DataFrame, table: Table, write: Callable[..., object]) -> None:
         """Call `write(batch, label=...)` for each micro-batch; it must commit to `table` under that label.
 
@@ -59,28 +62,19 @@ class Streams:
             if table.last_label() == label:
                 # The batch still has to be computed, or the stream's state would not advance.
                 batch.write.format("noop").mode("append").save()
-            else:
+                return
+            # A stateful stream turns adaptive execution off, but joins on the batch need it to split hot keys.
+            with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 write(batch, label=label)
 
         self._sinks.append((rows.schema, table, write))
         writer = rows.writeStream.outputMode("update").foreachBatch(write_once).trigger(**self._trigger)
-        with _unless_set(rows.sparkSession, STATE_SETTINGS):
+        spark = rows.sparkSession
+        left_open = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        with configured(spark, left_open):
             self._queries.append(writer.start(checkpointLocation=f"{table.path}/_stream"))
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a query to take them over."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def first_arrivals(rows: DataFrame, identity: str) -> DataFrame:
     """Each row of a stream once, in the batch in which its `identity` first arrives. Copies must be equal.
 
@@ -102,11 +96,8 @@ def first_arrivals(rows: DataFrame, identity: str) -> DataFrame:
 def add_to_totals(table: Table, increments: DataFrame, label: str) -> None:
     """Upsert the keys of `increments` with their figures added to the stored ones."""
     if table.exists():
-        figures = [field for field in increments.schema if field.name not in table.key]
-        stored = table.read().select(*table.key, F.struct(*(field.name for field in figures)).alias("stored"))
-        sums = (
-            (F.col(field.name) + F.coalesce(F.col("stored")[field.name], F.lit(0))).cast(field.dataType).alias(field.name)
-            for field in figures
-        )
-        increments = increments.join(stored, table.key, "left").select(*table.key, *sums)
+        figures = {name: data_type for name, data_type in increments.dtypes if name not in table.key}
+        stored = table.read().select(*table.key, F.struct(*figures).alias("stored"))
+        sums = {name: (F.col(name) + F.coalesce(f"stored.{name}", F.lit(0))).cast(figures[name]) for name in figures}
+        increments = increments.join(stored, table.key, "left").withColumns(sums).drop("stored")
     table.upsert(increments, label=label)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.statements import digit_runs
 from tallybook.functions.text import digest
-from tallybook.operators import ledger, payments, receivables
+from tallybook.operators import payments, receivables
 from tallybook.operators.relational import where_present
-from tallybook.session import cached, staged
+from tallybook.session import cached
 from tallybook.sources.tables import Table
 from tallybook.streaming.runner import Streams, add_to_totals, first_arrivals
 
@@ -41,13 +41,10 @@ def follow_unpaid_invoices(
         with cached(batch):
             # A run that a repeated batch archives twice changes nothing.
             new_runs = archive.append(where_present(batch, "line").select("line").distinct())
-            arrived = staged(where_present(batch, "row_id").drop("line"), streams.outputs.spark)
-        cleared = None
-        if table.exists():
-            listed = table.read()
-            cleared = ledger.rows_of_numbers(listed, receivables.mentioned_numbers(new_runs, listed).distinct())
-        unpaid = receivables.unpaid_rows(arrived, paid, archive.read(), as_of)
-        table.upsert(unpaid.drop("due_on"), remove=cleared, label=label)
+            arrived = where_present(batch, "row_id").drop("line")
+            unpaid = receivables.unpaid_rows(arrived, paid, archive.read(), as_of).drop("due_on")
+            cleared = receivables.mentioned_rows(table.read(), new_runs) if table.exists() else None
+            table.upsert(unpaid, remove=cleared, label=label)
 
     overdue = receivables.overdue(invoices, as_of).drop("description", "recorded_at")
     runs = lines.select(F.explode(digit_runs("line", signed=True)).alias("line"))

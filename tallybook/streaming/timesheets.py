@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallybook.operators import timesheets
-from tallybook.session import staged
+from tallybook.session import cached
 from tallybook.sources.tables import Table
 from tallybook.streaming.runner import Streams, add_to_totals, first_arrivals
 
@@ -14,9 +14,9 @@ def follow_time_billing(streams: Streams, entries: DataFrame) -> Table:
     quarantine = streams.outputs.quarantine("time_totals", key=["entry_id"])
 
     def write(batch: DataFrame, label: str) -> None:
-        assessed = staged(timesheets.assessed(batch), streams.outputs.spark)
-        quarantine.upsert(timesheets.unbillable(assessed))
-        add_to_totals(table, timesheets.monthly_time_totals(timesheets.billable(assessed)), label)
+        with cached(timesheets.assessed(batch)) as assessed:
+            quarantine.upsert(timesheets.unbillable(assessed))
+            add_to_totals(table, timesheets.monthly_time_totals(timesheets.billable(assessed)), label)
 
     streams.start(first_arrivals(entries, "entry_id"), table, write)
     return table

@@ -1,13 +1,31 @@
 """Every job whose result can be stated exactly returns what its SQL does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallybook.cli import JOBS
 from tests.support import assert_matches_sql, sql_for
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, started a few at a time because each one alone leaves most cores idle."""
+
+    def compare(job: str, folder: str) -> None:
+        assert_matches_sql(JOBS[job](spark, folder), folder, sql_for(job))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["books"]): pool.submit(compare, case["job"], request.getfixturevalue(case["books"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("books", ["sample_books", "awkward", "empty_books"])
 @pytest.mark.parametrize("job", [job for job in JOBS if sql_for(job)])
-def test_job_matches_its_sql(spark, request, job, books):
-    folder = request.getfixturevalue(books)
-    assert_matches_sql(JOBS[job](spark, folder), folder, sql_for(job))
+def test_job_matches_its_sql(comparisons, job, books):
+    comparisons[job, books].result()
