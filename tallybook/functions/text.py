@@ -5,11 +5,6 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 BYTE_ORDER_MARK = "\ufeff"
 
 # How bookkeepers mark a line break in a name or description, and the length above which one is added.
@@ -32,7 +27,7 @@ def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
 
 def strip(text: Column) -> Column:
     """The text without outer Unicode white space; Spark's `trim` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?Us)\A\s*+(.*\S)", 1)
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -61,8 +56,8 @@ def fill(template: str, **values: Column) -> Column:
 
 def split_marked_lines(text: Column) -> Column:
     """Turn each line mark into a line feed and strip the pieces. Unmarked text stays as it is."""
-    pieces = F.transform(F.split(text, LINE_MARK), strip)
-    return F.when(text.contains(LINE_MARK), F.array_join(pieces, "\n")).otherwise(text)
+    spaced_mark = rf"(?U)(?:(?<!\s)\s++)?{LINE_MARK}\s*+"
+    return F.when(text.contains(LINE_MARK), F.regexp_replace(strip(text), spaced_mark, "\n")).otherwise(text)
 
 
 def wrap_description(text: Column) -> Column:

@@ -10,7 +10,7 @@ from tallybook.functions.money import or_zero, total, total_if
 from tallybook.functions.text import first_match
 from tallybook.operators import graph, ledger
 from tallybook.operators.ordered import numbered, running_totals, with_previous
-from tallybook.operators.relational import flag_matches, lookup, where_present, with_single_row
+from tallybook.operators.relational import flag_matches, lookup, repeated, where_present, with_single_row
 from tallybook.schemas import AMOUNT, CLIENT_DETAILS, INVOICE_FIELDS, TOTAL
 from tallybook.session import checkpointed, staged
 
@@ -101,7 +101,7 @@ def out_of_sequence_invoices(invoices: DataFrame) -> DataFrame:
 
 def repeated_client_inflation(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     """Client keys that are registered more than once, and the revenue that their extra rows add."""
-    repeated = (
+    keys = (
         clients.groupBy("client_key")
         .agg(F.count("*").alias("register_rows"), F.count_distinct(F.struct(*CLIENT_DETAILS)).alias("variants"))
         .where(F.col("register_rows") > 1)
@@ -111,8 +111,8 @@ def repeated_client_inflation(invoices: DataFrame, clients: DataFrame) -> DataFr
         .groupBy("client_key")
         .agg(F.count("*").alias("invoice_rows"), total("amount").alias("revenue"))
     )
-    return lookup(repeated, billed, "client_key").select(
-        *repeated.columns,
+    return lookup(keys, billed, "client_key").select(
+        *keys.columns,
         F.coalesce("invoice_rows", F.lit(0)).alias("invoice_rows"),
         or_zero(F.col("revenue") * (F.col("register_rows") - 1)).alias("overstated_revenue"),
     )
@@ -141,12 +141,11 @@ def unusual_invoice_amounts(invoices: DataFrame, min_rows: int, deviations: int)
     amounts = checkpointed(rows.groupBy("client_key", "amount").agg(F.count("*").alias("occurrences")))
     sizes = amounts.groupBy("client_key").agg(F.sum("occurrences").alias("size")).where(F.col("size") >= min_rows)
     medians = _lower_medians(amounts, "amount", sizes).withColumnRenamed("amount", "median_amount")
-    medians = checkpointed(medians)
 
     distances = lookup(amounts, medians.drop("size"), "client_key", "inner").select(
         "client_key", distance.alias("median_deviation"), "amount", "occurrences"
     )
-    usual = _lower_medians(distances, "median_deviation", medians, ties=["amount"])
+    usual = _lower_medians(checkpointed(distances), "median_deviation", medians, ties=["amount"])
     return (
         lookup(rows, usual.where(F.col("median_deviation") > 0), "client_key", "inner")
         .where(distance > F.col("median_deviation") * deviations)
@@ -158,7 +157,7 @@ def _lower_medians(counts: DataFrame, value: str, clients: DataFrame, ties: Sequ
     """Add to `clients`, which knows each one's `size`, the `value` at position ceil(size / 2) in `counts`."""
     ranked = running_totals(counts, order=[value, *ties], group=["client_key"], reached=F.col("occurrences"))
     middle = F.shiftright(F.col("size") + 1, 1)
-    return (
+    return checkpointed(
         lookup(ranked, clients, "client_key", "inner")
         .where(middle.between(F.col("reached") - F.col("occurrences") + 1, F.col("reached")))
         .select(*clients.columns, value)
@@ -212,8 +211,7 @@ def repeated_statement_files(lines: DataFrame) -> DataFrame:
     checksums = lines.groupBy("file_name").agg(
         F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("line"))).alias("checksum")
     )
-    shared = checksums.groupBy("checksum").count().where(F.col("count") > 1)
-    suspects = lookup(checksums, shared, "checksum", "inner").select("file_name")
+    suspects = lookup(checksums, repeated(checksums, "checksum"), "checksum", "inner").select("file_name")
     suspect_lines = checkpointed(lookup(lines, suspects, "file_name", "inner"))
 
     # Four 60-bit parts of the digest, summed separately so that no sum can overflow.

@@ -9,11 +9,26 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.relational import fan_out, first_per_key, flag_matches, full_outer, lookup, with_single_row
+from tallybook.operators.relational import (
+    fan_out,
+    first_per_key,
+    flag_matches,
+    full_outer,
+    lookup,
+    repeated,
+    with_single_row,
+)
 from tallybook.schemas import CLIENT_DETAILS
+from tallybook.session import staged
 
 log = logging.getLogger(__name__)
 
+LEDGER_COLUMNS = (
+    *("row_id", "client_row", "history_row", "client_key"),
+    *("invoice_no", "issued_on", "due_on", "description", "amount"),
+    *CLIENT_DETAILS,
+    "started_on",
+)
 _INVOICE_VALUES = ("issued_on", "due_on", "client_key", "description", "amount")
 
 
@@ -28,13 +43,12 @@ def join_history(clients: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def assemble_ledger(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> DataFrame:
-    """The full outer join of all three. The client tables meet first, so the invoices move at most once."""
-    return join_clients(invoices, join_history(clients, history)).select(
-        *("row_id", "client_row", "history_row", "client_key"),
-        *("invoice_no", "issued_on", "due_on", "description", "amount"),
-        *CLIENT_DETAILS,
-        "started_on",
-    )
+    """The full outer join of all three.
+
+    The client tables meet first and are staged, which tells Spark their true size. So the invoices move once,
+    or not at all if that is small enough to broadcast.
+    """
+    return join_clients(invoices, staged(join_history(clients, history))).select(*LEDGER_COLUMNS)
 
 
 def per_register_row(invoices: DataFrame, clients: DataFrame) -> DataFrame:
@@ -43,9 +57,8 @@ def per_register_row(invoices: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def repeated_numbers(rows: DataFrame) -> DataFrame:
-    """The non-null invoice numbers that more than one row has, with their `row_count`."""
-    counts = numbered_rows(rows).groupBy("invoice_no").agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+    """The non-null invoice numbers that more than one row has, with their `copies`."""
+    return repeated(numbered_rows(rows), "invoice_no")
 
 
 def warn_of_repeated_numbers(rows: DataFrame) -> None:
@@ -55,10 +68,20 @@ def warn_of_repeated_numbers(rows: DataFrame) -> None:
         log.warning("%d invoice numbers occur more than once in the ledger, the lowest being %d", count, lowest)
 
 
-def duplicate_invoice_numbers(ledger: DataFrame) -> DataFrame:
-    """Every ledger row whose number occurs again, also where only a repeated client key multiplied it."""
-    rows = numbered_rows(ledger).select("invoice_no", "issued_on", "client_name", "amount")
-    return lookup(rows, repeated_numbers(rows), "invoice_no", "left_semi")
+def invoice_ledger_rows(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> DataFrame:
+    """The ledger's rows for a few invoices, without assembling the rest of it."""
+    return fan_out(per_register_row(invoices, clients), history, "client_key", "row_id").select(*LEDGER_COLUMNS)
+
+
+def duplicate_invoice_numbers(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> DataFrame:
+    """Every ledger row whose number occurs again, because it was entered again or its client key repeats.
+
+    Only the invoices for which one of the two holds are joined with their client's rows.
+    """
+    repeated_keys = repeated(clients, "client_key").union(repeated(history, "client_key"))
+    rows = flag_matches(numbered_rows(invoices), repeated_numbers(invoices), "invoice_no", "entered_again")
+    rows = flag_matches(rows, repeated_keys, "client_key", "multiplied").where("entered_again OR multiplied")
+    return invoice_ledger_rows(rows, clients, history).select("invoice_no", "issued_on", "client_name", "amount")
 
 
 def numbered_rows(invoices: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Statements are often downloaded twice or overlap, so equal lines are one transac
 incoming one; it pays the invoice whose number is its variable symbol.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallybook.functions.text import digest
 from tallybook.operators import graph, ledger
 from tallybook.operators.mentions import number_ranges, whole_mentions
 from tallybook.operators.periods import fill_periods
-from tallybook.operators.receivables import exclude_numbers
+from tallybook.operators.receivables import exclude_numbers, mentioned_rows, overdue
 from tallybook.operators.relational import flag_matches, lookup, where_present, with_computed
 from tallybook.schemas import AMOUNT
 from tallybook.session import checkpointed
@@ -44,11 +46,9 @@ def lines_with_amount(lines: DataFrame) -> DataFrame:
 
 def credit_lines(lines: DataFrame) -> DataFrame:
     """The lines that are credits, repeats included: `line`, `booked_on`, `amount` and the `invoice_no` paid."""
-    return (
-        _with_date_and_amount(lines.select("line").where(F.col("line").contains("+")))
-        .where(F.col("booked_on").isNotNull() & (F.col("amount") > 0))
-        .withColumn("invoice_no", statements.paid_number("line"))
-    )
+    candidates = lines.select("line").where(F.col("line").contains("+"))
+    parsed = _with_date_and_amount(candidates, invoice_no=statements.paid_number("line"))
+    return parsed.where(F.col("booked_on").isNotNull() & (F.col("amount") > 0))
 
 
 def distinct_credits(lines: DataFrame) -> DataFrame:
@@ -119,6 +119,38 @@ def unmatched_credit_suggestions(invoices: DataFrame, credits: DataFrame, days:
     return lookup(unmatched, suggestions.where("has_credit").drop("has_credit"), ["amount", "booked_on"])
 
 
+def mistyped_references(invoices: DataFrame, credits: DataFrame) -> DataFrame:
+    """Credits whose unknown reference is a slip away from an unpaid invoice of their amount, issued by then.
+
+    Two numbers are a slip apart if leaving at most one digit out of each makes them equal. That covers a wrong,
+    missing, extra or swapped digit, and it is an equi-join in which a key can fit only about 200 numbers.
+    """
+    credits = checkpointed(credits)
+    unknown = exclude_numbers(ledger.numbered_rows(credits), invoices).withColumnRenamed("invoice_no", "given_no")
+    unpaid = ledger.one_row_per_number(exclude_numbers(invoices, credits), "issued_on", "amount")
+    return (
+        lookup(_with_shortened(unknown, "given_no"), _with_shortened(unpaid, "invoice_no"), ["amount", "shortened"])
+        .where(F.col("issued_on") <= F.col("booked_on"))
+        .groupBy("line", "booked_on", "amount", "given_no")
+        .agg(
+            F.size(F.collect_set("invoice_no")).alias("candidate_count"),
+            F.min_by("invoice_no", F.struct(F.datediff("booked_on", "issued_on"), "invoice_no")).alias("suggested_no"),
+        )
+    )
+
+
+def doubtful_clearances(invoices: DataFrame, paid: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
+    """Overdue invoices that count as paid because a statement mentions them, though credits fall short."""
+    owed = overdue(ledger.one_row_per_number(exclude_numbers(invoices, paid), "client_key", "due_on", "amount"), as_of)
+    received = distinct_credits(lines).groupBy("invoice_no").agg(total("amount").alias("received"))
+    short = (
+        owed.join(received, "invoice_no", "left")
+        .withColumn("received", or_zero("received"))
+        .where(F.col("received") < F.col("amount"))
+    )
+    return mentioned_rows(checkpointed(short), lines)
+
+
 def client_account_statements(invoices: DataFrame, credits: DataFrame) -> DataFrame:
     """Each client's billed and received amounts per day, with the running balance."""
     booked = where_present(
@@ -155,15 +187,14 @@ def monthly_open_receivables(invoices: DataFrame, paid: DataFrame, credits: Data
         .groupBy("period_end")
         .agg(*(F.sum(name).alias(name) for name in ("issued", *figures)))
     )
-    months = Window.orderBy("period_end")
-    balances = fill_periods(changes).select(
+    latest_first, so_far = Window.orderBy(F.desc("period_end")), Window.orderBy("period_end")
+    until_last_issue = changes.withColumn("issued", F.sum("issued").over(latest_first)).where(F.col("issued") > 0)
+    return fill_periods(until_last_issue).select(
         "period_end",
-        F.sum("open_invoices").over(months).alias("open_invoices"),
-        or_zero(F.sum("open_amount").over(months)).alias("open_amount"),
-        or_zero(F.sum("overdue_amount").over(months)).alias("overdue_amount"),
-        F.sum("issued").over(months.rowsBetween(0, Window.unboundedFollowing)).alias("issued_from_now"),
+        F.sum("open_invoices").over(so_far).alias("open_invoices"),
+        or_zero(F.sum("open_amount").over(so_far)).alias("open_amount"),
+        or_zero(F.sum("overdue_amount").over(so_far)).alias("overdue_amount"),
     )
-    return balances.where(F.col("issued_from_now") > 0).drop("issued_from_now")
 
 
 def _balance_changes(owed: DataFrame, credits: DataFrame) -> DataFrame:
@@ -275,8 +306,15 @@ def settlement_groups(invoices: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
-def _with_date_and_amount(lines: DataFrame) -> DataFrame:
-    return with_computed(lines, booked_on=statements.booked_on("line"), amount=statements.signed_amount("line"))
+def _with_date_and_amount(lines: DataFrame, **more: Column) -> DataFrame:
+    return with_computed(lines, booked_on=statements.booked_on("line"), amount=statements.signed_amount("line"), **more)
+
+
+def _with_shortened(rows: DataFrame, number: str) -> DataFrame:
+    """Repeat each row with its number as `shortened`: once whole, and once without each of its digits."""
+    digits = F.col(number).cast("string")
+    variants = F.transform(F.sequence(F.lit(1), F.length(digits) + 1), lambda at: F.overlay(digits, F.lit(""), at, 1))
+    return rows.withColumn("shortened", F.explode(F.array_distinct(variants)))
 
 
 def _daily_credits(credits: DataFrame) -> DataFrame:

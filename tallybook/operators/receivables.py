@@ -98,7 +98,7 @@ def payment_reminders(unpaid: DataFrame, clients: DataFrame, page_size: int = RE
         )
     )
     debts = owed.groupBy("client_key").agg(total("amount").alias("client_total"))
-    debtors = ledger.with_client_details(debts, clients, "client_name", "address")
+    debtors = debts.join(ledger.one_row_per_client(clients, "client_name", "address"), "client_key", "left")
     return lookup(pages, debtors, "client_key").select(
         "client_key", "page_no", "client_name", "address", "invoice_numbers", "page_total", "client_total"
     )

@@ -26,7 +26,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark broadcasts `table` if it measures small enough and otherwise splits the oversized partitions of
     `rows`. It can only split when both sides come straight from a shuffle, and an aggregated `table` would
     normally keep the partitioning of its aggregation. Null-safe keys are hashed differently from grouping
-    keys, so here each side always gets a shuffle of its own.
+    keys, so here each side gets a shuffle of its own, unless it is itself the result of a `lookup` on these keys.
     """
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -61,6 +61,11 @@ def flag_matches(rows: DataFrame, table: DataFrame, key: str, flag: str) -> Data
     return lookup(rows, keys, key).withColumn(flag, F.col(flag).isNotNull())
 
 
+def repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that more than one row has, with their number of `copies`."""
+    return rows.groupBy(key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+
+
 def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """The row that sorts first for each key. As an aggregation, it shrinks a hot key before the shuffle."""
     others = F.struct(*(name for name in rows.columns if name != key))

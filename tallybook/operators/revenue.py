@@ -14,7 +14,7 @@ from tallybook.functions.integers import quotient
 from tallybook.functions.money import or_zero, total, total_if, whole_crowns
 from tallybook.operators import ledger
 from tallybook.operators.periods import MONTH, QUARTER, YEAR, fill_periods
-from tallybook.operators.relational import lookup
+from tallybook.operators.relational import lookup, repeated
 from tallybook.schemas import TOTAL
 
 TRAILING_MONTHS = 3
@@ -26,14 +26,13 @@ def _weighted_totals(invoices: DataFrame, clients: DataFrame, *buckets: Column)
     Summing first leaves even the largest client one row per bucket, and multiplying by its number of
     register rows gives the ledger's figures without building the ledger.
     """
-    repeated_keys = clients.groupBy("client_key").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     sums = (
         invoices.where(F.col("issued_on").isNotNull())
         .groupBy("client_key", *buckets)
         .agg(F.count("*").alias("ledger_rows"), total("amount").alias("revenue"))
     )
     copies = F.coalesce("copies", F.lit(1))
-    return lookup(sums, repeated_keys, "client_key").withColumns(
+    return lookup(sums, repeated(clients, "client_key"), "client_key").withColumns(
         {"ledger_rows": F.col("ledger_rows") * copies, "revenue": (F.col("revenue") * copies).cast(TOTAL)}
     )
 

@@ -27,8 +27,8 @@ def _ledger(books: Books, _: date) -> DataFrame:
     return ledger.assemble_ledger(books.invoices, books.clients, books.history)
 
 
-def _duplicates(books: Books, as_of: date) -> DataFrame:
-    return ledger.duplicate_invoice_numbers(_ledger(books, as_of))
+def _duplicates(books: Books, _: date) -> DataFrame:
+    return ledger.duplicate_invoice_numbers(books.invoices, books.clients, books.history)
 
 
 def _summary(books: Books, as_of: date) -> DataFrame:

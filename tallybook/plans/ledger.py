@@ -24,8 +24,7 @@ def build_ledger(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def duplicate_invoice_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the ledger rows whose invoice number occurs more than once, and warn if there are any."""
     books = Books(spark, input_dir)
-    rows = ledger.assemble_ledger(books.invoices, books.clients, books.history)
-    duplicates = checkpointed(ledger.duplicate_invoice_numbers(rows))
+    duplicates = checkpointed(ledger.duplicate_invoice_numbers(books.invoices, books.clients, books.history))
     ledger.warn_of_repeated_numbers(duplicates)
     return duplicates
 
@@ -71,7 +70,8 @@ def attach_issuer(spark: SparkSession, input_dir: str) -> DataFrame:
 def invoice_by_number(spark: SparkSession, input_dir: str, invoice_no: int = defaults.INVOICE_NO) -> DataFrame:
     """Show every ledger row of one invoice number."""
     books = Books(spark, input_dir)
-    return ledger.invoice_by_number(ledger.assemble_ledger(books.invoices, books.clients, books.history), invoice_no)
+    rows = ledger.invoice_by_number(books.invoices, invoice_no)
+    return ledger.invoice_ledger_rows(rows, books.clients, books.history)
 
 
 def recent_invoices(

@@ -1,8 +1,11 @@
 """Jobs that read transactions out of the bank statements and reconcile them by amount and date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook import defaults
 from tallybook.operators import payments
 from tallybook.session import cached
 from tallybook.sources.books import Books
@@ -31,6 +34,17 @@ def unmatched_credit_suggestions(
     return payments.unmatched_credit_suggestions(*_invoices_and_credits(spark, input_dir), days)
 
 
+def mistyped_references(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find payments whose reference has a typing slip, and the unpaid invoice that was meant."""
+    return payments.mistyped_references(*_invoices_and_credits(spark, input_dir))
+
+
+def doubtful_clearances(spark: SparkSession, input_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
+    """List what the unpaid report misses: overdue invoices that a statement mentions but has not paid in full."""
+    books = Books(spark, input_dir)
+    return payments.doubtful_clearances(books.invoices, books.paid, books.statement_lines, as_of)
+
+
 def client_account_statements(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every client a dated account of what was billed and received, with a running balance."""
     return payments.client_account_statements(*_invoices_and_credits(spark, input_dir))

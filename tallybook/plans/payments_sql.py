@@ -1,6 +1,6 @@
 """What the payment jobs return, in DuckDB SQL."""
 
-from tallybook.plans.shared_sql import CREDIT, INVOICE, PARSED_LINE
+from tallybook.plans.shared_sql import AS_OF, CREDIT, INVOICE, MENTION, PARSED_LINE
 
 STATEMENT_TRANSACTIONS = f"""
 WITH {PARSED_LINE}
@@ -29,6 +29,26 @@ LEFT JOIN (FROM invoice ANTI JOIN credit USING (invoice_no)) i
        ON i.amount = c.amount AND issued_on <= booked_on AND issued_on >= booked_on - 90
 GROUP BY 1, 2, 3"""
 
+MISTYPED_REFERENCES = f"""
+WITH {INVOICE}, {CREDIT}, pair AS (
+    SELECT line, booked_on, c.amount, c.invoice_no AS given_no, i.invoice_no, issued_on,
+           c.invoice_no::VARCHAR AS a, i.invoice_no::VARCHAR AS b
+    FROM (FROM credit ANTI JOIN invoice USING (invoice_no)) c
+    JOIN (FROM invoice ANTI JOIN credit USING (invoice_no)) i ON i.amount = c.amount AND issued_on <= booked_on)
+SELECT line, booked_on, amount, given_no, count(*)::INT AS candidate_count,
+       first(invoice_no ORDER BY issued_on DESC, invoice_no) AS suggested_no
+FROM pair
+WHERE list_has_any([left(a, n) || a[n + 2:] FOR n IN range(length(a) + 1)],
+                   [left(b, n) || b[n + 2:] FOR n IN range(length(b) + 1)])
+GROUP BY 1, 2, 3, 4"""
+
+DOUBTFUL_CLEARANCES = f"""
+WITH {INVOICE}, {CREDIT}, {MENTION}
+SELECT invoice_no, client_key, due_on, i.amount, coalesce(sum(c.amount), 0)::DECIMAL(28, 2) AS received
+FROM invoice i ANTI JOIN paid_overrides USING (invoice_no) LEFT JOIN credit c USING (invoice_no)
+WHERE due_on < {AS_OF} AND invoice_no::VARCHAR IN (SELECT digits FROM mention)
+GROUP BY 1, 2, 3, 4 HAVING received < i.amount"""
+
 CLIENT_ACCOUNT_STATEMENTS = f"""
 WITH {INVOICE}, {CREDIT}, kept AS (FROM invoice WHERE client_key IS NOT NULL AND issued_on IS NOT NULL),
 daily AS (

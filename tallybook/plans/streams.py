@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook import defaults
-from tallybook.operators.periods import fill_periods
 from tallybook.sources.books import Books
 from tallybook.sources.tables import Outputs
 from tallybook.streaming import invoices, statements, timesheets
@@ -28,7 +27,7 @@ def stream_monthly_revenue(
     with Streams(Outputs(spark, output_dir), every) as streams:
         arriving = books.read_stream("invoices", files_per_batch)
         table = invoices.follow_monthly_revenue(streams, arriving, books.clients)
-    return fill_periods(table.read())
+    return table.read()
 
 
 def stream_duplicate_numbers(

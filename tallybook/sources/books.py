@@ -74,7 +74,8 @@ class Books:
         """The rows of `<name>.parquet` as a stream, which picks up every file that is added to it."""
         if not self._is_plain(name):
             raise FileNotFoundError(f"{self.folder} has no {name}.parquet to follow")
-        reader = self.spark.readStream.schema(TABLES[name])
+        # By default Spark would ignore a file that was last modified a week before the newest one it has seen.
+        reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may also be a single file, which a file stream otherwise refuses.

@@ -66,7 +66,8 @@ class TableInbox:
             self.whole_files(kind)
             .select("file_name", "received_at", csv.records(text).alias("records"))
             .withColumn("header", csv.header_names(F.get("records", 0)))
-            .select("file_name", "received_at", "header", F.posexplode("records").alias("record_no", "record"))
+            # For a plain explode Spark would add a test for emptiness that cuts up each file twice more.
+            .select("file_name", "received_at", "header", F.posexplode_outer("records").alias("record_no", "record"))
             .where(F.col("record_no") > 0)
             .withColumn("record_no", F.col("record_no").cast("long"))
             .repartition("file_name", F.shiftright("record_no", _RUN_BITS))

@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.money import total
 from tallybook.operators import documents, ledger, merges, revenue
+from tallybook.operators.periods import fill_periods
 from tallybook.sources import csv_files
 from tallybook.sources.inbox import TableInbox
 from tallybook.sources.tables import Table
-from tallybook.streaming.runner import Streams, add_to_totals
+from tallybook.streaming.runner import Streams
 
 
 def follow_monthly_revenue(streams: Streams, invoices: DataFrame, clients: DataFrame) -> Table:
-    """Add each batch's revenue to the months in which it was issued."""
+    """Add each batch's revenue to the months in which it was issued, and upsert those and any new empty ones."""
     table = streams.outputs.table("revenue_by_month", key=["period_end"])
 
     def write(batch: DataFrame, label: str) -> None:
-        add_to_totals(table, revenue.monthly_totals(batch, clients).drop("ledger_rows"), label)
+        added = revenue.monthly_totals(batch, clients).drop("ledger_rows")
+        stored = table.read() if table.exists() else added.limit(0)
+        months = added.union(stored).groupBy("period_end").agg(total("revenue").alias("revenue"))
+        table.upsert(fill_periods(months).subtract(stored), label=label)
 
     streams.start(invoices.select("client_key", "issued_on", "amount"), table, write)
     return table

@@ -1,5 +1,6 @@
 """Order of arrival, batching and restarts do not change what a stream's table ends up holding."""
 
+import os
 import random
 import time
 from pathlib import Path
@@ -32,7 +33,10 @@ def deliver(books: Path, name: str, rows: list[dict]) -> None:
     folder.mkdir(exist_ok=True)
     unfinished = folder / ".arriving"
     pq.write_table(arrow_table(name, rows), unfinished)
-    unfinished.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # Each file looks a year older than the one before, as a copy out of an archive would.
+    number = len(list(folder.iterdir()))
+    os.utime(unfinished, (0, time.time() - number * 365 * 86400))
+    unfinished.rename(folder / f"part-{number}.parquet")
 
 
 @pytest.mark.parametrize("job", FOLLOWED_TABLES)
