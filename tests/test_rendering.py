@@ -1,7 +1,6 @@
 """QR codes and PDFs, read back by decoders that share no code with the writers."""
 
 import re
-import unicodedata
 import zlib
 from pathlib import Path
 from xml.etree import ElementTree
@@ -96,27 +95,22 @@ def read_pdf(content: bytes) -> tuple[list[list[str]], np.ndarray | None]:
         assert file.startswith(f"{number} 0 obj\n", int(offset))
         objects[str(number)] = file[int(offset) :]
 
-    glyphs = re.search(r"/Differences\[128(.*?)\]", file)[1].split("/")[1:]
-    encoding = {128 + at: character_of(name) for at, name in enumerate(glyphs)}
     pages, symbol = [], None
     for kid in re.findall(r"(\d+) 0 R", re.search(r"/Kids\[(.*?)\]", file)[1]):
         assert re.search(r"/MediaBox\[(.*?)\]", objects[kid])[1] == "0 0 595 842"
         contents = objects[re.search(r"/Contents (\d+)", objects[kid])[1]]
         head = re.search(r"/Length (\d+)>>\nstream\n", contents)
         assert contents.startswith("\nendstream", head.end() + int(head[1]))
-        stream = zlib.decompress(contents[head.end() :][: int(head[1])].encode("latin-1")).decode("latin-1")
-        shown = re.findall(r"\(((?:\\.|[^\\()])*)\)'", stream)
-        pages.append([re.sub(r"\\(.)", r"\1", line).translate(encoding) for line in shown])
+        stream = zlib.decompress(contents[head.end() :][: int(head[1])].encode("latin-1")).decode("cp1252")
+        pages.append([line_text(line) for line in stream.split("\n") if line.startswith("T* ")])
         if image := re.search(r" ID\n([0-9a-f]+)>", stream):
             symbol = np.unpackbits(np.frombuffer(bytes.fromhex(image[1]), np.uint8)).reshape(33, 40)[:, :33] == 0
     return pages, symbol
 
 
-def character_of(glyph: str) -> str:
-    if coded := re.fullmatch("u(?:ni)?([0-9A-F]{4,6})", glyph):
-        return chr(int(coded[1], 16))
-    accent = {"acute": 0x301, "caron": 0x30C, "ring": 0x30A}[glyph[1:]]
-    return unicodedata.normalize("NFC", glyph[0] + chr(accent))
+def line_text(operators: str) -> str:
+    pieces = re.findall(r"/ActualText<(\w+)>.*? EMC|\(((?:\\.|[^\\()])*)\)Tj", operators)
+    return "".join(bytes.fromhex(actual).decode("utf-16") + re.sub(r"\\(.)", r"\1", shown) for actual, shown in pieces)
 
 
 def test_check_bytes_match_the_example_of_the_standard():
@@ -168,6 +162,14 @@ def test_a_long_text_continues_on_further_pages():
     assert max(map(len, lines)) <= pdf.COLUMNS
 
 
+def test_letters_that_courier_may_lack_are_built_from_a_letter_and_an_accent():
+    content, _ = pdf.render("Čůž")
+    stream = zlib.decompress(re.search(rb"stream\n(.*)\nendstream", content, re.DOTALL)[1]).decode("cp1252")
+    first_code, *names = re.search(rb"/Differences\[(.*?)\]", content)[1].decode().split("/")
+    accents = {chr(code): name for code, name in enumerate(names, int(first_code))}
+    assert [accents.get(glyph, glyph) for glyph in re.findall(r"\((.)\)", stream)] == ["C", "caron", "u", "ring", "ž"]
+
+
 def test_each_pdf_holds_its_whole_document_and_payment_code(spark, awkward, output_dir):
     receipts = documents.invoice_pdf_export(spark, awkward, output_dir).collect()
     expected = {row.invoice_no: row for row in documents.invoice_documents(spark, awkward).collect()}
@@ -178,7 +180,7 @@ def test_each_pdf_holds_its_whole_document_and_payment_code(spark, awkward, outp
         document, file = expected[receipt.invoice_no], Path(output_dir, "pdf", receipt.path)
         pages, symbol = read_pdf(file.read_bytes())
         assert file.name == f"{document.document_name}.pdf"
-        assert "".join("".join(pages[0]).split()) == re.sub(r"[\s█▓▒]", "", document.body)
+        assert "".join("".join(pages[0]).split()) == "".join(document.body.split())
         assert (None if symbol is None else scan(symbol)) == payloads[receipt.invoice_no]
 
 
