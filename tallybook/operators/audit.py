@@ -24,6 +24,8 @@ QUALITY_CHECKS = (
 # How a credit note or correction names the invoice it amends.
 AMENDED_NUMBER = r"č\. ([0-9]+)"
 
+_SAMPLE_BLOCK_BITS = 9
+
 
 def with_failed_checks(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     """Add `failed_checks`: the names of the quality checks that the row fails, perhaps none."""
@@ -165,19 +167,31 @@ def _lower_medians(counts: DataFrame, value: str, clients: DataFrame, ties: Sequ
 
 
 def monetary_unit_sample(invoices: DataFrame, points: int) -> DataFrame:
-    """The rows hit by `points` evenly spaced marks along the running total of the positive amounts."""
-    rows = invoices.where(F.col("amount") > 0).select("row_id", "invoice_no", "amount")
-    running = running_totals(rows, order=["row_id"], cumulative_amount=F.col("amount"))
-    cumulative, overall = F.col("cumulative_amount").cast(TOTAL), F.col("overall")
+    """The rows hit by `points` evenly spaced marks along the running total of the positive amounts.
+
+    The marks are first placed among blocks of neighbouring rows. Only the blocks that are hit, `points` at
+    most, have their rows shuffled and summed one by one.
+    """
+    amount, cumulative, overall = F.col("amount"), F.col("cumulative_amount").cast(TOTAL), F.col("overall")
 
     def marks_up_to(position: Column) -> Column:
         # Mark k lies at (2k - 1) * overall / (2 * points). Solving for k keeps the arithmetic exact.
         return quotient(position * (2 * points) + overall, overall * 2)
 
-    hits = (marks_up_to(cumulative) - marks_up_to(cumulative - F.col("amount"))).cast("int")
+    hits = (marks_up_to(cumulative) - marks_up_to(cumulative - amount)).cast("int")
+    rows = invoices.where(amount > 0).withColumn("block", F.shiftright("row_id", _SAMPLE_BLOCK_BITS))
+    blocks = checkpointed(rows.groupBy("block").agg(total(amount).alias("amount")))
+    running = running_totals(blocks, order=["block"], cumulative_amount=amount)
+    hit_blocks = (
+        with_single_row(running, blocks.agg(total(amount).alias("overall")))
+        .where(hits > 0)
+        .select("block", (cumulative - amount).alias("before_block"), "overall")
+    )
+    in_block = Window.partitionBy("block").orderBy("row_id")
     return (
-        with_single_row(running, rows.agg(total("amount").alias("overall")))
-        .select(*rows.columns, cumulative.alias("cumulative_amount"), hits.alias("hits"))
+        rows.join(F.broadcast(hit_blocks), "block")
+        .withColumn("cumulative_amount", (F.col("before_block") + F.sum(amount).over(in_block)).cast(TOTAL))
+        .select("row_id", "invoice_no", "amount", "cumulative_amount", hits.alias("hits"))
         .where(F.col("hits") > 0)
     )
 

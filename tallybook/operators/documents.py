@@ -108,6 +108,16 @@ def invoice_documents(invoices: DataFrame, clients: DataFrame, history: DataFram
     return compose(ledger.first_row_per_invoice(invoices, clients, history), issuer)
 
 
+def document_by_number(
+    invoices: DataFrame, clients: DataFrame, history: DataFrame, issuer: DataFrame, invoice_no: int
+) -> DataFrame:
+    """The document of one number, if it exists. Its client is found first, so every scan is a point lookup."""
+    rows = ledger.invoice_by_number(invoices, invoice_no)
+    invoice = ledger.one_row_per_number(rows, "client_key").first()
+    of_client = F.col("client_key").eqNullSafe(invoice.client_key if invoice else None)
+    return invoice_documents(rows, clients.where(of_client), history.where(of_client), issuer)
+
+
 def printable_documents(
     invoices: DataFrame, clients: DataFrame, history: DataFrame, issuer: DataFrame
 ) -> DataFrame:

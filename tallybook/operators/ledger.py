@@ -19,7 +19,7 @@ from tallybook.operators.relational import (
     with_single_row,
 )
 from tallybook.schemas import CLIENT_DETAILS
-from tallybook.session import staged
+from tallybook.session import checkpointed, staged
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,8 @@ LEDGER_COLUMNS = (
     "started_on",
 )
 _INVOICE_VALUES = ("issued_on", "due_on", "client_key", "description", "amount")
+_NUMBER_BLOCK_BITS = 12
+_MAX_BROADCAST_BLOCKS = 4_000_000
 
 
 def join_clients(invoices: DataFrame, clients: DataFrame) -> DataFrame:
@@ -178,5 +180,14 @@ def rows_of_numbers(invoices: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def recent_rows(invoices: DataFrame, as_of: date, days: int) -> DataFrame:
-    """All rows, recent or not, of the `recent_numbers`."""
-    return rows_of_numbers(invoices, recent_numbers(invoices, as_of, days))
+    """All rows, recent or not, of the `recent_numbers`.
+
+    Recent numbers lie close together. So even when they are too many to broadcast, the blocks they fall into
+    are few, and a check against those keeps nearly all of the book out of the shuffle.
+    """
+    numbers = checkpointed(recent_numbers(invoices, as_of, days))
+    block = F.shiftright("invoice_no", _NUMBER_BLOCK_BITS)
+    blocks = numbers.select(block.alias("recent_block")).distinct()
+    if blocks.count() <= _MAX_BROADCAST_BLOCKS:
+        invoices = invoices.join(F.broadcast(blocks), block == F.col("recent_block"), "left_semi")
+    return rows_of_numbers(invoices, numbers)

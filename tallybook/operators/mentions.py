@@ -21,9 +21,6 @@ class NumberRange(NamedTuple):
     highest: int
 
 
-_NO_NUMBERS = NumberRange(length=19, lowest=1, highest=0)
-
-
 def number_ranges(invoices: DataFrame) -> list[NumberRange]:
     """What the invoice numbers look like. Two signs and 19 digits make 38 ranges at most."""
     number = F.col("invoice_no")
@@ -32,7 +29,7 @@ def number_ranges(invoices: DataFrame) -> list[NumberRange]:
         .groupBy(F.length(number.cast("string")).alias("length"), number < 0)
         .agg(F.min(number).alias("lowest"), F.max(number).alias("highest"))
     )
-    return sorted(NumberRange(*row) for row in spans.select(*NumberRange._fields).collect()) or [_NO_NUMBERS]
+    return sorted(NumberRange(*row) for row in spans.select(*NumberRange._fields).collect())
 
 
 def mentions(lines: DataFrame, ranges: list[NumberRange]) -> DataFrame:
@@ -41,6 +38,8 @@ def mentions(lines: DataFrame, ranges: list[NumberRange]) -> DataFrame:
     Adds that `invoice_no`, and `whole`: whether it makes up its run of digits, leading zeros aside. A piece
     that starts with a zero falls below the range of its length, so it is never mistaken for a shorter number.
     """
+    if not ranges:
+        return _nothing(lines).withColumn("whole", F.lit(False))
     signed = any(span.lowest < 0 for span in ranges)
     fewest_digits = min(span.length - (span.lowest < 0) for span in ranges)
     spans = F.array(
@@ -70,7 +69,14 @@ def mentions(lines: DataFrame, ranges: list[NumberRange]) -> DataFrame:
 
 def whole_mentions(lines: DataFrame, ranges: list[NumberRange]) -> DataFrame:
     """One row per run of digits whose value, added as `invoice_no`, lies within the ranges' overall span."""
+    if not ranges:
+        return _nothing(lines)
     fewest_digits = min(span.length for span in ranges)
     values = digit_runs("line", fewest_digits).try_cast("array<long>")
     lowest, highest = min(span.lowest for span in ranges), max(span.highest for span in ranges)
     return lines.withColumn("invoice_no", F.explode(values)).where(F.col("invoice_no").between(lowest, highest))
+
+
+def _nothing(lines: DataFrame) -> DataFrame:
+    """With no number to look for, the lines need not even be read."""
+    return lines.limit(0).withColumn("invoice_no", F.lit(None).cast("long"))

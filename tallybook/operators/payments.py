@@ -156,16 +156,13 @@ def client_account_statements(invoices: DataFrame, credits: DataFrame) -> DataFr
     booked = where_present(
         ledger.one_row_per_number(invoices, "client_key", "issued_on", "amount"), "client_key", "issued_on"
     )
-    receipts = (
-        _daily_credits(credits)
-        .groupBy("invoice_no")
-        .agg(F.collect_list(_entry("booked_on", billed=F.lit(0), received=F.col("received"))).alias("receipts"))
+    bills = booked.select("client_key", F.col("issued_on").alias("entry_date"), F.col("amount").alias("billed"))
+    receipts = booked.join(_daily_credits(credits), "invoice_no").select(
+        "client_key", F.col("booked_on").alias("entry_date"), "received"
     )
-    bill = _entry("issued_on", billed=F.col("amount"), received=F.lit(0))
     so_far = Window.partitionBy("client_key").orderBy("entry_date")
     return (
-        booked.join(receipts, "invoice_no", "left")
-        .select("client_key", F.inline(F.coalesce(F.array_append("receipts", bill), F.array(bill))))
+        bills.unionByName(receipts, allowMissingColumns=True)
         .groupBy("client_key", "entry_date")
         .agg(total("billed").alias("billed"), total("received").alias("received"))
         .withColumn("balance", or_zero(F.sum(F.col("billed") - F.col("received")).over(so_far)))
@@ -322,9 +319,3 @@ def _daily_credits(credits: DataFrame) -> DataFrame:
     return credits.groupBy("invoice_no", "booked_on").agg(
         F.count("*").alias("credit_count"), total("amount").alias("received")
     )
-
-
-def _entry(day: str, billed: Column, received: Column) -> Column:
-    return F.struct(
-        F.col(day).alias("entry_date"), or_zero(billed).alias("billed"), or_zero(received).alias("received")
-    )

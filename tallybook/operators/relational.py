@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 from tallybook.session import parallelism
 
 
-def all_present(*columns: Column | str) -> Column:
-    """Whether none of the columns is null."""
-    return reduce(operator.and_, map(F.isnotnull, columns))
-
-
 def where_present(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike `dropna`, this filter reaches the file scan."""
-    return rows.where(all_present(*columns))
+    return rows.where(reduce(operator.and_, map(F.isnotnull, columns)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

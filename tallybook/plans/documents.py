@@ -47,8 +47,8 @@ def invoice_document_by_number(
 ) -> DataFrame:
     """Issue the document of one invoice. An unknown number gives no row."""
     books = Books(spark, input_dir)
-    rows = ledger.invoice_by_number(books.invoices, invoice_no)
-    return Outputs(spark, output_dir).documents().upsert(_documents_of(rows, books))
+    document = documents.document_by_number(books.invoices, books.clients, books.history, books.issuer, invoice_no)
+    return Outputs(spark, output_dir).documents().upsert(document)
 
 
 def invoice_pdf_export(

@@ -23,22 +23,23 @@ from tallybook.sources.tables import Outputs
 
 def load_invoice_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load invoice CSV files into a typed table, validating numbers, dates and amounts."""
-    return _load_csv(spark, input_dir, output_dir, "invoices")
+    return _load(spark, input_dir, output_dir, "invoices")
 
 
 def load_client_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load client CSV files into a table, keeping IDs as text."""
-    return _load_csv(spark, input_dir, output_dir, "clients")
+    return _load(spark, input_dir, output_dir, "clients")
 
 
 def load_history_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the optional CSV files that say when work for each client began."""
-    return _load_csv(spark, input_dir, output_dir, "history")
+    return _load(spark, input_dir, output_dir, "history")
 
 
 def load_paid_lists(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load JSON lists of invoice numbers marked as paid, and report the malformed lists."""
-    return _delivery(spark, input_dir, output_dir, "paid").load_paid_lists()
+    numbers = _load(spark, input_dir, output_dir, "paid")
+    return numbers.withColumn("malformed", F.col("problem").isNotNull()).drop("problem")
 
 
 def load_statement_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,7 +49,8 @@ def load_statement_files(spark: SparkSession, input_dir: str, output_dir: str |
 
 def load_issuer_configs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read and validate the issuer's billing details in JSON configuration files."""
-    return _delivery(spark, input_dir, output_dir, "config").load_issuer_configs().drop("received_at")
+    configs = _load(spark, input_dir, output_dir, "config")
+    return configs.withColumn("is_valid", F.col("problem").isNull()).drop("problem")
 
 
 def revenue_report_from_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -140,8 +142,8 @@ def _delivery(spark: SparkSession, input_dir: str, output_dir: str | None, kind:
     return Delivery(open_inbox(spark, input_dir, kind), Outputs(spark, output_dir))
 
 
-def _load_csv(spark: SparkSession, input_dir: str, output_dir: str | None, kind: str) -> DataFrame:
-    return _delivery(spark, input_dir, output_dir, kind).load_csv(kind).drop("received_at", "record")
+def _load(spark: SparkSession, input_dir: str, output_dir: str | None, kind: str) -> DataFrame:
+    return _delivery(spark, input_dir, output_dir, kind).load(kind).drop("received_at", "record")
 
 
 def _delivered_books(spark: SparkSession, input_dir: str, outputs: Outputs, *names: str) -> dict[str, DataFrame]:

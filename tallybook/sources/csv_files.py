@@ -97,21 +97,6 @@ def read_records(inbox: Inbox, kind: str) -> DataFrame:
     )
 
 
-def require(records: DataFrame, column: str) -> DataFrame:
-    """Give the problem `missing_<column>` to the otherwise sound records that lack this value."""
-    return records.withColumn("problem", F.coalesce("problem", F.when(F.col(column).isNull(), f"missing_{column}")))
-
-
-def accepted(records: DataFrame) -> DataFrame:
-    """The records without a problem."""
-    return records.where(F.col("problem").isNull()).drop("problem", "record")
-
-
-def rejected(records: DataFrame) -> DataFrame:
-    """The other records: where each stands, what is wrong with it, and its text."""
-    return records.where(F.col("problem").isNotNull()).select("file_name", "record_no", "problem", "record")
-
-
 def write_yearly_books(invoices: DataFrame, folder: str) -> None:
     """Write the invoices as CSV, in one `book=<year>` subfolder per year of issue and one `book=undated`."""
     book = F.coalesce(F.year("issued_on").cast("string"), F.lit("undated"))

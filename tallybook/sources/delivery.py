@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.session import cached
-from tallybook.sources import csv_files, json_files
+from tallybook.sources import csv_files, json_files, screening
 from tallybook.sources.inbox import Inbox
 from tallybook.sources.tables import Outputs
 
@@ -23,6 +23,15 @@ DELIVERED_TABLES = (*CSV_TABLES, "paid_overrides", "statement_lines", "issuer_pr
 _FILE = ["file_name"]
 
 
+def read_kind(inbox: Inbox, kind: str) -> DataFrame:
+    """The rows of all files of a kind that is validated, with their problems."""
+    if kind == "paid":
+        return json_files.read_paid_lists(inbox)
+    if kind == "config":
+        return json_files.read_issuer_configs(inbox)
+    return csv_files.read_records(inbox, kind)
+
+
 class Delivery:
     """Loads one kind of file at a time into `loaded_<kind>` and `quarantine/loaded_<kind>`.
 
@@ -33,26 +42,14 @@ class Delivery:
         self._inbox = inbox
         self._outputs = outputs
 
-    def load_csv(self, kind: str) -> DataFrame:
-        """All records of this kind of file, sound or not."""
-        return self._store_records(f"loaded_{kind}", csv_files.read_records(self._inbox, kind))
+    def load(self, kind: str) -> DataFrame:
+        """All rows of this kind of file, sound or not, as they were stored."""
+        return self._store(f"loaded_{kind}", read_kind(self._inbox, kind))
 
     def load_changes(self, kind: str, key: str) -> DataFrame:
         """The sound records that can be merged by `key`. Those that lack it are quarantined too."""
-        records = csv_files.require(csv_files.read_records(self._inbox, kind), key)
-        return csv_files.accepted(self._store_records(f"changed_{kind}", records))
-
-    def load_paid_lists(self) -> DataFrame:
-        """The numbers of the sound lists and one row for each malformed one."""
-        with cached(json_files.read_paid_lists(self._inbox)) as numbers:
-            malformed = F.col("malformed")
-            return self._store("loaded_paid", numbers, numbers.where(~malformed), numbers.where(malformed))
-
-    def load_issuer_configs(self) -> DataFrame:
-        """All configurations, valid or not."""
-        with cached(json_files.read_issuer_configs(self._inbox)) as configs:
-            is_valid = F.col("is_valid")
-            return self._store("loaded_config", configs, configs.where(is_valid), configs.where(~is_valid))
+        records = screening.require(read_kind(self._inbox, kind), key)
+        return screening.accepted(self._store(f"changed_{kind}", records))
 
     def load_statements(self) -> DataFrame:
         """All statement lines. Nothing in them is parsed, so none can be rejected."""
@@ -63,25 +60,22 @@ class Delivery:
 
         A row's position is its file name and record number, which sorts the same as a row number would.
         """
-        if name == "paid_overrides":
-            return self.load_paid_lists().where(~F.col("malformed")).select("invoice_no")
         if name == "statement_lines":
             return self.load_statements()
+        if name == "paid_overrides":
+            return screening.accepted(self.load("paid")).select("invoice_no")
         if name == "issuer_profile":
-            return json_files.current_issuer(self.load_issuer_configs())
+            return json_files.current_issuer(screening.accepted(self.load("config")))
         kind, position = CSV_TABLES[name]
-        records = csv_files.accepted(self.load_csv(kind)).withColumnRenamed("received_at", "recorded_at")
+        records = screening.accepted(self.load(kind)).withColumnRenamed("received_at", "recorded_at")
         return records.withColumn(position, F.struct("file_name", "record_no")).drop("file_name", "record_no")
 
-    def _store_records(self, name: str, records: DataFrame) -> DataFrame:
-        with cached(records):
-            return self._store(name, records, csv_files.accepted(records), csv_files.rejected(records))
-
-    def _store(self, name: str, rows: DataFrame, sound: DataFrame, flawed: DataFrame) -> DataFrame:
-        files = rows.select(*_FILE).distinct()
-        sound = self._outputs.table(name, _FILE).upsert(sound, remove=files)
+    def _store(self, name: str, rows: DataFrame) -> DataFrame:
         quarantine = self._outputs.quarantine(name, _FILE)
-        flawed = quarantine.upsert(flawed, remove=files)
+        with cached(rows):
+            files = rows.select(*_FILE).distinct()
+            sound = self._outputs.table(name, _FILE).upsert(screening.accepted(rows), remove=files)
+            flawed = quarantine.upsert(screening.rejected(rows), remove=files)
         if not flawed.isEmpty():
             log.warning("Some delivered input could not be used; see %s", quarantine.path)
         return sound.unionByName(flawed, allowMissingColumns=True).select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tallybook.functions.dates import strict_date
 from tallybook.functions.text import matches
-from tallybook.operators.relational import all_present, with_computed
+from tallybook.operators.relational import with_computed
 from tallybook.schemas import TABLES
 from tallybook.sources.inbox import Inbox
 
@@ -28,18 +28,20 @@ _PAID_LIST = rf"{_SPACE}\[{_SPACE}(?:{_PAID_NUMBER}(?:,{_SPACE}{_PAID_NUMBER})*+
 
 
 def read_paid_lists(inbox: Inbox) -> DataFrame:
-    """The distinct numbers of each list. A list with any flaw gives one `malformed` row and no number."""
-    files = with_computed(inbox.whole_files("paid"), malformed=~matches(F.col("file_text"), _PAID_LIST))
-    numbers = F.array_distinct(F.from_json("file_text", "array<string>").try_cast("array<long>"))
-    return files.select(
+    """The distinct numbers of each list. A list with any flaw gives no number but one row with a `problem`."""
+    sound, text = F.col("sound"), F.col("file_text")
+    files = with_computed(inbox.whole_files("paid"), sound=matches(text, _PAID_LIST))
+    numbers = F.array_distinct(F.from_json(text, "array<string>").try_cast("array<long>"))
+    return files.withColumns({"problem": F.when(~sound, "list_of_numbers"), "record": F.when(~sound, text)}).select(
         "file_name",
-        F.explode(F.when(F.col("malformed"), F.array(F.lit(None))).otherwise(numbers)).alias("invoice_no"),
-        "malformed",
+        F.explode(F.when(sound, numbers).otherwise(F.array(F.lit(None)))).alias("invoice_no"),
+        "problem",
+        "record",
     )
 
 
 def read_issuer_configs(inbox: Inbox) -> DataFrame:
-    """The issuer's details in each configuration and whether it `is_valid`; an invalid one has no details."""
+    """The issuer's details in each configuration, or its `problem`: the first thing missing or malformed."""
     members = StructType([StructField(name, StringType()) for name in (*ISSUER_DETAILS, RETIREMENT_MEMBER)])
     # Spark stops reading after the first JSON value. With a second one behind it, trailing text is noticed.
     values = F.from_json(
@@ -51,18 +53,23 @@ def read_issuer_configs(inbox: Inbox) -> DataFrame:
 
     issuer = F.when(F.size("values") == 2, F.get("values", 0))[ISSUER_MEMBER]
     details = {name: issuer[member] for member, name in ISSUER_DETAILS.items()}
-    retirement = F.coalesce(issuer[RETIREMENT_MEMBER], F.lit(""))
-    is_valid = all_present(*details.values()) & ((retirement == "") | strict_date(retirement).isNotNull())
-    details["retires_on"] = strict_date(retirement)
-    return files.withColumn("is_valid", is_valid).select(
+    retires_on = strict_date(issuer[RETIREMENT_MEMBER])
+    problem = F.coalesce(
+        F.when(issuer.isNull(), "configuration"),
+        *(F.when(value.isNull(), name) for name, value in details.items()),
+        F.when((issuer[RETIREMENT_MEMBER] != "") & retires_on.isNull(), "retires_on"),
+    )
+    sound = F.col("problem").isNull()
+    return files.withColumn("problem", problem).select(
         "file_name",
-        *(F.when(F.col("is_valid"), value).alias(name) for name, value in details.items()),
-        "is_valid",
+        *(F.when(sound, value).alias(name) for name, value in {**details, "retires_on": retires_on}.items()),
+        "problem",
         "received_at",
+        F.col("file_text").alias("record"),
     )
 
 
 def current_issuer(configs: DataFrame) -> DataFrame:
-    """The issuer of the last valid configuration delivered: one row, or none."""
-    last_first = configs.where("is_valid").orderBy(F.desc("received_at"), F.desc("file_name"))
+    """The issuer of the last of these sound configurations to be delivered: one row, or none."""
+    last_first = configs.orderBy(F.desc("received_at"), F.desc("file_name"))
     return last_first.limit(1).select(*TABLES["issuer_profile"].names)

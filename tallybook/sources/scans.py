@@ -11,40 +11,38 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.dates import strict_date
 from tallybook.functions.text import fill
-from tallybook.sources import csv_files, json_files
+from tallybook.sources import screening
 from tallybook.sources.books import empty_table
+from tallybook.sources.delivery import read_kind
 from tallybook.sources.filesystem import FileSystem
 from tallybook.sources.inbox import FolderInbox
 
 
 def scan_invoices(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Invoices, each with the `file_name` and `record_no` it came from."""
-    return _scan_csv(spark, path, "invoices", strict)
+    return _scan(spark, path, "invoices", strict)
 
 
 def scan_clients(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Client details, each with the `file_name` and `record_no` it came from. IDs stay text."""
-    return _scan_csv(spark, path, "clients", strict)
+    return _scan(spark, path, "clients", strict)
 
 
 def scan_client_history(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Cooperation starts, each with the `file_name` and `record_no` it came from."""
-    return _scan_csv(spark, path, "history", strict)
+    return _scan(spark, path, "history", strict)
 
 
 def scan_issuer(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """The issuer's details: one row per configuration file."""
-    configs = json_files.read_issuer_configs(FolderInbox(spark, path, "config"))
-    valid = _keep(configs, F.col("is_valid"), strict, "{file_name} is not a valid configuration")
-    return valid.drop("is_valid", "received_at")
+    return _scan(spark, path, "config", strict)
 
 
 def scan_paid_overrides(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """The numbers marked as paid. A missing list is an empty one."""
     if not FileSystem(spark, path).exists(path):
         return empty_table(spark, "paid_overrides")
-    numbers = json_files.read_paid_lists(FolderInbox(spark, path, "paid"))
-    return _keep(numbers, ~F.col("malformed"), strict, "{file_name} is not a list of numbers").select("invoice_no")
+    return _scan(spark, path, "paid", strict).select("invoice_no")
 
 
 def scan_statements(spark: SparkSession, path: str) -> DataFrame:
@@ -63,11 +61,6 @@ def parse_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: parsed(name) for name in columns})
 
 
-def _scan_csv(spark: SparkSession, path: str, kind: str, strict: bool) -> DataFrame:
-    records = csv_files.read_records(FolderInbox(spark, path, kind), kind)
-    sound = _keep(records, F.col("problem").isNull(), strict, "{file_name}, record {record_no}: bad {problem}")
-    return sound.drop("problem", "record", "received_at")
-
-
-def _keep(rows: DataFrame, sound: Column, strict: bool, complaint: str) -> DataFrame:
-    return rows.where(F.when(sound, True).otherwise(F.raise_error(fill(complaint))) if strict else sound)
+def _scan(spark: SparkSession, path: str, kind: str, strict: bool) -> DataFrame:
+    rows = read_kind(FolderInbox(spark, path, kind), kind).drop("received_at")
+    return screening.all_or_fail(rows) if strict else screening.accepted(rows)

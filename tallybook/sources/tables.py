@@ -73,7 +73,11 @@ class Table:
         self.partition_by = list(partition_by)
 
     def exists(self) -> bool:
-        return bool(self._commits.live())
+        return self.write_count() > 0
+
+    def write_count(self) -> int:
+        """How many writes a reader has to combine."""
+        return len(self._commits.live())
 
     def last_label(self) -> str | None:
         live = self._commits.live()

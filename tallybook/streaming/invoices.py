@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallybook.functions.money import total
 from tallybook.operators import documents, ledger, merges, revenue
 from tallybook.operators.periods import fill_periods
-from tallybook.sources import csv_files
+from tallybook.sources import csv_files, screening
 from tallybook.sources.inbox import TableInbox
 from tallybook.sources.tables import Table
-from tallybook.streaming.runner import Streams
+from tallybook.streaming.runner import Streams, stored_rows
 
 
 def follow_monthly_revenue(streams: Streams, invoices: DataFrame, clients: DataFrame) -> Table:
@@ -18,7 +18,7 @@ def follow_monthly_revenue(streams: Streams, invoices: DataFrame, clients: DataF
 
     def write(batch: DataFrame, label: str) -> None:
         added = revenue.monthly_totals(batch, clients).drop("ledger_rows")
-        stored = table.read() if table.exists() else added.limit(0)
+        stored = stored_rows(table) if table.exists() else added.limit(0)
         months = added.union(stored).groupBy("period_end").agg(total("revenue").alias("revenue"))
         table.upsert(fill_periods(months).subtract(stored), label=label)
 
@@ -63,7 +63,7 @@ def follow_inbox(streams: Streams, files: DataFrame) -> Table:
     """Keep the last delivered version of each invoice, and quarantine the records that are no version."""
     table = streams.outputs.table("delivered_invoices", key=["invoice_no"])
     quarantine = streams.outputs.quarantine("delivered_invoices")
-    records = csv_files.require(csv_files.read_records(TableInbox(files), "invoices"), "invoice_no")
-    streams.start(merges.last_invoice_versions(csv_files.accepted(records)), table, table.upsert)
-    streams.start(csv_files.rejected(records), quarantine, quarantine.append)
+    records = screening.require(csv_files.read_records(TableInbox(files), "invoices"), "invoice_no")
+    streams.start(merges.last_invoice_versions(screening.accepted(records)), table, table.upsert)
+    streams.start(screening.rejected(records), quarantine, quarantine.append)
     return table

@@ -18,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MAX_PENDING_WRITES = 50
+
 
 class Streams:
     """The streaming queries of one job, with their checkpoints beside their tables.
@@ -93,11 +95,16 @@ def first_arrivals(rows: DataFrame, identity: str) -> DataFrame:
     )
 
 
+def stored_rows(table: Table) -> DataFrame:
+    """The rows of a table that every batch consults. It is compacted now and then, so that stays quick."""
+    return table.compact() if table.write_count() > MAX_PENDING_WRITES else table.read()
+
+
 def add_to_totals(table: Table, increments: DataFrame, label: str) -> None:
     """Upsert the keys of `increments` with their figures added to the stored ones."""
     if table.exists():
         figures = {name: data_type for name, data_type in increments.dtypes if name not in table.key}
-        stored = table.read().select(*table.key, F.struct(*figures).alias("stored"))
+        stored = stored_rows(table).select(*table.key, F.struct(*figures).alias("stored"))
         sums = {name: (F.col(name) + F.coalesce(f"stored.{name}", F.lit(0))).cast(figures[name]) for name in figures}
         increments = increments.join(stored, table.key, "left").withColumns(sums).drop("stored")
     table.upsert(increments, label=label)

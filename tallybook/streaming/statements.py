@@ -11,7 +11,7 @@ from tallybook.operators import payments, receivables
 from tallybook.operators.relational import where_present
 from tallybook.session import cached
 from tallybook.sources.tables import Table
-from tallybook.streaming.runner import Streams, add_to_totals, first_arrivals
+from tallybook.streaming.runner import Streams, add_to_totals, first_arrivals, stored_rows
 
 
 def follow_daily_receipts(streams: Streams, lines: DataFrame, invoices: DataFrame) -> Table:
@@ -42,8 +42,8 @@ def follow_unpaid_invoices(
             # A run that a repeated batch archives twice changes nothing.
             new_runs = archive.append(where_present(batch, "line").select("line").distinct())
             arrived = where_present(batch, "row_id").drop("line")
-            unpaid = receivables.unpaid_rows(arrived, paid, archive.read(), as_of).drop("due_on")
-            cleared = receivables.mentioned_rows(table.read(), new_runs) if table.exists() else None
+            unpaid = receivables.unpaid_rows(arrived, paid, stored_rows(archive), as_of).drop("due_on")
+            cleared = receivables.mentioned_rows(stored_rows(table), new_runs) if table.exists() else None
             table.upsert(unpaid, remove=cleared, label=label)
 
     overdue = receivables.overdue(invoices, as_of).drop("description", "recorded_at")

@@ -83,6 +83,15 @@ def test_loading_a_file_again_replaces_its_records_and_rejects(spark, tmp_path,
     assert tuples(outputs.quarantine("loaded_invoices").read()) == [("b.csv", 1, "field_count", "2,")]
 
 
+@pytest.mark.parametrize(
+    ("kind", "text", "problem"),
+    [("paid", "[1, 2", "list_of_numbers"), ("config", '{"podnikatel": {"jméno": "A"}}', "issuer_company_id")],
+)
+def test_a_bad_json_file_is_quarantined_with_its_text(spark, tmp_path, output_dir, kind, text, problem):
+    LOADERS[kind](spark, write_files(tmp_path, {"a.json": text}), output_dir)
+    assert tuples(Outputs(spark, output_dir).quarantine(f"loaded_{kind}").read()) == [("a.json", problem, text)]
+
+
 def test_statements_are_added_without_doubling(spark, tmp_path, output_dir):
     for files in ({"a.txt": "1\n1\n"}, {"b.html": "2"}):
         inbox.load_statement_files(spark, write_files(tmp_path, files), output_dir)
@@ -99,7 +108,7 @@ def test_scans_are_strict_unless_told_otherwise(spark, tmp_path):
     write_files(tmp_path, {"faktury.csv": "číslo,vystavení\n1,\n2,2024-02-30\n", "zaplaceno.json": "[1, null]"})
     with pytest.raises(Exception, match="faktury.csv, record 2: bad issued_on"):
         scans.scan_invoices(spark, f"{tmp_path}/faktury.csv").collect()
-    with pytest.raises(Exception, match="zaplaceno.json is not a list"):
+    with pytest.raises(Exception, match="zaplaceno.json: bad list_of_numbers"):
         scans.scan_paid_overrides(spark, f"{tmp_path}/zaplaceno.json").collect()
     assert tuples(scans.scan_invoices(spark, str(tmp_path), strict=False), "invoice_no") == [(1,)]
     assert scans.scan_paid_overrides(spark, f"{tmp_path}/absent.json").isEmpty()

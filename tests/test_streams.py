@@ -65,6 +65,7 @@ def test_shuffled_batches_and_crashes_give_the_batch_result(spark, tmp_path, out
         raise OSError("power cut")
 
     monkeypatch.setattr(Commits, "add", add_or_crash)
+    monkeypatch.setattr("tallybook.streaming.runner.MAX_PENDING_WRITES", 1)
     for parts in ((0, 1), ()):
         with pytest.raises(StreamingQueryException, match="power cut"):
             run_after_delivering(*parts)
