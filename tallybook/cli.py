@@ -6,42 +6,32 @@ Every public function of `tallybook.plans` is a job, and its keyword parameters
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 from types import NoneType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from tallybook.plans import (
-    audit,
-    clients,
-    closing,
-    documents,
-    estimates,
-    inbox,
-    ledger,
-    payments,
-    predictions,
-    receivables,
-    revenue,
-    streams,
-    timesheets,
-)
+from tallybook import plans
 from tallybook.session import build_session
 from tallybook.sources.tables import Table
 
-_MODULES = (
-    *(closing, inbox, ledger, revenue, clients, receivables, payments),
-    *(documents, timesheets, audit, streams, estimates, predictions),
-)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+def _find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    names = (found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+    modules = (import_module(name) for name in names if not name.endswith("_sql"))
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = _find_jobs()
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -74,14 +64,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
-    annotation = parameter.annotation
+    annotation, default = parameter.annotation, parameter.default
+    if get_origin(annotation) is Sequence:
+        return {"default": default, "nargs": "+", "help": f"default: {' '.join(default)}"}
+    option = {"default": default, "help": None if default is None else "default: %(default)s"}
     value_type = next((member for member in get_args(annotation) if member is not NoneType), annotation)
-    return {
-        "type": _day if value_type is date else value_type,
-        "nargs": "+" if get_origin(annotation) is Sequence else None,
-        "default": parameter.default,
-        "help": None if parameter.default is None else "default: %(default)s",
-    }
+    if value_type is bool:
+        return option | {"action": argparse.BooleanOptionalAction}
+    if value_type is date:
+        return option | {"type": _day, "metavar": "YYYY-MM-DD|today"}
+    return option | {"type": value_type}
 
 
 def _day(text: str) -> date:

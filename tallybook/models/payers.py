@@ -10,6 +10,8 @@ from tallybook.operators import ledger
 from tallybook.operators.relational import lookup, where_present
 from tallybook.session import checkpointed
 
+WORD = r"\p{L}{4,}"
+
 # A word identifies a client only if at least this share of its uses, counting one more, were that client's.
 MIN_WORD_CONFIDENCE = 0.5
 
@@ -23,29 +25,30 @@ def payer_identification(invoices: DataFrame, credits: DataFrame, cutoff: date)
     owners = ledger.one_row_per_number(invoices, "client_key").withColumnRenamed("client_key", "actual_key")
     labelled = checkpointed(lookup(credits, owners, "invoice_no").select("line", "booked_on", "actual_key"))
 
-    votes = (
-        where_present(labelled.where(F.col("booked_on") < cutoff), "actual_key")
-        .select("actual_key", F.explode(_clues()).alias("clue"))
-        .groupBy("clue", "actual_key")
-        .agg(F.count("*").alias("votes"))
-    )
-    is_word = ~F.col("clue").contains("/")
-    verdicts = (
-        votes.groupBy("clue")
-        .agg(
-            F.min(F.struct(-F.col("votes"), "actual_key"))["actual_key"].alias("key"),
-            (F.max("votes") / (F.sum("votes") + 1)).alias("confidence"),
-        )
-        .where(~is_word | (F.col("confidence") >= MIN_WORD_CONFIDENCE))
-        .select("clue", F.struct(is_word, -F.col("confidence"), "key").alias("verdict"))
+    # The reference is blanked out, and words hold no digits, so no invoice number can give the answer away.
+    text = F.regexp_replace("line", statements.PAYMENT_REF, " ")
+    account = statements.other_account(text)
+    word = F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)))
+
+    training = where_present(labelled.where(F.col("booked_on") < cutoff), "actual_key")
+    accounts = _commonest_keys(training.withColumn("clue", account))
+    words = _commonest_keys(training.withColumn("clue", word)).where(F.col("confidence") >= MIN_WORD_CONFIDENCE)
+
+    upcoming = labelled.where(F.col("booked_on") >= cutoff).withColumn("clue", account)
+    by_account = checkpointed(lookup(upcoming, accounts, "clue").select("line", "actual_key", "predicted_key"))
+    strangers = by_account.where(F.col("predicted_key").isNull()).select("line", "actual_key", word.alias("clue"))
+    by_word = lookup(strangers, words, "clue").groupBy("line", "actual_key").agg(_key_with_most("confidence"))
+    return where_present(by_account, "predicted_key").union(by_word)
+
+
+def _commonest_keys(examples: DataFrame) -> DataFrame:
+    """For each `clue`, the key it most often came with and that key's smoothed share."""
+    votes = where_present(examples, "clue").groupBy("clue", F.col("actual_key").alias("predicted_key")).count()
+    return votes.groupBy("clue").agg(
+        _key_with_most("count"), (F.max("count") / (F.sum("count") + 1)).alias("confidence")
     )
-    clues = labelled.where(F.col("booked_on") >= cutoff).withColumn("clue", F.explode_outer(_clues()))
-    best = F.min("verdict")["key"].alias("predicted_key")
-    return lookup(clues, verdicts, "clue").groupBy("line", "actual_key").agg(best)
 
 
-def _clues() -> Column:
-    """The line's account and its distinct words. The reference is blanked out, and words hold no digits."""
-    text = F.regexp_replace("line", statements.PAYMENT_REF, " ")
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}"), 0)
-    return F.array_compact(F.array_append(F.array_distinct(words), statements.other_account(text)))
+def _key_with_most(score: str) -> Column:
+    best_first = F.struct(F.col(score).isNull(), -F.col(score), "predicted_key")
+    return F.min_by("predicted_key", best_first).alias("predicted_key")

@@ -126,12 +126,10 @@ def double_billing_suspects(invoices: DataFrame, within_days: int) -> DataFrame:
     rows = where_present(invoices, "invoice_no", "issued_on", *work).where(F.col("amount") > 0)
     return (
         with_previous(rows, order=["issued_on", "row_id"], group=work, also=["invoice_no"])
-        .select(
-            *("row_id", "invoice_no", "client_key", "amount"),
-            F.col("previous.invoice_no").alias("earlier_no"),
-            F.datediff("issued_on", "previous.issued_on").alias("days_apart"),
-        )
+        .withColumn("earlier_no", F.col("previous.invoice_no"))
+        .withColumn("days_apart", F.datediff("issued_on", "previous.issued_on"))
         .where((F.col("earlier_no") != F.col("invoice_no")) & (F.col("days_apart") <= within_days))
+        .select("row_id", "invoice_no", "client_key", "amount", "earlier_no", "days_apart")
     )
 
 

@@ -164,7 +164,7 @@ def multi_item_invoices(invoices: DataFrame, issuer: DataFrame) -> DataFrame:
     """Rows that share number, client and issue date, combined into one invoice with several items."""
     items = F.collect_list(F.struct("row_id", fill(ITEM).alias("text")))
     return (
-        ledger.attach_issuer(ledger.numbered_rows(invoices), issuer.select("currency"))
+        ledger.attach_issuer(ledger.having_number(invoices), issuer.select("currency"))
         .groupBy("invoice_no", "client_key", "issued_on")
         .agg(
             F.min("due_on").alias("due_on"),

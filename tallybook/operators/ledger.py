@@ -18,20 +18,18 @@ from tallybook.operators.relational import (
     repeated,
     with_single_row,
 )
-from tallybook.schemas import CLIENT_DETAILS
+from tallybook.schemas import CLIENT_DETAILS, INVOICE_FIELDS
 from tallybook.session import checkpointed, staged
 
 log = logging.getLogger(__name__)
 
-LEDGER_COLUMNS = (
-    *("row_id", "client_row", "history_row", "client_key"),
-    *("invoice_no", "issued_on", "due_on", "description", "amount"),
-    *CLIENT_DETAILS,
-    "started_on",
-)
-_INVOICE_VALUES = ("issued_on", "due_on", "client_key", "description", "amount")
+_INVOICE_VALUES = INVOICE_FIELDS[1:]
+_LEDGER_KEYS = ("row_id", "client_row", "history_row", "client_key")
+LEDGER_COLUMNS = tuple(dict.fromkeys((*_LEDGER_KEYS, *INVOICE_FIELDS, *CLIENT_DETAILS, "started_on")))
+
+# A block is 4096 consecutive numbers. This many block numbers take about 64 MB as a broadcast.
 _NUMBER_BLOCK_BITS = 12
-_MAX_BROADCAST_BLOCKS = 4_000_000
+_MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def join_clients(invoices: DataFrame, clients: DataFrame) -> DataFrame:
@@ -60,7 +58,7 @@ def per_register_row(invoices: DataFrame, clients: DataFrame) -> DataFrame:
 
 def repeated_numbers(rows: DataFrame) -> DataFrame:
     """The non-null invoice numbers that more than one row has, with their `copies`."""
-    return repeated(numbered_rows(rows), "invoice_no")
+    return repeated(having_number(rows), "invoice_no")
 
 
 def warn_of_repeated_numbers(rows: DataFrame) -> None:
@@ -81,19 +79,19 @@ def duplicate_invoice_numbers(invoices: DataFrame, clients: DataFrame, history:
     Only the invoices for which one of the two holds are joined with their client's rows.
     """
     repeated_keys = repeated(clients, "client_key").union(repeated(history, "client_key"))
-    rows = flag_matches(numbered_rows(invoices), repeated_numbers(invoices), "invoice_no", "entered_again")
+    rows = flag_matches(having_number(invoices), repeated_numbers(invoices), "invoice_no", "entered_again")
     rows = flag_matches(rows, repeated_keys, "client_key", "multiplied").where("entered_again OR multiplied")
     return invoice_ledger_rows(rows, clients, history).select("invoice_no", "issued_on", "client_name", "amount")
 
 
-def numbered_rows(invoices: DataFrame) -> DataFrame:
+def having_number(invoices: DataFrame) -> DataFrame:
     """The rows that have an invoice number."""
     return invoices.where(F.col("invoice_no").isNotNull())
 
 
 def distinct_numbers(rows: DataFrame) -> DataFrame:
     """Each non-null invoice number once."""
-    return numbered_rows(rows).select("invoice_no").distinct()
+    return having_number(rows).select("invoice_no").distinct()
 
 
 def one_row_per_number(invoices: DataFrame, *columns: str) -> DataFrame:
@@ -102,7 +100,7 @@ def one_row_per_number(invoices: DataFrame, *columns: str) -> DataFrame:
     Name the `columns` that are needed to keep the others out of the scan and the shuffle.
     """
     columns = columns or ("row_id", *_INVOICE_VALUES)
-    rows = numbered_rows(invoices).select(*dict.fromkeys(("invoice_no", "client_key", "row_id", *columns)))
+    rows = having_number(invoices).select(*dict.fromkeys(("invoice_no", "client_key", "row_id", *columns)))
     order = [F.col("client_key").isNull(), "client_key", "row_id"]
     return first_per_key(rows, "invoice_no", order).select("invoice_no", *columns)
 
@@ -176,7 +174,7 @@ def recent_numbers(invoices: DataFrame, as_of: date, days: int) -> DataFrame:
 
 def rows_of_numbers(invoices: DataFrame, numbers: DataFrame) -> DataFrame:
     """All rows of the given distinct numbers."""
-    return lookup(numbered_rows(invoices), numbers, "invoice_no", "left_semi")
+    return lookup(having_number(invoices), numbers, "invoice_no", "left_semi")
 
 
 def recent_rows(invoices: DataFrame, as_of: date, days: int) -> DataFrame:

@@ -68,11 +68,11 @@ def mentions(lines: DataFrame, ranges: list[NumberRange]) -> DataFrame:
 
 
 def whole_mentions(lines: DataFrame, ranges: list[NumberRange]) -> DataFrame:
-    """One row per run of digits whose value, added as `invoice_no`, lies within the ranges' overall span."""
+    """One row per line and `invoice_no` that a whole run of its digits spells, within the ranges' overall span."""
     if not ranges:
         return _nothing(lines)
     fewest_digits = min(span.length for span in ranges)
-    values = digit_runs("line", fewest_digits).try_cast("array<long>")
+    values = F.array_distinct(digit_runs("line", fewest_digits).try_cast("array<long>"))
     lowest, highest = min(span.lowest for span in ranges), max(span.highest for span in ranges)
     return lines.withColumn("invoice_no", F.explode(values)).where(F.col("invoice_no").between(lowest, highest))
 

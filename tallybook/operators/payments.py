@@ -126,7 +126,7 @@ def mistyped_references(invoices: DataFrame, credits: DataFrame) -> DataFrame:
     missing, extra or swapped digit, and it is an equi-join in which a key can fit only about 200 numbers.
     """
     credits = checkpointed(credits)
-    unknown = exclude_numbers(ledger.numbered_rows(credits), invoices).withColumnRenamed("invoice_no", "given_no")
+    unknown = exclude_numbers(ledger.having_number(credits), invoices).withColumnRenamed("invoice_no", "given_no")
     unpaid = ledger.one_row_per_number(exclude_numbers(invoices, credits), "issued_on", "amount")
     return (
         lookup(_with_shortened(unknown, "given_no"), _with_shortened(unpaid, "invoice_no"), ["amount", "shortened"])
@@ -257,7 +257,7 @@ def client_payment_delays(invoices: DataFrame, credits: DataFrame) -> DataFrame:
 def daily_receipts(credits: DataFrame, invoices: DataFrame) -> DataFrame:
     """Credits per day, with the part of them that pays no known invoice."""
     return (
-        flag_matches(_daily_credits(credits), ledger.numbered_rows(invoices), "invoice_no", "known")
+        flag_matches(_daily_credits(credits), ledger.having_number(invoices), "invoice_no", "known")
         .groupBy("booked_on")
         .agg(
             F.sum("credit_count").alias("credit_count"),
@@ -269,10 +269,10 @@ def daily_receipts(credits: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def settlement_groups(invoices: DataFrame, credits: DataFrame) -> DataFrame:
     """Billed against received for each set of invoices that combined or carried-over payments tie together."""
-    runs = whole_mentions(credits.select("line", "amount"), number_ranges(invoices))
+    runs = whole_mentions(credits.withColumn("credit", digest("line")), number_ranges(invoices))
     named = lookup(runs, ledger.distinct_numbers(invoices), "invoice_no", "inner")
     payments = checkpointed(
-        named.groupBy(digest("line"), "amount")
+        named.groupBy("credit", "amount")
         .agg(F.collect_set("invoice_no").alias("numbers"))
         .select("numbers", F.array_min("numbers").alias("invoice_no"), "amount")
     )
@@ -280,7 +280,7 @@ def settlement_groups(invoices: DataFrame, credits: DataFrame) -> DataFrame:
         payments.select(F.explode("numbers").alias("node"), F.col("invoice_no").alias("neighbour"))
     )
     per_number = (
-        ledger.numbered_rows(invoices)
+        ledger.having_number(invoices)
         .select("invoice_no", F.col("amount").alias("billed"))
         .unionByName(payments.select("invoice_no", F.col("amount").alias("received")), allowMissingColumns=True)
         .groupBy(F.col("invoice_no").alias("group_no"))

@@ -30,7 +30,7 @@ def overdue_invoices(invoices: DataFrame, paid: DataFrame, as_of: date) -> DataF
     rows = overdue(invoices, as_of).select(
         "row_id", "invoice_no", "client_key", "due_on", "amount", _days_overdue(as_of).alias("days_overdue")
     )
-    return flag_matches(rows, ledger.numbered_rows(paid), "invoice_no", "on_paid_list")
+    return flag_matches(rows, ledger.having_number(paid), "invoice_no", "on_paid_list")
 
 
 def exclude_numbers(rows: DataFrame, numbers: DataFrame) -> DataFrame:

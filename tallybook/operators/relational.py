@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.session import parallelism
+KEYLESS_SALTS = 32
 
 
 def where_present(rows: DataFrame, *columns: str) -> DataFrame:
@@ -34,10 +34,10 @@ def fan_out(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFra
     All rows that lack a key match each other. That makes a large result out of few bytes, which Spark does not
     recognise as skew, so those rows are salted by `row_id` and the table's are repeated for every salt.
     """
-    salts = F.when(F.col(key).isNull(), parallelism(rows.sparkSession)).otherwise(1)
+    salts = F.when(F.col(key).isNull(), KEYLESS_SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, repeated, [key, "_salt"]).drop("_salt")
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, replicated, [key, "_salt"]).drop("_salt")
 
 
 def full_outer(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:

@@ -58,6 +58,7 @@ def invoice_pdf_export(
     invoice_no: int | None = None,
     days: int | None = None,
     as_of: date = defaults.AS_OF,
+    qr_codes: bool = True,
 ) -> DataFrame:
     """Write A4 PDFs with payment QR codes: of all invoices, of one number, or of the last `days`.
 
@@ -70,6 +71,8 @@ def invoice_pdf_export(
     if days is not None:
         invoices = ledger.recent_rows(invoices, as_of, days)
     printable = documents.printable_documents(invoices, books.clients, books.history, books.issuer)
+    if not qr_codes:
+        printable = printable.withColumn("payload", F.lit(None).cast("string"))
     table = outputs.table("pdf_receipts", key=["invoice_no"])
     receipts = table.upsert(export.write_pdfs(printable, outputs.path("pdf")))
     if failed := receipts.where(F.col("error").isNotNull()).count():

@@ -31,7 +31,7 @@ def follow_duplicate_numbers(streams: Streams, invoices: DataFrame) -> Table:
     table = streams.outputs.table("duplicate_number_alerts", key=["invoice_no"])
     essentials = F.struct("issued_on", "client_key", "amount")
     alerts = (
-        ledger.numbered_rows(invoices)
+        ledger.having_number(invoices)
         .groupBy("invoice_no")
         .agg(
             F.count("*").alias("row_count"),

@@ -9,7 +9,6 @@ from tallybook.functions.statements import digit_runs
 from tallybook.functions.text import digest
 from tallybook.operators import payments, receivables
 from tallybook.operators.relational import where_present
-from tallybook.session import cached
 from tallybook.sources.tables import Table
 from tallybook.streaming.runner import Streams, add_to_totals, first_arrivals, stored_rows
 
@@ -33,20 +32,19 @@ def follow_unpaid_invoices(
 
     A line may pay an invoice that has yet to arrive, with a number of any length. So what is kept of the
     statements is their distinct runs of digits, which can be searched just like the lines themselves.
+    `as_of` is applied to a row when it arrives, so another date needs another output folder.
     """
     table = streams.outputs.table("open_invoices", key=["row_id"])
     archive = streams.outputs.table("statement_digit_runs")
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            # A run that a repeated batch archives twice changes nothing.
-            new_runs = archive.append(where_present(batch, "line").select("line").distinct())
-            arrived = where_present(batch, "row_id").drop("line")
-            unpaid = receivables.unpaid_rows(arrived, paid, stored_rows(archive), as_of).drop("due_on")
-            cleared = receivables.mentioned_rows(stored_rows(table), new_runs) if table.exists() else None
-            table.upsert(unpaid, remove=cleared, label=label)
+        # A run that a repeated batch archives twice changes nothing.
+        new_runs = archive.append(batch.select(F.explode(digit_runs("line", signed=True)).alias("line")).distinct())
+        arrived = where_present(batch, "row_id").drop("line")
+        unpaid = receivables.unpaid_rows(arrived, paid, stored_rows(archive), as_of).drop("due_on")
+        cleared = receivables.mentioned_rows(stored_rows(table), new_runs) if table.exists() else None
+        table.upsert(unpaid, remove=cleared, label=label)
 
     overdue = receivables.overdue(invoices, as_of).drop("description", "recorded_at")
-    runs = lines.select(F.explode(digit_runs("line", signed=True)).alias("line"))
-    streams.start(overdue.unionByName(runs, allowMissingColumns=True), table, write)
+    streams.start(overdue.unionByName(lines.select("line"), allowMissingColumns=True), table, write)
     return table

@@ -13,7 +13,7 @@ from tallybook.session import configured
 from tallybook.sources import scans
 from tallybook.sources.tables import Outputs
 from tests import awkward_books
-from tests.support import assert_matches_sql, bag, query, sql_for, tuples, write_books, write_files
+from tests.support import assert_matches_sql, bag, query, records, sql_for, tuples, write_books, write_files
 
 LOADERS = {
     "invoices": inbox.load_invoice_files,
@@ -61,6 +61,15 @@ def test_records_agree_with_pythons_csv_reader(spark, awkward):
         assert (row.problem != "field_count", row.description) == (fits, None if row.problem else description)
 
 
+def test_very_long_files_and_fields_do_not_exhaust_the_pattern_matcher(spark, tmp_path):
+    count = 30_000
+    text = "číslo,popis\n" + '1,"a\nb"\n' * count + '2,"' + 'ž""' * count + '"'
+    files = records("file_name file_kind file_text", ("a", "invoices", text), ("b", "paid", str(list(range(count)))))
+    books = write_books(tmp_path, inbox_files=files)
+    assert bag(inbox.load_invoice_files(spark, books), "description") == {("a\nb",): count, ('ž"' * count,): 1}
+    assert inbox.load_paid_lists(spark, books).count() == count
+
+
 def test_an_unclosed_quote_does_not_swallow_the_rest_of_the_file(spark, tmp_path):
     text = 'číslo,popis\n1,"bez konce\n2,druhá\n3,třetí\n'
     as_table = write_books(tmp_path / "table", inbox_files=[{"file_kind": "invoices", "file_text": text}])

@@ -200,3 +200,11 @@ def test_pdfs_can_be_limited_to_one_invoice_or_to_recent_ones(spark, tmp_path):
     books = write_books(tmp_path, invoices=invoices, client_register=[], issuer_profile=[ISSUER])
     assert tuples(documents.invoice_pdf_export(spark, books, invoice_no=1), "path") == [("2024/0/1_.pdf",)]
     assert tuples(documents.invoice_pdf_export(spark, books, days=7), "path") == [("2024/0/2_.pdf",)]
+
+
+def test_pdfs_can_be_written_without_payment_codes(spark, tmp_path, output_dir):
+    invoices = [{"invoice_no": 1, "amount": 5}]
+    books = write_books(tmp_path, invoices=invoices, client_register=[], issuer_profile=[ISSUER])
+    (receipt,) = documents.invoice_pdf_export(spark, books, output_dir, qr_codes=False).collect()
+    _, symbol = read_pdf(Path(output_dir, "pdf", receipt.path).read_bytes())
+    assert symbol is None and not receipt.has_qr
