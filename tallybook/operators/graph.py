@@ -50,7 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         trees = trace_roots(edges.groupBy("node").agg(F.min("neighbour").alias("parent"))).drop("depth")
         members = replace_with_root(members, "root", trees).unionByName(trees)
-        edges = _downward(replace_with_root(replace_with_root(edges, "node", trees), "neighbour", trees))
+        half_moved = replace_with_root(edges, "node", trees).where(F.col("node") != F.col("neighbour"))
+        edges = _downward(replace_with_root(half_moved, "neighbour", trees))
     return members
 
 

@@ -96,9 +96,8 @@ def unmatched_credit_suggestions(invoices: DataFrame, credits: DataFrame, days:
     """
     credits = checkpointed(credits)
     unmatched = checkpointed(exclude_numbers(credits, invoices).drop("invoice_no"))
-    unpaid = ledger.one_row_per_number(exclude_numbers(invoices, credits), "issued_on", "amount")
     timeline = (
-        where_present(unpaid, "issued_on", "amount")
+        _without_credit(invoices, credits)
         .withColumnRenamed("issued_on", "booked_on")
         .unionByName(unmatched.drop("line"), allowMissingColumns=True)
         .groupBy("amount", "booked_on")
@@ -126,8 +125,9 @@ def mistyped_references(invoices: DataFrame, credits: DataFrame) -> DataFrame:
     missing, extra or swapped digit, and it is an equi-join in which a key can fit only about 200 numbers.
     """
     credits = checkpointed(credits)
-    unknown = exclude_numbers(ledger.having_number(credits), invoices).withColumnRenamed("invoice_no", "given_no")
-    unpaid = ledger.one_row_per_number(exclude_numbers(invoices, credits), "issued_on", "amount")
+    unknown = checkpointed(exclude_numbers(ledger.having_number(credits), invoices))
+    unknown = unknown.withColumnRenamed("invoice_no", "given_no")
+    unpaid = lookup(_without_credit(invoices, credits), unknown.select("amount").distinct(), "amount", "inner")
     return (
         lookup(_with_shortened(unknown, "given_no"), _with_shortened(unpaid, "invoice_no"), ["amount", "shortened"])
         .where(F.col("issued_on") <= F.col("booked_on"))
@@ -307,6 +307,12 @@ def _with_date_and_amount(lines: DataFrame, **more: Column) -> DataFrame:
     return with_computed(lines, booked_on=statements.booked_on("line"), amount=statements.signed_amount("line"), **more)
 
 
+def _without_credit(invoices: DataFrame, credits: DataFrame) -> DataFrame:
+    """The invoices that no credit pays and that have the date and amount to be matched by."""
+    unpaid = ledger.one_row_per_number(exclude_numbers(invoices, credits), "issued_on", "amount")
+    return where_present(unpaid, "issued_on", "amount")
+
+
 def _with_shortened(rows: DataFrame, number: str) -> DataFrame:
     """Repeat each row with its number as `shortened`: once whole, and once without each of its digits."""
     digits = F.col(number).cast("string")

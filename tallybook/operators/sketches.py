@@ -97,7 +97,7 @@ def unpaid_screen(invoices: DataFrame, paid: DataFrame, lines: DataFrame, as_of:
     """Unpaid rows, found with a bitmap of the archive instead of a list of the numbers in it.
 
     Invoice numbers are consecutive, so 64 neighbours share one word, and each task merges its words before
-    anything moves. That takes less room than a Bloom filter would and, unlike one, misses nothing.
+    anything moves. That is about as compact as a Bloom filter and, unlike one, misses nothing.
     """
     rows = receivables.overdue(invoices, as_of)
     word, own_bit = F.shiftright("invoice_no", 6), bit(F.col("invoice_no"))

@@ -17,7 +17,7 @@ def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
         assert_matches_sql(JOBS[job](spark, folder), folder, sql_for(job))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["job"], case["books"]): pool.submit(compare, case["job"], request.getfixturevalue(case["books"]))
         for case in cases
