@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import statements
 from tallybook.operators import ledger
-from tallybook.operators.relational import lookup, where_present
+from tallybook.operators.relational import lookup, where_present, with_computed
 from tallybook.session import checkpointed
 
 WORD = r"\p{L}{4,}"
@@ -19,36 +19,41 @@ MIN_WORD_CONFIDENCE = 0.5
 def payer_identification(invoices: DataFrame, credits: DataFrame, cutoff: date) -> DataFrame:
     """The `predicted_key` of each credit from `cutoff` on, beside the `actual_key` that its reference gives.
 
-    Earlier credits teach which client each clue, an account or a word, most often stood for. A known account
+    Earlier credits teach which client each account and each word most often stood for. A known account
     decides. For a new account the most telling word does, which is usually a part of the payer's name.
     """
     owners = ledger.one_row_per_number(invoices, "client_key").withColumnRenamed("client_key", "actual_key")
-    labelled = checkpointed(lookup(credits, owners, "invoice_no").select("line", "booked_on", "actual_key"))
-
-    # The reference is blanked out, and words hold no digits, so no invoice number can give the answer away.
-    text = F.regexp_replace("line", statements.PAYMENT_REF, " ")
-    account = statements.other_account(text)
-    word = F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)))
+    labelled = checkpointed(_with_clues(lookup(credits, owners, "invoice_no")))
+    word = F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("wording"), F.lit(WORD), 0)))
 
     training = where_present(labelled.where(F.col("booked_on") < cutoff), "actual_key")
-    accounts = _commonest_keys(training.withColumn("clue", account))
-    words = _commonest_keys(training.withColumn("clue", word)).where(F.col("confidence") >= MIN_WORD_CONFIDENCE)
+    accounts = _commonest_keys(training, "account")
+    words = _commonest_keys(training.withColumn("word", word), "word").where(F.col("confidence") >= MIN_WORD_CONFIDENCE)
+
+    by_account = checkpointed(lookup(labelled.where(F.col("booked_on") >= cutoff), accounts, "account"))
+    strangers = by_account.where(F.col("predicted_key").isNull()).select("line", "actual_key", word.alias("word"))
+    by_word = lookup(strangers, words, "word").groupBy("line", "actual_key").agg(_key_with_most("confidence"))
+    return where_present(by_account, "predicted_key").select(*by_word.columns).union(by_word)
 
-    upcoming = labelled.where(F.col("booked_on") >= cutoff).withColumn("clue", account)
-    by_account = checkpointed(lookup(upcoming, accounts, "clue").select("line", "actual_key", "predicted_key"))
-    strangers = by_account.where(F.col("predicted_key").isNull()).select("line", "actual_key", word.alias("clue"))
-    by_word = lookup(strangers, words, "clue").groupBy("line", "actual_key").agg(_key_with_most("confidence"))
-    return where_present(by_account, "predicted_key").union(by_word)
 
+def _with_clues(credits: DataFrame) -> DataFrame:
+    """Add the payer's `account` and the `wording` that follows it, which holds the name and the message.
 
-def _commonest_keys(examples: DataFrame) -> DataFrame:
-    """For each `clue`, the key it most often came with and that key's smoothed share."""
-    votes = where_present(examples, "clue").groupBy("clue", F.col("actual_key").alias("predicted_key")).count()
-    return votes.groupBy("clue").agg(
-        _key_with_most("count"), (F.max("count") / (F.sum("count") + 1)).alias("confidence")
+    The reference is blanked out, and words have no digits, so no invoice number can give the answer away.
+    """
+    blanked = credits.withColumn("text", F.regexp_replace("line", statements.PAYMENT_REF, " "))
+    wording = F.substr("text", F.coalesce(F.position("account", "text"), F.lit(1)))
+    return with_computed(blanked, account=statements.other_account("text")).select(
+        "line", "booked_on", "actual_key", "account", wording.alias("wording")
     )
 
 
+def _commonest_keys(examples: DataFrame, clue: str) -> DataFrame:
+    """For each value of `clue`, the key it most often came with and that key's smoothed share."""
+    votes = where_present(examples, clue).groupBy(clue, F.col("actual_key").alias("predicted_key")).count()
+    return votes.groupBy(clue).agg(_key_with_most("count"), (F.max("count") / (F.sum("count") + 1)).alias("confidence"))
+
+
 def _key_with_most(score: str) -> Column:
     best_first = F.struct(F.col(score).isNull(), -F.col(score), "predicted_key")
     return F.min_by("predicted_key", best_first).alias("predicted_key")

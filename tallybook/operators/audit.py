@@ -24,7 +24,8 @@ QUALITY_CHECKS = (
 # How a credit note or correction names the invoice it amends.
 AMENDED_NUMBER = r"č\. ([0-9]+)"
 
-_SAMPLE_BLOCK_BITS = 9
+# A block is 512 consecutive row or invoice numbers, which bounds the size of a window over it.
+_BLOCK_BITS = 9
 
 
 def with_failed_checks(invoices: DataFrame, clients: DataFrame) -> DataFrame:
@@ -82,12 +83,21 @@ def invoice_number_gaps(invoices: DataFrame, longest_gap: int) -> DataFrame:
 
 
 def out_of_sequence_invoices(invoices: DataFrame) -> DataFrame:
-    """Numbers dated earlier than the next lower number of the same year."""
+    """Numbers dated earlier than the next lower number of the same year.
+
+    A number whose date lies between those of its two neighbours can be left out without making or hiding a
+    step back. A window over each block of numbers drops those, so that few remain to be ordered as a whole.
+    """
+    in_block = Window.partitionBy("issue_year", F.shiftright("invoice_no", _BLOCK_BITS)).orderBy("invoice_no")
+    in_step = F.col("issued_on").between(F.lag("issued_on").over(in_block), F.lead("issued_on").over(in_block))
     numbers = checkpointed(
         where_present(invoices, "invoice_no", "issued_on")
         .groupBy("invoice_no")
         .agg(F.min("issued_on").alias("issued_on"))
-    ).withColumn("issue_year", F.year("issued_on"))
+        .withColumn("issue_year", F.year("issued_on"))
+        .withColumn("in_step", F.coalesce(in_step, F.lit(False)))
+        .where(~F.col("in_step"))
+    )
     return (
         with_previous(numbers, order=["invoice_no"], group=["issue_year"], also=["issued_on"])
         .where(F.col("issued_on") < F.col("previous.issued_on"))
@@ -177,7 +187,7 @@ def monetary_unit_sample(invoices: DataFrame, points: int) -> DataFrame:
         return quotient(position * (2 * points) + overall, overall * 2)
 
     hits = (marks_up_to(cumulative) - marks_up_to(cumulative - amount)).cast("int")
-    rows = invoices.where(amount > 0).withColumn("block", F.shiftright("row_id", _SAMPLE_BLOCK_BITS))
+    rows = invoices.where(amount > 0).withColumn("block", F.shiftright("row_id", _BLOCK_BITS))
     blocks = checkpointed(rows.groupBy("block").agg(total(amount).alias("amount")))
     running = running_totals(blocks, order=["block"], cumulative_amount=amount)
     hit_blocks = (

@@ -94,9 +94,11 @@ def compose(rows: DataFrame, issuer: DataFrame, *extra: Column | str) -> DataFra
         note=notes.thank_you_note(F.col("started_on"), F.col("issued_on"), F.col("retires_on")),
         **fields,
     )
-    return ledger.attach_issuer(rows, issuer).select(
+    # Documents are stored by year. Sorting the short rows now spares the writer from sorting the long texts.
+    by_year = rows.withColumn("issue_year", F.year("issued_on")).sortWithinPartitions("issue_year")
+    return ledger.attach_issuer(by_year, issuer).select(
         "invoice_no",
-        F.year("issued_on").alias("issue_year"),
+        "issue_year",
         fields["document_name"].alias("document_name"),
         body.alias("body"),
         *extra,

@@ -99,16 +99,14 @@ def one_row_per_number(invoices: DataFrame, *columns: str) -> DataFrame:
 
     Name the `columns` that are needed to keep the others out of the scan and the shuffle.
     """
-    columns = columns or ("row_id", *_INVOICE_VALUES)
-    rows = having_number(invoices).select(*dict.fromkeys(("invoice_no", "client_key", "row_id", *columns)))
-    order = [F.col("client_key").isNull(), "client_key", "row_id"]
-    return first_per_key(rows, "invoice_no", order).select("invoice_no", *columns)
+    rows = having_number(invoices).withColumn("keyless", F.col("client_key").isNull())
+    order = ["keyless", "client_key", "row_id"]
+    return first_per_key(rows, "invoice_no", order, columns or ("row_id", *_INVOICE_VALUES))
 
 
 def one_row_per_client(clients: DataFrame, *columns: str) -> DataFrame:
     """Each client key with the details (all, or the named `columns`) of its first register row."""
-    rows = clients.select("client_key", "client_row", *(columns or CLIENT_DETAILS))
-    return first_per_key(rows, "client_key", ["client_row"]).drop("client_row")
+    return first_per_key(clients, "client_key", ["client_row"], columns or CLIENT_DETAILS)
 
 
 def with_client_details(rows: DataFrame, clients: DataFrame, *columns: str) -> DataFrame:

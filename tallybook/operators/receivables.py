@@ -65,7 +65,8 @@ def unpaid_invoices(
 ) -> DataFrame:
     """The unpaid ledger rows in order of issue."""
     rows = ledger.per_register_row(unpaid_rows(invoices, paid, lines, as_of), clients.select("client_key"))
-    return order_by_issue_date(rows).select("issued_on", "client_key", "amount", "invoice_no")
+    # A sort reads its input twice, first for a sample. Behind this small shuffle, the joins run only once.
+    return order_by_issue_date(rows.repartition("row_id")).select("issued_on", "client_key", "amount", "invoice_no")
 
 
 def receivables_aging(unpaid: DataFrame, as_of: date) -> DataFrame:

@@ -61,10 +61,10 @@ def repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
-def first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
-    """The row that sorts first for each key. As an aggregation, it shrinks a hot key before the shuffle."""
-    others = F.struct(*(name for name in rows.columns if name != key))
-    return rows.groupBy(key).agg(F.min_by(others, F.struct(*order)).alias("first")).select(key, "first.*")
+def first_per_key(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The `columns` of each key's first row. As an aggregation, it shrinks a hot key before the shuffle."""
+    first = F.min(F.struct(*dict.fromkeys((*order, *columns)))).alias("first")
+    return rows.groupBy(key).agg(first).select(key, *(f"first.{name}" for name in columns))
 
 
 def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
