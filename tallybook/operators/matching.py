@@ -28,11 +28,8 @@ def unknown_client_suggestions(invoices: DataFrame, clients: DataFrame) -> DataF
     """
     registered = where_present(clients, "client_key").select("client_key").distinct()
     invoiced = where_present(invoices, "client_key").groupBy("client_key").agg(F.count("*").alias("invoice_rows"))
-    keys = checkpointed(
-        invoiced.join(registered.withColumn("registered", F.lit(True)), "client_key", "full").withColumn(
-            "folded", _folded(F.col("client_key"))
-        )
-    )
+    keys = invoiced.join(registered.withColumn("registered", F.lit(True)), "client_key", "full")
+    keys = checkpointed(keys.withColumn("folded", _folded(F.col("client_key"))))
 
     folded, at = F.col("folded"), F.col("at")
     cut_out = F.overlay(folded, F.lit(""), at, 1)
@@ -79,9 +76,8 @@ def _folded(key: Column) -> Column:
 def client_entity_groups(clients: DataFrame, invoices: DataFrame) -> DataFrame:
     """The business of each registered key, where keys that share a company or VAT ID are one business."""
     register = where_present(clients, "client_key")
-    ids = register.select("client_key", F.posexplode(F.array("company_id", "vat_id")).alias("kind", "id")).where(
-        F.col("id") != ""
-    )
+    both_ids = F.posexplode(F.array("company_id", "vat_id")).alias("kind", "id")
+    ids = register.select("client_key", both_ids).where(F.col("id") != "")
     # Linking each holder of an ID to its lowest holder connects them all with one edge apiece.
     lowest = ids.groupBy("kind", "id").agg(F.min("client_key").alias("neighbour"))
     members = graph.connected_components(
@@ -102,6 +98,8 @@ def similar_client_names(clients: DataFrame, min_similarity: float) -> DataFrame
 
     Keys with the same trigrams share one *spelling*, which is matched once and expanded to keys at the end.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"The similarity must be above 0 and at most 1; got {min_similarity}")
     name = F.col("name")
     trigrams = F.transform(F.sequence(F.lit(1), F.length(name) - 2), lambda at: F.substring(name, at, 3))
     keys = checkpointed(
@@ -113,7 +111,7 @@ def similar_client_names(clients: DataFrame, min_similarity: float) -> DataFrame
     )
     spellings = checkpointed(_rarest_first(keys.groupBy("spelling", "trigrams").agg(F.count("*").alias("keys"))))
 
-    threshold = Fraction(str(min_similarity))
+    threshold = Fraction(min_similarity).limit_denominator()
     shared = F.size(F.array_intersect("trigrams", "other_trigrams"))
     either = F.size("trigrams") + F.size("other_trigrams") - F.col("shared")
     others = spellings.select("spelling", "trigrams").toDF("other", "other_trigrams")

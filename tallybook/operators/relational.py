@@ -68,8 +68,9 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str], columns: Sequ
 
 
 def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
-    """Add the columns of a one-row table to every row. Spark fails on a second row; none gives nulls."""
-    values = single.select(F.struct(*single.columns)).scalar()
+    """Add the columns of a one-row table to every row. The job fails if that table has no row or several."""
+    missing = F.raise_error(F.lit(f"Expected one row with {', '.join(single.columns)}, but there is none"))
+    values = F.coalesce(single.select(F.struct(*single.columns)).scalar(), missing)
     return rows.withColumn("_single", values).select(*rows.columns, "_single.*")
 
 

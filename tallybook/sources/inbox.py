@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions import csv
-from tallybook.functions.text import matches, without_byte_order_mark
+from tallybook.functions.text import without_byte_order_mark
 from tallybook.operators.relational import lookup
 from tallybook.session import checkpointed
 from tallybook.sources.books import Books
@@ -96,15 +96,17 @@ class FolderInbox:
         self._spark = spark
         self._folder = folder
         self._unnamed_kind = unnamed_kind
-        self._depth = FileSystem(spark, folder).absolute(folder).rstrip("/").count("/")
+        # URIs spell scheme, host and special characters in several ways, so the folder is skipped by its depth.
+        depth = FileSystem(spark, folder).absolute(folder).rstrip("/").count("/")
+        self._folder_pattern = rf"\A(?>[^/]*(?://[^/]*)?(?:/[^/]+){{0,{depth}}}/)"
 
     def whole_files(self, kind: str) -> DataFrame:
         extension = EXTENSIONS[kind]
         text = self._text(kind, wholetext=True, pathGlobFilter=f"*.{{{extension},{extension.upper()}}}")
-        files = text.select("file_name", "received_at", F.col("value").alias("file_text"))
+        files = text.select(self._file_name(), "received_at", F.col("value").alias("file_text"))
         # Spark lists empty files but does not scan them.
         listed = self._spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
-        names = listed.where(self._kind(F.col("uri")) == kind).select(self._file_name(F.col("uri")))
+        names = listed.where(F.col("uri").rlike(self._uri_pattern(kind))).select(self._file_name())
         return names.join(files, "file_name", "left").fillna({"file_text": ""})
 
     def csv_records(self, kind: str) -> DataFrame:
@@ -119,51 +121,45 @@ class FolderInbox:
         in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
         records = checkpointed(
             _count_in_file(lines, "starts_so_far", F.col("starts").cast("int"))
-            .groupBy("file_name", "received_at", (F.col("starts_so_far") - 1).alias("record_no"))
+            .groupBy("uri", "received_at", (F.col("starts_so_far") - 1).alias("record_no"))
             .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record"))
         )
         headers = records.where(F.col("record_no") == 0).select(
-            "file_name", csv.header_names(F.col("record")).alias("header")
+            "uri", self._file_name(), csv.header_names(F.col("record")).alias("header")
         )
-        return lookup(records.where(F.col("record_no") > 0), headers, "file_name")
+        return lookup(records.where(F.col("record_no") > 0), headers, "uri").drop("uri")
 
     def statement_lines(self) -> DataFrame:
         lines = _count_in_file(self._lines("statement"), "line_no", F.lit(1))
-        return lines.select("file_name", "line_no", "line", "received_at")
+        return lines.select(self._file_name(), "line_no", "line", "received_at")
 
     def _lines(self, kind: str, **options: str) -> DataFrame:
-        return self._text(kind, **options).select(
-            "file_name",
-            "received_at",
-            "split",
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
+        lines = self._text(kind, **options).withColumnRenamed("value", "line")
+        return lines.withColumn("position", F.monotonically_increasing_id())
 
     def _text(self, kind: str, **options: str | bool) -> DataFrame:
-        # Listing recursively keeps Spark from taking subfolders for partitions; `_kind` leaves them out.
+        # Listing recursively keeps Spark from taking subfolders for partitions; the pattern leaves them out.
         text = self._spark.read.text(self._folder, recursiveFileLookup=True, **options)
-        uri = F.col("_metadata.file_path")
-        return text.where(self._kind(uri) == kind).select(
-            self._file_name(uri),
+        return text.where(F.col("_metadata.file_path").rlike(self._uri_pattern(kind))).select(
+            F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
             F.col("_metadata.file_block_start").alias("split"),
             "value",
         )
 
-    def _kind(self, uri: Column) -> Column:
-        relative = self._relative(uri)
+    def _uri_pattern(self, kind: str) -> str:
         if self._unnamed_kind == "statement":
-            return F.when(~relative.contains("/"), "statement")
-        patterns = [*FILE_NAMES.items(), (self._unnamed_kind, rf"[^/]*\.{EXTENSIONS[self._unnamed_kind]}")]
-        return F.coalesce(*(F.when(matches(relative, f"(?i){pattern}"), kind) for kind, pattern in patterns))
-
-    def _file_name(self, uri: Column) -> Column:
-        # A plus in a path is literal, but `url_decode` would read it as a space.
-        return F.url_decode(F.replace(self._relative(uri), F.lit("+"), F.lit("%2B"))).alias("file_name")
+            rules = [("statement", "[^/]+")]
+        else:
+            rules = [*FILE_NAMES.items(), (self._unnamed_kind, rf"[^/]*\.{EXTENSIONS[self._unnamed_kind]}")]
+        not_claimed = [rf"(?!(?:{name})\z)" for _, name in rules]
+        own = (f"{''.join(not_claimed[:at])}(?:{name})" for at, (owner, name) in enumerate(rules) if owner == kind)
+        return rf"(?i){self._folder_pattern}(?:{'|'.join(own)})\z"
 
-    def _relative(self, uri: Column) -> Column:
-        return F.regexp_replace(uri, rf"\A[^/]*(//[^/]*)?(/[^/]+){{0,{self._depth}}}/", "")
+    def _file_name(self) -> Column:
+        """The `uri` as a plain path from the folder. A plus in it is literal, not an encoded space."""
+        relative = F.regexp_extract("uri", f"{self._folder_pattern}(.*)", 1)
+        return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _count_in_file(lines: DataFrame, name: str, count: Column) -> DataFrame:
@@ -171,17 +167,17 @@ def _count_in_file(lines: DataFrame, name: str, count: Column) -> DataFrame:
 
     Each split of a file is summed on its own and then offset by the splits before it.
     """
-    per_split = lines.groupBy("file_name", "split").agg(F.sum(count).alias("in_split"))
-    file = Window.partitionBy("file_name")
+    per_split = lines.groupBy("uri", "split").agg(F.sum(count).alias("in_split"))
+    file = Window.partitionBy("uri")
     offsets = per_split.select(
-        "file_name",
+        "uri",
         "split",
         (F.sum("in_split").over(file.orderBy("split")) - F.col("in_split")).alias("offset"),
         F.sum("in_split").over(file).alias(f"{name}_in_file"),
     )
-    in_split = Window.partitionBy("file_name", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    in_split = Window.partitionBy("uri", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        lines.join(offsets, ["file_name", "split"])
+        lines.join(offsets, ["uri", "split"])
         .withColumn(name, F.col("offset") + F.sum(count).over(in_split))
         .drop("offset")
     )

@@ -58,6 +58,14 @@ def test_issuing_some_documents_leaves_the_others_untouched(spark, tmp_path, out
     assert any(Path(outputs.documents().path).glob("commit=*/issue_year=2022/*.parquet"))
 
 
+@pytest.mark.parametrize(("issuers", "complaint"), [([], "there is none"), ([ISSUER] * 2, "More than one row")])
+def test_no_document_is_issued_without_exactly_one_issuer(spark, tmp_path, outputs, issuers, complaint):
+    books = write_books(tmp_path, invoices=[{"invoice_no": 1}], client_register=[], issuer_profile=issuers)
+    with pytest.raises(Exception, match=complaint):
+        documents.invoice_documents(spark, books, outputs.folder)
+    assert not outputs.documents().exists()
+
+
 def test_the_paid_list_only_grows(spark, tmp_path, outputs):
     def update(name: str, listed: int, line: str) -> list[tuple]:
         books = write_books(
