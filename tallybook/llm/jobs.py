@@ -3,28 +3,48 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import lines, mixing, packing, secret_scan, settings
+from tallybook.llm import settings
+from tallybook.llm.capture_index import merge_index
 from tallybook.llm.columns import text_or_empty
+from tallybook.llm.jaccard_join import jaccard_join
+from tallybook.llm.language import fit_language_model, identify_languages
+from tallybook.llm.lines import dedup_lines
+from tallybook.llm.mixing import fair_queue, taken_words
+from tallybook.llm.neighbours import build_index, search_index
+from tallybook.llm.packing import pack_documents
+from tallybook.llm.secret_scan import SHAPES, scan_secrets
 from tallybook.llm.tables import read_table
+from tallybook.llm.toxicity import fit_toxicity_model, score_toxicity
+from tallybook.llm.warc import read_captures, write_archives
+from tallybook.session import new_folder
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words of each document go into the mix, beside its source's size and target."""
     docs = read_table(spark, input_dir, "documents")
-    return mixing.taken_words(mixing.fair_queue(docs, settings.WEIGHT_CYCLE, settings.BUDGET_SHARE, settings.MAX_EPOCHS))
+    return taken_words(fair_queue(docs, settings.WEIGHT_CYCLE, settings.BUDGET_SHARE, settings.MAX_EPOCHS))
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's toxicity, by models that have seen nothing of the `held_out` documents."""
+    docs, labels = (read_table(spark, input_dir, name) for name in ("documents", "labels"))
+    held_out = settings.held_out()
+    model = fit_toxicity_model(docs, labels.where(~held_out), fit_language_model(docs.where(~held_out)))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of those found by their shape."""
-    kinds = [shape.kind for shape in secret_scan.SHAPES]
+    kinds = [shape.kind for shape in SHAPES]
 
     def of_kind(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
-    return secret_scan.scan_secrets(read_table(spark, input_dir, "documents")).select(
+    return scan_secrets(read_table(spark, input_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
@@ -34,13 +54,38 @@ def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
-    return packing.pack_documents(read_table(spark, input_dir, "documents")).select(
+    return pack_documents(read_table(spark, input_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
 
+def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and the number of documents that it is directly linked to."""
+    return jaccard_join(read_table(spark, input_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's language, by a model that has seen nothing of the `held_out` documents."""
+    docs, held_out = read_table(spark, input_dir, "documents"), settings.held_out()
+    identified = identify_languages(docs.select("doc_id", "text"), fit_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_neighbours(spark: SparkSession, input_dir: str, query_every: int = 50) -> DataFrame:
+    """The five nearest of all embeddings, for each one whose id is a multiple of `query_every`."""
+    embeddings = read_table(spark, input_dir, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where(F.col("vec_id") % query_every == 0))
+
+
+def archived_pages(spark: SparkSession, input_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages, by default in the shared folder, and return the capture index read back from the files."""
+    archives = write_archives(read_table(spark, input_dir, "pages"), archive_dir or new_folder(spark, "archives"))
+    verdict = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return merge_index(read_captures(archives)).select(*verdict, "url_key", "timestamp")
+
+
 def line_dedup_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many lines each document has and loses, with a digest of the text that it keeps."""
-    return lines.dedup_lines(read_table(spark, input_dir, "documents").select("doc_id", "text")).select(
+    return dedup_lines(read_table(spark, input_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256")
     )

@@ -8,6 +8,9 @@ WEIGHT_CYCLE = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 
+# Low enough for a text that is an even mix of three known languages to stay.
+MIN_LANGUAGE_SCORE = 0.3
+
 
 def held_out() -> Column:
     """Whether a row is in the third that no classifier learns from. A row without a `doc_id` is."""
