@@ -99,4 +99,4 @@ def as_hex(hashes: Column) -> Column:
 
 def _horizon(hashes: Column, k: int) -> Column:
     """The value up to which a sketch has every hash of its text."""
-    return F.coalesce(F.get(hashes, k - 1), F.lit(_HASH_LIMIT))
+    return F.when(F.size(hashes) >= k, hashes[k - 1]).otherwise(_HASH_LIMIT)

@@ -99,7 +99,8 @@ def peak_entropy(candidate: Column) -> Column:
 
     def over(symbols: Column) -> Column:
         def slide(state: Column, position: Column) -> Column:
-            counts, enters, leaves = state["counts"], symbols[position], F.get(symbols, position - WINDOW)
+            counts, enters = state["counts"], symbols[position]
+            leaves = F.when(position >= WINDOW, symbols[position - WINDOW])
             change = gain[counts[enters]] - F.coalesce(gain[counts[leaves] - 1], F.lit(0.0))
             load = state["load"] + F.when(enters.eqNullSafe(leaves), 0.0).otherwise(change)
             recounted = F.transform(
