@@ -10,6 +10,7 @@ from itertools import pairwise
 from typing import TypeVar
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ def merge_index(captures: DataFrame, range_captures: int = RANGE_CAPTURES) -> Da
     keyed = captures.withColumns({"url_key": url_key(F.col("url")), "timestamp": timestamp})
     runs = staged(keyed.fillna("", list(INDEX_ORDER)).sortWithinPartitions(*INDEX_ORDER))
     ranges = max(parallelism(captures.sparkSession), -(-runs.count() // range_captures))
-    merged = runs.repartitionByRange(ranges, *INDEX_ORDER).mapInArrow(_merge_range, runs.schema)
+    dealt = runs.repartitionByRange(ranges, *INDEX_ORDER).select(F.struct("*").alias("capture"))
+    merged = dealt.mapInArrow(_merge_range, dealt.schema).select("capture.*")
     return merged.withColumn("index_position", F.monotonically_increasing_id())
 
 
@@ -51,7 +53,7 @@ def url_key(url: Column) -> Column:
         host, port, path, query = (F.regexp_extract(lowered, pattern, group) for group in range(1, 5))
         arguments = F.array_join(F.sort_array(F.split(query, "&")), "&")
         site = F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), port, F.lit(")/"), F.substr(path, F.lit(2)))
-        return F.when(host == "", lowered).otherwise(F.concat_ws("?", site, F.nullif(arguments, F.lit(""))))
+        return F.when(host != "", F.concat_ws("?", site, F.nullif(arguments, F.lit("")))).otherwise(lowered)
 
     return let(F.lower(url), of)
 
@@ -88,7 +90,8 @@ def _merge_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs arrive one after another, in any order, so a new one begins wherever the key falls."""
     if batches := list(batches):
         captures = pa.Table.from_batches(batches)
-        keys = list(zip(*(captures[name].to_pylist() for name in INDEX_ORDER), range(len(captures))))
+        key_columns = (pc.struct_field(captures["capture"], name).to_pylist() for name in INDEX_ORDER)
+        keys = list(zip(*key_columns, range(len(captures))))
         starts = [row for row in range(1, len(keys)) if keys[row] < keys[row - 1]]
         runs = [keys[start:end] for start, end in pairwise([0, *starts, len(keys)])]
         yield from captures.take([key[-1] for key in loser_tree_merge(runs)]).to_batches()

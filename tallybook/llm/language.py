@@ -45,17 +45,18 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: Sequence[str]) -> tuple[list[str], np.ndarray]:
-        """Each text's language and that regression's output, cut to between 0 and 1."""
+        """Each text's language and score: that regression's output, cut to between 0 and 1, averaged by letters."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         windows, owners = _windows(texts)
         outputs, letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for batch, present, scale, letter_counts in presence_batches(windows):
-            np.add.at(outputs, owners[batch], (present @ self.weights) * (scale * letter_counts)[:, None])
+            verdicts = np.clip((present @ self.weights) * scale[:, None], 0, 1)
+            np.add.at(outputs, owners[batch], verdicts * letter_counts[:, None])
             np.add.at(letters, owners[batch], letter_counts)
         best = outputs.argmax(axis=1)
         names = [self.languages[language] if count else UNDETERMINED for language, count in zip(best, letters)]
-        return names, np.clip(outputs.max(axis=1) / np.maximum(letters, 1), 0, 1)
+        return names, outputs.max(axis=1) / np.maximum(letters, 1)
 
 
 def fit_language_model(
