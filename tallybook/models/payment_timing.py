@@ -4,18 +4,21 @@ Both models take one row per invoice with `client_key`, `due_on`, `amount` and `
 from what was known before `cutoff`.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.operators.relational import lookup, where_present, with_single_row
 from tallybook.session import checkpointed
 
-# With fewer late or fewer punctual invoices than this, a regression would mostly fit noise.
-MIN_ROWS_PER_OUTCOME = 100
+# Before any evidence, the risk is the client's smoothed rate. The pull towards these weights (of a constant, that
+# rate's log odds and the invoice's relative size) is as strong as a few hundred invoices.
+PRIOR_WEIGHTS = (0.0, 1.0, 0.0)
+PRIOR_PRECISION = 50.0
+MAX_NEWTON_STEPS = 12
 
 # Deviations from a client's usual delay count up to this many days when the effect of size is estimated.
 MAX_DEVIATION_DAYS = 30
@@ -24,8 +27,8 @@ MAX_DEVIATION_DAYS = 30
 def late_payment_risk(invoices: DataFrame, cutoff: date, as_of: date) -> DataFrame:
     """The `risk` of being paid late for each invoice that fell due from `cutoff` until `as_of`.
 
-    A logistic regression weighs the client's smoothed rate of late invoices and the invoice's relative size.
-    Each training invoice sees only its client's earlier months, just as a new invoice would.
+    A regularised logistic regression weighs the client's smoothed rate of late invoices and the invoice's
+    relative size. Each training invoice sees only its client's earlier months, just as a new invoice would.
     """
     paid_in_time = F.coalesce(F.col("first_paid_on") <= F.col("due_on"), F.lit(False))
     rows = checkpointed(_payable(invoices).where(F.col("due_on") < as_of).withColumn("late", ~paid_in_time))
@@ -36,24 +39,14 @@ def late_payment_risk(invoices: DataFrame, cutoff: date, as_of: date) -> DataFra
     features = _risk_features(overall_rate=(seen_late + 0.5) / (seen + 1))
     monthly = training.groupBy("client_key", "month").agg(*(tally.alias(name) for name, tally in tallies.items()))
 
-    intercept, weights = 0.0, [1.0, 0.0]
-    if min(seen_late, seen - seen_late) >= MIN_ROWS_PER_OUTCOME:
-        before = Window.partitionBy("client_key").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-        known_then = monthly.withColumns({name: F.sum(name).over(before) for name in tallies})
-        # Examples that are alike to one decimal place become one weighted row, so the fit iterates over few.
-        examples = checkpointed(
-            lookup(training, known_then, ["client_key", "month"])
-            .groupBy(F.array(*(F.rint(feature * 10) / 10 for feature in features)).alias("features"), "late")
-            .count()
-            .withColumns({"features": array_to_vector(F.col("features")), "late": F.col("late").cast("double")})
-        )
-        model = LogisticRegression(labelCol="late", weightCol="count", maxIter=30, tol=1e-4).fit(examples)
-        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
+    before = Window.partitionBy("client_key").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    known_then = monthly.withColumns({name: F.sum(name).over(before) for name in tallies})
+    examples = checkpointed(lookup(training, known_then, ["client_key", "month"]).select("late", "size", *tallies))
+    weights = _fit_weights(examples, features)
 
     known_now = monthly.groupBy("client_key").agg(*(F.sum(name).alias(name) for name in tallies))
-    log_odds = sum((feature * weight for feature, weight in zip(features, weights)), F.lit(intercept))
     always_alike = seen > 0 and seen_late in (0, seen)
-    risk = F.lit(seen_late / seen) if always_alike else 1 / (1 + F.exp(-log_odds))
+    risk = F.lit(seen_late / seen) if always_alike else _probability(features, weights)
     return lookup(rows.where(F.col("due_on") >= cutoff), known_now, "client_key").select(
         "invoice_no", "late", risk.alias("risk")
     )
@@ -63,7 +56,31 @@ def _risk_features(overall_rate: float) -> list[Column]:
     seen, seen_late = F.coalesce("seen", F.lit(0)), F.coalesce("seen_late", F.lit(0))
     client_log_odds = F.log((seen_late + overall_rate) / (seen - seen_late + 1 - overall_rate))
     relative_size = F.coalesce(F.col("size") - F.col("seen_size") / F.col("seen"), F.lit(0.0))
-    return [client_log_odds, relative_size]
+    return [F.lit(1.0), client_log_odds, relative_size]
+
+
+def _probability(features: Sequence[Column], weights: np.ndarray) -> Column:
+    return 1 / (1 + F.exp(-sum(feature * float(weight) for feature, weight in zip(features, weights))))
+
+
+def _fit_weights(examples: DataFrame, features: Sequence[Column]) -> np.ndarray:
+    """The most probable weights under the prior, by Newton's method. Each step is one sum over all examples."""
+    weights = np.array(PRIOR_WEIGHTS)
+    for _ in range(MAX_NEWTON_STEPS):
+        risk = F.col("risk")
+        slopes = [(F.col("late").cast("double") - risk) * feature for feature in features]
+        curvatures = [risk * (1 - risk) * feature * other for feature in features for other in features]
+        sums = (F.array(*(F.coalesce(F.sum(term), F.lit(0.0)) for term in terms)) for terms in (slopes, curvatures))
+        slope, curvature = examples.withColumn("risk", _probability(features, weights)).agg(*sums).first()
+        step = np.linalg.solve(
+            np.reshape(curvature, (len(weights), -1)) + PRIOR_PRECISION * np.eye(len(weights)),
+            slope - PRIOR_PRECISION * (weights - PRIOR_WEIGHTS),
+        )
+        # A step is shortened to at most 1, as a full one can overshoot when the prior is far off.
+        weights = weights + step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-2:
+            break
+    return weights
 
 
 def payment_date_forecast(invoices: DataFrame, cutoff: date) -> DataFrame:

@@ -1,100 +1,118 @@
 """Discovering kinds of service in free-text descriptions, without a word list or a set number of kinds.
 
 A description tends to open with an *activity* ("design", "proofreading"). Activities that are done to the same
-things ("logo", "poster") are one kind of service. Spark does all the counting; what remains to be grouped is
-at most 1 / MIN_SHARE activities with PROFILE_WORDS words each.
+things ("logo", "poster") are one kind of service. Every activity takes part, however rare, with all its words.
 """
 
-from collections import Counter, defaultdict
-from math import hypot
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import total
+from tallybook.functions.text import digest
+from tallybook.operators.graph import trace_roots
 from tallybook.operators.relational import lookup, where_present
-from tallybook.session import checkpointed
+from tallybook.session import staged
 
-MIN_SHARE = 0.001
-PROFILE_WORDS = 30
 MIN_SIMILARITY = 0.5
-KEYWORDS = 5
 UNCLASSIFIED = "(other)"
 
+# How many activities and keywords the report names for each kind. This has no effect on the grouping.
+NAMED = 5
+
 
 def service_categories(invoices: DataFrame) -> DataFrame:
-    """Rows and revenue per kind of service, with its activities and keywords. Every row is in exactly one."""
+    """Rows and revenue per kind of service, with its main activities and keywords. Every row is in exactly one."""
     words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}[\p{L}\p{M}-]{2,}"), 0)
-    wordings = checkpointed(
+    wordings = staged(
         invoices.groupBy(F.array_distinct(words).alias("words")).agg(
             F.count("*").alias("rows"), total("amount").alias("revenue")
         )
     )
-    all_rows = wordings.agg(F.sum("rows")).first()[0] or 0
-    uses = wordings.select("rows", F.posexplode("words").alias("place", "word"))
-    vocabulary = uses.groupBy("word").agg(
-        F.sum("rows").alias("word_rows"), F.sum(F.when(F.col("place") == 0, F.col("rows"))).alias("openings")
+    vocabulary = staged(
+        wordings.select("rows", F.posexplode("words").alias("place", "word"))
+        .groupBy("word")
+        .agg(F.sum("rows").alias("word_rows"), F.sum(F.when(F.col("place") == 0, F.col("rows"))).alias("openings"))
     )
-
-    # Where a description has several activities, the one that most surely opens descriptions is taken.
-    openers = vocabulary.where(F.col("openings") >= MIN_SHARE * all_rows).collect()
-    ranked = [row.word for row in sorted(openers, key=lambda row: (-row.openings / (row.word_rows + 1), row.word))]
-    activity = F.get(F.array_intersect(F.lit(ranked).cast("array<string>"), "words"), 0)
-    classified = wordings.withColumn("activity", activity)
-
-    totals = checkpointed(
+    classified = staged(_with_activity(wordings, vocabulary))
+    totals = staged(
         classified.groupBy("activity").agg(F.sum("rows").alias("invoice_rows"), total("revenue").alias("revenue"))
     )
-    kinds = invoices.sparkSession.createDataFrame(
-        _group_activities(_profiles(classified, totals, vocabulary, all_rows)),
-        "activity string, category string, activities string, keywords string",
-    )
+    profiles = staged(_profiles(classified, totals, vocabulary))
+
+    kinds = trace_roots(_nearest_commoner(profiles)).select(F.col("node").alias("activity"), "root")
+    members = totals.join(kinds, "activity", "left").withColumn("category", F.coalesce("root", "activity"))
+    keywords = _foremost(profiles.withColumnRenamed("activity", "category"), "word", "weight", "keywords")
     return (
-        totals.join(F.broadcast(kinds), "activity", "left")
-        .groupBy(F.coalesce("category", F.lit(UNCLASSIFIED)).alias("category"), "activities", "keywords")
-        .agg(F.sum("invoice_rows").alias("invoice_rows"), total("revenue").alias("revenue"))
+        members.groupBy("category")
+        .agg(
+            F.count("activity").alias("activity_count"),
+            F.sum("invoice_rows").alias("invoice_rows"),
+            total("revenue").alias("revenue"),
+        )
+        .join(_foremost(members, "activity", "invoice_rows", "activities"), "category", "left")
+        .join(keywords, "category", "left")
+        .fillna({"category": UNCLASSIFIED})
+        .select("category", "activities", "keywords", "activity_count", "invoice_rows", "revenue")
+    )
+
+
+def _with_activity(wordings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add each wording's `activity`: the one of its words that most surely opens a description, if it has any."""
+    keyed = wordings.withColumn("wording", digest(F.array_join("words", " ")))
+    uses = keyed.select("wording", F.explode("words").alias("word"))
+    doubt = -F.col("openings") / (F.col("word_rows") + 1)
+    activities = (
+        lookup(uses, where_present(vocabulary, "openings"), "word", "inner")
+        .groupBy("wording")
+        .agg(F.min_by("word", F.struct(doubt, "word")).alias("activity"))
     )
+    return keyed.join(activities, "wording", "left").drop("wording")
 
 
-def _profiles(classified: DataFrame, totals: DataFrame, vocabulary: DataFrame, all_rows: int) -> dict[str, Counter]:
-    """For each activity, commonest first, the words that go with it more than with the rest, and how much.
+def _profiles(classified: DataFrame, totals: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each activity, the words that go with it more than with the rest, and how much, as a unit vector.
 
     Stock phrases such as "as agreed" go with every activity alike and so get next to no weight.
     """
+    all_rows = totals.agg(F.sum("invoice_rows")).first()[0] or 0
     together = (
-        where_present(classified, "activity")
-        .select("activity", "rows", F.explode("words").alias("word"))
+        classified.select("activity", "rows", F.explode("words").alias("word"))
+        .where(F.col("word") != F.col("activity"))
         .groupBy("activity", "word")
         .agg(F.sum("rows").alias("rows"))
-        .join(F.broadcast(totals), "activity")
     )
     share = F.col("rows") / F.col("invoice_rows")
-    strongest = (
-        lookup(together, vocabulary, "word")
-        .withColumn("weight", share * F.log(share * all_rows / F.col("word_rows")))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("activity").orderBy(F.desc("weight"), "word")))
-        .where(F.col("rank") <= PROFILE_WORDS)
-        .collect()
+    weight = share * F.log(share * all_rows / F.col("word_rows"))
+    weighted = (
+        lookup(lookup(together, totals, "activity"), vocabulary, "word")
+        .select("activity", "invoice_rows", "word", weight.alias("weight"))
+        .where(F.col("weight") > 0)
     )
-    profiles: dict[str, Counter] = defaultdict(Counter)
-    for row in sorted(strongest, key=lambda row: (-row.invoice_rows, row.activity, row.rank)):
-        profiles[row.activity] += Counter({row.word: 0 if row.word == row.activity else row.weight})
-    return profiles
-
-
-def _group_activities(profiles: dict[str, Counter]) -> list[tuple[str, str, str, str]]:
-    """Each activity joins the most similar commoner one that leads a kind, or else leads a new kind."""
-    kinds: dict[str, list[str]] = defaultdict(list)
-    for activity, profile in profiles.items():
-        similarity, leader = max(((_cosine(profile, profiles[leader]), leader) for leader in kinds), default=(0, ""))
-        kinds[leader if similarity >= MIN_SIMILARITY else activity].append(activity)
-    return [
-        (activity, leader, ", ".join(members), ", ".join(word for word, _ in profiles[leader].most_common(KEYWORDS)))
-        for leader, members in kinds.items()
-        for activity in members
-    ]
-
-
-def _cosine(left: Counter, right: Counter) -> float:
-    overlap = sum(weight * right[word] for word, weight in left.items())
-    return overlap / (hypot(*left.values()) * hypot(*right.values())) if overlap else 0.0
+    lengths = weighted.groupBy("activity").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    return lookup(weighted, lengths, "activity").withColumn("weight", F.col("weight") / F.col("length")).drop("length")
+
+
+def _nearest_commoner(profiles: DataFrame) -> DataFrame:
+    """Each activity, as `node`, with the most similar commoner one as its `parent`, if that is similar enough.
+
+    An activity is not compared with all that share a word with it, but with the commonest one of each of its words.
+    """
+    commonest = F.min_by("activity", F.struct(-F.col("invoice_rows"), "activity"))
+    leaders = profiles.groupBy("word").agg(commonest.alias("parent"))
+    candidates = lookup(profiles, leaders, "word").select("activity", "parent").where("parent != activity")
+    theirs = profiles.select(F.col("activity").alias("parent"), "word", F.col("weight").alias("their_weight"))
+    return (
+        lookup(lookup(profiles, candidates.distinct(), "activity", "inner"), theirs, ["parent", "word"], "inner")
+        .groupBy(F.col("activity").alias("node"), "parent")
+        .agg(F.round(F.sum(F.col("weight") * F.col("their_weight")), 9).alias("similarity"))
+        .where(F.col("similarity") >= MIN_SIMILARITY)
+        .groupBy("node")
+        .agg(F.max_by("parent", F.struct("similarity", "parent")).alias("parent"))
+    )
+
+
+def _foremost(rows: DataFrame, column: str, by: str, name: str) -> DataFrame:
+    """For each `category`, the `NAMED` values of `column` that are highest `by` another, as the text `name`."""
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("category").orderBy(F.desc(by), column)))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", column)))[column]
+    return ranked.where(F.col("rank") <= NAMED).groupBy("category").agg(F.array_join(in_order, ", ").alias(name))

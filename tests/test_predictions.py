@@ -152,6 +152,22 @@ def test_activities_done_to_the_same_things_form_one_category(spark, tmp_path):
     ]
 
 
+def test_a_rare_service_gets_a_category_of_its_own(spark, tmp_path):
+    common = [{"description": text, "amount": 1} for text in ("Návrh loga", "Údržba webu")] * 3000
+    rare = [{"description": text, "amount": 9000} for text in ("Restaurování fresky",) * 2 + ("Čištění fresky",)]
+    categories = predictions.service_categories(spark, write_books(tmp_path, invoices=common + rare))
+    assert ("restaurování, čištění", 3, 27000) in tuples(categories, "activities", "invoice_rows", "revenue")
+
+
+def test_even_fifty_invoices_teach_that_large_ones_are_paid_late(spark, tmp_path):
+    due_days = [*(f"{2021 + at // 24}-{at // 2 % 12 + 1:02d}-10" for at in range(50)), "2024-02-01", "2024-02-01"]
+    invoices = [{"invoice_no": at, "due_on": day, "amount": 104 if at % 2 else 100} for at, day in enumerate(due_days)]
+    lines = [{"line": f"{day};+100,00;VS:{at}"} for at, day in enumerate(due_days) if at % 2 == 0]
+    books = write_books(tmp_path, invoices=invoices, statement_lines=lines)
+    risk = dict(tuples(predictions.late_payment_risk(spark, books), "invoice_no", "risk"))
+    assert risk[51] > risk[50]
+
+
 @pytest.mark.parametrize("job", [predictions.late_payment_risk, predictions.payment_date_forecast])
 def test_later_credits_do_not_influence_payment_predictions(spark, sample_books, tmp_path, job):
     postponed = "SELECT * REPLACE (replace(line, '2024-', '2028-') AS line) FROM statement_lines"
