@@ -47,7 +47,11 @@ def url_key(url: Column) -> Column:
     It is in lower case and drops scheme, user, `www`, default port and fragment. Text without a host is only put in
     lower case.
     """
-    pattern = r"(?s)\A[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#]*?)(?::80|:443|(:\d+))?(/[^?#]*)?(?:\?([^#]*))?(?:#|\z)"
+    pattern = (
+        r"(?s)\A[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?"
+        r"(?:www\d*\.)?([^/?#]*?)(?::80|:443|(:\d+))?"
+        r"(/[^?#]*)?(?:\?([^#]*))?(?:#|\z)"
+    )
 
     def of(lowered: Column) -> Column:
         host, port, path, query = (F.regexp_extract(lowered, pattern, group) for group in range(1, 5))

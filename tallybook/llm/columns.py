@@ -38,7 +38,9 @@ def running_sums(numbers: Column) -> Column:
     """The sum of an array up to each element. Appending copies an array, so a long one is summed in blocks."""
 
     def sums_from(start: Column, terms: Column) -> Column:
-        return F.aggregate(terms, F.array(start), lambda sums, term: F.array_append(sums, F.element_at(sums, -1) + term))
+        return F.aggregate(
+            terms, F.array(start), lambda sums, term: F.array_append(sums, F.element_at(sums, -1) + term)
+        )
 
     def in_blocks(terms: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.greatest(F.size(terms), F.lit(1)), F.lit(_SUM_BLOCK))
@@ -48,6 +50,7 @@ def running_sums(numbers: Column) -> Column:
         zero = F.lit(0).cast("long")
         totals = F.transform(blocks, lambda block: F.aggregate(block, zero, lambda total, term: total + term))
         starts = F.slice(sums_from(zero, totals), 1, F.size(blocks))
-        return F.flatten(F.zip_with(starts, blocks, lambda start, block: F.slice(sums_from(start, block), 2, _SUM_BLOCK)))
+        summed = F.zip_with(starts, blocks, lambda start, block: F.slice(sums_from(start, block), 2, _SUM_BLOCK))
+        return F.flatten(summed)
 
     return let(let(numbers, in_blocks), carried_over)

@@ -53,7 +53,7 @@ def sketch(text: Column, k: int = K, shingle_words: int = SHINGLE_WORDS) -> Colu
 
         def with_part(so_far: Column, first: Column) -> Column:
             starts = F.sequence(first, F.least(first + (PART_SHINGLES - 1), shingles))
-            hashes = F.transform(starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(tokens, at, shingle_words)), 1))
+            hashes = F.transform(starts, lambda at: _hashed(F.slice(tokens, at, shingle_words)))
             return merge(so_far, hashes, k)
 
         merged = F.aggregate(F.sequence(F.lit(1), shingles, F.lit(PART_SHINGLES)), nothing, with_part)
@@ -97,6 +97,10 @@ def as_hex(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
+def _hashed(shingle: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(shingle), 1)
+
+
 def _horizon(hashes: Column, k: int) -> Column:
     """The value up to which a sketch has every hash of its text."""
     return F.when(F.size(hashes) >= k, hashes[k - 1]).otherwise(_HASH_LIMIT)

@@ -53,7 +53,9 @@ class Graph:
             entries = self._explore(links, queries, entries, 1)[0][:, 0]
         return entries
 
-    def _explore(self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    def _explore(
+        self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search of one layer, until all of the `beam` best nodes are expanded. Also gives their cosines."""
         nodes = np.full((len(queries), beam), NO_NODE, np.int32)
         cosines = np.full(nodes.shape, -np.inf, np.float32)
@@ -71,7 +73,8 @@ class Graph:
             searches, fresh = active[rows], reached[rows, slots]
             visited[searches, fresh] = True
             found = np.full(reached.shape, -np.inf, np.float32)
-            found[rows, slots] = np.einsum("nd,nd->n", self.unit_vectors.take(fresh, axis=0), queries.take(searches, axis=0))
+            fresh_vectors = self.unit_vectors.take(fresh, axis=0)
+            found[rows, slots] = np.einsum("nd,nd->n", fresh_vectors, queries.take(searches, axis=0))
 
             kept = np.argpartition(np.hstack([cosines[active], found]), -beam, axis=1)[:, -beam:]
             kept += np.arange(len(active))[:, None] * (beam + reached.shape[1])
@@ -96,7 +99,7 @@ class Graph:
     def _link_back(self, links: np.ndarray, targets: np.ndarray, sources: np.ndarray) -> None:
         """Add the reverse links. A node that then has too many chooses among them anew."""
         order, width = np.argsort(targets, kind="stable"), links.shape[1]
-        owners, firsts, rows, counts = np.unique(targets[order], return_index=True, return_inverse=True, return_counts=True)
+        owners, firsts, rows, counts = np.unique_all(targets[order])
         offered = np.hstack([links[owners], np.full((len(owners), counts.max()), NO_NODE)])
         used = (offered != NO_NODE).sum(axis=1)
         offered[rows, used[rows] + np.arange(len(rows)) - firsts[rows]] = sources[order]

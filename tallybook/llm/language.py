@@ -108,7 +108,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def unit_presence(windows: Sequence[str]) -> np.ndarray:
     """One row per window, such that the product of two rows is their kernel value."""
-    return np.vstack([present * scale[:, None].astype(np.float32) for _, present, scale, _ in presence_batches(windows)])
+    batches = presence_batches(windows)
+    return np.vstack([present * scale[:, None].astype(np.float32) for _, present, scale, _ in batches])
 
 
 def presence_batches(windows: Sequence[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:

@@ -75,5 +75,6 @@ def _lines() -> Column:
 def _normalised(line: Column) -> Column:
     """`lower` is much faster than `translate`, but would also change letters beyond ASCII."""
     is_ascii = F.octet_length(line) == F.length(line)
-    lowered = F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
+    translated = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(is_ascii, F.lower(line)).otherwise(translated)
     return F.btrim(lowered, F.lit(WHITE_SPACE))

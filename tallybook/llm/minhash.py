@@ -73,14 +73,17 @@ def required_matches(threshold: float, tolerance: float) -> list[int]:
     return [fewest(seen) for seen in range(HASHES_PER_LOOK, HASHES + 1, HASHES_PER_LOOK)]
 
 
-def prune(signed: np.ndarray, left: np.ndarray, right: np.ndarray, required: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+def prune(
+    signed: np.ndarray, left: np.ndarray, right: np.ndarray, required: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows that survive every look. A dropped pair's later hashes are never compared."""
     matches = np.zeros(len(left), np.uint8)
     for look, needed in zip(np.hsplit(signed, len(required)), required):
         look = np.ascontiguousarray(look)
         for start in range(0, len(left), _PAIRS_PER_PASS):
             some = slice(start, start + _PAIRS_PER_PASS)
-            matches[some] += (look.take(left[some], axis=0) == look.take(right[some], axis=0)).sum(axis=1, dtype=np.uint8)
+            agree = look.take(left[some], axis=0) == look.take(right[some], axis=0)
+            matches[some] += agree.sum(axis=1, dtype=np.uint8)
         alive = matches >= needed
         left, right, matches = left[alive], right[alive], matches[alive]
     return left, right

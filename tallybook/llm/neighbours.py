@@ -25,7 +25,9 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 _RESCORED_VALUES = 1 << 21
 
 
-def build_index(embeddings: DataFrame, shard_vectors: int = SHARD_VECTORS, degree: int = 16, beam: int = 64) -> DataFrame:
+def build_index(
+    embeddings: DataFrame, shard_vectors: int = SHARD_VECTORS, degree: int = 16, beam: int = 64
+) -> DataFrame:
     """One row per shard of about `shard_vectors`, which can be stored as an ordinary table.
 
     A row holds flat arrays: the distinct `vectors`, the graph's `neighbours`, and the `vec_ids` of each vector
@@ -51,7 +53,8 @@ def build_index(embeddings: DataFrame, shard_vectors: int = SHARD_VECTORS, degre
         return pa.table(header | {name: [values.tobytes()] for name, values in arrays.items()})
 
     usable = _usable(embeddings)
-    sharded = usable.join(_parts_needed(usable, "shards", shard_vectors), "dimensions").withColumn("shard", _part_of("shards"))
+    shards = _parts_needed(usable, "shards", shard_vectors)
+    sharded = usable.join(shards, "dimensions").withColumn("shard", _part_of("shards"))
     return staged(sharded.groupBy("dimensions", "shard").applyInArrow(build, _INDEX))
 
 

@@ -146,7 +146,8 @@ def pack_documents(
         yield _piece_rows(packer.finish(top_up), sequence_ids)
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    return texts.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text").mapInArrow(pack, from_arrow_schema(_PIECES))
+    in_fixed_order = texts.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
+    return in_fixed_order.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:

@@ -33,7 +33,12 @@ class CharacterClass(NamedTuple):
 
 
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
+    Shape(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=12,
+        group=2,
+    ),
     Shape("access", "AKIA[A-Z0-9]+", 18),
     Shape("hex", "[0-9a-f]{16,}", 16),
 )
@@ -104,7 +109,8 @@ def peak_entropy(candidate: Column) -> Column:
             change = gain[counts[enters]] - F.coalesce(gain[counts[leaves] - 1], F.lit(0.0))
             load = state["load"] + F.when(enters.eqNullSafe(leaves), 0.0).otherwise(change)
             recounted = F.transform(
-                counts, lambda count, symbol: count + (symbol == enters).cast("int") - symbol.eqNullSafe(leaves).cast("int")
+                counts,
+                lambda count, symbol: count + (symbol == enters).cast("int") - symbol.eqNullSafe(leaves).cast("int"),
             )
             lightest = F.when(position >= WINDOW - 1, F.least(state["lightest"], load))
             return F.struct(recounted.alias("counts"), load.alias("load"), lightest.alias("lightest"))
@@ -124,7 +130,8 @@ def _shape_spans(text: Column, shape: Shape) -> Column:
     def long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match["value"], shape.pattern, shape.group)) >= shape.min_length
 
-    return F.transform(F.filter(_matches(text, shape.pattern), long_enough), lambda match: _span(F.lit(shape.kind), match))
+    secrets = F.filter(_matches(text, shape.pattern), long_enough)
+    return F.transform(secrets, lambda match: _span(F.lit(shape.kind), match))
 
 
 def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
@@ -139,7 +146,8 @@ def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list:
             )
             for name, characters, min_bits in classes
         )
-        return let(F.coalesce(*rules), lambda rule: F.when(peak_entropy(value) >= rule["min_bits"], _span(rule["kind"], match)))
+        bits = peak_entropy(value)
+        return let(F.coalesce(*rules), lambda rule: F.when(bits >= rule["min_bits"], _span(rule["kind"], match)))
 
     suspects = F.filter(_matches(text, _CANDIDATE), lambda match: ~match["value"].rlike(allowed))
     return F.filter(F.transform(suspects, judged), lambda span: span.isNotNull())
@@ -158,4 +166,5 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _span(kind: Column, match: Column) -> Column:
-    return F.struct(kind.alias("kind"), (match["end"] - F.length(match["value"])).alias("start"), match["end"].alias("end"))
+    start = match["end"] - F.length(match["value"])
+    return F.struct(kind.alias("kind"), start.alias("start"), match["end"].alias("end"))

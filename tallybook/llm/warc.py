@@ -28,11 +28,13 @@ ARCHIVE_BYTES = 1 << 30
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 UNKNOWN_URL = "about:blank"
 
-_ROWS_PER_BATCH = 4096
+_PAGES_AT_A_TIME = 256
+_CAPTURES_AT_A_TIME = 4096
 _ARCHIVES = pa.schema({"archive": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
 _CAPTURES = pa.schema(
     dict.fromkeys(["page_id", "payload_bytes", "offset", "length"], pa.int64())
-    | dict.fromkeys(["archive", "url", "date", "record_type", "record_id", "refers_to_id", "payload_digest"], pa.string())
+    | dict.fromkeys(["archive", "url", "date", "record_type", "payload_digest"], pa.string())
+    | dict.fromkeys(["record_id", "refers_to_id"], pa.string())
 )
 
 
@@ -58,7 +60,7 @@ def write_archives(
     location = FileSystem(pages.sparkSession, folder).uri(folder).replace("s3a://", "s3://", 1).rstrip("/")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
+        rows = (row for some in _few_at_a_time(batches) for row in some.to_pylist())
         members = (_page_record(row, compression_level) for row in rows)
         for number, first in enumerate(members):
             name = f"pages-{TaskContext.get().partitionId():06d}-{number:04d}-{uuid.uuid4().hex[:12]}.warc.gz"
@@ -80,7 +82,7 @@ def read_captures(archives: DataFrame) -> DataFrame:
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (capture for batch in batches for uri in batch["archive"].to_pylist() for capture in _captures_in(uri))
-        while some := list(islice(found, _ROWS_PER_BATCH)):
+        while some := list(islice(found, _CAPTURES_AT_A_TIME)):
             yield pa.RecordBatch.from_pylist(some, _CAPTURES)
 
     files = archives.select("archive").dropna().repartition(parallelism(archives.sparkSession))
@@ -105,21 +107,23 @@ def fetch_payloads(captures: DataFrame) -> DataFrame:
     """The `page_id` and `payload` of each response among the captures, read from its offset alone."""
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.slice(at, 256)
-                yield pa.record_batch({"page_id": some["page_id"], "payload": list(_payloads_at(some.to_pylist()))})
+        for some in _few_at_a_time(batches):
+            yield pa.record_batch({"page_id": some["page_id"], "payload": list(_payloads_at(some.to_pylist()))})
 
     places = captures.where(F.col("record_type") == "response").select("page_id", "archive", "offset", "length")
     return places.sortWithinPartitions("archive", "offset").mapInArrow(fetch, "page_id long, payload binary")
 
 
+def _few_at_a_time(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, _PAGES_AT_A_TIME) for batch in batches for at in range(0, len(batch), _PAGES_AT_A_TIME))
+
+
 def _described(pages: DataFrame, captured_at: Column | None) -> DataFrame:
     """The values that go into each page's record."""
     url = F.coalesce(F.nullif(F.make_valid_utf8("url"), F.lit("")), F.lit(UNKNOWN_URL))
     for character in " \t\r\n":
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    moment = F.lit(UNKNOWN_TIME) if captured_at is None else F.coalesce(captured_at.cast("timestamp"), F.lit(UNKNOWN_TIME))
+    moment = F.coalesce(F.lit(captured_at).cast("timestamp"), F.lit(UNKNOWN_TIME))
     in_utc = F.timestamp_add("second", F.unix_seconds(moment), F.lit("1970-01-01").cast("timestamp_ntz"))
     described = pages.select(
         "page_id",

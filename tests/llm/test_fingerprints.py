@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybook.llm import fingerprints
-from tallybook.llm.fingerprints import containment, distinct_count, fingerprint_documents, merge_groups, resemblance, sketch
+from tallybook.llm.fingerprints import (
+    containment,
+    distinct_count,
+    fingerprint_documents,
+    merge_groups,
+    resemblance,
+    sketch,
+)
 from tests.llm.support import documents, plan_of, with_clashing_columns
 from tests.support import tuples
 
@@ -18,7 +25,8 @@ def numbered_words(first: int, count: int) -> str:
 
 
 def estimates(spark, pairs: list[tuple[str, str]]) -> list[tuple]:
-    sketched = spark.createDataFrame(pairs, "a string, b string").select(*(sketch(F.col(name)).alias(name) for name in "ab"))
+    texts = spark.createDataFrame(pairs, "a string, b string")
+    sketched = texts.select(*(sketch(F.col(name)).alias(name) for name in "ab"))
     a, b = F.col("a"), F.col("b")
     return tuples(sketched.select(resemblance(a, b), containment(a, b), distinct_count(a)))
 
@@ -46,7 +54,8 @@ def test_estimates_for_large_texts_are_close_and_unbiased(spark):
 def test_a_very_long_text_sketched_in_parts_has_the_smallest_hashes_of_all_its_shingles(spark):
     count = 5 * fingerprints.PART_SHINGLES + 7
     shingle = F.array(*(F.concat(F.lit("w"), F.col("id") + ahead) for ahead in range(5)))
-    every_hash = sorted(value for (value,) in tuples(spark.range(count - 4).select(F.shiftrightunsigned(F.xxhash64(shingle), 1))))
+    hashes = spark.range(count - 4).select(F.shiftrightunsigned(F.xxhash64(shingle), 1))
+    every_hash = sorted(value for (value,) in tuples(hashes))
     docs = documents(spark, [(1, numbered_words(0, count))])
     assert fingerprint_documents(docs).first().sketch == every_hash[: fingerprints.K]
     assert fingerprint_documents(docs, k=count).first().sketch == every_hash
@@ -61,7 +70,8 @@ def test_merged_parts_give_the_sketch_of_the_whole(spark):
 
 
 def test_odd_rows_come_back_as_they_are(spark):
-    result = fingerprint_documents(with_clashing_columns(documents(spark, [(None, None), (1, ""), (2, "a b"), (2, "a b")])))
+    docs = with_clashing_columns(documents(spark, [(None, None), (1, ""), (2, "a b"), (2, "a b")]))
+    result = fingerprint_documents(docs)
     found = Counter((row.doc_id, tuple(row.sketch), row.distinct_shingles) for row in result.collect())
     assert sorted(found.values()) == [1, 1, 2] and found[None, (), 0] == found[1, (), 0] == 1
     assert not re.search("Python|InArrow", plan_of(result))

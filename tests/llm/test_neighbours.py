@@ -35,7 +35,8 @@ def assert_recall(found: list, vectors: np.ndarray, query_ids: range, at_least:
 
 def test_a_graph_over_tight_clusters_is_layered_sound_and_navigable():
     generator = np.random.default_rng(1)
-    vectors = unit(generator.normal(size=(30, 16))[generator.integers(30, size=3100)] + generator.normal(0, 0.02, (3100, 16)))
+    centres = generator.normal(size=(30, 16))
+    vectors = unit(centres[generator.integers(30, size=3100)] + generator.normal(0, 0.02, (3100, 16)))
     stored, queries = np.split(vectors.astype(np.float32), [3000])
     graph = Graph.build(stored, degree=8, beam=32)
 
@@ -52,16 +53,19 @@ def test_shards_and_blocks_of_queries_are_merged(spark, nothing_is_small):
     vectors = np.random.default_rng(2).normal(size=(1500, 24))
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), EMBEDDINGS)
     index = build_index(rows, shard_vectors=400)
-    assert sorted(np.concatenate([np.frombuffer(row.vec_ids, np.int64) for row in index.collect()])) == list(range(1500))
+    indexed = [vec_id for shard in index.collect() for vec_id in np.frombuffer(shard.vec_ids, np.int64)]
+    assert sorted(indexed) == list(range(1500))
     assert index.count() == 4
-    assert_recall(tuples(search_index(index, rows.where("vec_id % 10 = 0"), beam=32, block_queries=60)), vectors, range(0, 1500, 10), 0.97)
+    found = search_index(index, rows.where("vec_id % 10 = 0"), beam=32, block_queries=60)
+    assert_recall(tuples(found), vectors, range(0, 1500, 10), 0.97)
 
 
 def test_a_vector_that_a_third_of_the_rows_share_ties_to_the_smallest_ids(spark):
     vectors = np.random.default_rng(3).normal(size=(900, 8))
     vectors[::3] = vectors[0]
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), EMBEDDINGS)
-    found = search_index(build_index(rows, shard_vectors=300), rows.where("vec_id IN (3, 600)")).orderBy("query_id", "rank")
+    index = build_index(rows, shard_vectors=300)
+    found = search_index(index, rows.where("vec_id IN (3, 600)")).orderBy("query_id", "rank")
     assert [row.vec_id for row in found.collect()] == [0, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
@@ -81,4 +85,5 @@ def test_an_empty_table_has_no_neighbours(spark):
 def test_recall_on_the_sample_embeddings(spark):
     rows = sorted(sample_rows("embeddings", "sf0.1"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
-    assert_recall(tuples(jobs.nearest_neighbours(spark, sample_folder("sf0.1"))), vectors, range(0, len(rows), 50), 0.95)
+    found = jobs.nearest_neighbours(spark, sample_folder("sf0.1"))
+    assert_recall(tuples(found), vectors, range(0, len(rows), 50), 0.95)

@@ -19,7 +19,7 @@ from tallybook.llm.tokens import Encoder
 from tests.llm.support import documents, prose, sample_folder, sample_rows, with_clashing_columns
 
 FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\x85", " ", "　", "\x1f", "a", "Word", "'s", "é", "語", "😀", "7", "."]
-FRAGMENTS += ["<|endoftext|>"]
+FRAGMENTS += [",", "\n", "\r", "жук", "×", "<|endoftext|>"]
 
 
 def vocabulary(name: str = TOKENIZER_FILE) -> str:
@@ -95,7 +95,8 @@ def test_odd_documents_are_put_together_again_from_their_pieces(spark, token_ids
 
 def test_a_repeated_row_is_packed_twice_and_order_of_arrival_does_not_matter(spark):
     rows = [(doc_id % 30, "word " * (doc_id % 30)) for doc_id in range(60)]
-    forwards, backwards = (pack_documents(documents(spark, order, 1), capacity=32).collect() for order in (rows, rows[::-1]))
+    forwards = pack_documents(documents(spark, rows, partitions=1), capacity=32).collect()
+    backwards = pack_documents(documents(spark, rows[::-1], partitions=1), capacity=32).collect()
     assert forwards == backwards
     assert Counter(piece.doc_id for piece in forwards if piece.start == 0) == dict.fromkeys(range(30), 2)
     assert pack_documents(documents(spark, [])).isEmpty()

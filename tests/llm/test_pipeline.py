@@ -17,7 +17,8 @@ CLEAN = range(60)
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     chance = random.Random(12)
-    made = [(doc_id, prose(chance, 120, lang), lang, f"source{doc_id % 3}") for doc_id, lang in zip(CLEAN, ["aa", "bb"] * 30)]
+    languages = zip(CLEAN, ["aa", "bb"] * 30)
+    made = [(doc_id, prose(chance, 120, lang), lang, f"source{doc_id % 3}") for doc_id, lang in languages]
     return [
         *made,
         *((doc_id, text, "aa", "source0") for doc_id, text in enumerate([None, "", "12345 !!!"], 100)),

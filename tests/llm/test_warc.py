@@ -32,7 +32,8 @@ def expected_captures(pages: list[tuple], min_revisit_bytes: int = 0) -> Counter
     for page_id, payload in payloads:
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         is_revisit = len(payload) >= min_revisit_bytes and page_id != newest[payload]
-        captures[page_id, len(payload), digest, *(("revisit", newest[payload]) if is_revisit else ("response", None))] += 1
+        verdict = ("revisit", newest[payload]) if is_revisit else ("response", None)
+        captures[page_id, len(payload), digest, *verdict] += 1
     return captures
 
 
@@ -46,7 +47,8 @@ def pages() -> list[tuple]:
 
 def test_round_trip_of_odd_pages_through_several_files(spark, pages, tmp_path):
     folder = tmp_path / "web archives"
-    archives = write_archives(with_clashing_columns(spark.createDataFrame(pages, PAGES)).coalesce(1), str(folder), archive_bytes=3000)
+    rows = with_clashing_columns(spark.createDataFrame(pages, PAGES)).coalesce(1)
+    archives = write_archives(rows, str(folder), archive_bytes=3000)
     captures = read_captures(archives)
 
     assert bag(captures, *VERDICT) == expected_captures(pages)
@@ -54,7 +56,8 @@ def test_round_trip_of_odd_pages_through_several_files(spark, pages, tmp_path):
     html = {page_id: (text or "").encode() for page_id, _, text in pages}
     fetched = tuples(fetch_payloads(captures))
     assert len(fetched) == 6 and all(payload == html[page_id] for page_id, payload in fetched)
-    assert {"about:blank", "http://example.org/a%20b%0D%0AWARC-Type:%20revisit"} < {row.url for row in captures.collect()}
+    urls = {row.url for row in captures.collect()}
+    assert {"about:blank", "http://example.org/a%20b%0D%0AWARC-Type:%20revisit"} < urls
 
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in folder.iterdir())
     assert plain.startswith(b"WARC/1.1\r\nWARC-Type: ") and plain.count("žluťoučký".encode()) == 1
@@ -63,7 +66,8 @@ def test_round_trip_of_odd_pages_through_several_files(spark, pages, tmp_path):
 def test_small_payloads_can_be_exempt_and_times_are_written_in_utc(spark, pages, tmp_path, nothing_is_small):
     # The hour after this one is skipped by the clocks of the session's time zone.
     moment = F.lit(datetime(2024, 3, 31, 2, 30, 5, 999, tzinfo=UTC))
-    captures = read_captures(write_archives(spark.createDataFrame(pages, PAGES), str(tmp_path), moment, min_revisit_bytes=1))
+    archives = write_archives(spark.createDataFrame(pages, PAGES), str(tmp_path), moment, min_revisit_bytes=1)
+    captures = read_captures(archives)
     assert bag(captures, *VERDICT) == expected_captures(pages, min_revisit_bytes=1)
     assert set(tuples(captures, "date")) == {("2024-03-31T02:30:05Z",)}
 
@@ -74,7 +78,8 @@ def test_an_empty_table_gives_an_empty_index(spark, tmp_path):
 
 def test_damage_is_noticed(spark, tmp_path):
     record = warc_format.compressed_record({"WARC-Type": "response", "WARC-Payload-Digest": "sha1:WRONG"}, b"body", 1)
-    for damaged, complaint in [(record[:-3], "ends inside"), (gzip.compress(gzip.decompress(record) * 2), "exactly one")]:
+    two_in_one = gzip.compress(gzip.decompress(record) * 2)
+    for damaged, complaint in [(record[:-3], "ends inside"), (two_in_one, "exactly one")]:
         with pytest.raises(ValueError, match=complaint):
             list(warc_format.records(io.BytesIO(damaged)))
     Path(tmp_path, "a.warc.gz").write_bytes(record)
@@ -109,7 +114,8 @@ def test_url_keys(spark):
         "No URL": "no url",
         None: None,
     }
-    assert dict(tuples(spark.createDataFrame([(url,) for url in keys], "url string").select("url", url_key(F.col("url"))))) == keys
+    urls = spark.createDataFrame([(url,) for url in keys], "url string")
+    assert dict(tuples(urls.select("url", url_key(F.col("url"))))) == keys
 
 
 def test_the_index_is_in_global_order_and_splits_a_hot_url(spark):
@@ -118,7 +124,8 @@ def test_the_index_is_in_global_order_and_splits_a_hot_url(spark):
     rows = [(chance.choice(urls), f"20{chance.randint(10, 24)}-01-01T00:00:00Z", f"id{at}") for at in range(3000)]
     captures = spark.createDataFrame([*rows, rows[0], (None, None, None)], "url string, date string, record_id string")
 
-    index = merge_index(with_clashing_columns(captures), range_captures=200).withColumn("task", F.spark_partition_id()).collect()
+    merged = merge_index(with_clashing_columns(captures), range_captures=200)
+    index = merged.withColumn("task", F.spark_partition_id()).collect()
 
     keys = [tuple(row[name] for name in INDEX_ORDER) for row in sorted(index, key=lambda row: row.index_position)]
     assert len(keys) == 3002 and keys == sorted(keys) and keys[0] == ("", "", "")
