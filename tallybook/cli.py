@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
 from types import NoneType
@@ -33,21 +33,41 @@ def _find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 JOBS = _find_jobs()
 
+# No default for these could suit a user's own books, or be found again afterwards.
+ASKED_FOR = ("output_dir", "as_of", "cutoff", "invoice_no", "first_number")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
     job, master, show, save = (options.pop(name) for name in ("job", "master", "show", "save"))
+    if missing := _missing_options(options):
+        parser.error(f"{job} needs {' and '.join(map(_flag, missing))}")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallybook").setLevel(logging.INFO)
 
     spark = build_session(master)
-    result = JOBS[job](spark, **options)
+    result = JOBS[job](spark, **{name: value for name, value in options.items() if value is not None})
     if save:
         Table(spark, save).replace(result)
     else:
         result.show(show, truncate=False)
 
 
+def _missing_options(options: Mapping[str, Any]) -> list[str]:
+    """A job that can select by `days` takes an optional number instead, and needs the date only to count back from."""
+    needed = set(ASKED_FOR)
+    if "days" in options:
+        needed.remove("invoice_no")
+        if options["days"] is None or options.get("invoice_no") is not None:
+            needed.remove("as_of")
+    return [name for name, value in options.items() if name in needed and value is None]
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallybook", description="Invoicing and receivables on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -56,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("input_dir", help="folder with the input tables or raw files")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+            command.add_argument(_flag(parameter.name), **_option(parameter))
         command.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print (default: 50)")
         command.add_argument("--save", metavar="TABLE", help="store the whole result there instead of printing")
@@ -64,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
-    annotation, default = parameter.annotation, parameter.default
+    annotation, default = parameter.annotation, None if parameter.name in ASKED_FOR else parameter.default
     if get_origin(annotation) is Sequence:
         return {"default": default, "nargs": "+", "help": f"default: {' '.join(default)}"}
     option = {"default": default, "help": None if default is None else "default: %(default)s"}

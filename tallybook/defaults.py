@@ -1,4 +1,7 @@
-"""Default job parameters. No job reads the clock, so a run can always be repeated exactly."""
+"""Default job parameters. No job reads the clock, so a run can always be repeated exactly.
+
+The dates and invoice numbers suit the sample books only. The command line therefore asks for them.
+"""
 
 from datetime import date
 
@@ -18,5 +21,8 @@ INVOICE_NO = 2400000007
 # The number given to the first invoice drafted from logged time.
 FIRST_DRAFT_NO = 2500000001
 
+# Invoices whose number is missing or taken get the unused numbers from this one up.
+FIRST_SPARE_NO = 9900000001
+
 # Models learn from what happened before this day and predict what follows.
 TRAINING_CUTOFF = date(2024, 1, 1)

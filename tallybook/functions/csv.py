@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 _QUOTED = '(?:"[^"]*+")*+'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"[^"]*+\z'
+
+
+def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
+    """Whether a quoted field is open at the end of a line. A quote opens one only at the start of a field."""
+    text = F.concat(F.lit('"'), line) if begins_in_quotes else line
+    return F.when(line.contains('"'), text.rlike(_ENDS_IN_QUOTES)).otherwise(begins_in_quotes)
 
 
 def records(text: Column) -> Column:

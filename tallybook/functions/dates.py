@@ -14,6 +14,12 @@ def strict_date(text: Column) -> Column:
     return F.when(matches(text, f"(?!0000){ISO_DATE}"), text.try_cast("date"))
 
 
+def strict_time(text: Column) -> Column:
+    """The zoneless time written exactly as YYYY-MM-DD HH:MM:SS; null for other text and for impossible ones."""
+    written = matches(text, f"(?!0000){ISO_DATE} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]")
+    return F.when(written, text.try_cast("timestamp_ntz"))
+
+
 def quarter_end(day: Column | str) -> Column:
     """The last day of the calendar quarter."""
     return F.last_day(F.add_months(F.trunc(day, "quarter"), 2))

@@ -47,6 +47,8 @@ DODANÉ SLUŽBY
 
 {note}"""
 
+_BEFORE_ADDRESSEE, _AFTER_ADDRESSEE = "\nODBĚRATEL\n", "\n\nDODANÉ SLUŽBY\n"
+
 
 def text_fields() -> dict[str, Column]:
     """The printable form of a ledger row's client, description and dates, its underline and its name."""
@@ -121,11 +123,11 @@ def document_by_number(
 
 
 def printable_documents(
-    invoices: DataFrame, clients: DataFrame, history: DataFrame, issuer: DataFrame
+    invoices: DataFrame, clients: DataFrame, history: DataFrame, issuer: DataFrame, qr_codes: bool = True
 ) -> DataFrame:
-    """`invoice_documents` with the `payload` of each one's payment code."""
+    """`invoice_documents` with the `payload` of each one's payment code, which is null without `qr_codes`."""
     rows = _with_payload(ledger.first_row_per_invoice(invoices, clients, history), issuer)
-    return compose(rows, issuer, "payload")
+    return compose(rows, issuer, F.when(F.lit(qr_codes), F.col("payload")).alias("payload"))
 
 
 def changed_documents(
@@ -139,16 +141,19 @@ def changed_documents(
     before = ledger.with_client_details(updates.select("client_key"), clients).select(
         "client_key", _addressee().alias("printed_before")
     )
-    readdressed = checkpointed(
-        where_present(updates, "client_key")
-        .join(before, "client_key")
-        .where(_addressee() != F.col("printed_before"))
-        .join(ledger.cooperation_starts(history), "client_key", "left")
-        .select("client_key", *CLIENT_DETAILS, "started_on")
-    )
-    touched = ledger.distinct_numbers(lookup(invoices, readdressed.select("client_key"), "client_key", "inner"))
-    resolved = ledger.one_row_per_number(ledger.rows_of_numbers(invoices, touched))
-    return compose(lookup(resolved, readdressed, "client_key", "inner"), issuer)
+    compared = where_present(updates, "client_key").join(before, "client_key")
+    differing = compared.where(_addressee() != F.col("printed_before"))
+    return compose(_readdressed(invoices, history, differing), issuer)
+
+
+def outdated_documents(
+    invoices: DataFrame, history: DataFrame, issuer: DataFrame, updates: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """The new text of those `stored` documents that do not address their client as `updates` do."""
+    rows = _readdressed(invoices, history, where_present(updates, "client_key"))
+    block = F.concat(F.lit(_BEFORE_ADDRESSEE), _addressee(), F.lit(_AFTER_ADDRESSEE))
+    outdated = rows.join(stored.select("invoice_no", "body"), "invoice_no").where(~F.contains("body", block))
+    return compose(outdated, issuer)
 
 
 def payment_requests(invoices: DataFrame, issuer: DataFrame) -> DataFrame:
@@ -177,6 +182,14 @@ def multi_item_invoices(invoices: DataFrame, issuer: DataFrame) -> DataFrame:
     )
 
 
+def _readdressed(invoices: DataFrame, history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The printed row of each invoice of the updated clients, with their new details."""
+    starts = ledger.cooperation_starts(history)
+    profiles = checkpointed(updates.select("client_key", *CLIENT_DETAILS).join(starts, "client_key", "left"))
+    touched = ledger.distinct_numbers(lookup(invoices, profiles.select("client_key"), "client_key", "inner"))
+    return lookup(ledger.one_row_per_number(ledger.rows_of_numbers(invoices, touched)), profiles, "client_key", "inner")
+
+
 def _addressee() -> Column:
     return fill(ADDRESSEE, name=split_marked_lines(F.col("client_name")))
 

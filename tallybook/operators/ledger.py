@@ -14,8 +14,10 @@ from tallybook.operators.relational import (
     first_per_key,
     flag_matches,
     full_outer,
+    in_runs,
     lookup,
     repeated,
+    unrolled,
     with_single_row,
 )
 from tallybook.schemas import CLIENT_DETAILS, INVOICE_FIELDS
@@ -61,11 +63,37 @@ def repeated_numbers(rows: DataFrame) -> DataFrame:
     return repeated(having_number(rows), "invoice_no")
 
 
-def warn_of_repeated_numbers(rows: DataFrame) -> None:
-    """Log a warning if numbers repeat. The books stay usable, so this never stops a job."""
-    count, lowest = repeated_numbers(rows).agg(F.count("*"), F.min("invoice_no")).first()
+def multiplying_keys(clients: DataFrame, history: DataFrame) -> DataFrame:
+    """The keys that either client table repeats, with their `register_rows` and `history_rows`, both at least 1."""
+    registered = clients.select("client_key", F.lit(True).alias("registered"))
+    keys = registered.union(history.select("client_key", F.lit(False)))
+    return (
+        keys.groupBy("client_key")
+        .agg(
+            F.greatest(F.count_if("registered"), F.lit(1)).alias("register_rows"),
+            F.greatest(F.count_if(~F.col("registered")), F.lit(1)).alias("history_rows"),
+        )
+        .where(F.greatest("register_rows", "history_rows") > 1)
+    )
+
+
+def repeated_in_ledger(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> DataFrame:
+    """The numbers that the ledger holds more than once, with their `ledger_rows`, from counts alone."""
+    copies = F.coalesce(F.col("register_rows") * F.col("history_rows"), F.lit(1))
+    return (
+        lookup(having_number(invoices), multiplying_keys(clients, history), "client_key")
+        .groupBy("invoice_no")
+        .agg(F.sum(copies).alias("ledger_rows"))
+        .where(F.col("ledger_rows") > 1)
+    )
+
+
+def warn_of_repeated_numbers(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> None:
+    """Log a warning if the ledger of these invoices repeats a number. That never stops a job."""
+    count, lowest = repeated_in_ledger(invoices, clients, history).agg(F.count("*"), F.min("invoice_no")).first()
     if count:
-        log.warning("%d invoice numbers occur more than once in the ledger, the lowest being %d", count, lowest)
+        advice = "issuing_warnings shows which rows are printed"
+        log.warning("%d invoice numbers occur more than once in the ledger, from %d up; %s", count, lowest, advice)
 
 
 def invoice_ledger_rows(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> DataFrame:
@@ -76,12 +104,13 @@ def invoice_ledger_rows(invoices: DataFrame, clients: DataFrame, history: DataFr
 def duplicate_invoice_numbers(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> DataFrame:
     """Every ledger row whose number occurs again, because it was entered again or its client key repeats.
 
-    Only the invoices for which one of the two holds are joined with their client's rows.
+    Only the invoices for which one of the two holds are joined with the register. The history gives just a count.
     """
-    repeated_keys = repeated(clients, "client_key").union(repeated(history, "client_key"))
     rows = flag_matches(having_number(invoices), repeated_numbers(invoices), "invoice_no", "entered_again")
-    rows = flag_matches(rows, repeated_keys, "client_key", "multiplied").where("entered_again OR multiplied")
-    return invoice_ledger_rows(rows, clients, history).select("invoice_no", "issued_on", "client_name", "amount")
+    rows = lookup(rows, multiplying_keys(clients, history), "client_key").where("entered_again OR history_rows > 0")
+    named = fan_out(rows, clients, "client_key", "row_id", like=invoices)
+    runs = in_runs(named, "history_rows").repartition("row_id", "client_row", "run")
+    return unrolled(runs, "history_rows").select("invoice_no", "issued_on", "client_name", "amount")
 
 
 def having_number(invoices: DataFrame) -> DataFrame:

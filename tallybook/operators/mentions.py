@@ -4,6 +4,8 @@ A number is all digits, so every occurrence lies within one run of digits. Cutti
 lengths that the numbers have turns the substring search into an equi-join, at a cost linear in the text.
 """
 
+import operator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from tallybook.functions.statements import digit_runs
 from tallybook.operators.relational import where_present, with_computed
 
+_LONGEST_NUMBER = len(str(-(2**63)))
+
 
 class NumberRange(NamedTuple):
     """The span of the invoice numbers that share a sign and a written length."""
@@ -77,6 +81,39 @@ def whole_mentions(lines: DataFrame, ranges: list[NumberRange]) -> DataFrame:
     return lines.withColumn("invoice_no", F.explode(values)).where(F.col("invoice_no").between(lowest, highest))
 
 
+def digit_tails(lines: DataFrame) -> DataFrame:
+    """For each place in each run of digits, the `tail` from there on, as far as a number can reach.
+
+    A number occurs in the lines exactly if some tail begins with it, so sorted tails can be searched by range.
+    """
+    runs = lines.select(F.explode(digit_runs("line", signed=True)).alias("run")).select(F.col("run").cast("binary"))
+    places = runs.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("run"))))
+    return places.select(F.substring("run", F.col("start"), _LONGEST_NUMBER).cast("string").alias("tail"))
+
+
+def numbers_among_tails(tails: DataFrame, like: DataFrame) -> DataFrame:
+    """A superset, with repeats, of the invoice numbers of `like` with which a tail begins.
+
+    Numbers with the same first two characters, of which there are 109 sets at most, give one range of text. The
+    scan skips all stretches of sorted tails that lie outside those ranges.
+    """
+    digits, tail = F.col("invoice_no").cast("string"), F.col("tail")
+    stretches = (
+        where_present(like, "invoice_no")
+        .groupBy(F.substring(digits, 1, 2))
+        .agg(
+            F.min(digits).alias("first"), F.max(digits).alias("last"), F.collect_set(F.length(digits)).alias("lengths")
+        )
+        .collect()
+    )
+    # A colon sorts just after the digits.
+    within = reduce(operator.or_, (tail.between(span.first, f"{span.last}:") for span in stretches), F.lit(False))
+    lengths = F.lit(sorted({length for span in stretches for length in span.lengths})).cast("array<int>")
+    heads = tails.where(within).withColumn("length", F.explode(lengths)).select(F.left(tail, "length").alias("head"))
+    numbers = heads.withColumn("invoice_no", F.col("head").try_cast("long"))
+    return numbers.where(digits == F.col("head")).select("invoice_no")
+
+
 def _nothing(lines: DataFrame) -> DataFrame:
     """With no number to look for, the lines need not even be read."""
     return lines.limit(0).withColumn("invoice_no", F.lit(None).cast("long"))

@@ -1,16 +1,18 @@
-"""Applying delivered records to the invoice book and the client register."""
+"""Applying delivered records to the invoice book, the client register and the time log."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators.ordered import numbered
 from tallybook.operators.receivables import exclude_numbers
-from tallybook.operators.relational import flag_matches, where_present
-from tallybook.schemas import CLIENT_DETAILS, INVOICE_FIELDS
+from tallybook.operators.relational import flag_matches, lookup, where_present
+from tallybook.schemas import CLIENT_DETAILS, INVOICE_FIELDS, TABLES
+from tallybook.session import staged
 
 
-def last_invoice_versions(records: DataFrame) -> DataFrame:
-    """The last delivered record of each number, with its `source_file` and the `version_count`."""
-    values = F.struct(*INVOICE_FIELDS[1:], F.col("file_name").alias("source_file"))
+def last_invoice_versions(records: DataFrame, *extra: Column) -> DataFrame:
+    """The last delivered record of each number, with its `source_file`, any `extra` values and the `version_count`."""
+    values = F.struct(*INVOICE_FIELDS[1:], F.col("file_name").alias("source_file"), *extra)
     return (
         where_present(records, "invoice_no")
         .groupBy("invoice_no")
@@ -29,13 +31,35 @@ def last_client_versions(records: DataFrame) -> DataFrame:
     )
 
 
+def last_time_entries(records: DataFrame) -> DataFrame:
+    """A time log with the last delivered record of each entry."""
+    values = F.struct(*TABLES["time_log"].names[1:])
+    return records.groupBy("entry_id").agg(_last_delivered(values).alias("last")).select("entry_id", "last.*")
+
+
+def with_time_status(records: DataFrame) -> DataFrame:
+    """Add each time record's `status`: its problem if it has one, else `current` or `superseded`."""
+    place = F.struct("file_name", "record_no")
+    last = where_present(records, "entry_id").groupBy("entry_id").agg(_last_delivered(place).alias("last"))
+    status = F.coalesce("problem", F.when(place == F.col("last"), "current").otherwise("superseded"))
+    return lookup(records, last, "entry_id").withColumn("status", status).drop("last")
+
+
+def with_positions(changes: DataFrame, table: DataFrame, key: str, position: str) -> DataFrame:
+    """Give each change, one per `key`, the `position` of the first row that it replaces, or the next one free."""
+    placed = staged(changes.join(table.groupBy(key).agg(F.min(position).alias(position)), key, "left"))
+    last_position = table.agg(F.max(position)).first()[0] or 0
+    added = numbered(placed.where(F.isnull(position)).drop(position), position, order=[key])
+    return where_present(placed, position).unionByName(added.withColumn(position, F.col(position) + last_position))
+
+
 def merge_invoices(book: DataFrame, changes: DataFrame) -> DataFrame:
-    """The book after each change has replaced all rows of its number, with every row's `outcome`."""
-    kept = exclude_numbers(book, changes).withColumn("outcome", F.lit("kept"))
+    """The book after each change has replaced all rows of its number, with `source_file` and `outcome`."""
+    kept = exclude_numbers(book, changes).select(*INVOICE_FIELDS, F.lit("kept").alias("outcome"))
     applied = flag_matches(changes, book, "invoice_no", "known").select(
-        *book.columns, F.when(F.col("known"), "updated").otherwise("inserted").alias("outcome")
+        *INVOICE_FIELDS, "source_file", F.when(F.col("known"), "updated").otherwise("inserted").alias("outcome")
     )
-    return kept.unionByName(applied)
+    return applied.unionByName(kept, allowMissingColumns=True)
 
 
 def merge_clients(register: DataFrame, changes: DataFrame) -> DataFrame:

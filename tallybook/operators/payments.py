@@ -121,8 +121,8 @@ def unmatched_credit_suggestions(invoices: DataFrame, credits: DataFrame, days:
 def mistyped_references(invoices: DataFrame, credits: DataFrame) -> DataFrame:
     """Credits whose unknown reference is a slip away from an unpaid invoice of their amount, issued by then.
 
-    Two numbers are a slip apart if leaving at most one digit out of each makes them equal. That covers a wrong,
-    missing, extra or swapped digit, and it is an equi-join in which a key can fit only about 200 numbers.
+    A slip is one wrong, missing or extra digit, or two neighbours swapped. Leaving at most one digit out of each
+    number then makes them equal, so candidates come from an equi-join in which a key fits only about 200 numbers.
     """
     credits = checkpointed(credits)
     unknown = checkpointed(exclude_numbers(ledger.having_number(credits), invoices))
@@ -130,7 +130,7 @@ def mistyped_references(invoices: DataFrame, credits: DataFrame) -> DataFrame:
     unpaid = lookup(_without_credit(invoices, credits), unknown.select("amount").distinct(), "amount", "inner")
     return (
         lookup(_with_shortened(unknown, "given_no"), _with_shortened(unpaid, "invoice_no"), ["amount", "shortened"])
-        .where(F.col("issued_on") <= F.col("booked_on"))
+        .where((F.col("issued_on") <= F.col("booked_on")) & _one_slip_apart("given_no", "invoice_no"))
         .groupBy("line", "booked_on", "amount", "given_no")
         .agg(
             F.size(F.collect_set("invoice_no")).alias("candidate_count"),
@@ -320,6 +320,15 @@ def _with_shortened(rows: DataFrame, number: str) -> DataFrame:
     return rows.withColumn("shortened", F.explode(F.array_distinct(variants)))
 
 
+def _one_slip_apart(number: str, other: str) -> Column:
+    digits, other_digits = F.col(number).cast("string"), F.col(other).cast("string")
+
+    def swapped(at: Column) -> Column:
+        return F.overlay(digits, F.reverse(F.substring(digits, at, 2)), at) == other_digits
+
+    return (F.levenshtein(digits, other_digits) == 1) | F.exists(F.sequence(F.lit(1), F.length(digits)), swapped)
+
+
 def _daily_credits(credits: DataFrame) -> DataFrame:
     """Credits summed per number and day, which leaves even the most used reference one row a day."""
     return credits.groupBy("invoice_no", "booked_on").agg(

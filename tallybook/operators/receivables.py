@@ -14,7 +14,7 @@ from tallybook.functions.money import total, total_if
 from tallybook.operators import ledger
 from tallybook.operators.mentions import mentions, number_ranges
 from tallybook.operators.ordered import numbered
-from tallybook.operators.relational import flag_matches, lookup, where_present
+from tallybook.operators.relational import flag_matches, in_runs, lookup, repeated, unrolled, where_present
 from tallybook.session import checkpointed
 
 REMINDER_PAGE_SIZE = 25
@@ -56,17 +56,18 @@ def unpaid_rows(invoices: DataFrame, paid: DataFrame, lines: DataFrame, as_of: d
 
 def order_by_issue_date(rows: DataFrame) -> DataFrame:
     """Oldest first, undated last. Breaking ties lets the sort spread one busy day over several tasks."""
-    ties = (name for name in ("invoice_no", "row_id") if name in rows.columns)
+    ties = (name for name in ("invoice_no", "row_id", "run") if name in rows.columns)
     return rows.orderBy(F.asc_nulls_last("issued_on"), *ties)
 
 
 def unpaid_invoices(
     invoices: DataFrame, clients: DataFrame, paid: DataFrame, lines: DataFrame, as_of: date
 ) -> DataFrame:
-    """The unpaid ledger rows in order of issue."""
-    rows = ledger.per_register_row(unpaid_rows(invoices, paid, lines, as_of), clients.select("client_key"))
+    """The unpaid ledger rows in order of issue. A row is repeated for its client's register rows only once sorted."""
+    rows = lookup(unpaid_rows(invoices, paid, lines, as_of), repeated(clients, "client_key"), "client_key")
     # A sort reads its input twice, first for a sample. Behind this small shuffle, the joins run only once.
-    return order_by_issue_date(rows.repartition("row_id")).select("issued_on", "client_key", "amount", "invoice_no")
+    in_order = order_by_issue_date(in_runs(rows.repartition("row_id"), "copies"))
+    return unrolled(in_order, "copies").select("issued_on", "client_key", "amount", "invoice_no")
 
 
 def receivables_aging(unpaid: DataFrame, as_of: date) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins and picks that stay balanced when one key holds a large share of the rows."""
 
+import math
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,7 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEYLESS_SALTS = 32
+from tallybook.session import parallelism
+
+# A key's product in a join is cut into cells of at least this many rows, and at most this many per task.
+CELL_ROWS = 256
+CELLS_PER_TASK = 16
+MAX_CELLS = 1 << 16
 
 
 def where_present(rows: DataFrame, *columns: str) -> DataFrame:
@@ -28,16 +34,78 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def fan_out(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+def fan_out(rows: DataFrame, table: DataFrame, key: str, row_id: str, like: DataFrame | None = None) -> DataFrame:
     """A `lookup` in a table whose keys repeat, so that a row comes back once per match.
 
-    All rows that lack a key match each other. That makes a large result out of few bytes, which Spark does not
-    recognise as skew, so those rows are salted by `row_id` and the table's are repeated for every salt.
+    A repeated key makes a large result out of few bytes, which Spark does not recognise as skew. So both sides
+    are counted first, and each large product is cut into a grid: either side is salted along its own axis and
+    repeated along the other. `like` is a cheaper superset of `rows` to count in their place.
+    """
+    row_parts, table_parts = _grids(rows if like is None else like, table, key)
+    if not row_parts:
+        return lookup(rows, table, key)
+    down, across = _for_key(key, row_parts), _for_key(key, table_parts)
+
+    def in_cells(side: DataFrame, identity: Sequence[str], own: str, parts: Column, other: str, copies: Column):
+        salt = F.pmod(F.xxhash64(*identity), parts).cast("int") if identity else F.lit(0)
+        return side.withColumn(own, salt).withColumn(other, F.explode(F.sequence(F.lit(0), copies - 1)))
+
+    table_identity = table.columns if max(table_parts.values()) > 1 else ()
+    joined = lookup(
+        in_cells(rows, [row_id], "_down", down, "_across", across),
+        in_cells(table, table_identity, "_across", across, "_down", down).withColumn("_matched", F.lit(True)),
+        [key, "_down", "_across"],
+    )
+    # A key whose table rows are cut up has matches, so an empty cell must not pass for a row without one.
+    return joined.where(F.col("_matched") | (across == 1)).drop("_down", "_across", "_matched")
+
+
+def _grids(rows: DataFrame, table: DataFrame, key: str) -> tuple[dict[object, int], dict[object, int]]:
+    """Into how many parts, a power of two, the rows and the table's rows of each large key are cut.
+
+    Only as many keys as there are cells can each have over a cell's share of the result, so no more are fetched.
+    """
+    most_cells = min(CELLS_PER_TASK * parallelism(rows.sparkSession), MAX_CELLS)
+    sides = rows.select(key, F.lit(True).alias("is_row")).union(table.select(key, F.lit(False)))
+    product = F.col("row_count").cast("double") * F.col("copies")
+    largest = (
+        sides.groupBy(key)
+        .agg(F.count_if("is_row").alias("row_count"), F.count_if(~F.col("is_row")).alias("copies"))
+        .where((F.col("copies") > 1) & (product >= 2 * CELL_ROWS))
+        .orderBy(product.desc())
+        .limit(most_cells)
+    )
+    row_parts, table_parts = {}, {}
+    for value, row_count, copies in largest.collect():
+        halvings = int(math.log2(min(row_count * copies / CELL_ROWS, most_cells)))
+        # Square cells repeat the fewest rows.
+        of_rows = min(max(round((halvings + math.log2(row_count / copies)) / 2), 0), halvings)
+        row_parts[value], table_parts[value] = 1 << of_rows, 1 << (halvings - of_rows)
+    return row_parts, table_parts
+
+
+def _for_key(key: str, parts: Mapping[object, int]) -> Column:
+    """Each row's entry in `parts`, or 1. Sets are probed by hash, whereas a map would be searched in full."""
+    by_count = (
+        F.when(F.col(key).isin([value for value in parts if parts[value] == count and value is not None]), count)
+        for count in sorted(set(parts.values()) - {1})
+    )
+    return F.coalesce(F.when(F.isnull(key), parts.get(None, 1)), *by_count, F.lit(1))
+
+
+def in_runs(rows: DataFrame, copies: str) -> DataFrame:
+    """Prepare `unrolled`: turn each row's number of `copies` (null: 1) into numbered runs of at most `CELL_ROWS`.
+
+    A shuffle on `run` between the two spreads even one row's many copies over the cluster.
     """
-    salts = F.when(F.col(key).isNull(), KEYLESS_SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, replicated, [key, "_salt"]).drop("_salt")
+    count = F.coalesce(copies, F.lit(1))
+    runs = rows.withColumn("run", F.explode(F.sequence(F.lit(0), count - 1, F.lit(CELL_ROWS))))
+    return runs.withColumn(copies, F.least(count - F.col("run"), F.lit(CELL_ROWS)))
+
+
+def unrolled(runs: DataFrame, copies: str) -> DataFrame:
+    """Each row of `in_runs` as often as it has `copies`, in the same order."""
+    return runs.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies, "run")
 
 
 def full_outer(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:

@@ -78,9 +78,9 @@ def yearly_revenue(invoices: DataFrame, clients: DataFrame, as_of: date) -> Data
     )
 
 
-def whole_revenue(rows: DataFrame, name: str) -> DataFrame:
-    """The sum of the rows' amounts in whole crowns, as the one value `name`."""
-    return rows.agg(whole_crowns(total("amount")).alias(name))
+def whole_revenue(invoices: DataFrame, clients: DataFrame, name: str) -> DataFrame:
+    """The revenue of the dated invoices in whole crowns, as the one value `name`."""
+    return _weighted_totals(invoices, clients).agg(whole_crowns(total("revenue")).alias(name))
 
 
 def trailing_revenue(monthly: DataFrame, months: int = TRAILING_MONTHS, *before: Column) -> DataFrame:

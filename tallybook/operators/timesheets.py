@@ -12,6 +12,7 @@ from tallybook.schemas import AMOUNT
 from tallybook.session import checkpointed
 
 PAYMENT_TERM_DAYS = 14
+BILLED_COLUMNS = ("seconds", "hours", "fee", "label")
 
 
 def priced(entries: DataFrame) -> DataFrame:
@@ -20,16 +21,20 @@ def priced(entries: DataFrame) -> DataFrame:
     return with_computed(timed, fee=durations.fee(F.col("seconds"), F.col("hourly_rate")))
 
 
-def bill_time_log(time_log: DataFrame) -> DataFrame:
-    """The length and price of every entry, with a label that shows the calculation."""
+def billed(entries: DataFrame) -> DataFrame:
+    """Add each entry's `BILLED_COLUMNS`: its length and price, and a label that shows the calculation."""
     return (
-        priced(time_log.select("entry_id", "duration", "hourly_rate").distinct())
+        priced(entries)
         .withColumn("hours", durations.decimal_hours(F.col("seconds")))
         .withColumn("label", durations.fee_label(F.col("duration"), F.col("hours"), F.col("fee")))
-        .select("entry_id", "seconds", "hours", "fee", "label")
     )
 
 
+def bill_time_log(time_log: DataFrame) -> DataFrame:
+    """The length, price and label of every entry."""
+    return billed(time_log.select("entry_id", "duration", "hourly_rate").distinct()).select("entry_id", *BILLED_COLUMNS)
+
+
 def assessed(entries: DataFrame) -> DataFrame:
     """`priced` entries with the `problem` that keeps each from being billed, if any."""
     needed = {"duration": "seconds", **{name: name for name in ("client_key", "started_at", "hourly_rate", "fee")}}

@@ -12,7 +12,7 @@ from tallybook.operators import documents, ledger, receivables, revenue, timeshe
 from tallybook.operators.periods import last_periods
 from tallybook.operators.relational import row_counts
 from tallybook.session import concurrently
-from tallybook.sources.books import Books
+from tallybook.sources.books import Books, empty_table
 from tallybook.sources.tables import Outputs
 
 log = logging.getLogger(__name__)
@@ -106,8 +106,7 @@ def close_books_run(
         return table.replace(OUTPUTS[job].build(books, as_of), label)
 
     published = concurrently(spark, publish, jobs)
-    if "duplicate_invoice_numbers" in published:
-        ledger.warn_of_repeated_numbers(published["duplicate_invoice_numbers"])
-    elif "invoices" in inputs:
-        ledger.warn_of_repeated_numbers(published.get("build_ledger", books.invoices))
+    if "invoices" in inputs:
+        tables = (books.read(name) if name in inputs else empty_table(spark, name) for name in _LEDGER_TABLES)
+        ledger.warn_of_repeated_numbers(*tables)
     return row_counts(published, "output_name")

@@ -1,19 +1,17 @@
-"""Jobs that issue invoice documents and payment requests."""
+"""Jobs that issue invoice documents and payment requests. Before issuing, each warns of repeated numbers."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook import defaults
-from tallybook.operators import documents, ledger
+from tallybook.operators import clashes, documents, ledger
 from tallybook.rendering import export
+from tallybook.session import meanwhile
 from tallybook.sources.books import Books
 from tallybook.sources.tables import Outputs
 
-log = logging.getLogger(__name__)
-
 
 def invoice_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Issue the full text of every invoice, replacing the document table."""
@@ -47,6 +45,7 @@ def invoice_document_by_number(
 ) -> DataFrame:
     """Issue the document of one invoice. An unknown number gives no row."""
     books = Books(spark, input_dir)
+    ledger.warn_of_repeated_numbers(ledger.invoice_by_number(books.invoices, invoice_no), books.clients, books.history)
     document = documents.document_by_number(books.invoices, books.clients, books.history, books.issuer, invoice_no)
     return Outputs(spark, output_dir).documents().upsert(document)
 
@@ -62,7 +61,8 @@ def invoice_pdf_export(
 ) -> DataFrame:
     """Write A4 PDFs with payment QR codes: of all invoices, of one number, or of the last `days`.
 
-    Returns one receipt per invoice, with the file's path below `<output_dir>/pdf` or the reason it failed.
+    Returns one receipt per invoice, with the file's path below `<output_dir>/pdf` and any characters that it cannot
+    show, or the reason it failed.
     """
     books, outputs = Books(spark, input_dir), Outputs(spark, output_dir)
     invoices = books.invoices
@@ -70,14 +70,16 @@ def invoice_pdf_export(
         invoices = ledger.invoice_by_number(invoices, invoice_no)
     if days is not None:
         invoices = ledger.recent_rows(invoices, as_of, days)
-    printable = documents.printable_documents(invoices, books.clients, books.history, books.issuer)
-    if not qr_codes:
-        printable = printable.withColumn("payload", F.lit(None).cast("string"))
-    table = outputs.table("pdf_receipts", key=["invoice_no"])
-    receipts = table.upsert(export.write_pdfs(printable, outputs.path("pdf")))
-    if failed := receipts.where(F.col("error").isNotNull()).count():
-        log.warning("%d invoices could not be written as PDF; see %s", failed, table.path)
-    return receipts
+    ledger.warn_of_repeated_numbers(invoices, books.clients, books.history)
+    printable = documents.printable_documents(invoices, books.clients, books.history, books.issuer, qr_codes)
+    return export.publish_pdfs(printable, outputs)
+
+
+def issuing_warnings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show, for each repeated number, which row is printed, what differs among its rows and what goes unbilled."""
+    books = Books(spark, input_dir)
+    with meanwhile(spark, ledger.warn_of_repeated_numbers, books.invoices, books.clients, books.history):
+        return clashes.issuing_warnings(books.invoices, books.clients, books.history)
 
 
 def payment_requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -153,7 +155,8 @@ def tenure_bars(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _documents_of(invoices: DataFrame, books: Books) -> DataFrame:
-    return documents.invoice_documents(invoices, books.clients, books.history, books.issuer)
+    with meanwhile(books.spark, ledger.warn_of_repeated_numbers, invoices, books.clients, books.history):
+        return documents.invoice_documents(invoices, books.clients, books.history, books.issuer)
 
 
 def _with_client_name(books: Books, *columns: str) -> DataFrame:

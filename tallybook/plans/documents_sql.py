@@ -1,8 +1,9 @@
 """What the document jobs return, in DuckDB SQL."""
 
 from tallybook import defaults
-from tallybook.plans.ledger_sql import RECENT_INVOICES
+from tallybook.plans.ledger_sql import BUILD_LEDGER, RECENT_INVOICES
 from tallybook.plans.shared_sql import INVOICE, PRINTED_ROW
+from tallybook.schemas import CLIENT_DETAILS, INVOICE_FIELDS
 
 
 def _stripped(text: str) -> str:
@@ -101,3 +102,20 @@ SELECT invoice_no, client_key, issued_on, min(due_on) AS due_on, count(*) AS ite
        string_agg(concat(description, ' ---> ', amount, ' ', (SELECT currency FROM issuer_profile)), chr(10)
                   ORDER BY row_id) AS items_text
 FROM invoices WHERE invoice_no IS NOT NULL GROUP BY 1, 2, 3"""
+
+_DIFFERING = ", ".join(
+    f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in (*INVOICE_FIELDS[1:], *CLIENT_DETAILS, "started_on")
+)
+ISSUING_WARNINGS = f"""
+WITH ledger AS (FROM ({BUILD_LEDGER}) WHERE invoice_no IS NOT NULL),
+printed AS (
+    FROM ledger QUALIFY 1 = row_number() OVER (
+        PARTITION BY invoice_no ORDER BY client_key NULLS LAST, row_id, client_row, history_row)),
+repeated AS (
+    SELECT invoice_no, count(*) AS ledger_rows, concat_ws(',', {_DIFFERING}) AS differing
+    FROM ledger GROUP BY 1 HAVING count(*) > 1)
+SELECT invoice_no, ledger_rows, row_id, client_row, history_row,
+       (SELECT coalesce(sum(i.amount), 0)::DECIMAL(28, 2) FROM invoices i
+        WHERE i.invoice_no = p.invoice_no AND i.row_id <> p.row_id) AS unprinted_amount,
+       differing
+FROM printed p JOIN repeated USING (invoice_no)"""

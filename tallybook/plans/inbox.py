@@ -1,6 +1,6 @@
 """Jobs that work on delivered raw files.
 
-`input_dir` holds either an `inbox_files` table or the files themselves; see `sources.inbox`.
+`input_dir` holds either the tables `inbox_files` and `time_files` or the files themselves; see `sources.inbox`.
 """
 
 from datetime import date
@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook import defaults
-from tallybook.operators import documents, ledger, merges, receivables, revenue
+from tallybook.operators import documents, ledger, merges, receivables, revenue, timesheets
 from tallybook.operators.ordered import numbered
 from tallybook.operators.periods import fill_periods
-from tallybook.operators.relational import row_counts, where_present
-from tallybook.schemas import INVOICE_FIELDS, TABLES
-from tallybook.session import concurrently
-from tallybook.sources.books import Books
+from tallybook.operators.relational import flag_matches, row_counts, where_present
+from tallybook.rendering import export
+from tallybook.schemas import CLIENT_DETAILS, TABLES
+from tallybook.session import concurrently, staged
+from tallybook.sources.books import Books, empty_table
 from tallybook.sources.delivery import CSV_TABLES, DELIVERED_TABLES, Delivery
 from tallybook.sources.inbox import open_inbox
 from tallybook.sources.tables import Outputs
 
+_LEDGER_TABLES = ("invoices", "client_register", "client_history")
+_ONE_ROW_PER_CLIENT = "one row per client"
+
 
 def load_invoice_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load invoice CSV files into a typed table, validating numbers, dates and amounts."""
@@ -44,7 +48,8 @@ def load_paid_lists(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def load_statement_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load bank statements of any text format as numbered lines, ready for reconciliation."""
-    return _delivery(spark, input_dir, output_dir, "statement").load_statements().drop("received_at")
+    delivery = Delivery(open_inbox(spark, input_dir, loose_statements=True), Outputs(spark, output_dir))
+    return delivery.load_statements().drop("received_at")
 
 
 def load_issuer_configs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,13 +87,65 @@ def documents_from_files(
 ) -> DataFrame:
     """Go from the raw configuration and books to the weekly batch of documents; none without an issuer."""
     outputs = Outputs(spark, output_dir)
-    invoices, clients, history, issuer = _delivered_books(
-        spark, input_dir, outputs, "invoices", "client_register", "client_history", "issuer_profile"
-    ).values()
+    books = _delivered_books(spark, input_dir, outputs, *_LEDGER_TABLES, "issuer_profile")
+    invoices, clients, history, issuer = books.values()
     recent = ledger.recent_rows(invoices, as_of, days).where(issuer.exists())
     return outputs.documents().upsert(documents.invoice_documents(recent, clients, history, issuer))
 
 
+def pdfs_from_files(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = defaults.AS_OF,
+    days: int = defaults.RECENT_DAYS,
+    invoice_no: int | None = None,
+    qr_codes: bool = True,
+) -> DataFrame:
+    """Go from the raw configuration and books to PDFs with payment QR codes: of the last `days`, or of one number.
+
+    The files go below `<output_dir>/pdf`; without an issuer there are none. A document's `status` is `failed` if
+    its file could not be stored, `lossy` if it cannot show some character, and otherwise `written`.
+    """
+    outputs = Outputs(spark, output_dir)
+    books = _delivered_books(spark, input_dir, outputs, *_LEDGER_TABLES, "issuer_profile")
+    invoices, clients, history, issuer = books.values()
+    if invoice_no is None:
+        invoices = ledger.recent_rows(invoices, as_of, days)
+    else:
+        invoices = ledger.invoice_by_number(invoices, invoice_no)
+    issuable = invoices.where(issuer.exists())
+    printable = staged(documents.printable_documents(issuable, clients, history, issuer, qr_codes))
+    issued = printable.join(export.publish_pdfs(printable, outputs), "invoice_no")
+
+    repeated = ledger.repeated_in_ledger(invoices, clients, history)
+    status = F.when(F.isnotnull("error"), "failed").when(F.isnotnull("lost_characters"), "lossy").otherwise("written")
+    return flag_matches(issued, repeated, "invoice_no", "number_repeated").select(
+        "invoice_no",
+        F.concat("document_name", F.lit(".pdf")).alias("pdf_name"),
+        "body",
+        F.col("payload").alias("qr_payload"),
+        "number_repeated",
+        status.alias("status"),
+    )
+
+
+def time_billing_from_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from a time tracker's overlapping CSV exports to a priced time log that bills each entry once.
+
+    Returns every record with its `status`; only the last delivered one of an entry is `current` and priced. The
+    entries of this and all earlier runs are stored as the `time_log` that other jobs read, and as `priced_time`.
+    """
+    outputs = Outputs(spark, output_dir)
+    delivery = Delivery(open_inbox(spark, input_dir), outputs)
+    records = merges.with_time_status(delivery.load("time"))
+    time_log = outputs.table("time_log").replace(merges.last_time_entries(delivery.loaded_so_far("time")))
+    outputs.table("priced_time").replace(timesheets.bill_time_log(time_log))
+
+    prices = (F.when(F.col("status") == "current", F.col(name)).alias(name) for name in timesheets.BILLED_COLUMNS)
+    return timesheets.billed(records).select("file_name", "record_no", *TABLES["time_log"].names, "status", *prices)
+
+
 def import_books(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw files into the input tables of all other jobs, and return the number of rows in each.
 
@@ -107,51 +164,64 @@ def import_books(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def merge_invoice_corrections(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert delivered new and corrected invoices into a stored copy of the book; return the merged book."""
+    """Upsert delivered new and corrected invoices into a stored copy of the book; return the merged book.
+
+    The copy is stored as `invoices`: with the books' own folder as `output_dir`, every other job reads it.
+    """
     outputs = Outputs(spark, output_dir)
-    table = outputs.table("merged_invoices", key=["invoice_no"])
-    if not table.exists():
-        invoices = Books(spark, input_dir).invoices
-        table.replace(invoices.select(*INVOICE_FIELDS, F.lit(None).cast("string").alias("source_file")))
-    before = table.read()
+    table = outputs.table("invoices", key=["invoice_no"])
+    before = table.read() if table.exists() else table.replace(Books(spark, input_dir).invoices)
     records = Delivery(open_inbox(spark, input_dir), outputs).load_changes("invoices", "invoice_no")
-    changes = table.upsert(merges.last_invoice_versions(records).drop("version_count"))
-    return merges.merge_invoices(before, changes)
+    latest = merges.last_invoice_versions(records, F.col("received_at").alias("recorded_at"))
+    table.upsert(merges.with_positions(latest, before, "invoice_no", "row_id").select(*before.columns))
+    return merges.merge_invoices(before, latest)
 
 
 def merge_client_updates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert delivered client details into a stored register of one row per client; return the register."""
+    """Upsert delivered client details into a stored register of one row per client; return the register.
+
+    It is stored as `client_register`: with the books' own folder as `output_dir`, every other job reads it. The
+    stored table also keeps the first row without a key, to which invoices without a key are addressed.
+    """
     outputs = Outputs(spark, output_dir)
-    table = outputs.table("merged_clients", key=["client_key"])
-    if not table.exists():
-        table.replace(ledger.one_row_per_client(where_present(Books(spark, input_dir).clients, "client_key")))
+    table, columns = outputs.table("client_register", key=["client_key"]), TABLES["client_register"].names
+    if table.last_label() != _ONE_ROW_PER_CLIENT:
+        clients = table.read() if table.exists() else Books(spark, input_dir).clients
+        firsts = ledger.one_row_per_client(clients, "client_row", *CLIENT_DETAILS)
+        table.replace(firsts.select(*columns), _ONE_ROW_PER_CLIENT)
     before = table.read()
-    changes = table.upsert(_client_changes(spark, input_dir, outputs))
-    return merges.merge_clients(before, changes)
+    placed = merges.with_positions(_client_changes(spark, input_dir, outputs), before, "client_key", "client_row")
+    changes = table.upsert(placed.select(*columns), label=_ONE_ROW_PER_CLIENT)
+    return merges.merge_clients(where_present(before, "client_key"), changes)
 
 
 def reissue_changed_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reissue only the documents that delivered client details change. Other stored documents stay."""
+    """Reissue only the documents that delivered client details change, and return those. Other documents stay.
+
+    A stored document that an earlier delivery changed is also put right if this one goes back to the register.
+    """
     books, outputs = Books(spark, input_dir), Outputs(spark, output_dir)
-    updates = _client_changes(spark, input_dir, outputs)
+    updates, table = _client_changes(spark, input_dir, outputs), outputs.documents()
     changed = documents.changed_documents(books.invoices, books.clients, books.history, books.issuer, updates)
-    return outputs.documents().upsert(changed)
-
-
-def _delivery(spark: SparkSession, input_dir: str, output_dir: str | None, kind: str) -> Delivery:
-    return Delivery(open_inbox(spark, input_dir, kind), Outputs(spark, output_dir))
+    if not table.exists():
+        return table.upsert(changed)
+    changed = staged(changed)
+    outdated = documents.outdated_documents(books.invoices, books.history, books.issuer, updates, table.read())
+    table.upsert(changed.unionByName(receivables.exclude_numbers(outdated, changed)))
+    return changed
 
 
 def _load(spark: SparkSession, input_dir: str, output_dir: str | None, kind: str) -> DataFrame:
-    return _delivery(spark, input_dir, output_dir, kind).load(kind).drop("received_at", "record")
+    return Delivery(open_inbox(spark, input_dir), Outputs(spark, output_dir)).load(kind).drop("received_at", "record")
 
 
 def _delivered_books(spark: SparkSession, input_dir: str, outputs: Outputs, *names: str) -> dict[str, DataFrame]:
     books = concurrently(spark, Delivery(open_inbox(spark, input_dir), outputs).load_as_table, names)
-    ledger.warn_of_repeated_numbers(books["invoices"])
+    ledger_tables = (books[name] if name in books else empty_table(spark, name) for name in _LEDGER_TABLES)
+    ledger.warn_of_repeated_numbers(*ledger_tables)
     return books
 
 
 def _client_changes(spark: SparkSession, input_dir: str, outputs: Outputs) -> DataFrame:
-    delivery = Delivery(open_inbox(spark, input_dir, "clients"), outputs)
+    delivery = Delivery(open_inbox(spark, input_dir), outputs)
     return merges.last_client_versions(delivery.load_changes("clients", "client_key"))

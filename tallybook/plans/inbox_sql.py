@@ -1,19 +1,23 @@
-"""What the jobs on delivered files return, in DuckDB SQL over the `inbox_files` table."""
+"""What the jobs on delivered files return, in DuckDB SQL over the tables `inbox_files` and `time_files`."""
 
-from tallybook.plans.documents_sql import INVOICE_DOCUMENTS, RECENT_INVOICE_DOCUMENTS
+from tallybook.plans.documents_sql import INVOICE_DOCUMENTS, PAYMENT_QR_PAYLOADS, RECENT_INVOICE_DOCUMENTS
+from tallybook.plans.ledger_sql import DUPLICATE_INVOICE_NUMBERS
 from tallybook.plans.receivables_sql import UNPAID_INVOICES
 from tallybook.plans.shared_sql import CLIENT, MONTHLY, valid_date
+from tallybook.plans.timesheets_sql import BILL_TIME_LOG
 
 _TEXT = r"regexp_replace(file_text, '^\x{FEFF}', '')"
+_LAST_FIRST = "ORDER BY received_at DESC, file_name DESC, record_no DESC"
 
 
 def _csv(kind: str, **headers: str) -> str:
     """The records of one kind of CSV file: whether each `fits` its header, and the named fields as text."""
     columns = ", ".join(f"fields[list_position(header, '{header}')] AS {name}" for name, header in headers.items())
+    files = "time_files" if kind == "time" else f"inbox_files WHERE file_kind = '{kind}'"
     return rf"""
     WITH split AS (
         SELECT file_name, [r FOR r IN regexp_extract_all({_TEXT}, '("[^"]*"|[^"\n])+') IF r <> chr(13)] AS records
-        FROM inbox_files WHERE file_kind = '{kind}'),
+        FROM {files}),
     record AS (
         SELECT file_name, generate_subscripts(records, 1) - 1 AS record_no,
                regexp_replace(unnest(records), '\r$', '') AS record
@@ -83,6 +87,27 @@ SELECT file_name, if(is_valid, n, NULL) AS issuer_name, if(is_valid, c, NULL) AS
 FROM (SELECT *, (n || c || s || a || b || m) IS NOT NULL AND (r IS NULL OR {valid_date("r")} IS NOT NULL) AS is_valid
       FROM member)"""
 
+_CLOCK = "' ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
+TIME_BILLING_FROM_FILES = f"""
+WITH judged AS (
+    SELECT *, CASE WHEN NOT fits THEN 'field_count'
+                   WHEN e IS NULL OR NOT regexp_full_match(e, '[0-9]{{1,18}}') THEN 'entry_id'
+                   WHEN s IS NOT NULL AND {valid_date("s[:10]")} IS NULL OR NOT regexp_full_match(s[11:], {_CLOCK})
+                        THEN 'started_at'
+                   WHEN NOT regexp_full_match(r, '-?[0-9]{{1,9}}') THEN 'hourly_rate' END AS problem
+    FROM ({_csv("time", e="záznam", k="odběratel", s="zahájení", d="hms", r="sazba")})
+    JOIN time_files USING (file_name)),
+typed AS (
+    SELECT file_name, record_no, if(problem IS NULL, e, NULL)::BIGINT AS entry_id,
+           if(problem IS NULL, k, NULL) AS client_key, if(problem IS NULL, s, NULL)::TIMESTAMP AS started_at,
+           if(problem IS NULL, d, NULL) AS duration, if(problem IS NULL, r, NULL)::BIGINT AS hourly_rate,
+           coalesce(problem, if(row_number() OVER (PARTITION BY entry_id {_LAST_FIRST}) = 1, 'current', 'superseded'))
+               AS status
+    FROM judged),
+time_log AS (FROM typed WHERE status = 'current')
+SELECT t.*, seconds, hours, fee, label
+FROM typed t LEFT JOIN ({BILL_TIME_LOG}) b ON b.entry_id = if(status = 'current', t.entry_id, NULL)"""
+
 # The delivered files, under the names of the tables that they stand in for.
 _DELIVERED = f"""
 invoices AS (
@@ -108,6 +133,13 @@ UNPAID_REPORT_FROM_FILES = f"WITH {_DELIVERED} SELECT * FROM ({UNPAID_INVOICES})
 DOCUMENTS_FROM_FILES = f"""
 WITH {_DELIVERED} SELECT * FROM ({RECENT_INVOICE_DOCUMENTS}) WHERE EXISTS (FROM issuer_profile)"""
 
+# All that `pdfs_from_files` returns but the status, which depends on the font and the storage.
+PDF_CONTENTS_FROM_FILES = f"""
+WITH {_DELIVERED}
+SELECT invoice_no, document_name || '.pdf' AS pdf_name, body, payload AS qr_payload,
+       invoice_no IN (SELECT invoice_no FROM ({DUPLICATE_INVOICE_NUMBERS})) AS number_repeated
+FROM ({RECENT_INVOICE_DOCUMENTS}) JOIN ({PAYMENT_QR_PAYLOADS}) USING (invoice_no) WHERE EXISTS (FROM issuer_profile)"""
+
 IMPORT_BOOKS = f"""
 WITH {_DELIVERED}
 SELECT 'invoices' AS table_name, count(*) AS row_count FROM invoices
@@ -115,10 +147,9 @@ UNION ALL SELECT 'client_register', count(*) FROM client_register
 UNION ALL SELECT 'client_history', count(*) FROM client_history
 UNION ALL SELECT 'paid_overrides', count(*) FROM paid_overrides
 UNION ALL SELECT 'statement_lines', count(*) FROM statement_lines
+UNION ALL SELECT 'time_log', count(*) FROM ({TIME_BILLING_FROM_FILES}) WHERE status = 'current'
 UNION ALL SELECT 'issuer_profile', count(*) FROM issuer_profile"""
 
-_LAST_FIRST = "ORDER BY received_at DESC, file_name DESC, record_no DESC"
-
 LAST_INVOICE_VERSIONS = f"""
 SELECT invoice_no, issued_on, due_on, client_key, description, amount, file_name AS source_file,
        count(*) OVER (PARTITION BY invoice_no) AS version_count

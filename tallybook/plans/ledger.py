@@ -1,32 +1,44 @@
 """Jobs that assemble the ledger and look things up in it."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook import defaults
-from tallybook.operators import ledger
-from tallybook.session import checkpointed
+from tallybook.operators import clashes, ledger
+from tallybook.session import meanwhile, staged
 from tallybook.sources import csv_files
 from tallybook.sources.books import Books
-from tallybook.sources.tables import REPLACE, Commits, Outputs
+from tallybook.sources.tables import Outputs
 
 
 def build_ledger(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join invoices, client details and cooperation starts into the ledger, and store it."""
     books = Books(spark, input_dir)
-    rows = ledger.assemble_ledger(books.invoices, books.clients, books.history)
-    stored = Outputs(spark, output_dir).table("ledger").replace(rows)
-    ledger.warn_of_repeated_numbers(stored)
-    return stored
+    with meanwhile(spark, ledger.warn_of_repeated_numbers, books.invoices, books.clients, books.history):
+        rows = ledger.assemble_ledger(books.invoices, books.clients, books.history)
+        return Outputs(spark, output_dir).table("ledger").replace(rows)
 
 
 def duplicate_invoice_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the ledger rows whose invoice number occurs more than once, and warn if there are any."""
     books = Books(spark, input_dir)
-    duplicates = checkpointed(ledger.duplicate_invoice_numbers(books.invoices, books.clients, books.history))
-    ledger.warn_of_repeated_numbers(duplicates)
-    return duplicates
+    with meanwhile(spark, ledger.warn_of_repeated_numbers, books.invoices, books.clients, books.history):
+        return ledger.duplicate_invoice_numbers(books.invoices, books.clients, books.history)
+
+
+def renumber_clashing_invoices(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_number: int = defaults.FIRST_SPARE_NO
+) -> DataFrame:
+    """Give unused numbers to the invoices that are never printed because theirs is missing or taken.
+
+    Returns the changed rows. The whole repaired book is stored as the `invoices` that other jobs read.
+    """
+    books = Books(spark, input_dir)
+    changes = staged(clashes.new_numbers(books.invoices, books.paid, first_number))
+    Outputs(spark, output_dir).table("invoices").replace(clashes.renumbered(books.invoices, changes))
+    return changes
 
 
 def first_row_per_invoice(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -36,10 +48,12 @@ def first_row_per_invoice(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def export_yearly_books(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the invoices as CSV tables, one folder per year, and return them as they read back."""
+    """Export the invoices as CSV tables in `yearly_books/book=<year>`, and return them as they read back.
+
+    The export takes the place of an earlier one, which is kept under `superseded/`.
+    """
     invoices = Books(spark, input_dir).invoices
-    exports = Commits(spark, Outputs(spark, output_dir).path("yearly_books"))
-    folder = exports.add(REPLACE, lambda target: csv_files.write_yearly_books(invoices, target))
+    folder = Outputs(spark, output_dir).publish("yearly_books", partial(csv_files.write_yearly_books, invoices))
     return csv_files.read_yearly_books(spark, folder)
 
 

@@ -1,7 +1,7 @@
 """What the ledger jobs return, in DuckDB SQL."""
 
 from tallybook import defaults
-from tallybook.plans.shared_sql import AS_OF, PRINTED_ROW
+from tallybook.plans.shared_sql import AS_OF, INVOICE, PRINTED_ROW
 
 JOIN_CLIENTS = """
 SELECT i.* EXCLUDE (recorded_at) REPLACE (coalesce(i.client_key, c.client_key) AS client_key),
@@ -40,3 +40,19 @@ INVOICE_BY_NUMBER = f"SELECT * FROM ({BUILD_LEDGER}) WHERE invoice_no = {default
 RECENT_INVOICES = f"""
 SELECT DISTINCT invoice_no FROM invoices
 WHERE invoice_no IS NOT NULL AND issued_on > {AS_OF} - {defaults.RECENT_DAYS}"""
+
+RENUMBER_CLASHING_INVOICES = f"""
+WITH {INVOICE}, moved AS (
+    SELECT r.*, if(r.invoice_no IS NULL, r.row_id,
+                   min(r.row_id) OVER (PARTITION BY r.invoice_no, r.client_key, r.issued_on)) AS first_row
+    FROM invoices r LEFT JOIN invoice i USING (invoice_no)
+    WHERE r.invoice_no IS NULL
+       OR r.client_key IS DISTINCT FROM i.client_key OR r.issued_on IS DISTINCT FROM i.issued_on),
+used AS (SELECT invoice_no FROM invoices UNION ALL SELECT invoice_no FROM paid_overrides),
+unused AS (
+    SELECT invoice_no AS new_no, row_number() OVER (ORDER BY invoice_no) AS turn
+    FROM (SELECT {defaults.FIRST_SPARE_NO} + unnest(range(2 * count(*))) AS invoice_no FROM used)
+    ANTI JOIN used USING (invoice_no))
+SELECT row_id, invoice_no AS old_no, new_no, client_key, issued_on, amount
+FROM (SELECT *, dense_rank() OVER (ORDER BY issued_on NULLS LAST, first_row) AS turn FROM moved)
+JOIN unused USING (turn)"""

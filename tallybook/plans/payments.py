@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook import defaults
-from tallybook.operators import payments
+from tallybook.operators import offsets, payments
 from tallybook.session import cached
 from tallybook.sources.books import Books
 from tallybook.sources.tables import Outputs
@@ -68,6 +68,12 @@ def settlement_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return payments.settlement_groups(*_invoices_and_credits(spark, input_dir))
 
 
+def offset_overpayments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Set each client's overpayments and credit notes off against its oldest debts, and show what is left."""
+    books = Books(spark, input_dir)
+    return offsets.offset_overpayments(books.invoices, books.paid, payments.distinct_credits(books.statement_lines))
+
+
 def _invoices_and_credits(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     books = Books(spark, input_dir)
     return books.invoices, payments.distinct_credits(books.statement_lines)

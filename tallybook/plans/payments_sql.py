@@ -38,8 +38,7 @@ WITH {INVOICE}, {CREDIT}, pair AS (
 SELECT line, booked_on, amount, given_no, count(*)::INT AS candidate_count,
        first(invoice_no ORDER BY issued_on DESC, invoice_no) AS suggested_no
 FROM pair
-WHERE list_has_any([left(a, n) || a[n + 2:] FOR n IN range(length(a) + 1)],
-                   [left(b, n) || b[n + 2:] FOR n IN range(length(b) + 1)])
+WHERE damerau_levenshtein(a, b) = 1
 GROUP BY 1, 2, 3, 4"""
 
 DOUBTFUL_CLEARANCES = f"""
@@ -102,3 +101,21 @@ receipts AS (
     SELECT group_no, count(*) AS credit_count, sum(amount)::DECIMAL(28, 2) AS received
     FROM (SELECT DISTINCT group_no, line, amount FROM member JOIN named USING (invoice_no)) GROUP BY 1)
 SELECT * FROM bills JOIN receipts USING (group_no)"""
+
+# Every surplus against every debt of its client. Each side ends in an endless stretch without a number.
+OFFSET_OVERPAYMENTS = f"""
+WITH {INVOICE}, balance AS (
+    SELECT client_key, invoice_no, issued_on, received > billed AS is_surplus, abs(received - billed) AS size
+    FROM invoice JOIN ({INVOICE_SETTLEMENT}) USING (invoice_no) ANTI JOIN paid_overrides USING (invoice_no)
+    WHERE client_key IS NOT NULL AND received <> billed),
+stretch AS (
+    SELECT client_key, is_surplus, invoice_no,
+           sum(size) OVER (PARTITION BY client_key, is_surplus ORDER BY issued_on NULLS LAST, invoice_no) AS upper,
+           upper - size AS lower
+    FROM balance
+    UNION ALL
+    SELECT client_key, side, NULL, NULL, coalesce(sum(size) FILTER (is_surplus = side), 0)
+    FROM (SELECT *, unnest([true, false]) AS side FROM balance) GROUP BY 1, 2)
+SELECT client_key, s.invoice_no AS from_no, d.invoice_no AS to_no,
+       (least(s.upper, d.upper) - greatest(s.lower, d.lower))::DECIMAL(28, 2) AS amount
+FROM stretch s JOIN stretch d USING (client_key) WHERE s.is_surplus AND NOT d.is_surplus AND amount > 0"""

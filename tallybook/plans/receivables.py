@@ -65,10 +65,13 @@ def payment_evidence(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def update_paid_list(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the numbers found in statements to the stored paid list, so old statements can be put away."""
+    """Add the numbers found in statements to the stored paid list, so old statements can be put away.
+
+    It is stored as `paid_overrides`: with the books' own folder as `output_dir`, every other job reads it.
+    """
     books = Books(spark, input_dir)
     entries = receivables.paid_list_entries(books.invoices, books.paid, books.statement_lines)
-    table = Outputs(spark, output_dir).table("paid_list", key=["invoice_no"])
+    table = Outputs(spark, output_dir).table("paid_overrides", key=["invoice_no"])
     table.append(receivables.exclude_numbers(entries, table.read()) if table.exists() else entries)
     return table.read()
 

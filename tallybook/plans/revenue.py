@@ -45,12 +45,16 @@ def revenue_summary(spark: SparkSession, input_dir: str, as_of: date = defaults.
 
 def prior_year_revenue(spark: SparkSession, input_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
     """Report last year's revenue in whole crowns."""
-    return revenue.whole_revenue(prior_year_invoices(spark, input_dir, as_of), "prior_year_revenue")
+    books = Books(spark, input_dir)
+    invoices = books.invoices.where(ledger.in_prior_year(as_of))
+    return revenue.whole_revenue(invoices, books.clients, "prior_year_revenue")
 
 
 def current_year_revenue(spark: SparkSession, input_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
     """Report this year's revenue in whole crowns, invoices dated ahead included."""
-    return revenue.whole_revenue(current_year_invoices(spark, input_dir, as_of), "current_year_revenue")
+    books = Books(spark, input_dir)
+    invoices = books.invoices.where(ledger.in_current_year(as_of))
+    return revenue.whole_revenue(invoices, books.clients, "current_year_revenue")
 
 
 def latest_month_revenue(spark: SparkSession, input_dir: str) -> DataFrame:

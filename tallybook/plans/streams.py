@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook import defaults
+from tallybook.operators import receivables
 from tallybook.sources.books import Books
 from tallybook.sources.tables import Outputs
 from tallybook.streaming import invoices, statements, timesheets
@@ -81,13 +82,16 @@ def stream_unpaid_invoices(
     every: str | None = None,
     as_of: date = defaults.AS_OF,
 ) -> DataFrame:
-    """Keep the list of unpaid invoices current while both invoices and bank statements arrive."""
+    """Keep the list of unpaid invoices current while both invoices and bank statements arrive.
+
+    The stored `open_invoices` also hold those not yet due, so the job can be resumed with any `as_of`.
+    """
     books = Books(spark, input_dir)
     with Streams(Outputs(spark, output_dir), every) as streams:
         arriving = books.read_stream("invoices", files_per_batch)
         lines = books.read_stream("statement_lines", files_per_batch)
-        table = statements.follow_unpaid_invoices(streams, arriving, lines, books.paid, as_of)
-    return table.read()
+        table = statements.follow_open_invoices(streams, arriving, lines, books.paid)
+    return receivables.exclude_numbers(receivables.overdue(table.read(), as_of), books.paid).drop("due_on")
 
 
 def stream_daily_receipts(

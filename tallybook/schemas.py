@@ -56,6 +56,7 @@ TABLES = {
     "inbox_files": _table(
         file_name=StringType(), file_kind=StringType(), received_at=TimestampNTZType(), file_text=StringType()
     ),
+    "time_files": _table(file_name=StringType(), received_at=TimestampNTZType(), file_text=StringType()),
     "issuer_profile": _table(
         issuer_name=StringType(),
         issuer_company_id=StringType(),

@@ -103,3 +103,12 @@ def concurrently(spark: SparkSession, step: Callable[[str], DataFrame], names: I
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(step), name) for name in names}
     return {name: outcome.result() for name, outcome in running.items()}
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[..., object], *arguments: object) -> Iterator[None]:
+    """Run `step` beside a `with` block, which ends only when both have."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(step), *arguments)
+        yield
+        running.result()

@@ -6,12 +6,16 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.operators.relational import lookup
 from tallybook.schemas import TABLES
 from tallybook.sources.filesystem import FileSystem
 from tallybook.sources.tables import Table
 
 OPTIONAL_TABLES = ("client_history", "paid_overrides")
 
+# The tables that jobs add to, with the key by which a stored row supersedes a plain one.
+_EXTENDED_BY = {"paid_overrides": "invoice_no", "time_log": "entry_id"}
+
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """No rows, in the schema of the named table. Spark drops joins with it from the plan."""
@@ -22,7 +26,8 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 class Books:
     """A folder that holds each table as `<name>.parquet`, or as `<name>` if one of the jobs stored it.
 
-    The client history and the paid list may be missing and then read as empty.
+    Where there are both, the stored table is the newer and takes the other's place, except that a stored paid list
+    or time log adds to the plain one. The client history and the paid list may be missing and then read as empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -59,13 +64,17 @@ class Books:
         return self.read("issuer_profile")
 
     def has(self, name: str) -> bool:
-        return self._is_plain(name) or self._stored(name).exists()
+        return self._is_plain(name) or self._is_stored(name)
 
     def read(self, name: str) -> DataFrame:
-        if self._is_plain(name):
-            return self.spark.read.schema(TABLES[name]).parquet(self._parquet(name))
-        if self._stored(name).exists():
-            return self._stored(name).read()
+        plain = self.spark.read.schema(TABLES[name]).parquet(self._parquet(name)) if self._is_plain(name) else None
+        if self._is_stored(name):
+            stored = self._stored(name).read().select(*TABLES[name].names)
+            if plain is None or name not in _EXTENDED_BY:
+                return stored
+            return stored.unionByName(lookup(plain, stored.select(_EXTENDED_BY[name]), _EXTENDED_BY[name], "left_anti"))
+        if plain is not None:
+            return plain
         if name in OPTIONAL_TABLES:
             return empty_table(self.spark, name)
         raise FileNotFoundError(f"{self.folder} has no table {name}")
@@ -89,7 +98,8 @@ class Books:
 
     def versions(self, names: Sequence[str]) -> dict[str, int]:
         """For each table, a number that changes when one of its files is added, removed or rewritten."""
-        paths = {name: self._parquet(name) if self._is_plain(name) else self._stored(name).path for name in names}
+        places = {name: (self._parquet(name), f"{self.folder}/{name}") for name in names}
+        paths = {name: list(filter(self._files.exists, places[name])) for name in names}
         # This source does not open a file unless its content is asked for.
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         stamp = F.xxhash64("path", "length", "modificationTime").alias("stamp")
@@ -112,6 +122,9 @@ class Books:
     def _is_plain(self, name: str) -> bool:
         return self._files.exists(self._parquet(name))
 
+    def _is_stored(self, name: str) -> bool:
+        return self._files.exists(f"{self.folder}/{name}") and self._stored(name).exists()
+
     def _parquet(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -1,18 +1,14 @@
-"""The bookkeeper's CSV tables: their Czech headers, their validation, and the export by year."""
+"""The bookkeeper's CSV tables: their validation, and the export by year."""
 
-from collections.abc import Callable
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallybook.functions import csv
-from tallybook.functions.dates import strict_date
-from tallybook.functions.text import matches
 from tallybook.operators.relational import with_computed
-from tallybook.schemas import AMOUNT, TABLES
+from tallybook.schemas import TABLES
 from tallybook.sources.inbox import Inbox
+from tallybook.sources.layouts import LAYOUTS
 
 # A CSV file with quoted line feeds is read by a single task, so exported files are kept to this size.
 RECORDS_PER_FILE = 250_000
@@ -29,51 +25,11 @@ _EXPORT_DIALECT = {
 }
 
 
-def _number(text: Column) -> Column:
-    return F.when(matches(text, "[0-9]{1,18}"), text.try_cast("long"))
-
-
-def _amount(text: Column) -> Column:
-    return F.when(matches(text, r"-?[0-9]{1,16}(\.[0-9]{1,2})?"), text.try_cast(AMOUNT))
-
-
-class CsvColumn(NamedTuple):
-    """`parse` turns the field's text into its value, or into null if it is malformed."""
-
-    header: str
-    name: str
-    parse: Callable[[Column], Column] = lambda text: text
-
-
-# The headers of each kind of file.
-LAYOUTS = {
-    "invoices": (
-        CsvColumn("číslo", "invoice_no", _number),
-        CsvColumn("vystavení", "issued_on", strict_date),
-        CsvColumn("splatnost", "due_on", strict_date),
-        CsvColumn("odběratel", "client_key"),
-        CsvColumn("popis", "description"),
-        CsvColumn("částka", "amount", _amount),
-    ),
-    "clients": (
-        CsvColumn("odběratel", "client_key"),
-        CsvColumn("název", "client_name"),
-        CsvColumn("ič", "company_id"),
-        CsvColumn("dič", "vat_id"),
-        CsvColumn("sídlo", "address"),
-    ),
-    "history": (
-        CsvColumn("odběratel", "client_key"),
-        CsvColumn("začátek", "started_on", strict_date),
-    ),
-}
-
-
 def read_records(inbox: Inbox, kind: str) -> DataFrame:
     """Every record of this kind of file with its typed values, found by header name, and its `problem`.
 
-    The problem is `field_count` or the first malformed column, and such a record has no values. Empty and
-    absent fields are null and no problem.
+    The problem is a flaw that the inbox found, `field_count` or the first malformed column, and such a record has
+    no values. Empty and absent fields are null, and no problem unless the column is required.
     """
     layout = LAYOUTS[kind]
     fields, header = F.col("fields"), F.col("header")
@@ -85,8 +41,8 @@ def read_records(inbox: Inbox, kind: str) -> DataFrame:
     )
     records = with_computed(records, **{c.name: c.parse(F.col(f"{c.name}_text")) for c in layout})
 
-    malformed = (F.when(F.col(c.name).isNull() & F.col(f"{c.name}_text").isNotNull(), c.name) for c in layout)
-    problem = F.coalesce(F.when(F.size(fields) != F.size(header), "field_count"), *malformed)
+    malformed = (F.when(F.isnull(c.name) & (F.isnotnull(f"{c.name}_text") | c.required), c.name) for c in layout)
+    problem = F.coalesce("flaw", F.when(F.size(fields) != F.size(header), "field_count"), *malformed)
     return records.withColumn("problem", problem).select(
         "file_name",
         "record_no",

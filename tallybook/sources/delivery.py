@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators import merges
 from tallybook.session import cached
 from tallybook.sources import csv_files, json_files, screening
 from tallybook.sources.inbox import Inbox
@@ -18,7 +19,7 @@ CSV_TABLES = {
     "client_register": ("clients", "client_row"),
     "client_history": ("history", "history_row"),
 }
-DELIVERED_TABLES = (*CSV_TABLES, "paid_overrides", "statement_lines", "issuer_profile")
+DELIVERED_TABLES = (*CSV_TABLES, "paid_overrides", "statement_lines", "time_log", "issuer_profile")
 
 _FILE = ["file_name"]
 
@@ -35,7 +36,7 @@ def read_kind(inbox: Inbox, kind: str) -> DataFrame:
 class Delivery:
     """Loads one kind of file at a time into `loaded_<kind>` and `quarantine/loaded_<kind>`.
 
-    The tables are keyed by file, so loading a file again replaces what it gave before and doubles nothing.
+    The tables are keyed by file, so loading a file again, even emptied, replaces what it gave before.
     """
 
     def __init__(self, inbox: Inbox, outputs: Outputs):
@@ -44,16 +45,21 @@ class Delivery:
 
     def load(self, kind: str) -> DataFrame:
         """All rows of this kind of file, sound or not, as they were stored."""
-        return self._store(f"loaded_{kind}", read_kind(self._inbox, kind))
+        return self._store(f"loaded_{kind}", kind, read_kind(self._inbox, kind))
 
     def load_changes(self, kind: str, key: str) -> DataFrame:
         """The sound records that can be merged by `key`. Those that lack it are quarantined too."""
         records = screening.require(read_kind(self._inbox, kind), key)
-        return screening.accepted(self._store(f"changed_{kind}", records))
+        return screening.accepted(self._store(f"changed_{kind}", kind, records))
 
     def load_statements(self) -> DataFrame:
         """All statement lines. Nothing in them is parsed, so none can be rejected."""
-        return self._outputs.table("loaded_statements", _FILE).upsert(self._inbox.statement_lines())
+        table = self._outputs.table("loaded_statements", _FILE)
+        return table.upsert(self._inbox.statement_lines(), remove=self._inbox.file_names("statement"))
+
+    def loaded_so_far(self, kind: str) -> DataFrame:
+        """The sound records that this and all earlier loads into the same folder have stored."""
+        return self._outputs.table(f"loaded_{kind}").read()
 
     def load_as_table(self, name: str) -> DataFrame:
         """What the sound files give in place of one of the `DELIVERED_TABLES`.
@@ -64,16 +70,17 @@ class Delivery:
             return self.load_statements()
         if name == "paid_overrides":
             return screening.accepted(self.load("paid")).select("invoice_no")
+        if name == "time_log":
+            return merges.last_time_entries(screening.accepted(self.load("time")))
         if name == "issuer_profile":
             return json_files.current_issuer(screening.accepted(self.load("config")))
         kind, position = CSV_TABLES[name]
         records = screening.accepted(self.load(kind)).withColumnRenamed("received_at", "recorded_at")
         return records.withColumn(position, F.struct("file_name", "record_no")).drop("file_name", "record_no")
 
-    def _store(self, name: str, rows: DataFrame) -> DataFrame:
-        quarantine = self._outputs.quarantine(name, _FILE)
+    def _store(self, name: str, kind: str, rows: DataFrame) -> DataFrame:
+        quarantine, files = self._outputs.quarantine(name, _FILE), self._inbox.file_names(kind)
         with cached(rows):
-            files = rows.select(*_FILE).distinct()
             sound = self._outputs.table(name, _FILE).upsert(screening.accepted(rows), remove=files)
             flawed = quarantine.upsert(screening.rejected(rows), remove=files)
         if not flawed.isEmpty():

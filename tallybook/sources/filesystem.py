@@ -1,6 +1,17 @@
 """The few file operations that DataFrames do not offer, on any storage that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for a scan, including the empty ones that it does not read.
+
+    The list stays in the JVM, which holds it anyway.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession.sparkContext._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
 class FileSystem:
@@ -33,11 +44,15 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Write a new small file, which appears either whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._fs.create(draft, False)
+        stream = self._fs.create(self._path(f"{path}.draft"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path(path)):
-            raise OSError(f"Could not create {path}")
+        self.move(f"{path}.draft", path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is not in use."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not create {target}")

@@ -1,16 +1,18 @@
 """Delivered raw files, cut into records and lines. They come either as rows of a table or as a folder."""
 
+from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions import csv
 from tallybook.functions.text import without_byte_order_mark
 from tallybook.operators.relational import lookup
-from tallybook.session import checkpointed
+from tallybook.sources import splits
 from tallybook.sources.books import Books
-from tallybook.sources.filesystem import FileSystem
+from tallybook.sources.filesystem import FileSystem, listed_files
+from tallybook.sources.layouts import LAYOUTS, kind_of_header
 
 # How the files of each kind are named in a bookkeeper's folder. The first pattern that fits decides.
 FILE_NAMES = {
@@ -21,7 +23,6 @@ FILE_NAMES = {
     "paid": r"zaplaceno[^/]*\.json",
     "config": r"konfigurace[^/]*\.json",
 }
-EXTENSIONS = {"history": "csv", "clients": "csv", "invoices": "csv", "paid": "json", "config": "json"}
 
 # Consecutive records of a file stay together in runs of 2 to this power when they are spread over tasks.
 _RUN_BITS = 10
@@ -30,22 +31,28 @@ _RUN_BITS = 10
 class Inbox(Protocol):
     """Every result has the columns `file_name` and `received_at`, and those named below."""
 
+    def file_names(self, kind: str) -> DataFrame:
+        """Just `file_name`, of every file that may be of this kind, even if it is empty."""
+
     def whole_files(self, kind: str) -> DataFrame:
         """`file_text`, for formats that can only be read whole."""
 
     def csv_records(self, kind: str) -> DataFrame:
-        """`record_no` from 1, the unparsed `record`, and the names in its file's `header`."""
+        """`record_no` from 1, the unparsed `record`, the names in its file's `header`, and any fatal `flaw`."""
 
     def statement_lines(self) -> DataFrame:
         """`line_no` from 1 and `line`."""
 
 
-def open_inbox(spark: SparkSession, folder: str, unnamed_kind: str = "invoices") -> Inbox:
-    """The folder's `inbox_files` table if it has one, or else the files in the folder itself."""
+def open_inbox(spark: SparkSession, folder: str, loose_statements: bool = False) -> Inbox:
+    """The folder's `inbox_files` and `time_files` tables if it has either, or else the files in the folder itself."""
     books = Books(spark, folder)
-    if books.has("inbox_files"):
-        return TableInbox(books.read("inbox_files"))
-    return FolderInbox(spark, books.folder, unnamed_kind)
+    tables = [books.read("inbox_files")] if books.has("inbox_files") else []
+    if books.has("time_files"):
+        tables.append(books.read("time_files").withColumn("file_kind", F.lit("time")))
+    if tables:
+        return TableInbox(reduce(DataFrame.unionByName, tables))
+    return FolderInbox(spark, books.folder, loose_statements)
 
 
 class TableInbox:
@@ -57,6 +64,9 @@ class TableInbox:
     def __init__(self, files: DataFrame):
         self._files = files
 
+    def file_names(self, kind: str) -> DataFrame:
+        return self.whole_files(kind).select("file_name")
+
     def whole_files(self, kind: str) -> DataFrame:
         return self._files.where(F.col("file_kind") == kind).select("file_name", "received_at", "file_text")
 
@@ -69,7 +79,7 @@ class TableInbox:
             # For a plain explode Spark would add a test for emptiness that cuts up each file twice more.
             .select("file_name", "received_at", "header", F.posexplode_outer("records").alias("record_no", "record"))
             .where(F.col("record_no") > 0)
-            .withColumn("record_no", F.col("record_no").cast("long"))
+            .withColumns({"record_no": F.col("record_no").cast("long"), "flaw": F.lit(None).cast("string")})
             .repartition("file_name", F.shiftright("record_no", _RUN_BITS))
         )
 
@@ -87,74 +97,89 @@ class TableInbox:
 class FolderInbox:
     """UTF-8 files in a folder, or a single one. CSV and statement files of any size are read in parallel splits.
 
-    A file's name gives its kind (`FILE_NAMES`); other files directly in the folder, such as `2023.csv`, are
-    of `unnamed_kind`. If that is `statement`, all files directly in the folder are statements and no others.
-    As everywhere in Spark, names that begin with `_` or `.` are skipped.
+    Every file has one kind, whichever job reads it. Its name gives that kind (`FILE_NAMES`). For any other file
+    directly in the folder, such as `2023.csv`, the content does: a CSV file goes by its header, a JSON object is a
+    configuration and other JSON a paid list. Records get the flaw `header` if their file's name contradicts its
+    header, or, as invoices, if neither tells a kind. With `loose_statements`, the folder is one of statements:
+    every file directly in it is one, unless it has the name or the header of another kind. As everywhere in
+    Spark, names that begin with `_` or `.` are skipped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, unnamed_kind: str = "invoices"):
+    def __init__(self, spark: SparkSession, folder: str, loose_statements: bool = False):
         self._spark = spark
         self._folder = folder
-        self._unnamed_kind = unnamed_kind
+        self._loose_statements = loose_statements
         # URIs spell scheme, host and special characters in several ways, so the folder is skipped by its depth.
         depth = FileSystem(spark, folder).absolute(folder).rstrip("/").count("/")
         self._folder_pattern = rf"\A(?>[^/]*(?://[^/]*)?(?:/[^/]+){{0,{depth}}}/)"
 
+    def file_names(self, kind: str) -> DataFrame:
+        return self._listed(kind).select(self._file_name())
+
     def whole_files(self, kind: str) -> DataFrame:
-        extension = EXTENSIONS[kind]
-        text = self._text(kind, wholetext=True, pathGlobFilter=f"*.{{{extension},{extension.upper()}}}")
-        files = text.select(self._file_name(), "received_at", F.col("value").alias("file_text"))
-        # Spark lists empty files but does not scan them.
-        listed = self._spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
-        names = listed.where(F.col("uri").rlike(self._uri_pattern(kind))).select(self._file_name())
-        return names.join(files, "file_name", "left").fillna({"file_text": ""})
+        whole = self._text(kind, wholetext=True)
+        texts = whole.select(self._file_name(), "received_at", F.col("value").alias("file_text"))
+        listed = self._listed(kind).select("uri", self._file_name())
+        files = listed.join(texts, "file_name", "left").fillna({"file_text": ""})
+        by_content = F.when(F.col("file_text").rlike(r"\A\uFEFF?\s*\{"), "config").otherwise("paid")
+        return files.where(self._is_named(kind) | (by_content == kind)).drop("uri")
 
     def csv_records(self, kind: str) -> DataFrame:
-        """A line feed ends a record only after an even number of quotes, which a running count tells."""
-        line = F.col("line")
-        quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
-        lines = _count_in_file(self._lines(kind, lineSep="\n"), "quotes", quotes)
-        # An unclosed quote would swallow the rest of its file, so such a file is taken line by line.
-        continues = (F.col("quotes_in_file") % 2 == 0) & ((F.col("quotes") - quotes) % 2 == 1)
-        lines = lines.withColumn("starts", ~continues).where(continues | ~line.isin("", "\r"))
-
-        in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
-        records = checkpointed(
-            _count_in_file(lines, "starts_so_far", F.col("starts").cast("int"))
-            .groupBy("uri", "received_at", (F.col("starts_so_far") - 1).alias("record_no"))
-            .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record"))
+        is_named = self._is_named(kind)
+        wanted = is_named | (F.coalesce(_kind_of_first_line(), F.lit("invoices")) == kind)
+        records = splits.csv_records(self._text(kind, lineSep="\n"), wanted)
+
+        by_header = kind_of_header(F.col("header"))
+        headers = (
+            records.where(F.col("record_no") == 0)
+            .select("uri", self._file_name(), csv.header_names(F.col("record")).alias("header"))
+            .withColumn("fits", F.coalesce(by_header == kind, is_named))
         )
-        headers = records.where(F.col("record_no") == 0).select(
-            "uri", self._file_name(), csv.header_names(F.col("record")).alias("header")
-        )
-        return lookup(records.where(F.col("record_no") > 0), headers, "uri").drop("uri")
+        headed = lookup(records.where(F.col("record_no") > 0), headers, "uri")
+        return headed.withColumn("flaw", F.when(F.col("fits"), F.col("flaw")).otherwise("header")).drop("uri", "fits")
 
     def statement_lines(self) -> DataFrame:
-        lines = _count_in_file(self._lines("statement"), "line_no", F.lit(1))
+        # A bank's own header may well say "částka", so only a header with nothing else in it marks one of the books.
+        known = [column.header for layout in LAYOUTS.values() for column in layout]
+        is_book = F.forall(csv.header_names(F.col("first_line")), lambda name: name.isin(known))
+        wanted = self._is_named("statement") | ~F.coalesce(is_book, F.lit(False))
+        lines = splits.numbered_lines(self._text("statement"), wanted)
         return lines.select(self._file_name(), "line_no", "line", "received_at")
 
-    def _lines(self, kind: str, **options: str) -> DataFrame:
-        lines = self._text(kind, **options).withColumnRenamed("value", "line")
-        return lines.withColumn("position", F.monotonically_increasing_id())
+    def _scan(self, kind: str, **options: str | bool) -> DataFrame:
+        if extension := _extension(kind):
+            options["pathGlobFilter"] = "*." + "".join(f"[{letter}{letter.upper()}]" for letter in extension)
+        # Listing recursively keeps Spark from taking subfolders for partitions; the patterns leave them out.
+        return self._spark.read.text(self._folder, recursiveFileLookup=True, **options)
+
+    def _listed(self, kind: str) -> DataFrame:
+        return listed_files(self._scan(kind)).where(self._may_be(kind, F.col("uri")))
 
     def _text(self, kind: str, **options: str | bool) -> DataFrame:
-        # Listing recursively keeps Spark from taking subfolders for partitions; the pattern leaves them out.
-        text = self._spark.read.text(self._folder, recursiveFileLookup=True, **options)
-        return text.where(F.col("_metadata.file_path").rlike(self._uri_pattern(kind))).select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-            F.col("_metadata.file_block_start").alias("split"),
-            "value",
+        uri = F.col("_metadata.file_path")
+        return (
+            self._scan(kind, **options)
+            .where(self._may_be(kind, uri))
+            .select(
+                uri.alias("uri"),
+                F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+                F.col("_metadata.file_block_start").alias("split"),
+                "value",
+            )
         )
 
-    def _uri_pattern(self, kind: str) -> str:
-        if self._unnamed_kind == "statement":
-            rules = [("statement", "[^/]+")]
-        else:
-            rules = [*FILE_NAMES.items(), (self._unnamed_kind, rf"[^/]*\.{EXTENSIONS[self._unnamed_kind]}")]
-        not_claimed = [rf"(?!(?:{name})\z)" for _, name in rules]
-        own = (f"{''.join(not_claimed[:at])}(?:{name})" for at, (owner, name) in enumerate(rules) if owner == kind)
-        return rf"(?i){self._folder_pattern}(?:{'|'.join(own)})\z"
+    def _is_named(self, kind: str) -> Column:
+        return F.col("uri").rlike(self._in_folder(_name_pattern(kind)))
+
+    def _may_be(self, kind: str, uri: Column) -> Column:
+        """Whether the file is named as this kind, or has a name that leaves the kind to its content."""
+        names = [_name_pattern(kind)]
+        if _extension(kind) or self._loose_statements:
+            names.append(rf"(?!(?:{'|'.join(FILE_NAMES.values())})\z)[^/]+")
+        return uri.rlike(self._in_folder("|".join(names)))
+
+    def _in_folder(self, name_pattern: str) -> str:
+        return rf"(?i){self._folder_pattern}(?:{name_pattern})\z"
 
     def _file_name(self) -> Column:
         """The `uri` as a plain path from the folder. A plus in it is literal, not an encoded space."""
@@ -162,22 +187,14 @@ class FolderInbox:
         return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _count_in_file(lines: DataFrame, name: str, count: Column) -> DataFrame:
-    """Add `name`, the running sum of `count` within each file, and its total, `<name>_in_file`.
+def _name_pattern(kind: str) -> str:
+    earlier = list(FILE_NAMES.values())[: list(FILE_NAMES).index(kind)] if kind in FILE_NAMES else []
+    return "".join(rf"(?!(?:{name})\z)" for name in earlier) + f"(?:{FILE_NAMES.get(kind, '(?!)')})"
 
-    Each split of a file is summed on its own and then offset by the splits before it.
-    """
-    per_split = lines.groupBy("uri", "split").agg(F.sum(count).alias("in_split"))
-    file = Window.partitionBy("uri")
-    offsets = per_split.select(
-        "uri",
-        "split",
-        (F.sum("in_split").over(file.orderBy("split")) - F.col("in_split")).alias("offset"),
-        F.sum("in_split").over(file).alias(f"{name}_in_file"),
-    )
-    in_split = Window.partitionBy("uri", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lines.join(offsets, ["uri", "split"])
-        .withColumn(name, F.col("offset") + F.sum(count).over(in_split))
-        .drop("offset")
-    )
+
+def _extension(kind: str) -> str | None:
+    return None if kind == "statement" else "csv" if kind in LAYOUTS else "json"
+
+
+def _kind_of_first_line() -> Column:
+    return kind_of_header(csv.header_names(F.col("first_line")))

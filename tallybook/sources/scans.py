@@ -1,7 +1,7 @@
 """Reading one raw file, or a folder of them, straight into a DataFrame. Nothing is published.
 
-A scan is strict: it fails on the first malformed record and says where that is. With `strict=False` it skips
-such records. The loading jobs quarantine them instead.
+A scan is strict: it fails on the first malformed record and says where that is. With `strict=False` it
+returns such records too, without values and with their `problem`. The loading jobs also quarantine them.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from tallybook.sources import screening
 from tallybook.sources.books import empty_table
 from tallybook.sources.delivery import read_kind
 from tallybook.sources.filesystem import FileSystem
-from tallybook.sources.inbox import FolderInbox
+from tallybook.sources.inbox import FolderInbox, TableInbox
 
 
 def scan_invoices(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -39,15 +39,15 @@ def scan_issuer(spark: SparkSession, path: str, strict: bool = True) -> DataFram
 
 
 def scan_paid_overrides(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """The numbers marked as paid. A missing list is an empty one."""
+    """The numbers marked as paid, each with the `file_name` it came from. A missing list is an empty one."""
     if not FileSystem(spark, path).exists(path):
-        return empty_table(spark, "paid_overrides")
-    return _scan(spark, path, "paid", strict).select("invoice_no")
+        return _screened(read_kind(TableInbox(empty_table(spark, "inbox_files")), "paid"), strict)
+    return _scan(spark, path, "paid", strict)
 
 
 def scan_statements(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of all files directly in the folder, whatever their format."""
-    return FolderInbox(spark, path, "statement").statement_lines()
+    return FolderInbox(spark, path, loose_statements=True).statement_lines()
 
 
 def parse_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,5 +62,8 @@ def parse_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _scan(spark: SparkSession, path: str, kind: str, strict: bool) -> DataFrame:
-    rows = read_kind(FolderInbox(spark, path, kind), kind).drop("received_at")
-    return screening.all_or_fail(rows) if strict else screening.accepted(rows)
+    return _screened(read_kind(FolderInbox(spark, path), kind), strict)
+
+
+def _screened(rows: DataFrame, strict: bool) -> DataFrame:
+    return (screening.all_or_fail(rows) if strict else rows).drop("received_at", "record")

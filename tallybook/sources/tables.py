@@ -26,27 +26,37 @@ _REMOVED = "row_removed"
 
 
 class Commits:
-    """The finished writes to one folder."""
+    """The finished writes to one folder.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A `sole_writer` lists the folder once and then keeps track of its own writes, so that a stream's batches do
+    not slow down with its age.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False):
         self.path = path
         self._files = FileSystem(spark, path)
+        self._sole_writer = sole_writer
+        self._known: list[str] | None = None
 
     def live(self) -> list[str]:
         """The subfolders that make up the current content: the last replacement and all that follow."""
-        folders = [marker.rpartition("/")[0] for marker in self._files.glob(f"{self.path}/commit=*/{_MARKER}")]
-        replacements = [at for at, folder in enumerate(folders) if self.mode(folder) == REPLACE]
-        return folders[max(replacements, default=0) :]
+        if self._known is None or not self._sole_writer:
+            folders = [marker.rpartition("/")[0] for marker in self._files.glob(f"{self.path}/commit=*/{_MARKER}")]
+            replacements = [at for at, folder in enumerate(folders) if self.mode(folder) == REPLACE]
+            self._known = folders[max(replacements, default=0) :]
+        return self._known
 
     def details(self, folder: str) -> dict[str, Any]:
         return json.loads(self._files.read_text(f"{folder}/{_MARKER}"))
 
     def add(self, mode: str, write: Callable[[str], None], **details: Any) -> str:
         """Let `write` fill a new subfolder, then make it count. Returns the subfolder."""
-        number = max((int(self._name_parts(folder)[0]) for folder in self.live()), default=0) + 1
+        earlier = self.live()
+        number = max((int(self._name_parts(folder)[0]) for folder in earlier), default=0) + 1
         folder = f"{self.path}/commit={number:010d}-{mode}-{uuid.uuid4().hex[:8]}"
         write(folder)
         self._files.create_text(f"{folder}/{_MARKER}", json.dumps(details))
+        self._known = [folder] if mode == REPLACE else [*earlier, folder]
         return folder
 
     @classmethod
@@ -65,9 +75,16 @@ class Table:
     again recognises work it has finished.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        sole_writer: bool = False,
+    ):
         self._spark = spark
-        self._commits = Commits(spark, path)
+        self._commits = Commits(spark, path, sole_writer)
         self.path = path
         self.key = list(key)
         self.partition_by = list(partition_by)
@@ -122,7 +139,8 @@ class Table:
         """Fold the accumulated changes into one write, after which the earlier subfolders are not needed."""
         rows = self.read()
         details = self._commits.details(self._commits.live()[-1])
-        return Table(self._spark, self.path, details["key"], details["partition_by"]).replace(rows, details["label"])
+        self.key, self.partition_by = details["key"], details["partition_by"]
+        return self.replace(rows, details["label"])
 
     def _write(self, mode: str, rows: DataFrame, schema: StructType, label: str | None) -> DataFrame:
         folder = self._commits.add(
@@ -145,15 +163,28 @@ class Table:
 class Outputs:
     """The folder in which jobs keep their tables. Without one, a run gets its own in the shared folder."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, sole_writer: bool = False):
         self.spark = spark
+        self._sole_writer = sole_writer
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "run")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), key, partition_by)
+        return Table(self.spark, self.path(name), key, partition_by, self._sole_writer)
+
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Let `write` fill a plain folder that other tools can read, and put it in the place of `name`.
+
+        What stood there is kept under `superseded/`. A run that stops while writing leaves it in its place.
+        """
+        files, version = FileSystem(self.spark, self.folder), f"{name}-{uuid.uuid4().hex[:8]}"
+        write(self.path(f"_unfinished-{version}"))
+        if files.exists(self.path(name)):
+            files.move(self.path(name), self.path(f"superseded/{version}"))
+        files.move(self.path(f"_unfinished-{version}"), self.path(name))
+        return self.path(name)
 
     def quarantine(self, name: str, key: Sequence[str] = ()) -> Table:
         """Where the input that `name` could not use is set aside, with the reason."""

@@ -29,7 +29,7 @@ class Streams:
     """
 
     def __init__(self, outputs: Outputs, every: str | None = None):
-        self.outputs = outputs
+        self.outputs = Outputs(outputs.spark, outputs.folder, sole_writer=True)
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._queries: list[StreamingQuery] = []
         self._sinks: list[tuple[StructType, Table, Callable[..., object]]] = []
@@ -67,6 +67,8 @@ class Streams:
                 return
             # A stateful stream turns adaptive execution off, but joins on the batch need it to split hot keys.
             with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                if needs_compacting(table):
+                    table.compact()
                 write(batch, label=label)
 
         self._sinks.append((rows.schema, table, write))
@@ -95,16 +97,16 @@ def first_arrivals(rows: DataFrame, identity: str) -> DataFrame:
     )
 
 
-def stored_rows(table: Table) -> DataFrame:
-    """The rows of a table that every batch consults. It is compacted now and then, so that stays quick."""
-    return table.compact() if table.write_count() > MAX_PENDING_WRITES else table.read()
+def needs_compacting(table: Table) -> bool:
+    """Whether so many batches have written to the table that reading it would be slow."""
+    return table.write_count() > MAX_PENDING_WRITES
 
 
 def add_to_totals(table: Table, increments: DataFrame, label: str) -> None:
     """Upsert the keys of `increments` with their figures added to the stored ones."""
     if table.exists():
         figures = {name: data_type for name, data_type in increments.dtypes if name not in table.key}
-        stored = stored_rows(table).select(*table.key, F.struct(*figures).alias("stored"))
+        stored = table.read().select(*table.key, F.struct(*figures).alias("stored"))
         sums = {name: (F.col(name) + F.coalesce(f"stored.{name}", F.lit(0))).cast(figures[name]) for name in figures}
         increments = increments.join(stored, table.key, "left").withColumns(sums).drop("stored")
     table.upsert(increments, label=label)

@@ -1,16 +1,12 @@
 """What follows a stream of bank statement lines."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallybook.functions.statements import digit_runs
 from tallybook.functions.text import digest
-from tallybook.operators import payments, receivables
+from tallybook.operators import ledger, mentions, payments, receivables
 from tallybook.operators.relational import where_present
 from tallybook.sources.tables import Table
-from tallybook.streaming.runner import Streams, add_to_totals, first_arrivals, stored_rows
+from tallybook.streaming.runner import Streams, add_to_totals, first_arrivals, needs_compacting
 
 
 def follow_daily_receipts(streams: Streams, lines: DataFrame, invoices: DataFrame) -> Table:
@@ -25,26 +21,30 @@ def follow_daily_receipts(streams: Streams, lines: DataFrame, invoices: DataFram
     return table
 
 
-def follow_unpaid_invoices(
-    streams: Streams, invoices: DataFrame, lines: DataFrame, paid: DataFrame, as_of: date
-) -> Table:
-    """Add overdue rows that nothing so far has paid, and remove those that a new line pays.
+def follow_open_invoices(streams: Streams, invoices: DataFrame, lines: DataFrame, paid: DataFrame) -> Table:
+    """Add the rows with a due date, past or not, that nothing so far has paid, and remove those that a new line pays.
 
-    A line may pay an invoice that has yet to arrive, with a number of any length. So what is kept of the
-    statements is their distinct runs of digits, which can be searched just like the lines themselves.
-    `as_of` is applied to a row when it arrives, so another date needs another output folder.
+    A line may pay an invoice that has yet to arrive, with a number of any length. So the statements are archived
+    as sorted `digit_tails`, of which a batch reads only the stretches where its new numbers would stand. Repeats
+    are dropped within a batch, and across batches whenever the archive is compacted.
     """
     table = streams.outputs.table("open_invoices", key=["row_id"])
-    archive = streams.outputs.table("statement_digit_runs")
+    archive = streams.outputs.table("statement_digit_tails")
 
     def write(batch: DataFrame, label: str) -> None:
-        # A run that a repeated batch archives twice changes nothing.
-        new_runs = archive.append(batch.select(F.explode(digit_runs("line", signed=True)).alias("line")).distinct())
-        arrived = where_present(batch, "row_id").drop("line")
-        unpaid = receivables.unpaid_rows(arrived, paid, stored_rows(archive), as_of).drop("due_on")
-        cleared = receivables.mentioned_rows(stored_rows(table), new_runs) if table.exists() else None
-        table.upsert(unpaid, remove=cleared, label=label)
+        if needs_compacting(archive):
+            archive.replace(archive.read().distinct().orderBy("tail"))
+        # A tail that a repeated batch archives twice changes nothing.
+        new_tails = archive.append(mentions.digit_tails(batch).distinct().orderBy("tail"))
 
-    overdue = receivables.overdue(invoices, as_of).drop("description", "recorded_at")
-    streams.start(overdue.unionByName(lines.select("line"), allowMissingColumns=True), table, write)
+        arrived = where_present(batch, "row_id").drop("line")
+        settled = paid.select("invoice_no").union(mentions.numbers_among_tails(archive.read(), arrived))
+        cleared = None
+        if table.exists():
+            waiting = table.read()
+            cleared = ledger.rows_of_numbers(waiting, mentions.numbers_among_tails(new_tails, waiting).distinct())
+        table.upsert(receivables.exclude_numbers(arrived, settled), remove=cleared, label=label)
+
+    payable = where_present(invoices, "due_on").drop("description", "recorded_at")
+    streams.start(payable.unionByName(lines.select("line"), allowMissingColumns=True), table, write)
     return table

@@ -68,6 +68,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "time_log": entries + chance.sample(entries, 30),
         "inbox_files": _inbox(chance),
         "issuer_profile": [ISSUER],
+        "time_files": _time_files(chance),
     }
 
 
@@ -197,3 +198,19 @@ def _inbox(chance: random.Random) -> list[dict]:
         for (kind, name), files in texts.items()
         for at, text in enumerate(files)
     ]
+
+
+def _time_files(chance: random.Random) -> list[dict]:
+    starts = ["2024-03-31 02:30:00", "2024-02-29 23:59:59", "0001-01-01 00:00:00"] * 8
+    starts += ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-01-01T10:00:00", "2024-01-01"]
+    entries = {
+        "záznam": [*range(25), "007", "-1", "x", "9" * 19],
+        "odběratel": REGISTERED,
+        "zahájení": starts,
+        "hms": DURATIONS,
+        "sazba": [300, 777, 0, -100] * 4 + ["-0", "+5", "1.5", "9" * 9, "9" * 10],
+    }
+    return [
+        {"file_name": f"export_{at}.csv", "received_at": chance.choice(DAYS[:2]), "file_text": text}
+        for at, text in enumerate(["", *(_csv_text(chance, entries) for _ in range(16))])
+    ]

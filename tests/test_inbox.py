@@ -2,18 +2,21 @@
 
 import csv
 import io
+import random
 from collections import Counter
 from datetime import date
 
 import pytest
 
-from tallybook.plans import documents, inbox
+from tallybook.plans import documents, inbox, revenue, timesheets
 from tallybook.schemas import CLIENT_DETAILS, INVOICE_FIELDS
 from tallybook.session import configured
-from tallybook.sources import scans
+from tallybook.sources import scans, splits
+from tallybook.sources.books import Books
+from tallybook.sources.inbox import FolderInbox, TableInbox
 from tallybook.sources.tables import Outputs
 from tests import awkward_books
-from tests.support import assert_matches_sql, bag, query, records, sql_for, tuples, write_books, write_files
+from tests.support import assert_matches_sql, bag, frame, query, records, sql_for, tuples, write_books, write_files
 
 LOADERS = {
     "invoices": inbox.load_invoice_files,
@@ -23,6 +26,7 @@ LOADERS = {
     "statement": inbox.load_statement_files,
     "config": inbox.load_issuer_configs,
 }
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
 
 
 def delivered(books: str, kind: str) -> dict[str, str]:
@@ -34,7 +38,7 @@ def test_a_folder_read_in_small_splits_loads_like_the_table(spark, awkward, tmp_
     files = delivered(awkward, kind)
     below = {f"{subfolder}/{name}": text for subfolder in ("starší", "rok=2023") for name, text in files.items()}
     folder = write_files(tmp_path / "došlá pošta", files | below)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}):
+    with configured(spark, SMALL_SPLITS):
         assert_matches_sql(LOADERS[kind](spark, folder), awkward, sql_for(LOADERS[kind].__name__))
 
 
@@ -119,7 +123,8 @@ def test_scans_are_strict_unless_told_otherwise(spark, tmp_path):
         scans.scan_invoices(spark, f"{tmp_path}/faktury.csv").collect()
     with pytest.raises(Exception, match="zaplaceno.json: bad list_of_numbers"):
         scans.scan_paid_overrides(spark, f"{tmp_path}/zaplaceno.json").collect()
-    assert tuples(scans.scan_invoices(spark, str(tmp_path), strict=False), "invoice_no") == [(1,)]
+    lenient = scans.scan_invoices(spark, str(tmp_path), strict=False)
+    assert sorted(tuples(lenient, "record_no", "invoice_no", "problem")) == [(1, 1, None), (2, None, "issued_on")]
     assert scans.scan_paid_overrides(spark, f"{tmp_path}/absent.json").isEmpty()
 
 
@@ -142,7 +147,11 @@ def test_parsing_dates(spark):
 def test_merging_again_changes_no_value(spark, awkward, output_dir, job, kind, key, columns):
     outputs = Outputs(spark, output_dir)
     first, second = (bag(job(spark, awkward, output_dir), *columns) for _ in range(2))
-    assert first == second == bag(outputs.table(f"merged_{kind}").read(), *columns)
+    books = Books(spark, output_dir)
+    stored = books.invoices if kind == "invoices" else books.clients.where("client_key IS NOT NULL")
+    assert first == second == bag(stored, *columns)
+    positions = bag(stored, stored.columns[0])
+    assert set(positions.values()) == {1} and (None,) not in positions
 
     unusable = f"SELECT file_name, record_no FROM ({sql_for(LOADERS[kind].__name__)}) WHERE {key} IS NULL"
     quarantined = outputs.quarantine(f"changed_{kind}").read()
@@ -155,3 +164,113 @@ def test_reissuing_replaces_only_the_changed_documents(spark, awkward, output_di
     stored = tuples(Outputs(spark, output_dir).documents().read(), "invoice_no", "body")
     assert 0 < len(changed) < len(before)
     assert sorted(stored) == sorted((before | changed).items())
+
+
+def test_an_address_that_changes_back_changes_back_in_the_stored_document(spark, tmp_path, output_dir):
+    def deliver(address: str) -> tuple[int, str]:
+        books = write_books(
+            tmp_path / address,
+            invoices=[{"invoice_no": 1, "client_key": "alfa"}],
+            client_register=[{"client_key": "alfa", "address": "Cheb"}],
+            issuer_profile=[awkward_books.ISSUER],
+            inbox_files=[{"file_kind": "clients", "file_text": f"odběratel,sídlo\nalfa,{address}\n"}],
+        )
+        changed = inbox.reissue_changed_documents(spark, books, output_dir).count()
+        return changed, Outputs(spark, output_dir).documents().read().first().body
+
+    (moved, after_moving), (moved_back, after_moving_back) = deliver("Zlín"), deliver("Cheb")
+    assert (moved, moved_back) == (1, 0)
+    assert "Zlín" in after_moving and after_moving_back == after_moving.replace("Zlín", "Cheb")
+
+
+def test_other_jobs_read_the_merged_book_and_register(spark, tmp_path):
+    corrections = "číslo,vystavení,odběratel,částka\n2,2024-05-01,alfa,20\n3,2024-05-01,beta,300\n"
+    books = write_books(
+        tmp_path,
+        invoices=records(
+            "invoice_no issued_on client_key amount", (1, "2024-05-01", "alfa", 1), (2, "2024-05-01", "alfa", 7)
+        ),
+        client_register=[{"client_key": "alfa"}] * 2,
+        inbox_files=records(
+            "file_name file_kind file_text", ("a", "invoices", corrections), ("b", "clients", "odběratel\nbeta")
+        ),
+    )
+    assert revenue.revenue_summary(spark, books).first().current_year_revenue == 16
+    inbox.merge_invoice_corrections(spark, books, books)
+    inbox.merge_client_updates(spark, books, books)
+    assert revenue.revenue_summary(spark, books).first().current_year_revenue == 321
+    assert sorted(tuples(Books(spark, books).clients, "client_row", "client_key")) == [(1, "alfa"), (2, "beta")]
+
+
+def test_each_file_has_one_kind_whichever_job_reads_it(spark, tmp_path):
+    files = {
+        "2023.csv": "číslo,odběratel\n1,alfa\n",
+        "noví.CSV": "\nodběratel,název\nbeta,Beta\n",
+        "klienti_omylem.csv": "číslo,odběratel,částka\n2,gama,5\n",
+        "banka.csv": "datum,účet\n2024-01-01,1\n",
+    }
+    folder = write_files(tmp_path, files)
+    invoices, clients = (scan(spark, folder, strict=False) for scan in (scans.scan_invoices, scans.scan_clients))
+    assert sorted(tuples(invoices, "file_name", "problem")) == [("2023.csv", None), ("banka.csv", "header")]
+    assert sorted(tuples(clients, "file_name", "problem")) == [("klienti_omylem.csv", "header"), ("noví.CSV", None)]
+    assert set(tuples(scans.scan_statements(spark, folder), "file_name")) == {("banka.csv",)}
+
+
+def test_a_quote_inside_a_field_opens_nothing(spark, tmp_path):
+    descriptions = [f"{'kabel ' * 30}{item}" for item in ('monitor 24"', "myš", "stůl", 'monitor 27"', "židle")]
+    text = "číslo,popis\n" + "".join(f"{number},{text}\n" for number, text in enumerate(descriptions))
+    as_table = write_books(tmp_path / "table", inbox_files=[{"file_kind": "invoices", "file_text": text}])
+    with configured(spark, SMALL_SPLITS):
+        for source in (as_table, write_files(tmp_path / "folder", {"faktury.csv": text})):
+            loaded = inbox.load_invoice_files(spark, source)
+            assert sorted(tuples(loaded, "invoice_no", "description")) == list(enumerate(descriptions))
+
+
+def test_any_jumble_of_quotes_is_cut_alike_in_a_table_and_in_splits(spark, tmp_path):
+    chance, pieces = random.Random(1), ['"', ',"', '""', ",", "\n", "\n", "\r\n", "x" * 40, "y\n" * 90]
+    files = {f"faktury{at}.csv": "číslo\n" + "".join(chance.choices(pieces, k=25)) for at in range(40)}
+    as_rows = [{"file_name": name, "file_kind": "invoices", "file_text": text} for name, text in files.items()]
+    inboxes = TableInbox(frame(spark, "inbox_files", as_rows)), FolderInbox(spark, write_files(tmp_path, files))
+    with configured(spark, SMALL_SPLITS):
+        from_table, from_folder = (
+            bag(source.csv_records("invoices"), "file_name", "record_no", "record") for source in inboxes
+        )
+    assert from_table == from_folder
+
+
+def test_a_folder_is_scanned_at_most_twice_and_an_endless_record_is_rejected(spark, tmp_path, monkeypatch):
+    plans, stage = [], splits.staged
+    monkeypatch.setattr(splits, "staged", lambda rows: plans.append(rows._jdf.queryExecution()) or stage(rows))
+    monkeypatch.setattr(splits, "MAX_RECORD_BYTES", 50)
+    text = 'číslo,popis\n1,"bez konce\n' + "2,spolknutá\n" * 9 + '3,konec"\n4,"a\nb"\n'
+    scanned = scans.scan_invoices(spark, write_files(tmp_path, {"faktury.csv": text}), strict=False)
+    found = sorted(tuples(scanned, "record_no", "description", "problem"))
+    assert found == [(1, None, "record_length"), (2, "a\nb", None)]
+    assert [plan.executedPlan().toString().count("FileScan text") for plan in plans] == [2]
+
+
+@pytest.mark.parametrize(
+    ("kind", "name", "filled", "emptied"),
+    [
+        ("paid", "zaplaceno.json", "[1]", "[]"),
+        ("invoices", "2024.csv", "číslo\n1\n", ""),
+        ("statement", "a.txt", "1", ""),
+    ],
+)
+def test_a_file_that_is_delivered_again_empty_loses_its_rows(spark, tmp_path, output_dir, kind, name, filled, emptied):
+    table = Outputs(spark, output_dir).table("loaded_statements" if kind == "statement" else f"loaded_{kind}")
+    for text, rows_left in ((filled, 1), (emptied, 0)):
+        LOADERS[kind](spark, write_files(tmp_path, {name: text}), output_dir)
+        assert table.read().count() == rows_left
+
+
+def test_time_exports_are_billed_once_and_join_the_time_log(spark, tmp_path):
+    books = write_books(tmp_path / "books", time_log=[{"entry_id": 1, "duration": "1:00:00", "hourly_rate": 100}])
+    export = "sazba,záznam,hms\n600,7,1:00:00\n600,007,0:30:00\n600,,1:00:00\nx,8,1:00:00\n"
+    for _ in range(2):
+        billed = inbox.time_billing_from_files(spark, write_files(tmp_path / "raw", {"červen.csv": export}), books)
+    expected = [(1, "superseded", None), (2, "current", 300), (3, "entry_id", None), (4, "hourly_rate", None)]
+    assert sorted(tuples(billed, "record_no", "status", "fee")) == expected
+    assert sorted(tuples(timesheets.time_entry_fees(spark, books))) == [(1, 100), (7, 300)]
+    assert tuples(Outputs(spark, books).table("priced_time").read(), "entry_id", "fee") == [(7, 300)]
+    assert Outputs(spark, books).quarantine("loaded_time").read().count() == 2

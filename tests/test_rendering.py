@@ -1,5 +1,6 @@
 """QR codes and PDFs, read back by decoders that share no code with the writers."""
 
+import json
 import re
 import zlib
 from pathlib import Path
@@ -10,10 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybook.plans import documents
+from tallybook.plans import documents, inbox
+from tallybook.plans.inbox_sql import PDF_CONTENTS_FROM_FILES
 from tallybook.rendering import pdf, qr
+from tallybook.sources.json_files import ISSUER_DETAILS
 from tests.awkward_books import ISSUER
-from tests.support import records, tuples, write_books
+from tests.support import assert_matches_sql, records, tuples, write_books
 
 # From ISO/IEC 18004: the format information of level M for each mask, and the masks.
 FORMATS = [0x5412, 0x5125, 0x5E7C, 0x5B4B, 0x45F9, 0x40CE, 0x4F97, 0x4AA0]
@@ -198,8 +201,8 @@ def test_a_failing_pdf_does_not_stop_the_others(spark, tmp_path, output_dir, cap
 def test_pdfs_can_be_limited_to_one_invoice_or_to_recent_ones(spark, tmp_path):
     invoices = records("invoice_no issued_on", (1, "2024-06-08"), (2, "2024-06-09"))
     books = write_books(tmp_path, invoices=invoices, client_register=[], issuer_profile=[ISSUER])
-    assert tuples(documents.invoice_pdf_export(spark, books, invoice_no=1), "path") == [("2024/0/1_.pdf",)]
-    assert tuples(documents.invoice_pdf_export(spark, books, days=7), "path") == [("2024/0/2_.pdf",)]
+    assert tuples(documents.invoice_pdf_export(spark, books, invoice_no=1), "path") == [("0/1_.pdf",)]
+    assert tuples(documents.invoice_pdf_export(spark, books, days=7), "path") == [("0/2_.pdf",)]
 
 
 def test_pdfs_can_be_written_without_payment_codes(spark, tmp_path, output_dir):
@@ -208,3 +211,31 @@ def test_pdfs_can_be_written_without_payment_codes(spark, tmp_path, output_dir):
     (receipt,) = documents.invoice_pdf_export(spark, books, output_dir, qr_codes=False).collect()
     _, symbol = read_pdf(Path(output_dir, "pdf", receipt.path).read_bytes())
     assert symbol is None and not receipt.has_qr
+
+
+def test_characters_that_cannot_be_shown_are_named():
+    assert pdf.lost_characters("Příliš žluťoučký kůň úpěl ĎÁBELSKÉ ÓDY? (a\\b)\n█▓▒\t€") == ""
+    assert pdf.lost_characters("Łódź ā ж 😀\x7f") == "\x7fāŁж😀"
+
+
+@pytest.mark.parametrize("books", ["sample_books", "awkward", "empty_books"])
+def test_pdfs_from_files_hold_what_their_sql_states(spark, request, books):
+    folder = request.getfixturevalue(books)
+    assert_matches_sql(inbox.pdfs_from_files(spark, folder).drop("status"), folder, PDF_CONTENTS_FROM_FILES)
+
+
+def test_pdfs_from_files_report_their_status_and_a_rerun_leaves_the_others(spark, tmp_path, output_dir, caplog):
+    config = json.dumps({"podnikatel": dict.fromkeys(ISSUER_DETAILS, "19-2/0800")})
+    invoices = "číslo,vystavení,odběratel,popis,částka\n1,2024-06-14,a,Návrh,5\n2,2024-06-14,a,😀,5\n"
+    invoices += f"3,2024-06-14,{'x' * 400},,5"
+    files = records("file_name file_kind file_text", ("a", "config", config), ("b", "invoices", invoices))
+    books = write_books(tmp_path, inbox_files=files)
+
+    statuses = sorted(tuples(inbox.pdfs_from_files(spark, books, output_dir), "invoice_no", "status"))
+    again = inbox.pdfs_from_files(spark, books, output_dir, invoice_no=1, qr_codes=False)
+
+    assert statuses == [(1, "written"), (2, "lossy"), (3, "failed")]
+    assert "could not be written" in caplog.text and "cannot show every character" in caplog.text
+    assert tuples(again, "pdf_name", "qr_payload") == [("1_a.pdf", None)]
+    has_code = {file.name: read_pdf(file.read_bytes())[1] is not None for file in Path(output_dir).rglob("*.pdf")}
+    assert has_code == {"1_a.pdf": False, "2_a.pdf": True}

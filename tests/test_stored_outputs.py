@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -25,7 +26,7 @@ def outputs(spark, output_dir) -> Outputs:
         (documents.recent_invoice_documents, "invoice_documents"),
         (payments.statement_transactions, "transactions"),
         (timesheets.draft_invoices_from_time, "draft_invoices"),
-        (receivables.update_paid_list, "paid_list"),
+        (receivables.update_paid_list, "paid_overrides"),
     ],
 )
 def test_a_rerun_doubles_nothing(spark, awkward, outputs, job, table):
@@ -33,6 +34,23 @@ def test_a_rerun_doubles_nothing(spark, awkward, outputs, job, table):
     assert first == second == bag(outputs.table(table).read())
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        documents.invoice_documents,
+        documents.recent_invoice_documents,
+        partial(documents.invoice_document_by_number, invoice_no=1),
+        documents.invoice_pdf_export,
+        documents.issuing_warnings,
+    ],
+)
+def test_issuing_warns_of_a_number_that_only_the_register_repeats(spark, tmp_path, caplog, job):
+    invoices = [{"invoice_no": 1, "issued_on": "2024-06-14", "client_key": "alfa"}]
+    register = [{"client_key": "alfa"}] * 2
+    books = write_books(tmp_path, invoices=invoices, client_register=register, issuer_profile=[ISSUER])
+    assert job(spark, books).count() == 1 and "occur more than once" in caplog.text
+
+
 @pytest.mark.parametrize("job", [ledger.build_ledger, ledger.duplicate_invoice_numbers])
 @pytest.mark.parametrize("numbers", [(1, 2, None, None), (1, 1)])
 def test_only_repeated_numbers_cause_a_warning(spark, tmp_path, caplog, job, numbers):
@@ -80,6 +98,30 @@ def test_the_paid_list_only_grows(spark, tmp_path, outputs):
     assert update("second", 22, "11 a 33") == [(11, "listed"), (22, "statement"), (33, "statement")]
 
 
+def test_after_updating_the_paid_list_the_statements_can_be_put_away(spark, tmp_path):
+    invoices = [{"invoice_no": number, "due_on": "2024-01-01"} for number in (11, 22, 33, 44)]
+    books = write_books(
+        tmp_path,
+        invoices=invoices,
+        client_register=[],
+        paid_overrides=[{"invoice_no": 11}],
+        statement_lines=[{"line": "VS:22"}],
+    )
+    receivables.update_paid_list(spark, books, books)
+    write_books(tmp_path, statement_lines=[])
+    assert tuples(receivables.unpaid_invoices(spark, books), "invoice_no") == [(33,), (44,)]
+    write_books(tmp_path, paid_overrides=[{"invoice_no": 44}])
+    assert tuples(receivables.unpaid_invoices(spark, books), "invoice_no") == [(33,)]
+
+
+def test_a_repaired_book_needs_no_further_repair(spark, awkward, outputs):
+    first, second = (bag(ledger.renumber_clashing_invoices(spark, awkward, outputs.folder)) for _ in range(2))
+    repaired = outputs.table("invoices").read()
+    assert first == second and bag(repaired, "row_id") == Counter(query(awkward, "SELECT row_id FROM invoices"))
+    assert repaired.where("invoice_no IS NULL").isEmpty()
+    assert ledger.renumber_clashing_invoices(spark, outputs.folder).isEmpty()
+
+
 def test_every_invoice_row_either_passes_or_is_quarantined(spark, awkward, outputs):
     report = dict(tuples(audit.ledger_quality_report(spark, awkward, outputs.folder), "check_name", "failed_rows"))
     passing, failing = outputs.table("checked_invoices").read(), outputs.quarantine("checked_invoices").read()
@@ -107,13 +149,14 @@ def test_entries_that_cannot_be_billed_are_quarantined(spark, tmp_path, outputs)
 def test_a_new_export_replaces_the_old_one(spark, tmp_path, output_dir):
     invoice = {"invoice_no": 1, "issued_on": "2023-05-06", "description": ' a,"b" ', "amount": 5}
     ledger.export_yearly_books(spark, write_books(tmp_path / "old", invoices=[invoice]), output_dir)
-    (exported,) = Path(output_dir).glob("yearly_books/*/book=2023/*.csv")
+    (exported,) = Path(output_dir).glob("yearly_books/book=2023/*.csv")
     assert exported.read_text("utf-8").splitlines() == [
         "číslo,vystavení,splatnost,odběratel,popis,částka",
         '1,2023-05-06,,," a,""b"" ",5.00',
     ]
     again = ledger.export_yearly_books(spark, write_books(tmp_path / "new", invoices=[{}]), output_dir)
     assert tuples(again) == [("undated", *[None] * 6)]
+    assert tuples(spark.read.csv(f"{output_dir}/yearly_books", header=True), "book") == [("undated",)]
 
 
 def test_any_text_survives_the_export(spark, tmp_path):

@@ -3,19 +3,23 @@
 import os
 import random
 import time
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallybook.operators.mentions import digit_tails, numbers_among_tails
 from tallybook.plans import streams
+from tallybook.session import configured, staged
 from tallybook.sources.books import Books
+from tallybook.sources.filesystem import FileSystem
 from tallybook.sources.tables import Commits, Outputs
 from tallybook.streaming.invoices import follow_duplicate_numbers
 from tallybook.streaming.runner import STATE_SETTINGS, Streams
 from tests import awkward_books
-from tests.support import arrow_table, assert_matches_sql, records, sql_for, tuples, write_books
+from tests.support import arrow_table, assert_matches_sql, frame, records, sql_for, tuples, write_books
 
 FOLLOWED_TABLES = {
     "stream_monthly_revenue": ["invoices"],
@@ -82,6 +86,35 @@ def test_a_line_clears_an_invoice_whether_it_comes_before_or_after(spark, tmp_pa
     assert unpaid_after([555, 556], "VS:002400000001") == [(556,), (2400000002,)]
 
 
+def test_an_invoice_is_reported_once_it_falls_due(spark, tmp_path, output_dir):
+    invoices = records("invoice_no due_on", (11, "2024-07-01"), (22, "2024-07-01"), (33, "2024-09-01"))
+    deliver(tmp_path, "invoices", invoices)
+    deliver(tmp_path, "statement_lines", [{"line": "VS:22"}])
+    assert streams.stream_unpaid_invoices(spark, str(tmp_path), output_dir).isEmpty()
+    later = streams.stream_unpaid_invoices(spark, str(tmp_path), output_dir, as_of=date(2024, 8, 1))
+    assert tuples(later, "invoice_no") == [(11,)]
+
+
+def test_the_statement_archive_is_probed_by_range(spark):
+    tails = staged(digit_tails(frame(spark, "statement_lines", [{"line": "VS:0024001 a 924003-7"}])))
+    invoices = frame(spark, "invoices", [{"invoice_no": number} for number in (24001, 24002, -7)])
+    found = numbers_among_tails(tails, invoices)
+    assert sorted(tuples(found)) == [(-7,), (-7,), (24,), (24001,)]
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(tail,24001)" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_stream_lists_its_table_once_and_keeps_it_compact(spark, tmp_path, output_dir, monkeypatch):
+    for row_id in range(5):
+        deliver(tmp_path, "invoices", [{"row_id": row_id, "invoice_no": 7}])
+    listings, glob = [], FileSystem.glob
+    monkeypatch.setattr(FileSystem, "glob", lambda self, pattern: listings.append(pattern) or glob(self, pattern))
+    monkeypatch.setattr("tallybook.streaming.runner.MAX_PENDING_WRITES", 2)
+    alerts = streams.stream_duplicate_numbers(spark, str(tmp_path), output_dir, files_per_batch=1)
+    assert tuples(alerts, "row_count") == [(5,)] and len(listings) == 1
+    assert Outputs(spark, output_dir).table("duplicate_number_alerts").write_count() <= 3
+
+
 def test_unbillable_entries_are_quarantined_once(spark, tmp_path, output_dir):
     columns = "entry_id client_key started_at duration hourly_rate"
     entries = records(columns, (1, "alfa", "2024-01-05", "1:00:00", 500), (2, "alfa", "2024-01-05", "n/a", 500))

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -9,9 +10,10 @@ from tallybook import cli
 from tallybook.operators import timesheets
 from tallybook.operators.documents import payment_payloads
 from tallybook.plans import documents, inbox, ledger, receivables, revenue
+from tallybook.sources import scans
 from tallybook.sources.tables import Table
 from tests.awkward_books import ISSUER
-from tests.support import frame, tuples, write_files
+from tests.support import frame, tuples, write_books, write_files
 
 FILES = {
     "faktury.csv": """\
@@ -36,6 +38,7 @@ delta,Delta,"11111111",,"Luční 3, Zlín"
 epsilon,Epsilon,"22222222",,"Polní 4, Cheb"
 ''',
     "klienti_zacatek_spoluprace.csv": "odběratel,začátek\nalfa,2021-03-01\nzeta,2020-01-01\n",
+    "hodiny.csv": "záznam,odběratel,zahájení,hms,sazba\n1,alfa,2024-06-03 09:00:00,1:30:00,600\n",
     "zaplaceno.json": '["2023001", 999]',
     "konfigurace.json": """{"podnikatel": {
         "jméno": "Studio Příklad", "ič": "01234567", "sídlo": "Horní 3, Brno", "účet": "1000000005/0100",
@@ -166,5 +169,36 @@ def test_command_line_prints_or_saves_a_result(spark, books, output_dir, capsys,
     cli.main(["unpaid_invoices", books, "--as-of", "2024-06-16"])
     assert "2024003" in capsys.readouterr().out
 
-    cli.main(["close_books_run", books, "--jobs", "last_months", "last_quarters", "--save", output_dir])
-    assert sorted(tuples(Table(spark, output_dir).read())) == [("last_months", 8), ("last_quarters", 3)]
+    options = ["--as-of", "2024-06-15", "--output-dir", output_dir, "--save", f"{output_dir}/counts"]
+    cli.main(["close_books_run", books, "--jobs", "last_months", "last_quarters", "bill_time_log", *options])
+    counts = sorted(tuples(Table(spark, f"{output_dir}/counts").read()))
+    assert counts == [("bill_time_log", 1), ("last_months", 8), ("last_quarters", 3)]
+
+
+@pytest.mark.parametrize(
+    ("command", "missing"),
+    [
+        ("revenue_summary", "--as-of"),
+        ("invoice_document_by_number", "--output-dir and --invoice-no"),
+        ("pdfs_from_files --output-dir out", "--as-of"),
+        ("invoice_pdf_export", "--output-dir"),
+    ],
+)
+def test_command_line_asks_for_date_number_and_output_folder(capsys, command, missing):
+    with pytest.raises(SystemExit):
+        cli.main([*command.split(), "books"])
+    assert capsys.readouterr().err.endswith(f"needs {missing}\n")
+
+
+def test_one_command_turns_the_raw_folder_into_a_pdf(spark, raw_folder, output_dir, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    cli.main(["pdfs_from_files", raw_folder, "--output-dir", output_dir, "--invoice-no", "2024005"])
+    assert [file.name for file in Path(output_dir).rglob("*.pdf")] == ["2024005_alfa.pdf"]
+
+
+def test_invoice_files_are_not_taken_for_clients_or_history(spark, raw_folder, tmp_path):
+    assert scans.scan_clients(spark, raw_folder).count() == 4
+    assert scans.scan_client_history(spark, raw_folder).count() == 2
+    write_books(tmp_path, client_register=[{"client_key": "alfa", "client_name": "Alfa"}])
+    merged = inbox.merge_client_updates(spark, write_files(tmp_path, {"2023.csv": FILES["2023.csv"]}))
+    assert tuples(merged, "client_name", "outcome") == [("Alfa", "unchanged")]
