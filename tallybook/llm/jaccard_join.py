@@ -125,18 +125,27 @@ def _seat_in_tiles(representatives: DataFrame, band_width: int, block_shingles:
     home = F.max(F.struct("crowd", "bucket"))
     block = F.xxhash64(home["bucket"], F.pmod(F.xxhash64(*ROW_KEY), F.ceil(home["crowd"] / block_shingles)))
     placed = staged(
-        members.join(shared, "bucket").groupBy(*ROW_KEY).agg(block.alias("block"), F.collect_list("bucket").alias("buckets"))
-    ).select(*ROW_KEY, "block", F.explode("buckets").alias("bucket"))
-    neighbours = placed.select("bucket", F.col("block").alias("other")).distinct()
+        members.join(shared, "bucket")
+        .groupBy(*ROW_KEY)
+        .agg(block.alias("block"), F.collect_list("bucket").alias("buckets"))
+    )
+
+    # Blocks are paired before texts, so a text meets another block once and not once per bucket.
+    reach = placed.select("block", F.explode("buckets").alias("bucket")).distinct()
+    tiles = (
+        lookup(reach, reach.withColumnRenamed("block", "other"), "bucket", "inner")
+        .groupBy("block", "other")
+        .agg(F.collect_list("bucket").alias("in_common"))
+    )
     return (
-        lookup(placed, neighbours, "bucket", "inner")
+        placed.join(tiles, "block")
+        .where(F.arrays_overlap("buckets", "in_common"))
         .select(
             *ROW_KEY,
             F.least("block", "other").alias("low_block"),
             F.greatest("block", "other").alias("high_block"),
             (F.col("block") <= F.col("other")).alias("is_low"),
         )
-        .distinct()
     )
 
 
