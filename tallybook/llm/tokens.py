@@ -1,5 +1,8 @@
 """Turning texts into token ids with a `tokenizers` vocabulary, asking it about each distinct word only once."""
 
+import re
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,17 +12,24 @@ from tallybook.llm.batches import bounds_of, from_bytes, ranges, to_bytes
 
 TOKEN = np.dtype("<u4")
 
-# The memory of words starts afresh once it holds this many bytes of text.
+# The memory of words starts afresh once it holds this many bytes.
 REMEMBERED_BYTES = 16 << 20
 
 _WORDS_PER_CALL = 512
 
+# Latin, Greek or Cyrillic letters after at most one space, which a byte-level tokenizer does not split further.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ʯΑ-Ρα-ωЀ-ҁ]+$"
+
+# A byte-level vocabulary spells a printable byte as itself, and the others as the characters from 256 up.
+_IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_BYTE_SPELLING = np.where(_IS_PRINTABLE, np.arange(256), 255 + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
+
 
 class Encoder:
     """Gives exactly the tokenizer's ids, without added special tokens, truncation or padding.
 
-    A byte-level tokenizer never merges across the point where a space follows a visible character. Its texts
-    are cut there, and the ids of the resulting words are remembered. Any other tokenizer gets whole texts.
+    For a byte-level tokenizer, texts are cut at points where it always splits them too, and the ids of the
+    resulting words are remembered. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -35,14 +45,14 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         if self._by_word:
-            is_cut[_spaces_after_visible(data)] = True
+            is_cut[_certain_splits(data)] = True
         cuts = np.flatnonzero(is_cut)
 
         words = from_bytes(data, cuts).dictionary_encode()
-        entries = self._look_up(words.dictionary)[words.indices.to_numpy()]
-        lengths = self._lengths[entries]
-        ids = self._ids[ranges(bounds_of(self._lengths)[entries], lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+        entries = self._look_up(words.dictionary)
+        starts, lengths = self._bounds[entries], self._bounds[entries + 1] - self._bounds[entries]
+        starts, lengths = starts[words.indices.to_numpy()], lengths[words.indices.to_numpy()]
+        return self._ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The place of each of these distinct words in the memory, after adding those it lacks."""
@@ -52,40 +62,70 @@ class Encoder:
         known = np.flatnonzero(among_words >= 0)
         entries = np.full(len(words), -1)
         entries[among_words[known]] = known
+
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._remember(words.take(new))
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), _PLAIN_WORD), bool) & self._by_word
+        for some, tokenize in ((new[is_plain], self._by_model), (new[~is_plain], self._by_tokenizer)):
+            entries[some] = len(self._words) + np.arange(len(some))
+            ids, ends = tokenize(words.take(some))
+            self._words = pa.concat_arrays([self._words, words.take(some)])
+            self._bounds = np.append(self._bounds, len(self._ids) + np.array(ends, np.int64))
+            self._ids = np.append(self._ids, np.array(ids, TOKEN))
         return entries
 
-    def _remember(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        strings = words.to_numpy(zero_copy_only=False).tolist()
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            some = strings[start : start + _WORDS_PER_CALL]
+    def _by_model(self, words: pa.Array) -> tuple[list[int], list[int]]:
+        """Plain words need none of the tokenizer's splitting, which would take most of its time."""
+        data, bounds = to_bytes(words)
+        spelled, tokenize = _BYTE_SPELLING[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        ids, ends = [], []
+        for start, end in pairwise(bounds.tolist()):
+            ids += [token.id for token in tokenize(spelled[start:end])]
+            ends.append(len(ids))
+        return ids, ends
+
+    def _by_tokenizer(self, words: pa.Array) -> tuple[list[int], list[int]]:
+        ids, ends = [], []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, TOKEN))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+            ends += (len(ids) + np.searchsorted(encoding.word_ids, np.arange(len(some)), "right")).tolist()
+            ids += encoding.ids
+        return ids, ends
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
-        self._ids, self._lengths = np.empty(0, TOKEN), np.empty(0, np.int64)
+        self._ids, self._bounds = np.empty(0, TOKEN), np.zeros(1, np.int64)
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
+    """Added tokens must look like `<|name|>`, so that no cut falls inside one and no plain word holds one."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
-        and not any(token.rstrip or " " in token.content for token in added)
+        and not splitter.add_prefix_space
+        and all(re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
     )
 
 
-def _spaces_after_visible(data: np.ndarray) -> np.ndarray:
-    """Beyond ASCII, all white space is two bytes led by 0xC2 or three led by 0xE1 to 0xE3."""
-    spaces = np.flatnonzero(data == 0x20)
-    last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    return spaces[(last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
+def _certain_splits(data: np.ndarray) -> np.ndarray:
+    """Where white space follows a visible character, after a lone line feed, and where a word meets `.` or `,`.
+
+    Beyond ASCII, all white space is two bytes led by 0xC2 or three led by 0xE1 to 0xE3.
+    """
+
+    def near(places: np.ndarray, step: int) -> np.ndarray:
+        return data.take(places + step, mode="clip")
+
+    def is_not_wide_lead(byte: np.ndarray) -> np.ndarray:
+        return (byte < 0xE1) | (byte > 0xE3)
+
+    blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    blanks = blanks[(near(blanks, -1) > 0x20) & (near(blanks, -2) != 0xC2) & is_not_wide_lead(near(blanks, -3))]
+    feeds = blanks[data[blanks] == ord("\n")]
+    feeds = feeds[(near(feeds, 1) > 0x20) & (near(feeds, 1) != 0xC2) & is_not_wide_lead(near(feeds, 1))]
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[(near(stops, -1) >= ord("a")) & (near(stops, -1) <= ord("z"))]
+    return np.concatenate([blanks, feeds + 1, stops])
