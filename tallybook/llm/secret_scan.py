@@ -39,8 +39,8 @@ SHAPES = (
         min_length=12,
         group=2,
     ),
-    Shape("access", "AKIA[A-Z0-9]+", 18),
-    Shape("hex", "[0-9a-f]{16,}", 16),
+    Shape("access", "AKIA[A-Z0-9]+", min_length=18),
+    Shape("hex", "[0-9a-f]{16,}", min_length=16),
 )
 
 WINDOW = 20
@@ -61,6 +61,7 @@ ALLOW_LIST = (
     "(?i:.*(?:example|placeholder|xxxxxx|abcdefgh|01234567).*)",
 )
 
+_WINDOWS_PER_STRETCH = 256
 _ALPHABET = string.digits + string.ascii_letters + "+/_-"
 _SYMBOL = "[0-9A-Za-z+/_-]"
 # A whole run of the alphabet that fills a window and is not just one long word.
@@ -106,7 +107,7 @@ def peak_entropy(candidate: Column) -> Column:
         def slide(state: Column, position: Column) -> Column:
             counts, enters = state["counts"], symbols[position]
             leaves = F.when(position >= WINDOW, symbols[position - WINDOW])
-            change = gain[counts[enters]] - F.coalesce(gain[counts[leaves] - 1], F.lit(0.0))
+            change = gain[counts[enters]] - F.when(position >= WINDOW, gain[counts[leaves] - 1]).otherwise(0.0)
             load = state["load"] + F.when(enters.eqNullSafe(leaves), 0.0).otherwise(change)
             recounted = F.transform(
                 counts,
@@ -146,13 +147,27 @@ def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list:
             )
             for name, characters, min_bits in classes
         )
-        bits = peak_entropy(value)
-        return let(F.coalesce(*rules), lambda rule: F.when(bits >= rule["min_bits"], _span(rule["kind"], match)))
+        narrowest = F.coalesce(*rules)
+        return let(narrowest, lambda rule: F.when(_reaches(value, rule["min_bits"]), _span(rule["kind"], match)))
 
     suspects = F.filter(_matches(text, _CANDIDATE), lambda match: ~match["value"].rlike(allowed))
     return F.filter(F.transform(suspects, judged), lambda span: span.isNotNull())
 
 
+def _reaches(candidate: Column, bits: Column) -> Column:
+    """Whether some window has this entropy. A long candidate goes in overlapping stretches, until one has."""
+
+    def in_stretches(data: Column) -> Column:
+        def peak_from(first: Column) -> Column:
+            return peak_entropy(F.substring(data, first, _WINDOWS_PER_STRETCH + WINDOW - 1).cast("string"))
+
+        firsts = F.sequence(F.lit(1), F.length(data) - WINDOW + 1, F.lit(_WINDOWS_PER_STRETCH))
+        return F.exists(firsts, lambda first: peak_from(first) >= bits)
+
+    # Bytes are cut at an offset in constant time, whereas text is walked from its start.
+    return let(candidate.cast("binary"), in_stretches)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """The `value` and `end` of each match. Spark reports no positions, so the gaps between matches are measured."""
 
