@@ -65,7 +65,7 @@ def jaccard_join(
         .agg(F.min(F.struct(*ROW_KEY, "shingles", "signature")).alias("first"), F.count("*").alias("n_copies"))
         .select("content", "first.*", "n_copies")
     )
-    seats = _seat_in_tiles(representatives, minhash.band_width(threshold), block_shingles)
+    seats = _seat_in_tiles(_in_blocks(representatives, minhash.band_width(threshold), block_shingles))
     survivors = staged(_prune_tiles(seats, representatives, minhash.required_matches(threshold, tolerance)))
     verified = staged(_verify_tiles(survivors, texts, threshold, shingle_words))
     return _classes(signed, representatives, verified)
@@ -110,8 +110,8 @@ def _sign(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(sign, "doc_id long, text_id long, content binary, shingles long, signature binary")
 
 
-def _seat_in_tiles(representatives: DataFrame, band_width: int, block_shingles: int) -> DataFrame:
-    """One row for each text and tile that it must visit; `is_low` tells in which of the two blocks it is."""
+def _in_blocks(representatives: DataFrame, band_width: int, block_shingles: int) -> DataFrame:
+    """The `block` of each text that shares `buckets` with others. The most crowded of those is its home."""
     band_bytes = band_width * minhash.SIGNATURE_VALUE.itemsize
     bands = (
         F.xxhash64(F.lit(band), F.substring("signature", band * band_bytes + 1, band_bytes))
@@ -119,18 +119,23 @@ def _seat_in_tiles(representatives: DataFrame, band_width: int, block_shingles:
     )
     load = (F.col("shingles") + _SHINGLES_PER_TEXT).alias("load")
     members = representatives.select(*ROW_KEY, load, F.explode(F.array(*bands)).alias("bucket"))
-    crowds = members.groupBy("bucket").agg(F.sum("load").alias("crowd"), F.count("*").alias("texts"))
-    shared = side_table(crowds.where(F.col("texts") > 1).drop("texts"))
-
-    home = F.max(F.struct("crowd", "bucket"))
-    block = F.xxhash64(home["bucket"], F.pmod(F.xxhash64(*ROW_KEY), F.ceil(home["crowd"] / block_shingles)))
-    placed = staged(
-        members.join(shared, "bucket")
-        .groupBy(*ROW_KEY)
-        .agg(block.alias("block"), F.collect_list("bucket").alias("buckets"))
+    crowds = side_table(members.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1))
+    homed = staged(
+        members.join(crowds, "bucket")
+        .groupBy(*ROW_KEY, "load")
+        .agg(F.max_by("bucket", F.struct("crowd", "bucket")).alias("home"), F.collect_list("bucket").alias("buckets"))
     )
+    homes = homed.groupBy("home").agg(F.ceil(F.sum("load") / block_shingles).alias("blocks"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64(*ROW_KEY), F.coalesce("blocks", F.lit(1))))
+    large_homes = side_table(homes.where(F.col("blocks") > 1))
+    return homed.join(large_homes, "home", "left").select(*ROW_KEY, block.alias("block"), "buckets")
 
-    # Blocks are paired before texts, so a text meets another block once and not once per bucket.
+
+def _seat_in_tiles(placed: DataFrame) -> DataFrame:
+    """One row for each text and tile that it must visit; `is_low` tells in which of the two blocks it is.
+
+    Blocks are paired before texts, so a text meets another block once and not once per bucket.
+    """
     reach = placed.select("block", F.explode("buckets").alias("bucket")).distinct()
     tiles = (
         lookup(reach, reach.withColumnRenamed("block", "other"), "bucket", "inner")
