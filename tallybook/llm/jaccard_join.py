@@ -85,7 +85,7 @@ def one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     )
     rows = docs.select("doc_id", "text", F.struct("*").alias("doc"))
     repeated_winners = (
-        rows.join(exceptions.where(~F.col("loses")), "doc_id", "left_semi")
+        rows.join(side_table(exceptions.where(~F.col("loses"))), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.min_by("doc", text_or_empty()).alias("doc"))
     )
