@@ -8,7 +8,7 @@ import operator
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.statements import digit_runs
@@ -18,20 +18,21 @@ _LONGEST_NUMBER = len(str(-(2**63)))
 
 
 class NumberRange(NamedTuple):
-    """The span of the invoice numbers that share a sign and a written length."""
+    """The span of the invoice numbers that share a sign and a written length, and the `heads` they begin with."""
 
     length: int
     lowest: int
     highest: int
+    heads: list[str]
 
 
 def number_ranges(invoices: DataFrame) -> list[NumberRange]:
-    """What the invoice numbers look like. Two signs and 19 digits make 38 ranges at most."""
+    """What the invoice numbers look like. Two signs and 19 digits make 38 ranges at most, of 900 heads each."""
     number = F.col("invoice_no")
     spans = (
         where_present(invoices, "invoice_no")
         .groupBy(F.length(number.cast("string")).alias("length"), number < 0)
-        .agg(F.min(number).alias("lowest"), F.max(number).alias("highest"))
+        .agg(F.min(number).alias("lowest"), F.max(number).alias("highest"), F.collect_set(_head()).alias("heads"))
     )
     return sorted(NumberRange(*row) for row in spans.select(*NumberRange._fields).collect())
 
@@ -48,7 +49,7 @@ def mentions(lines: DataFrame, ranges: list[NumberRange]) -> DataFrame:
     fewest_digits = min(span.length - (span.lowest < 0) for span in ranges)
     spans = F.array(
         *(
-            F.struct(*(F.lit(value).cast("long").alias(name) for name, value in span._asdict().items()))
+            F.struct(*(F.lit(getattr(span, name)).cast("long").alias(name) for name in ("length", "lowest", "highest")))
             for span in ranges
         )
     )
@@ -62,11 +63,13 @@ def mentions(lines: DataFrame, ranges: list[NumberRange]) -> DataFrame:
         .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
     )
+    # One mistyped number stretches a range far, but adds only one head.
+    heads = sorted({head for span in ranges for head in span.heads})
     piece = F.substring("run", F.col("start"), F.col("length")).cast("string").try_cast("long")
     whole = (F.col("start") == last_start) & (F.col("significant") == F.col("length")) & (F.col("lowest") >= 0)
     return (
         with_computed(pieces, invoice_no=piece)
-        .where(F.col("invoice_no").between(F.col("lowest"), F.col("highest")))
+        .where(F.col("invoice_no").between(F.col("lowest"), F.col("highest")) & _head().isin(heads))
         .select(*lines.columns, "invoice_no", whole.alias("whole"))
     )
 
@@ -114,6 +117,10 @@ def numbers_among_tails(tails: DataFrame, like: DataFrame) -> DataFrame:
     return numbers.where(digits == F.col("head")).select("invoice_no")
 
 
+def _head() -> Column:
+    return F.substring(F.col("invoice_no").cast("string"), 1, 3)
+
+
 def _nothing(lines: DataFrame) -> DataFrame:
     """With no number to look for, the lines need not even be read."""
     return lines.limit(0).withColumn("invoice_no", F.lit(None).cast("long"))

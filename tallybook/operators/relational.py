@@ -44,20 +44,25 @@ def fan_out(rows: DataFrame, table: DataFrame, key: str, row_id: str, like: Data
     row_parts, table_parts = _grids(rows if like is None else like, table, key)
     if not row_parts:
         return lookup(rows, table, key)
-    down, across = _for_key(key, row_parts), _for_key(key, table_parts)
 
-    def in_cells(side: DataFrame, identity: Sequence[str], own: str, parts: Column, other: str, copies: Column):
-        salt = F.pmod(F.xxhash64(*identity), parts).cast("int") if identity else F.lit(0)
-        return side.withColumn(own, salt).withColumn(other, F.explode(F.sequence(F.lit(0), copies - 1)))
-
-    table_identity = table.columns if max(table_parts.values()) > 1 else ()
-    joined = lookup(
-        in_cells(rows, [row_id], "_down", down, "_across", across),
-        in_cells(table, table_identity, "_across", across, "_down", down).withColumn("_matched", F.lit(True)),
-        [key, "_down", "_across"],
-    )
+    table, identity, axes = table.withColumn("_matched", F.lit(True)), table.columns, []
+    if max(row_parts.values()) > 1:
+        rows, table = _cut_along(rows, [row_id], table, "_down", _for_key(key, row_parts))
+        axes.append("_down")
+    if max(table_parts.values()) > 1:
+        table, rows = _cut_along(table, identity, rows, "_across", _for_key(key, table_parts))
+        axes.append("_across")
     # A key whose table rows are cut up has matches, so an empty cell must not pass for a row without one.
-    return joined.where(F.col("_matched") | (across == 1)).drop("_down", "_across", "_matched")
+    is_real = F.col("_matched") | (_for_key(key, table_parts) == 1)
+    return lookup(rows, table, [key, *axes]).where(is_real).drop(*axes, "_matched")
+
+
+def _cut_along(
+    side: DataFrame, identity: Sequence[str], other: DataFrame, axis: str, parts: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Put each row of `side` in one of its key's parts, and each row of `other` in all of them."""
+    salted = side.withColumn(axis, F.pmod(F.hash(*identity), parts))
+    return salted, other.withColumn(axis, F.explode(F.sequence(F.lit(0), parts - 1)))
 
 
 def _grids(rows: DataFrame, table: DataFrame, key: str) -> tuple[dict[object, int], dict[object, int]]:

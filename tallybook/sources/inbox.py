@@ -20,6 +20,7 @@ FILE_NAMES = {
     "history": r"(klienti_zacatek|zacatky)[^/]*\.csv",
     "clients": r"klienti[^/]*\.csv",
     "invoices": r"faktury[^/]*\.csv",
+    "time": r"hodiny[^/]*\.csv",
     "paid": r"zaplaceno[^/]*\.json",
     "config": r"konfigurace[^/]*\.json",
 }
@@ -188,8 +189,8 @@ class FolderInbox:
 
 
 def _name_pattern(kind: str) -> str:
-    earlier = list(FILE_NAMES.values())[: list(FILE_NAMES).index(kind)] if kind in FILE_NAMES else []
-    return "".join(rf"(?!(?:{name})\z)" for name in earlier) + f"(?:{FILE_NAMES.get(kind, '(?!)')})"
+    earlier = list(FILE_NAMES.values())[: list(FILE_NAMES).index(kind)]
+    return "".join(rf"(?!(?:{name})\z)" for name in earlier) + f"(?:{FILE_NAMES[kind]})"
 
 
 def _extension(kind: str) -> str | None:
