@@ -1,6 +1,6 @@
 """Working through Arrow batches of texts inside a task, in bounded memory."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -8,8 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+# Spark's own limit is 64 MB, and both the JVM and Python hold several copies of a batch outside the heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 _BYTES_PER_ROW = 256
 
@@ -22,6 +27,29 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have this session send at most `BATCH_BYTES` to Python at a time, unless it has chosen its own limit."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def map_texts(
+    rows: DataFrame, task: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Run `task` over the `text_slices` of each partition.
+
+    A Python worker outlives its task, so it then hands its free memory back for the executor's next stage.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(text_slices(batches))
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose column `text` holds about `limit` bytes, plus at most one long text."""
     for batch in batches:

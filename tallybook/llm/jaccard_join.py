@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm import minhash
-from tallybook.llm.batches import text_slices
+from tallybook.llm.batches import map_texts
 from tallybook.llm.columns import ROW_KEY, row_key, text_or_empty
 from tallybook.llm.tables import side_table
 from tallybook.operators.graph import connected_components, replace_with_root
@@ -96,7 +96,7 @@ def _sign(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Each row's number of `shingles`, its `signature`, and a `content` hash that all its copies share."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             hashes, bounds = minhash.shingle_hashes(batch["text"], shingle_words)
             yield pa.record_batch(
                 {
@@ -107,7 +107,7 @@ def _sign(texts: DataFrame, shingle_words: int) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id long, text_id long, content binary, shingles long, signature binary")
+    return map_texts(texts, sign, "doc_id long, text_id long, content binary, shingles long, signature binary")
 
 
 def _in_blocks(representatives: DataFrame, band_width: int, block_shingles: int) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.batches import text_slices
+from tallybook.llm.batches import limit_batches, text_slices
 from tallybook.llm.columns import text_or_empty
 from tallybook.llm.sampling import balanced_sample
 from tallybook.operators.relational import with_computed
@@ -101,6 +101,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     other columns come back as they are, except that `lang_pred` and `score` are replaced. An empty table gives an
     empty one.
     """
+    limit_batches(docs.sparkSession)
     rows = with_computed(docs.select(F.struct("*").alias("doc"), "text"), verdict=_verdict(model))
     doc = F.col("doc").withField("lang_pred", F.col("verdict.lang_pred")).withField("score", F.col("verdict.score"))
     return rows.select(doc.alias("doc")).select("doc.*")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybook.llm.batches import text_slices
+from tallybook.llm.batches import map_texts
 from tallybook.llm.columns import text_or_empty
 from tallybook.llm.tokens import TOKEN, Encoder
 
@@ -134,7 +134,7 @@ def pack_documents(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = None, SumOfSquaresPacker(capacity)
         sequence_ids = count(TaskContext.get().partitionId() << 32)
-        for batch in text_slices(batches):
+        for batch in batches:
             encoder = encoder or Encoder(tokenizer_json)
             finished = []
             for document in _documents(batch, encoder, end_id):
@@ -147,7 +147,7 @@ def pack_documents(
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     in_fixed_order = texts.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
-    return in_fixed_order.mapInArrow(pack, from_arrow_schema(_PIECES))
+    return map_texts(in_fixed_order, pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallybook.llm import warc_format
+from tallybook.llm.batches import limit_batches
 from tallybook.llm.tables import side_table
 from tallybook.operators.relational import lookup
 from tallybook.session import parallelism, staged
@@ -67,6 +68,7 @@ def write_archives(
             receipt = _write_archive(location, name, chain([first], members), archive_bytes)
             yield pa.RecordBatch.from_pylist([receipt], _ARCHIVES)
 
+    limit_batches(pages.sparkSession)
     records = _with_originals(_described(pages, captured_at), min_revisit_bytes)
     return staged(records.mapInArrow(write, from_arrow_schema(_ARCHIVES)))
 
