@@ -76,11 +76,11 @@ def mixed_documents(docs: DataFrame, queue: DataFrame) -> DataFrame:
 
     Rows that agree in `doc_id`, `source` and `text` stand in for each other.
     """
-    admitted = queue.where("admitted").select(*_DOCUMENT, "mix_words")
-    rows = docs.select(F.struct("*").alias("doc"), *row_key(), "source")
-    key = F.struct(*_DOCUMENT).alias("key")
-    distinct_rows = rows.select(key, "doc").dropDuplicates(["key"])
-    return distinct_rows.join(admitted.select(key, "mix_words"), "key").orderBy("mix_words").select("doc.*")
+    # Keys that cannot be null let the join reuse the shuffle that makes the rows distinct.
+    keys = {"doc_id": F.coalesce("doc_id", F.lit(0)), "row_hash": F.xxhash64(*_DOCUMENT)}
+    admitted = queue.where("admitted").withColumns(keys).select(*keys, "mix_words")
+    rows = docs.select(F.struct("*").alias("doc"), *row_key(), "source").withColumns(keys).select(*keys, "doc")
+    return rows.dropDuplicates(list(keys)).join(admitted, list(keys)).orderBy("mix_words").select("doc.*")
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
