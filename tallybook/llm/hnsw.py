@@ -13,6 +13,10 @@ NO_NODE = -1
 
 _INSERTED_TOGETHER = 128
 
+# A search ranks nodes by one sortable key: the bits of the distance, then the node, then whether it was expanded.
+_EXPANDED = 1
+_NO_KEY = np.iinfo(np.int64).max
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -43,54 +47,51 @@ class Graph:
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """For each unit query, the `beam` nearest nodes found, in no order and padded with `NO_NODE`."""
-        return self._explore(self.layers[0], queries, self._descend(queries, 0), beam)[0]
+        """For each unit query, the `beam` nearest nodes found, nearest first and padded with `NO_NODE`."""
+        return _nodes(self._explore(self.layers[0], queries, self._descend(queries, 0), beam))
 
     def _descend(self, queries: np.ndarray, level: int) -> np.ndarray:
         """Where a greedy walk through the layers above `level` ends."""
         entries = np.zeros(len(queries), np.int32)
         for links in self.layers[:level:-1]:
-            entries = self._explore(links, queries, entries, 1)[0][:, 0]
+            entries = _nodes(self._explore(links, queries, entries, 1)[:, 0])
         return entries
 
-    def _explore(
-        self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search of one layer, until all of the `beam` best nodes are expanded. Also gives their cosines."""
-        nodes = np.full((len(queries), beam), NO_NODE, np.int32)
-        cosines = np.full(nodes.shape, -np.inf, np.float32)
-        nodes[:, 0], cosines[:, 0] = entries, np.einsum("qd,qd->q", self.unit_vectors[entries], queries)
-        unexpanded = cosines.copy()
-        # The extra column stands for NO_NODE.
-        visited = np.zeros((len(queries), len(links) + 1), bool)
-        visited[:, NO_NODE] = visited[np.arange(len(queries)), entries] = True
-
-        while len(active := np.flatnonzero(unexpanded.max(axis=1) > -np.inf)):
-            best = unexpanded[active].argmax(axis=1)
-            unexpanded[active, best] = -np.inf
-            reached = links[nodes[active, best]]
-            rows, slots = np.nonzero(~visited[active[:, None], reached])
-            searches, fresh = active[rows], reached[rows, slots]
-            visited[searches, fresh] = True
-            found = np.full(reached.shape, -np.inf, np.float32)
-            fresh_vectors = self.unit_vectors.take(fresh, axis=0)
-            found[rows, slots] = np.einsum("nd,nd->n", fresh_vectors, queries.take(searches, axis=0))
-
-            kept = np.argpartition(np.hstack([cosines[active], found]), -beam, axis=1)[:, -beam:]
-            kept += np.arange(len(active))[:, None] * (beam + reached.shape[1])
-            for state, additions in ((nodes, reached), (cosines, found), (unexpanded, found)):
-                state[active] = np.hstack([state[active], additions]).take(kept)
-        return np.where(cosines > -np.inf, nodes, NO_NODE), cosines
+    def _explore(self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
+        """Best-first search of one layer, until all of the `beam` best nodes are expanded. Gives their sorted keys."""
+        keys = np.full((len(queries), beam), _NO_KEY)
+        keys[:, :1] = _keys(self._cosines(queries, entries[:, None]), entries[:, None])
+        # Each search has a stretch of marks, in which the one before node 0 stands for NO_NODE.
+        visited = np.zeros(len(queries) * (len(links) + 1), bool)
+        origins = np.arange(1, len(visited), len(links) + 1)
+        visited[origins + NO_NODE] = visited[origins + entries] = True
+
+        active, best = np.arange(len(queries)), np.zeros(len(queries), np.int64)
+        while len(active):
+            keys[active, best] |= _EXPANDED
+            reached = links.take(_nodes(keys[active, best]), axis=0)
+            marks = origins[active, None] + reached
+            found = np.where(visited.take(marks), _NO_KEY, _keys(self._cosines(queries[active], reached), reached))
+            visited[marks] = True
+            merged = np.concatenate([keys[active], found], axis=1)
+            merged.sort()
+            keys[active] = merged[:, :beam]
+            waiting = (merged[:, :beam] & _EXPANDED) == 0
+            goes_on = waiting.any(axis=1)
+            active, best = active[goes_on], waiting.argmax(axis=1)[goes_on]
+        return keys
+
+    def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Between each query and its own row of nodes."""
+        return (self.unit_vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
 
     def _insert(self, nodes: np.ndarray, level: int, beam: int) -> None:
         """Link consecutive new nodes into a layer. The graph cannot find those of the same batch, so they are added."""
         links, vectors = self.layers[level], self.unit_vectors[nodes]
         entries = self._descend(vectors, level)
-        found, cosines = self._explore(links, vectors, np.where(entries < nodes[0], entries, 0), beam)
-        is_earlier = nodes < nodes[:, None]
-        found = np.hstack([found, np.where(is_earlier, nodes, NO_NODE)])
-        cosines = np.hstack([cosines, np.where(is_earlier, vectors @ vectors.T, -np.inf)])
-        nearest = np.take_along_axis(found, np.argpartition(cosines, -beam, axis=1)[:, -beam:], axis=1)
+        found = self._explore(links[: nodes[0]], vectors, np.where(entries < nodes[0], entries, 0), beam)
+        earlier = np.where(nodes < nodes[:, None], _keys(vectors @ vectors.T, nodes), _NO_KEY)
+        nearest = _nodes(np.sort(np.hstack([found, earlier]))[:, :beam])
         links[nodes, : self.degree] = chosen = self._select(nodes, nearest, self.degree)
 
         rows, slots = np.nonzero(chosen != NO_NODE)
@@ -104,26 +105,39 @@ class Graph:
         used = (offered != NO_NODE).sum(axis=1)
         offered[rows, used[rows] + np.arange(len(rows)) - firsts[rows]] = sources[order]
         links[owners] = offered[:, :width]
-        if (crowded := used + counts > width).any():
-            links[owners[crowded]] = self._select(owners[crowded], offered[crowded], width)
+        # Most nodes have one or two too many, and should not be padded to the length of the most popular.
+        for lowest, highest in (width, width + 2), (width + 2, offered.shape[1]):
+            if (crowded := (lowest < used + counts) & (used + counts <= highest)).any():
+                links[owners[crowded]] = self._select(owners[crowded], offered[crowded, :highest], width)
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Choose nearest first, passing over a candidate that is nearer to a chosen one than to the node.
 
         That keeps links in all directions, also out of a tight cluster. Those passed over fill any slots left.
         """
-        cosines = np.einsum("ncd,nd->nc", self.unit_vectors[candidates], self.unit_vectors[nodes])
-        order = np.argsort(np.where(candidates == NO_NODE, np.inf, -cosines), axis=1, kind="stable")
+        cosines = self._cosines(self.unit_vectors[nodes], candidates)
+        order = np.argsort(np.where(candidates == NO_NODE, _NO_KEY, _keys(cosines, candidates)))
         candidates, cosines = np.take_along_axis(candidates, order, axis=1), np.take_along_axis(cosines, order, axis=1)
-        vectors = self.unit_vectors[candidates]
+        vectors = self.unit_vectors.take(candidates, axis=0)
         shadows = vectors @ vectors.transpose(0, 2, 1) >= cosines[:, None, :]
+        shadows &= ~np.tri(candidates.shape[1], dtype=bool)
 
         passed_over = candidates == NO_NODE
         for rank in range(candidates.shape[1] - 1):
-            passed_over[:, rank + 1 :] |= shadows[:, rank, rank + 1 :] & ~passed_over[:, rank, None]
+            passed_over |= shadows[:, rank] & ~passed_over[:, rank, None]
         return np.take_along_axis(candidates, np.argsort(passed_over, axis=1, kind="stable")[:, :count], axis=1)
 
 
+def _keys(cosines: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Floats that are not negative sort as their bits do."""
+    return np.abs(1 - cosines, dtype=np.float32).view(np.int32).astype(np.int64) << 32 | nodes << 1
+
+
+def _nodes(keys: np.ndarray) -> np.ndarray:
+    """The low half of `_NO_KEY` is all ones, and so gives `NO_NODE`."""
+    return keys.astype(np.int32) >> 1
+
+
 def _layer_shapes(nodes: int, degree: int) -> list[tuple[int, int]]:
     """The nodes and the slots per node of each layer. Every layer has a `degree`-th of the nodes below it."""
     shapes = [(nodes, 2 * degree)]

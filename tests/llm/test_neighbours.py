@@ -49,6 +49,15 @@ def test_a_graph_over_tight_clusters_is_layered_sound_and_navigable():
     assert np.mean([np.isin(best, reached) for best, reached in zip(true, graph.search(queries, 24))]) >= 0.95
 
 
+@pytest.mark.parametrize("nodes", [1, 2, 5, 40])
+def test_a_beam_wider_than_the_graph_gives_all_nodes_nearest_first(nodes):
+    vectors = unit(np.random.default_rng(4).normal(size=(nodes + 3, 6))).astype(np.float32)
+    stored, queries = np.split(vectors, [nodes])
+    found = Graph.build(stored, degree=4, beam=16).search(queries, 50)
+    assert found[:, :nodes].tolist() == np.argsort(-queries @ stored.T).tolist()
+    assert (found[:, nodes:] == NO_NODE).all()
+
+
 def test_shards_and_blocks_of_queries_are_merged(spark, nothing_is_small):
     vectors = np.random.default_rng(2).normal(size=(1500, 24))
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), EMBEDDINGS)
