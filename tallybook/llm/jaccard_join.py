@@ -9,6 +9,9 @@
 5. Only texts with a surviving pair are fetched, and their tile verifies those pairs exactly.
 
 Pairs never become rows: a tile reports one count and one link of a spanning forest for each text.
+
+Counting all links takes every tile, which is quadratic in the blocks of a family. Classes alone need fewer: a tree
+of tiles first connects each family, and then blocks meet only where their texts are not yet known to be one class.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,7 +28,7 @@ from tallybook.llm.batches import map_texts
 from tallybook.llm.columns import ROW_KEY, row_key, text_or_empty
 from tallybook.llm.tables import side_table
 from tallybook.operators.graph import connected_components, replace_with_root
-from tallybook.operators.relational import first_per_key, lookup
+from tallybook.operators.relational import fan_out, first_per_key, lookup
 from tallybook.session import staged
 
 # A block holds about this many shingles. Each text counts for some more, which also bounds the texts in it.
@@ -41,6 +44,7 @@ def jaccard_join(
     shingle_words: int = 5,
     tolerance: float = 1e-6,
     block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `class_id`, `n_links` and `n_copies`.
 
@@ -48,7 +52,9 @@ def jaccard_join(
     `threshold`; a tie with it is a link. `n_links` counts a row's links, `n_copies` the rows with the same words
     including itself, and `class_id` is the lowest `doc_id` that a chain of links reaches. No link is false. One
     right at the threshold is missed a few times in a million, and a stronger one far more rarely. Nothing is
-    capped: `block_shingles` only sizes the tasks.
+    capped: `block_shingles` only sizes the tasks. Without `count_links` there is no `n_links`, and the same classes
+    take work that is only linear in a family of mutual near copies. That needs a second pass, so it pays only
+    where such a family fills many blocks.
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts are copies of each other. A long
     text is used whole. Repeated rows are copies, and rows that share a `doc_id` share a class. A row without a
@@ -65,10 +71,19 @@ def jaccard_join(
         .agg(F.min(F.struct(*ROW_KEY, "shingles", "signature")).alias("first"), F.count("*").alias("n_copies"))
         .select("content", "first.*", "n_copies")
     )
-    seats = _seat_in_tiles(_in_blocks(representatives, minhash.band_width(threshold), block_shingles))
-    survivors = staged(_prune_tiles(seats, representatives, minhash.required_matches(threshold, tolerance)))
-    verified = staged(_verify_tiles(survivors, texts, threshold, shingle_words))
-    return _classes(signed, representatives, verified)
+    placed = _in_blocks(representatives, minhash.band_width(threshold), block_shingles)
+    required = minhash.required_matches(threshold, tolerance)
+
+    def links_from(meetings: DataFrame) -> DataFrame:
+        survivors = staged(_prune_tiles(_seat_in_tiles(placed, meetings), representatives, required))
+        return staged(_verify_tiles(survivors, texts, threshold, shingle_words))
+
+    if count_links:
+        return _classes(signed, representatives, links_from(_all_meetings(placed)))
+    verified = links_from(_connecting_meetings(placed))
+    if not placed.where(F.col("part") > 0).isEmpty():
+        verified = verified.union(links_from(_remaining_meetings(placed, verified)))
+    return _classes(signed, representatives, verified).drop("n_links")
 
 
 def one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -111,7 +126,7 @@ def _sign(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _in_blocks(representatives: DataFrame, band_width: int, block_shingles: int) -> DataFrame:
-    """The `block` of each text that shares `buckets` with others. The most crowded of those is its home."""
+    """Each text that shares `buckets` with others. Its `block` is a `part` of the most crowded one, its `home`."""
     band_bytes = band_width * minhash.SIGNATURE_VALUE.itemsize
     bands = (
         F.xxhash64(F.lit(band), F.substring("signature", band * band_bytes + 1, band_bytes))
@@ -126,22 +141,69 @@ def _in_blocks(representatives: DataFrame, band_width: int, block_shingles: int)
         .agg(F.max_by("bucket", F.struct("crowd", "bucket")).alias("home"), F.collect_list("bucket").alias("buckets"))
     )
     homes = homed.groupBy("home").agg(F.ceil(F.sum("load") / block_shingles).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64(*ROW_KEY), F.coalesce("blocks", F.lit(1))))
+    part = F.pmod(F.xxhash64(*ROW_KEY), F.coalesce("blocks", F.lit(1)))
     large_homes = side_table(homes.where(F.col("blocks") > 1))
-    return homed.join(large_homes, "home", "left").select(*ROW_KEY, block.alias("block"), "buckets")
+    parted = homed.join(large_homes, "home", "left").select(*ROW_KEY, "home", part.alias("part"), "buckets")
+    return parted.withColumn("block", F.xxhash64("home", "part"))
+
+
+def _all_meetings(placed: DataFrame) -> DataFrame:
+    """Each `block` with every `other` that has a `bucket` in common with it, itself included."""
+    reach = placed.select("block", F.explode("buckets").alias("bucket")).distinct()
+    return _meetings(reach, reach)
+
+
+def _connecting_meetings(placed: DataFrame) -> DataFrame:
+    """All meetings among the homes' first blocks, and a binary tree over the blocks of each home."""
+    parent = F.xxhash64("home", F.shiftright("part", 1))
+    tree = placed.where(F.col("part") > 0).select("block", parent.alias("other"), F.col("home").alias("bucket"))
+    return _all_meetings(placed.where(F.col("part") == 0)).union(_both_ways(tree.distinct()))
+
+
+def _remaining_meetings(placed: DataFrame, verified: DataFrame) -> DataFrame:
+    """The meetings that could still join two classes, once the `_connecting_meetings` are `verified`.
+
+    A block is settled in a bucket if all its texts there are of the bucket's main class. Two such need not meet.
+    """
+    components = connected_components(_forests(verified))
+    only_class = F.when(F.min("class_id") == F.max("class_id"), F.min("class_id"))
+    reach = staged(
+        replace_with_root(placed.withColumn("class_id", F.col("doc_id")), "class_id", components)
+        .select("block", (F.col("part") > 0).alias("is_later"), "class_id", F.explode("buckets").alias("bucket"))
+        .groupBy("block", "is_later", "bucket")
+        .agg(only_class.alias("class_id"))
+    )
+    main_classes = (
+        reach.where("is_later")
+        .groupBy("bucket", "class_id")
+        .agg(F.count("class_id").alias("blocks"))
+        .groupBy("bucket")
+        .agg(F.max_by("class_id", F.struct("blocks", "class_id")).alias("main_class"))
+    )
+    reach = staged(lookup(reach, main_classes, "bucket", "inner"))
+    unsettled = reach.where(F.coalesce(F.col("class_id") != F.col("main_class"), F.lit(True)))
+    of_later = _meetings(unsettled.where("is_later"), reach)
+    of_first = _meetings(unsettled.where(~F.col("is_later")), reach.where("is_later"))
+    return _both_ways(of_later.union(of_first))
+
+
+def _meetings(reach: DataFrame, other_reach: DataFrame) -> DataFrame:
+    """A crowded bucket makes many pairs of blocks out of few rows, so its product is spread over tasks."""
+    others = other_reach.select(F.col("block").alias("other"), "bucket")
+    return fan_out(reach, others, "bucket", "block").where(F.isnotnull("other")).select("block", "other", "bucket")
+
 
+def _both_ways(meetings: DataFrame) -> DataFrame:
+    mirrored = F.struct(F.col("other").alias("block"), F.col("block").alias("other"))
+    return meetings.select(F.inline(F.array(F.struct("block", "other"), mirrored)), "bucket")
 
-def _seat_in_tiles(placed: DataFrame) -> DataFrame:
+
+def _seat_in_tiles(placed: DataFrame, meetings: DataFrame) -> DataFrame:
     """One row for each text and tile that it must visit; `is_low` tells in which of the two blocks it is.
 
     Blocks are paired before texts, so a text meets another block once and not once per bucket.
     """
-    reach = placed.select("block", F.explode("buckets").alias("bucket")).distinct()
-    tiles = (
-        lookup(reach, reach.withColumnRenamed("block", "other"), "bucket", "inner")
-        .groupBy("block", "other")
-        .agg(F.collect_list("bucket").alias("in_common"))
-    )
+    tiles = meetings.groupBy("block", "other").agg(F.collect_set("bucket").alias("in_common"))
     return (
         placed.join(tiles, "block")
         .where(F.arrays_overlap("buckets", "in_common"))
@@ -211,11 +273,14 @@ def _classes(signed: DataFrame, representatives: DataFrame, verified: DataFrame)
 
     lowest = first_per_key(rows, "doc_id", ["class_id"], ["class_id"]).withColumnRenamed("class_id", "neighbour")
     same_id = lookup(rows, lowest, "doc_id").select(F.col("class_id").alias("node"), "neighbour")
-    forests = verified.select(F.col("doc_id").alias("node"), F.col("root").alias("neighbour"))
-    classes = replace_with_root(rows, "class_id", connected_components(forests.union(same_id)))
+    classes = replace_with_root(rows, "class_id", connected_components(_forests(verified).union(same_id)))
     return classes.fillna({"n_links": 0, "n_copies": 1}).select("doc_id", "class_id", "n_links", "n_copies")
 
 
+def _forests(verified: DataFrame) -> DataFrame:
+    return verified.select(F.col("doc_id").alias("node"), F.col("root").alias("neighbour"))
+
+
 def _in_key_order(tile: pa.Table) -> pa.Table:
     return tile.sort_by([(name, "ascending") for name in ROW_KEY])
 
