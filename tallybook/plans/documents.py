@@ -1,5 +1,6 @@
-"""Jobs that issue invoice documents and payment requests. Before issuing, each warns of repeated numbers."""
+"""Jobs that issue invoice documents and payment requests. While issuing, each warns of repeated numbers."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tallybook.sources.tables import Outputs
 def invoice_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Issue the full text of every invoice, replacing the document table."""
     books = Books(spark, input_dir)
-    return Outputs(spark, output_dir).documents().replace(_documents_of(books.invoices, books))
+    return _issue(books.invoices, books, Outputs(spark, output_dir).documents().replace)
 
 
 def write_invoice_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,7 +38,7 @@ def recent_invoice_documents(
     """Issue the weekly batch: the documents of all recent invoices. Other stored documents stay."""
     books = Books(spark, input_dir)
     recent = ledger.recent_rows(books.invoices, as_of, days)
-    return Outputs(spark, output_dir).documents().upsert(_documents_of(recent, books))
+    return _issue(recent, books, Outputs(spark, output_dir).documents().upsert)
 
 
 def invoice_document_by_number(
@@ -154,9 +155,10 @@ def tenure_bars(spark: SparkSession, input_dir: str) -> DataFrame:
     return _notes(spark, input_dir).select("invoice_no", "bar")
 
 
-def _documents_of(invoices: DataFrame, books: Books) -> DataFrame:
+def _issue(invoices: DataFrame, books: Books, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The warning stops nothing, so the documents are stored without waiting for it."""
     with meanwhile(books.spark, ledger.warn_of_repeated_numbers, invoices, books.clients, books.history):
-        return documents.invoice_documents(invoices, books.clients, books.history, books.issuer)
+        return store(documents.invoice_documents(invoices, books.clients, books.history, books.issuer))
 
 
 def _with_client_name(books: Books, *columns: str) -> DataFrame:
