@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallybook.functions.money import total
 from tallybook.functions.text import digest
 from tallybook.operators.graph import trace_roots
-from tallybook.operators.relational import lookup, where_present
+from tallybook.operators.ordered import running_totals
+from tallybook.operators.relational import fan_out, lookup, where_present
 from tallybook.session import staged
 
 MIN_SIMILARITY = 0.5
@@ -19,6 +20,9 @@ UNCLASSIFIED = "(other)"
 # How many activities and keywords the report names for each kind. This has no effect on the grouping.
 NAMED = 5
 
+# Bounds on a similarity are relaxed by this much, so that rounding cannot rule out a pair right at the minimum.
+_SLACK = 1e-6
+
 
 def service_categories(invoices: DataFrame) -> DataFrame:
     """Rows and revenue per kind of service, with its main activities and keywords. Every row is in exactly one."""
@@ -39,7 +43,7 @@ def service_categories(invoices: DataFrame) -> DataFrame:
     )
     profiles = staged(_profiles(classified, totals, vocabulary))
 
-    kinds = trace_roots(_nearest_commoner(profiles)).select(F.col("node").alias("activity"), "root")
+    kinds = trace_roots(staged(_nearest_commoner(profiles))).select(F.col("node").alias("activity"), "root")
     members = totals.join(kinds, "activity", "left").withColumn("category", F.coalesce("root", "activity"))
     keywords = _foremost(profiles.withColumnRenamed("activity", "category"), "word", "weight", "keywords")
     return (
@@ -95,14 +99,12 @@ def _profiles(classified: DataFrame, totals: DataFrame, vocabulary: DataFrame) -
 def _nearest_commoner(profiles: DataFrame) -> DataFrame:
     """Each activity, as `node`, with the most similar commoner one as its `parent`, if that is similar enough.
 
-    An activity is not compared with all that share a word with it, but with the commonest one of each of its words.
+    The result is that of comparing all pairs. Of two activities with as many rows, the first by name is the commoner.
     """
-    commonest = F.min_by("activity", F.struct(-F.col("invoice_rows"), "activity"))
-    leaders = profiles.groupBy("word").agg(commonest.alias("parent"))
-    candidates = lookup(profiles, leaders, "word").select("activity", "parent").where("parent != activity")
-    theirs = profiles.select(F.col("activity").alias("parent"), "word", F.col("weight").alias("their_weight"))
+    ours = profiles.select("activity", "word", "weight")
+    compared = where_present(fan_out(ours, staged(_candidate_pairs(profiles)), "activity", "word"), "parent")
     return (
-        lookup(lookup(profiles, candidates.distinct(), "activity", "inner"), theirs, ["parent", "word"], "inner")
+        lookup(compared, ours.toDF("parent", "word", "their_weight"), ["parent", "word"], "inner")
         .groupBy(F.col("activity").alias("node"), "parent")
         .agg(F.round(F.sum(F.col("weight") * F.col("their_weight")), 9).alias("similarity"))
         .where(F.col("similarity") >= MIN_SIMILARITY)
@@ -111,6 +113,30 @@ def _nearest_commoner(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """Each `activity` with every commoner `parent` that may be similar enough, by prefix filtering. None is missed.
+
+    All profiles list their words in one order, the most widespread first, and a word's `reach` is the length of the
+    vector up to and including it. The cosine of two profiles is at most the product of their reaches at the last word
+    that they share (Cauchy-Schwarz). So words of short reach, which are the widespread ones, stay out of the join.
+    """
+    bar = MIN_SIMILARITY - _SLACK
+    rarities = profiles.groupBy("word").agg((-F.count("*")).alias("rarity"))
+    ranked = staged(lookup(profiles, rarities, "word"))
+    prefixes = staged(
+        running_totals(ranked, ["rarity", "word"], ["activity"], squares=F.col("weight") ** 2)
+        .select("word", "activity", "invoice_rows", F.sqrt("squares").alias("reach"))
+        .where(F.col("reach") >= bar)
+    )
+    return (
+        fan_out(prefixes, prefixes.toDF("word", "parent", "their_rows", "their_reach"), "word", "activity")
+        .where("their_rows > invoice_rows OR (their_rows = invoice_rows AND parent < activity)")
+        .where(F.col("reach") * F.col("their_reach") >= bar)
+        .select("activity", "parent")
+        .distinct()
+    )
+
+
 def _foremost(rows: DataFrame, column: str, by: str, name: str) -> DataFrame:
     """For each `category`, the `NAMED` values of `column` that are highest `by` another, as the text `name`."""
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("category").orderBy(F.desc(by), column)))
