@@ -45,6 +45,9 @@ SHAPES = (
 
 WINDOW = 20
 
+# The shortest string that is judged by its entropy, as short as the shortest shape that needs no keyword before it.
+MIN_CANDIDATE = 16
+
 # The narrowest class that fits decides. Each bar lies about two standard deviations below a random window's entropy.
 CHARACTER_CLASSES = (
     CharacterClass("hex", "0-9a-fA-F", 3.0),
@@ -64,8 +67,8 @@ ALLOW_LIST = (
 _WINDOWS_PER_STRETCH = 256
 _ALPHABET = string.digits + string.ascii_letters + "+/_-"
 _SYMBOL = "[0-9A-Za-z+/_-]"
-# A whole run of the alphabet that fills a window and is not just one long word.
-_CANDIDATE = f"(?<!{_SYMBOL})(?={_SYMBOL}{{{WINDOW}}})(?![A-Z]?[a-z]++(?!{_SYMBOL})){_SYMBOL}++"
+# A whole run of the alphabet that is long enough and is not just one long word.
+_CANDIDATE = f"(?<!{_SYMBOL})(?={_SYMBOL}{{{MIN_CANDIDATE}}})(?![A-Z]?[a-z]++(?!{_SYMBOL})){_SYMBOL}++"
 
 
 def scan_secrets(
@@ -81,6 +84,9 @@ def scan_secrets(
     shape. Spans of different kinds may overlap. They are sorted by start, ties in the order of `shapes` with
     entropy last.
 
+    Entropy judges strings of at least `MIN_CANDIDATE` characters. One that is shorter than `WINDOW` is a single
+    window, and its bar is lowered in proportion to the most entropy that its length allows.
+
     A null or empty text has no spans, and a long one is scanned whole. Rows are independent, so repeated rows
     and a null `doc_id` come back as they are. Other columns are ignored, and an empty table gives an empty one.
     """
@@ -95,15 +101,19 @@ def scan_secrets(
 
 
 def peak_entropy(candidate: Column) -> Column:
-    """The highest Shannon entropy, in bits per character, of any `WINDOW` characters in a row; null if shorter.
+    """The highest Shannon entropy, in bits per character, of any `WINDOW` characters in a row.
+
+    A shorter candidate is one window of its own width; below `MIN_CANDIDATE` characters the result is null.
 
-    A window's entropy is log2(WINDOW) - load / WINDOW, where the load sums c * log2(c) over its character counts.
+    A window's entropy is log2(width) - load / width, where the load sums c * log2(c) over its character counts.
     Sliding on by one changes two counts, and so two terms of the load.
     """
     loads = [count * math.log2(max(count, 1)) for count in range(WINDOW + 1)]
     gain = F.lit([more - less for less, more in zip(loads, loads[1:])])
 
     def over(symbols: Column) -> Column:
+        width = F.least(F.size(symbols), F.lit(WINDOW))
+
         def slide(state: Column, position: Column) -> Column:
             counts, enters = state["counts"], symbols[position]
             leaves = F.when(position >= WINDOW, symbols[position - WINDOW])
@@ -113,7 +123,7 @@ def peak_entropy(candidate: Column) -> Column:
                 counts,
                 lambda count, symbol: count + (symbol == enters).cast("int") - symbol.eqNullSafe(leaves).cast("int"),
             )
-            lightest = F.when(position >= WINDOW - 1, F.least(state["lightest"], load))
+            lightest = F.when(position >= width - 1, F.least(state["lightest"], load))
             return F.struct(recounted.alias("counts"), load.alias("load"), lightest.alias("lightest"))
 
         empty = F.struct(
@@ -121,10 +131,11 @@ def peak_entropy(candidate: Column) -> Column:
             F.lit(0.0).alias("load"),
             F.lit(None).cast("double").alias("lightest"),
         )
-        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide)["lightest"]
+        lightest = F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide)["lightest"]
+        return F.when(width >= MIN_CANDIDATE, F.log2(width) - lightest / width)
 
     symbols = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(_ALPHABET)))
-    return math.log2(WINDOW) - let(symbols, over) / WINDOW
+    return let(symbols, over)
 
 
 def _shape_spans(text: Column, shape: Shape) -> Column:
@@ -155,14 +166,18 @@ def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list:
 
 
 def _reaches(candidate: Column, bits: Column) -> Column:
-    """Whether some window has this entropy. A long candidate goes in overlapping stretches, until one has."""
+    """Whether some window has this entropy, scaled by log(width) / log(WINDOW) if the candidate fills no window.
+
+    A long candidate goes in overlapping stretches, until one has such a window.
+    """
 
     def in_stretches(data: Column) -> Column:
         def peak_from(first: Column) -> Column:
             return peak_entropy(F.substring(data, first, _WINDOWS_PER_STRETCH + WINDOW - 1).cast("string"))
 
-        firsts = F.sequence(F.lit(1), F.length(data) - WINDOW + 1, F.lit(_WINDOWS_PER_STRETCH))
-        return F.exists(firsts, lambda first: peak_from(first) >= bits)
+        width = F.least(F.length(data), F.lit(WINDOW))
+        firsts = F.sequence(F.lit(1), F.length(data) - width + 1, F.lit(_WINDOWS_PER_STRETCH))
+        return F.exists(firsts, lambda first: peak_from(first) >= bits * F.log(float(WINDOW), width))
 
     # Bytes are cut at an offset in constant time, whereas text is walked from its start.
     return let(candidate.cast("binary"), in_stretches)
