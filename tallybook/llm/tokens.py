@@ -22,7 +22,7 @@ _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ʯΑ-Ρα-ωЀ-ҁ]+$"
 
 # A byte-level vocabulary spells a printable byte as itself, and the others as the characters from 256 up.
 _IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
-_BYTE_SPELLING = np.where(_IS_PRINTABLE, np.arange(256), 255 + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
+BYTE_SPELLING = np.where(_IS_PRINTABLE, np.arange(256), 255 + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
 
 
 class Encoder:
@@ -45,7 +45,7 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         if self._by_word:
-            is_cut[_certain_splits(data)] = True
+            is_cut[certain_splits(data)] = True
         cuts = np.flatnonzero(is_cut)
 
         words = from_bytes(data, cuts).dictionary_encode()
@@ -76,7 +76,7 @@ class Encoder:
     def _by_model(self, words: pa.Array) -> tuple[list[int], list[int]]:
         """Plain words need none of the tokenizer's splitting, which would take most of its time."""
         data, bounds = to_bytes(words)
-        spelled, tokenize = _BYTE_SPELLING[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        spelled, tokenize = BYTE_SPELLING[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
         ids, ends = [], []
         for start, end in pairwise(bounds.tolist()):
             ids += [token.id for token in tokenize(spelled[start:end])]
@@ -110,7 +110,7 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _certain_splits(data: np.ndarray) -> np.ndarray:
+def certain_splits(data: np.ndarray) -> np.ndarray:
     """Where white space follows a visible character, after a lone line feed, and where a word meets `.` or `,`.
 
     Beyond ASCII, all white space is two bytes led by 0xC2 or three led by 0xE1 to 0xE3.
