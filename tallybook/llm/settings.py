@@ -11,6 +11,11 @@ MAX_EPOCHS = 2
 # Low enough for a text that is an even mix of three known languages to stay.
 MIN_LANGUAGE_SCORE = 0.3
 
+# Embeddings are whitened on an integer grid with this many steps to the unit and this origin, to this many axes.
+GRID_STEPS = 64
+GRID_OFFSET = 1_000_000
+COMPONENTS = 16
+
 
 def held_out() -> Column:
     """Whether a row is in the third that no classifier learns from. A row without a `doc_id` is."""
