@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import settings
+from tallybook.llm import settings, whitening
+from tallybook.llm.bpe import decode_documents, encode_documents, load_vocabulary
 from tallybook.llm.capture_index import merge_index
 from tallybook.llm.columns import text_or_empty
+from tallybook.llm.infilling import fill_in_middle, restored_text
 from tallybook.llm.jaccard_join import jaccard_join
 from tallybook.llm.language import fit_language_model, identify_languages
 from tallybook.llm.lines import dedup_lines
@@ -16,6 +18,7 @@ from tallybook.llm.secret_scan import SHAPES, scan_secrets
 from tallybook.llm.tables import read_table
 from tallybook.llm.toxicity import fit_toxicity_model, score_toxicity
 from tallybook.llm.warc import read_captures, write_archives
+from tallybook.operators.relational import with_computed
 from tallybook.session import new_folder
 
 
@@ -89,3 +92,49 @@ def line_dedup_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, input_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256")
     )
+
+
+def bpe_round_trips(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """How many tokens each document has, with digests of their ids and of the text that those decode to."""
+    vocabulary = load_vocabulary(tokenizer_path)
+    encoded = encode_documents(read_table(spark, input_dir, "documents"), vocabulary)
+    return decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str, components: int = settings.COMPONENTS) -> DataFrame:
+    """Each embedding's coordinate on each leading component, with the figures by which to judge the fit."""
+    snapped = whitening.on_grid(F.col("raw"), settings.GRID_STEPS, settings.GRID_OFFSET)
+    raw = read_table(spark, input_dir, "embeddings").select("vec_id", F.col("embedding").alias("raw"))
+    embeddings = with_computed(raw, embedding=snapped).drop("raw")
+    vectors = whitening.distinct_vectors(embeddings)
+    model = whitening.fit_whitening(vectors, components)
+
+    deviation = whitening.scaled_deviation(F.col("embedding"), model)
+    rows = with_computed(whitening.whiten(embeddings, model), deviation=deviation)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def infilling_examples(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of the result and of the text restored from it."""
+    return fill_in_middle(read_table(spark, input_dir, "documents")).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
