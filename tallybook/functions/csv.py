@@ -2,26 +2,55 @@
 
 Spark's CSV reader binds columns by position and knows neither a record's number nor its field count, all of
 which validating hand-made files needs. The quantifiers are possessive, so matching is linear in the text.
+
+A quote opens a field only at its start. The field may run over further lines if its closing quote stands just
+before a comma or a line end. Otherwise the opening quote is a stray one: its line is a record by itself, which
+`ends_in_quotes`, and the next line starts the next record.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED = '(?:"[^"]*+")*+'
-_FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"[^"]*+\z'
 
+_LINE_END = r"\r?(?:\n|\z)"
+_LINE = r"(?:[^\r\n]++|\r(?!\n|\z))++"
+_QUOTED_IN_LINE = r'(?:"[^"\n]*+")*+'
+_FIELD_IN_LINE = rf'{_QUOTED_IN_LINE}(?!")(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_FIELD = rf"(?>{_FIELD_IN_LINE}|{_QUOTED}(?=,|{_LINE_END}))"
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?={_LINE_END})"
+
+# A line with a stray quote is taken together with those that leave it open, so that none of them is searched again.
+_STILL_OPEN = rf'(?:[^"\n]++|"")*+(?:",(?:{_FIELD_IN_LINE},)*+{_QUOTED_IN_LINE}"[^"\n]*+)?+(?=\n|\z)'
+_UNCLOSED_LINES = rf"[^\n]++(?:\n{_STILL_OPEN})*+"
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a quoted field is open at the end of a line or record that begins outside quotes."""
+    return text.contains('"') & text.rlike(_ENDS_IN_QUOTES)
+
 
-def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
-    """Whether a quoted field is open at the end of a line. A quote opens one only at the start of a field."""
-    text = F.concat(F.lit('"'), line) if begins_in_quotes else line
-    return F.when(line.contains('"'), text.rlike(_ENDS_IN_QUOTES)).otherwise(begins_in_quotes)
+def closes_record(line: Column) -> Column:
+    """For a line that begins inside quotes: whether it ends the record properly, or null if the record goes on."""
+    reopened = F.concat(F.lit('"'), line)
+    is_misplaced = reopened.rlike(rf'\A{_QUOTED}(?![",]|{_LINE_END})')
+    return F.when(line.contains('"'), F.when(is_misplaced, False).when(~reopened.rlike(_ENDS_IN_QUOTES), True))
+
+
+def filled_lines(text: Column) -> Column:
+    """The lines that are not empty, without their line ends."""
+    return F.regexp_extract_all(text, F.lit(_LINE), 0)
 
 
 def records(text: Column) -> Column:
-    """The records of a whole file, without their line ends. Empty lines are skipped."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    """The records of a whole file, without their line ends. Every line that is not empty lies in exactly one."""
+
+    def taken_apart(piece: Column) -> Column:
+        return F.when(ends_in_quotes(piece), filled_lines(piece)).otherwise(F.array(piece))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?!{_LINE_END})(?:{_RECORD}|{_UNCLOSED_LINES})"), 0)
+    return F.flatten(F.transform(pieces, taken_apart))
 
 
 def fields(record: Column) -> Column:

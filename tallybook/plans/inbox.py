@@ -4,6 +4,7 @@
 """
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from tallybook.operators.relational import flag_matches, row_counts, where_prese
 from tallybook.rendering import export
 from tallybook.schemas import CLIENT_DETAILS, TABLES
 from tallybook.session import concurrently, staged
+from tallybook.sources import csv_files
 from tallybook.sources.books import Books, empty_table
 from tallybook.sources.delivery import CSV_TABLES, DELIVERED_TABLES, Delivery
 from tallybook.sources.inbox import open_inbox
+from tallybook.sources.layouts import LAYOUTS
 from tallybook.sources.tables import Outputs
 
 _LEDGER_TABLES = ("invoices", "client_register", "client_history")
@@ -58,6 +61,12 @@ def load_issuer_configs(spark: SparkSession, input_dir: str, output_dir: str | N
     return configs.withColumn("is_valid", F.col("problem").isNull()).drop("problem")
 
 
+def csv_line_account(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show where every line of each delivered CSV file went, and which files may hide records inside quotes."""
+    accounts = concurrently(spark, partial(csv_files.line_account, open_inbox(spark, input_dir)), LAYOUTS)
+    return reduce(DataFrame.union, accounts.values())
+
+
 def revenue_report_from_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw invoice and client files to the stored monthly revenue report."""
     outputs = Outputs(spark, output_dir)

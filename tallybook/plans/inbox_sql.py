@@ -9,26 +9,39 @@ from tallybook.plans.timesheets_sql import BILL_TIME_LOG
 _TEXT = r"regexp_replace(file_text, '^\x{FEFF}', '')"
 _LAST_FIRST = "ORDER BY received_at DESC, file_name DESC, record_no DESC"
 
-
-def _csv(kind: str, **headers: str) -> str:
-    """The records of one kind of CSV file: whether each `fits` its header, and the named fields as text."""
-    columns = ", ".join(f"fields[list_position(header, '{header}')] AS {name}" for name, header in headers.items())
-    files = "time_files" if kind == "time" else f"inbox_files WHERE file_kind = '{kind}'"
-    return rf"""
+# A field is either properly quoted or ends on its own line. A line that starts no such record stands alone.
+_FIELD = r'(?:(?:"[^"]*")+|(?:"[^"\n]*")*(?:[^",\n][^,\n]*)?)'
+_RECORD = f"{_FIELD}(?:,{_FIELD})*"
+_CSV_FILES = """(
+    SELECT file_kind, file_name, file_text FROM inbox_files WHERE file_kind IN ('invoices', 'clients', 'history')
+    UNION ALL SELECT 'time', file_name, file_text FROM time_files)"""
+
+_CSV_RECORDS = rf"""
     WITH split AS (
-        SELECT file_name, [r FOR r IN regexp_extract_all({_TEXT}, '("[^"]*"|[^"\n])+') IF r <> chr(13)] AS records
-        FROM {files}),
+        SELECT file_kind, file_name,
+               [regexp_replace(r, '\r?\n?$', '')
+                FOR r IN regexp_extract_all({_TEXT}, '{_RECORD}\r?(?:\n|$)|[^\n]+') IF regexp_matches(r, '[^\r\n]')]
+                   AS records
+        FROM {_CSV_FILES}),
     record AS (
-        SELECT file_name, generate_subscripts(records, 1) - 1 AS record_no,
-               regexp_replace(unnest(records), '\r$', '') AS record
+        SELECT * EXCLUDE (records), generate_subscripts(records, 1) - 1 AS record_no, unnest(records) AS record
         FROM split),
     parsed AS (
-        SELECT *, [nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), '')
-                   FOR f IN regexp_extract_all(record || ',', '(("[^"]*"|[^",])*),', 1)] AS fields
+        SELECT *, NOT regexp_full_match(record, '{_RECORD}') AS is_open,
+               [nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), '')
+                FOR f IN regexp_extract_all(record || ',', '({_FIELD}),', 1)] AS fields
         FROM record)
-    SELECT file_name, record_no, len(fields) = len(header) AS fits, {columns}
-    FROM (SELECT *, first(fields) OVER (PARTITION BY file_name ORDER BY record_no) AS header FROM parsed)
-    WHERE record_no > 0"""
+    SELECT *, CASE WHEN is_header_open THEN 'header' WHEN is_open THEN 'stray_quote'
+                   WHEN len(fields) <> len(header) THEN 'field_count' END AS flaw
+    FROM (SELECT *, first(fields) OVER file AS header, first(is_open) OVER file AS is_header_open
+          FROM parsed WINDOW file AS (PARTITION BY file_kind, file_name ORDER BY record_no))"""
+
+
+def _csv(kind: str, **headers: str) -> str:
+    """The records of one kind of CSV file: the `flaw` in the shape of each, and the named fields as text."""
+    columns = ", ".join(f"fields[list_position(header, '{header}')] AS {name}" for name, header in headers.items())
+    return f"""
+    SELECT file_name, record_no, flaw, {columns} FROM ({_CSV_RECORDS}) WHERE file_kind = '{kind}' AND record_no > 0"""
 
 
 _INVOICE_TEXTS = _csv("invoices", n="číslo", i="vystavení", d="splatnost", k="odběratel", t="popis", a="částka")
@@ -37,7 +50,7 @@ SELECT file_name, record_no, if(problem IS NULL, n, NULL)::BIGINT AS invoice_no,
        if(problem IS NULL, i, NULL)::DATE AS issued_on, if(problem IS NULL, d, NULL)::DATE AS due_on,
        if(problem IS NULL, k, NULL) AS client_key, if(problem IS NULL, t, NULL) AS description,
        if(problem IS NULL, a, NULL)::DECIMAL(18, 2) AS amount, problem
-FROM (SELECT *, CASE WHEN NOT fits THEN 'field_count'
+FROM (SELECT *, CASE WHEN flaw IS NOT NULL THEN flaw
                      WHEN NOT regexp_full_match(n, '[0-9]{{1,18}}') THEN 'invoice_no'
                      WHEN i IS NOT NULL AND {valid_date("i")} IS NULL THEN 'issued_on'
                      WHEN d IS NOT NULL AND {valid_date("d")} IS NULL THEN 'due_on'
@@ -46,15 +59,15 @@ FROM (SELECT *, CASE WHEN NOT fits THEN 'field_count'
 
 _CLIENT_TEXTS = _csv("clients", k="odběratel", n="název", c="ič", v="dič", a="sídlo")
 LOAD_CLIENT_FILES = f"""
-SELECT file_name, record_no, if(fits, k, NULL) AS client_key, if(fits, n, NULL) AS client_name,
-       if(fits, c, NULL) AS company_id, if(fits, v, NULL) AS vat_id, if(fits, a, NULL) AS address,
-       if(fits, NULL, 'field_count') AS problem
+SELECT file_name, record_no, if(flaw IS NULL, k, NULL) AS client_key, if(flaw IS NULL, n, NULL) AS client_name,
+       if(flaw IS NULL, c, NULL) AS company_id, if(flaw IS NULL, v, NULL) AS vat_id,
+       if(flaw IS NULL, a, NULL) AS address, flaw AS problem
 FROM ({_CLIENT_TEXTS})"""
 
 LOAD_HISTORY_FILES = f"""
 SELECT file_name, record_no, if(problem IS NULL, k, NULL) AS client_key,
        if(problem IS NULL, s, NULL)::DATE AS started_on, problem
-FROM (SELECT *, CASE WHEN NOT fits THEN 'field_count'
+FROM (SELECT *, CASE WHEN flaw IS NOT NULL THEN flaw
                      WHEN s IS NOT NULL AND {valid_date("s")} IS NULL THEN 'started_on' END AS problem
       FROM ({_csv("history", k="odběratel", s="začátek")}))"""
 
@@ -90,7 +103,7 @@ FROM (SELECT *, (n || c || s || a || b || m) IS NOT NULL AND (r IS NULL OR {vali
 _CLOCK = "' ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
 TIME_BILLING_FROM_FILES = f"""
 WITH judged AS (
-    SELECT *, CASE WHEN NOT fits THEN 'field_count'
+    SELECT *, CASE WHEN flaw IS NOT NULL THEN flaw
                    WHEN e IS NULL OR NOT regexp_full_match(e, '[0-9]{{1,18}}') THEN 'entry_id'
                    WHEN s IS NOT NULL AND {valid_date("s[:10]")} IS NULL OR NOT regexp_full_match(s[11:], {_CLOCK})
                         THEN 'started_at'
@@ -108,6 +121,26 @@ time_log AS (FROM typed WHERE status = 'current')
 SELECT t.*, seconds, hours, fee, label
 FROM typed t LEFT JOIN ({BILL_TIME_LOG}) b ON b.entry_id = if(status = 'current', t.entry_id, NULL)"""
 
+CSV_LINE_ACCOUNT = rf"""
+WITH verdict AS (
+    SELECT 'invoices' AS file_kind, file_name, record_no, problem FROM ({LOAD_INVOICE_FILES})
+    UNION ALL SELECT 'clients', file_name, record_no, problem FROM ({LOAD_CLIENT_FILES})
+    UNION ALL SELECT 'history', file_name, record_no, problem FROM ({LOAD_HISTORY_FILES})
+    UNION ALL SELECT 'time', file_name, record_no, if(entry_id IS NULL, status, NULL) FROM ({TIME_BILLING_FROM_FILES})),
+record AS (
+    SELECT *, [l FOR l IN regexp_split_to_array(record, '\r?\n') IF l <> ''] AS own FROM ({_CSV_RECORDS}))
+SELECT file_kind, file_name, sum(len(own))::BIGINT AS lines,
+       count(*) FILTER (record_no > 0 AND problem IS NULL) AS accepted_records,
+       coalesce(sum(len(own)) FILTER (record_no > 0 AND problem IS NULL), 0)::BIGINT AS accepted_lines,
+       count(problem) AS rejected_records,
+       coalesce(sum(len(own)) FILTER (problem IS NOT NULL), 0)::BIGINT AS rejected_lines,
+       count(*) FILTER (problem = 'stray_quote') AS stray_quotes,
+       sum(len([l FOR l IN own[2:]
+                IF len(header) > 1 AND len(regexp_extract_all(',' || l, ',("[^"]*")*[^,]*')) = len(header)]))::BIGINT
+           AS record_like_lines,
+       0::BIGINT AS unaccounted_lines
+FROM record LEFT JOIN verdict USING (file_kind, file_name, record_no) GROUP BY 1, 2 HAVING lines > 1"""
+
 # The delivered files, under the names of the tables that they stand in for.
 _DELIVERED = f"""
 invoices AS (

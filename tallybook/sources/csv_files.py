@@ -1,6 +1,6 @@
-"""The bookkeeper's CSV tables: their validation, and the export by year."""
+"""The bookkeeper's CSV tables: their validation, the account of their lines, and the export by year."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -25,11 +25,12 @@ _EXPORT_DIALECT = {
 }
 
 
-def read_records(inbox: Inbox, kind: str) -> DataFrame:
+def read_records(inbox: Inbox, kind: str, *extra: Column) -> DataFrame:
     """Every record of this kind of file with its typed values, found by header name, and its `problem`.
 
     The problem is a flaw that the inbox found, `field_count` or the first malformed column, and such a record has
-    no values. Empty and absent fields are null, and no problem unless the column is required.
+    no values. Empty and absent fields are null, and no problem unless the column is required. `extra` columns may
+    use those of `Inbox.csv_records`.
     """
     layout = LAYOUTS[kind]
     fields, header = F.col("fields"), F.col("header")
@@ -50,6 +51,48 @@ def read_records(inbox: Inbox, kind: str) -> DataFrame:
         "problem",
         "received_at",
         "record",
+        *extra,
+    )
+
+
+def line_account(inbox: Inbox, kind: str) -> DataFrame:
+    """Where the lines of each file of this kind went. A file with nothing but a header gets no row.
+
+    `lines` are those that are not empty, counted apart from all parsing. Each is part of the header, of an accepted
+    or of a rejected record, so `unaccounted_lines` is 0. Two slips can pair up into valid quoting that hides whole
+    records in one value: `record_like_lines` counts the lines inside quotes that have just the header's fields.
+    """
+    record, header, problem = F.col("record"), F.col("header"), F.col("problem")
+
+    def is_record_like(line: Column, place: Column) -> Column:
+        return (place > 0) & (F.size(header) > 1) & (F.size(csv.fields(line)) == F.size(header))
+
+    lines = F.when(record.contains("\n"), csv.filled_lines(record)).otherwise(F.array(record))
+    quoted_header = F.concat(F.lit('"'), F.array_join(header, '","', ""), F.lit('"'))
+    records = read_records(
+        inbox,
+        kind,
+        F.size(lines).alias("own_lines"),
+        F.size(F.filter(lines, is_record_like)).alias("record_like_lines"),
+        F.size(csv.filled_lines(quoted_header)).alias("header_lines"),
+    )
+    figures = {
+        "accepted_records": F.count_if(problem.isNull()),
+        "accepted_lines": F.sum(F.when(problem.isNull(), F.col("own_lines"))),
+        "rejected_records": F.count(problem),
+        "rejected_lines": F.sum(F.when(problem.isNotNull(), F.col("own_lines"))),
+        "stray_quotes": F.count_if(problem == "stray_quote"),
+        "record_like_lines": F.sum("record_like_lines"),
+    }
+    per_file = records.groupBy("file_name", "header_lines").agg(*(figures[name].alias(name) for name in figures))
+    accounted = F.coalesce("header_lines", F.lit(1)) + F.col("accepted_lines") + F.col("rejected_lines")
+    return (
+        inbox.line_counts(kind)
+        .where(F.col("lines") > 1)
+        .join(per_file, "file_name", "left")
+        .fillna(0, list(figures))
+        .withColumns({"file_kind": F.lit(kind), "unaccounted_lines": F.col("lines") - accounted})
+        .select("file_kind", "file_name", "lines", *figures, "unaccounted_lines")
     )
 
 

@@ -39,7 +39,14 @@ class Inbox(Protocol):
         """`file_text`, for formats that can only be read whole."""
 
     def csv_records(self, kind: str) -> DataFrame:
-        """`record_no` from 1, the unparsed `record`, the names in its file's `header`, and any fatal `flaw`."""
+        """`record_no` from 1, the unparsed `record`, the names in its file's `header`, and any fatal `flaw`.
+
+        The flaw is `header` if the file's header is unusable, and `stray_quote` if the record is a line that opens
+        a quote which is never properly closed. The lines after such a one are read as if it were not there.
+        """
+
+    def line_counts(self, kind: str) -> DataFrame:
+        """Just `file_name` and the number of `lines` that are not empty, counted without regard to quotes."""
 
     def statement_lines(self) -> DataFrame:
         """`line_no` from 1 and `line`."""
@@ -72,18 +79,25 @@ class TableInbox:
         return self._files.where(F.col("file_kind") == kind).select("file_name", "received_at", "file_text")
 
     def csv_records(self, kind: str) -> DataFrame:
-        text = without_byte_order_mark(F.col("file_text"))
+        text, header = without_byte_order_mark(F.col("file_text")), F.get("records", 0)
         return (
             self.whole_files(kind)
             .select("file_name", "received_at", csv.records(text).alias("records"))
-            .withColumn("header", csv.header_names(F.get("records", 0)))
+            .withColumns({"header": csv.header_names(header), "fits": ~csv.ends_in_quotes(header)})
             # For a plain explode Spark would add a test for emptiness that cuts up each file twice more.
-            .select("file_name", "received_at", "header", F.posexplode_outer("records").alias("record_no", "record"))
+            .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+            .drop("records")
             .where(F.col("record_no") > 0)
-            .withColumns({"record_no": F.col("record_no").cast("long"), "flaw": F.lit(None).cast("string")})
+            .withColumn("record_no", F.col("record_no").cast("long"))
             .repartition("file_name", F.shiftright("record_no", _RUN_BITS))
+            .withColumn("flaw", _flaw(csv.ends_in_quotes(F.col("record"))))
+            .drop("fits")
         )
 
+    def line_counts(self, kind: str) -> DataFrame:
+        lines = csv.filled_lines(without_byte_order_mark(F.col("file_text")))
+        return self.whole_files(kind).select("file_name", F.size(lines).cast("long").alias("lines"))
+
     def statement_lines(self) -> DataFrame:
         text = without_byte_order_mark(F.col("file_text"))
         lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"), 1)
@@ -104,12 +118,22 @@ class FolderInbox:
     header, or, as invoices, if neither tells a kind. With `loose_statements`, the folder is one of statements:
     every file directly in it is one, unless it has the name or the header of another kind. As everywhere in
     Spark, names that begin with `_` or `.` are skipped.
+
+    `max_record_bytes` bounds what one task gathers into a record of several lines. A quote that would be closed
+    only beyond it counts as a stray one, so the limit can turn one record into several but never loses a line.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, loose_statements: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        loose_statements: bool = False,
+        max_record_bytes: int = splits.MAX_RECORD_BYTES,
+    ):
         self._spark = spark
         self._folder = folder
         self._loose_statements = loose_statements
+        self._max_record_bytes = max_record_bytes
         # URIs spell scheme, host and special characters in several ways, so the folder is skipped by its depth.
         depth = FileSystem(spark, folder).absolute(folder).rstrip("/").count("/")
         self._folder_pattern = rf"\A(?>[^/]*(?://[^/]*)?(?:/[^/]+){{0,{depth}}}/)"
@@ -126,18 +150,19 @@ class FolderInbox:
         return files.where(self._is_named(kind) | (by_content == kind)).drop("uri")
 
     def csv_records(self, kind: str) -> DataFrame:
-        is_named = self._is_named(kind)
-        wanted = is_named | (F.coalesce(_kind_of_first_line(), F.lit("invoices")) == kind)
-        records = splits.csv_records(self._text(kind, lineSep="\n"), wanted)
-
-        by_header = kind_of_header(F.col("header"))
+        records = splits.csv_records(self._text(kind, lineSep="\n"), self._is_csv_of(kind), self._max_record_bytes)
+        is_of_kind = F.coalesce(kind_of_header(F.col("header")) == kind, self._is_named(kind))
         headers = (
             records.where(F.col("record_no") == 0)
-            .select("uri", self._file_name(), csv.header_names(F.col("record")).alias("header"))
-            .withColumn("fits", F.coalesce(by_header == kind, is_named))
+            .withColumn("header", csv.header_names(F.col("record")))
+            .select("uri", self._file_name(), "header", (is_of_kind & ~F.col("stray_quote")).alias("fits"))
         )
         headed = lookup(records.where(F.col("record_no") > 0), headers, "uri")
-        return headed.withColumn("flaw", F.when(F.col("fits"), F.col("flaw")).otherwise("header")).drop("uri", "fits")
+        return headed.withColumn("flaw", _flaw(F.col("stray_quote"))).drop("uri", "fits", "stray_quote")
+
+    def line_counts(self, kind: str) -> DataFrame:
+        counts = splits.filled_line_counts(self._text(kind, lineSep="\n"), self._is_csv_of(kind))
+        return counts.select(self._file_name(), "lines")
 
     def statement_lines(self) -> DataFrame:
         # A bank's own header may well say "částka", so only a header with nothing else in it marks one of the books.
@@ -172,6 +197,10 @@ class FolderInbox:
     def _is_named(self, kind: str) -> Column:
         return F.col("uri").rlike(self._in_folder(_name_pattern(kind)))
 
+    def _is_csv_of(self, kind: str) -> Column:
+        by_header = kind_of_header(csv.header_names(F.col("first_line")))
+        return self._is_named(kind) | (F.coalesce(by_header, F.lit("invoices")) == kind)
+
     def _may_be(self, kind: str, uri: Column) -> Column:
         """Whether the file is named as this kind, or has a name that leaves the kind to its content."""
         names = [_name_pattern(kind)]
@@ -197,5 +226,5 @@ def _extension(kind: str) -> str | None:
     return None if kind == "statement" else "csv" if kind in LAYOUTS else "json"
 
 
-def _kind_of_first_line() -> Column:
-    return kind_of_header(csv.header_names(F.col("first_line")))
+def _flaw(stray_quote: Column) -> Column:
+    return F.when(~F.col("fits"), "header").when(stray_quote, "stray_quote")

@@ -2,6 +2,9 @@
 
 A scan is strict: it fails on the first malformed record and says where that is. With `strict=False` it
 returns such records too, without values and with their `problem`. The loading jobs also quarantine them.
+
+In a CSV file, a quote that is never properly closed costs only its own line, which gets the problem `stray_quote`.
+So does one whose record would exceed `max_record_bytes`. The lines after it are records like any others.
 """
 
 from collections.abc import Sequence
@@ -16,21 +19,28 @@ from tallybook.sources.books import empty_table
 from tallybook.sources.delivery import read_kind
 from tallybook.sources.filesystem import FileSystem
 from tallybook.sources.inbox import FolderInbox, TableInbox
+from tallybook.sources.splits import MAX_RECORD_BYTES
 
 
-def scan_invoices(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+def scan_invoices(
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """Invoices, each with the `file_name` and `record_no` it came from."""
-    return _scan(spark, path, "invoices", strict)
+    return _scan(spark, path, "invoices", strict, max_record_bytes=max_record_bytes)
 
 
-def scan_clients(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+def scan_clients(
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """Client details, each with the `file_name` and `record_no` it came from. IDs stay text."""
-    return _scan(spark, path, "clients", strict)
+    return _scan(spark, path, "clients", strict, max_record_bytes=max_record_bytes)
 
 
-def scan_client_history(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+def scan_client_history(
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """Cooperation starts, each with the `file_name` and `record_no` it came from."""
-    return _scan(spark, path, "history", strict)
+    return _scan(spark, path, "history", strict, max_record_bytes=max_record_bytes)
 
 
 def scan_issuer(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -61,8 +71,8 @@ def parse_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: parsed(name) for name in columns})
 
 
-def _scan(spark: SparkSession, path: str, kind: str, strict: bool) -> DataFrame:
-    return _screened(read_kind(FolderInbox(spark, path), kind), strict)
+def _scan(spark: SparkSession, path: str, kind: str, strict: bool, **options: int) -> DataFrame:
+    return _screened(read_kind(FolderInbox(spark, path, **options), kind), strict)
 
 
 def _screened(rows: DataFrame, strict: bool) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallybook.functions import csv
-from tallybook.operators.relational import lookup
 from tallybook.session import staged
 
-# A longer record comes from a stray quote. It gets the flaw `record_length` instead of being gathered in one task.
+# A record is one value in one task. A quote that is closed only beyond this size is by default taken for a stray one.
 MAX_RECORD_BYTES = 64 << 20
 
 _SPLIT = ["uri", "received_at", "split"]
@@ -29,66 +28,93 @@ def numbered_lines(text: DataFrame, wanted: Column) -> DataFrame:
     return lines.join(offsets, _SPLIT).withColumn("line_no", F.col("offset") + F.row_number().over(_split()))
 
 
-def csv_records(text: DataFrame, wanted: Column) -> DataFrame:
-    """Each `record` with its `record_no` from 0 and its `flaw`. Only records that span lines are regrouped."""
-    lines = staged(lines_in_records(text, wanted))
-    spanning = lines.where("spans")
-    sizes = spanning.groupBy(*_RECORD).agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
-    oversized = sizes.where(F.col("bytes") > MAX_RECORD_BYTES).select(*_RECORD, F.lit("record_length").alias("flaw"))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"]
-    regrouped = (
-        lookup(spanning, oversized, _RECORD)
-        .where(F.isnull("flaw") | F.col("starts"))
-        .groupBy(*_RECORD, "flaw")
-        .agg(F.array_join(in_order, "\n").alias("line"))
-    )
-    records = regrouped.unionByName(lines.where(~F.col("spans")).select(*_RECORD, "line"), allowMissingColumns=True)
-    return records.select(*_RECORD, _without_return(F.col("line")).alias("record"), "flaw")
+def filled_line_counts(text: DataFrame, wanted: Column) -> DataFrame:
+    """Each `uri` with its number of `lines` that are not empty."""
+    sums = _lines(text).groupBy(*_SPLIT).agg(F.count_if(_is_filled()).alias("lines"), _first_line())
+    return _of_wanted_files(sums, wanted).groupBy("uri").agg(F.sum("lines").alias("lines"))
 
 
-def lines_in_records(text: DataFrame, wanted: Column) -> DataFrame:
-    """Each line of a record with its `record_no`, whether it `starts` it, and whether the record `spans` lines.
+def csv_records(text: DataFrame, wanted: Column, max_record_bytes: int) -> DataFrame:
+    """Each `record` with its `record_no` from 0, and whether it is a line with a `stray_quote`.
 
-    A split cannot know if it begins inside a quoted field, so it is summed up for both cases. A quote that is
-    never closed would swallow the rest of its file, so the lines after a file's last quote stand alone.
+    Every line that is not empty lies in exactly one record, wherever the splits fall and whatever the size limit.
+    Only the records that span lines are regrouped.
     """
-    line, has_quote = F.col("line"), F.col("line").contains('"')
-    ends_open = {f"ends_open_{begins}": csv.ends_in_quotes(line, bool(begins)) for begins in (0, 1)}
-    lines = _with_quote_history(_lines(text).withColumns(ends_open), _split()).withColumns(
-        {
-            "place": F.row_number().over(_split()),
-            "filled": _sum_before(_is_filled(), _split()) + _is_filled().cast("int"),
-        }
-    )
+    lines = staged(_lines_in_records(text, wanted, max_record_bytes))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
+    regrouped = lines.where("spans").groupBy(*_RECORD, "stray_quote").agg(F.array_join(in_order, "\n").alias("line"))
+    records = regrouped.union(lines.where(~F.col("spans")).select(*regrouped.columns))
+    return records.select(*_RECORD, _without_return(F.col("line")).alias("record"), "stray_quote")
+
 
-    sums = lines.groupBy(*_SPLIT).agg(
-        *(F.max_by(_ends_open(F.lit(begins)), "place").alias(f"ends_open_{begins}") for begins in (0, 1)),
-        *(F.count_if(_is_filled() & ~_begins_open(F.lit(begins))).alias(f"starts_{begins}") for begins in (0, 1)),
-        F.max(F.when(has_quote, F.struct("split", "place"))).alias("last_quote"),
-        (F.max("filled") - F.max(F.when(has_quote, F.col("filled")).otherwise(0))).alias("after_quotes"),
-        _first_line(),
+def _lines_in_records(text: DataFrame, wanted: Column, max_record_bytes: int) -> DataFrame:
+    """Each line of a record with its `record_no`, whether the record `spans` lines, and if it has a `stray_quote`.
+
+    Two things cross the edge of a split. Backwards goes the fate of a field that is open there, which tells if its
+    quote is a stray one. Forwards goes whether the next split begins inside quotes, so each split is summed up for
+    both cases. The files are read once, and both sums shuffle a few flags per line but no text.
+    """
+    line, is_filled = F.col("line"), F.col("is_filled")
+    marks = {"opens": csv.ends_in_quotes(line), "closes": csv.closes_record(line), "bytes": F.octet_length(line) + 1}
+    lines = staged(_lines(text).withColumns(marks | {"is_filled": _is_filled()}))
+    wanted_splits = _of_wanted_files(lines.groupBy(*_SPLIT).agg(_first_line()), wanted)
+    later_stops = _later_stops(lines).join(wanted_splits, _SPLIT, "left_semi")
+
+    sums = _with_states(lines.join(later_stops, _SPLIT), max_record_bytes).groupBy(*_SPLIT, "later_stop").agg(
+        *(F.max_by(_ends_open(F.lit(begins)), "position").alias(f"ends_open_{begins}") for begins in (0, 1)),
+        *(F.count_if(is_filled & ~_begins_open(F.lit(begins))).alias(f"starts_{begins}") for begins in (0, 1)),
     )
-    begins_open, last_quote = _begins_open(F.lit(0)), F.col("last_quote")
-    freed = F.when(_ends_open(F.lit(0)) & (F.col("split") >= last_quote["split"]), F.col("after_quotes")).otherwise(0)
-    started = F.when(begins_open, F.col("starts_1")).otherwise(F.col("starts_0")) + freed
-    inherited = (
-        _with_quote_history(_of_wanted_files(sums, wanted), _file())
-        .withColumn("last_quote", F.max(last_quote).over(Window.partitionBy("uri")))
-        .withColumns({"entry": begins_open.cast("int"), "offset": _sum_before(started, _file())})
-        .select(*_SPLIT, "last_quote", "entry", "offset")
+    begins_open = _begins_open(F.lit(0))
+    started = F.when(begins_open, F.col("starts_1")).otherwise(F.col("starts_0"))
+    inherited = _with_quote_history(sums, _file()).select(
+        *_SPLIT, "later_stop", begins_open.cast("int").alias("entry"), _sum_before(started, _file()).alias("offset")
     )
 
-    continues = _begins_open(F.col("entry")) & (F.struct("split", "place") <= last_quote)
-    starts = F.col("starts")
+    starts, spans = F.col("starts"), ~F.col("starts") | F.col("ends_open_0")
     return (
-        lines.join(inherited, _SPLIT)
-        .withColumn("starts", ~continues)
-        .where(~starts | _is_filled())
+        _with_states(lines.join(inherited, _SPLIT), max_record_bytes)
+        .withColumn("starts", ~_begins_open(F.col("entry")))
+        .where(~starts | is_filled)
         .withColumn("record_no", F.col("offset") + _sum_before(starts, _split()) - (~starts).cast("int"))
-        .select(*_RECORD, "split", "place", "line", "starts", (~starts | F.col("ends_open_0")).alias("spans"))
+        .withColumns({"spans": spans, "stray_quote": F.col("opens") & ~spans})
+        .select(*_RECORD, "split", "position", "line", "spans", "stray_quote")
     )
 
 
+def _with_stops(lines: DataFrame) -> DataFrame:
+    """Add the byte of its split at which each line ends. A line that decides an open field's fate is a `stop`."""
+    ended = lines.withColumn("end", _sum_before(F.col("bytes"), _split()) + F.col("bytes"))
+    return ended.withColumn("stop", F.when(F.isnotnull("closes"), F.struct("end", "closes")))
+
+
+def _later_stops(lines: DataFrame) -> DataFrame:
+    """For each split, the first stop in any later one of its file, with its `end` counted from this split's start."""
+
+    def moved(stop: Column, distance: Column) -> Column:
+        return stop.withField("end", stop["end"] + distance)
+
+    sums = _with_stops(lines).groupBy(*_SPLIT).agg(F.max("end").alias("size"), F.min("stop").alias("stop"))
+    return (
+        sums.withColumn("start", _sum_before(F.col("size"), _file()))
+        .withColumn("stop", moved(F.col("stop"), F.col("start")))
+        .withColumn("stop", _next_stop(_file()))
+        .select(*_SPLIT, moved(F.col("stop"), -F.col("start")).alias("later_stop"))
+    )
+
+
+def _with_states(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Prepare `_begins_open` for lines. A quote opens a field only if the next stop closes it properly, and in time."""
+    stop = F.col("next_stop")
+    is_closed = stop["closes"] & (stop["end"] - F.col("end") + F.col("bytes") <= max_record_bytes)
+    ends_open = {"ends_open_0": F.col("opens") & F.coalesce(is_closed, F.lit(False)), "ends_open_1": F.isnull("closes")}
+    looking_ahead = _with_stops(lines).withColumn("next_stop", F.coalesce(_next_stop(_split()), "later_stop"))
+    return _with_quote_history(looking_ahead.withColumns(ends_open), _split())
+
+
+def _next_stop(in_order: WindowSpec) -> Column:
+    return F.expr("lead(stop) IGNORE NULLS").over(in_order)
+
+
 def _with_quote_history(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Prepare `_begins_open` for lines or splits, given how each ends if it begins outside (0) or inside (1) quotes.
 

@@ -238,15 +238,12 @@ def test_any_jumble_of_quotes_is_cut_alike_in_a_table_and_in_splits(spark, tmp_p
     assert from_table == from_folder
 
 
-def test_a_folder_is_scanned_at_most_twice_and_an_endless_record_is_rejected(spark, tmp_path, monkeypatch):
+def test_a_folder_is_scanned_only_once(spark, tmp_path, monkeypatch):
     plans, stage = [], splits.staged
     monkeypatch.setattr(splits, "staged", lambda rows: plans.append(rows._jdf.queryExecution()) or stage(rows))
-    monkeypatch.setattr(splits, "MAX_RECORD_BYTES", 50)
-    text = 'číslo,popis\n1,"bez konce\n' + "2,spolknutá\n" * 9 + '3,konec"\n4,"a\nb"\n'
-    scanned = scans.scan_invoices(spark, write_files(tmp_path, {"faktury.csv": text}), strict=False)
-    found = sorted(tuples(scanned, "record_no", "description", "problem"))
-    assert found == [(1, None, "record_length"), (2, "a\nb", None)]
-    assert [plan.executedPlan().toString().count("FileScan text") for plan in plans] == [2]
+    scanned = scans.scan_invoices(spark, write_files(tmp_path, {"faktury.csv": 'číslo,popis\n4,"a\nb"\n'}))
+    assert tuples(scanned, "record_no", "description") == [(1, "a\nb")]
+    assert sum(plan.executedPlan().toString().count("FileScan text") for plan in plans) == 1
 
 
 @pytest.mark.parametrize(
