@@ -47,10 +47,9 @@ def join_history(clients: DataFrame, history: DataFrame) -> DataFrame:
 def assemble_ledger(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> DataFrame:
     """The full outer join of all three.
 
-    The client tables meet first and are staged, which tells Spark their true size. So the invoices move once,
-    or not at all if that is small enough to broadcast.
+    The client tables meet first. So the invoices move once, or not at all if those are small enough to broadcast.
     """
-    return join_clients(invoices, staged(join_history(clients, history))).select(*LEDGER_COLUMNS)
+    return join_clients(invoices, join_history(clients, history)).select(*LEDGER_COLUMNS)
 
 
 def per_register_row(invoices: DataFrame, clients: DataFrame) -> DataFrame:
@@ -80,8 +79,9 @@ def multiplying_keys(clients: DataFrame, history: DataFrame) -> DataFrame:
 def repeated_in_ledger(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> DataFrame:
     """The numbers that the ledger holds more than once, with their `ledger_rows`, from counts alone."""
     copies = F.coalesce(F.col("register_rows") * F.col("history_rows"), F.lit(1))
+    rows = having_number(invoices).select("invoice_no", "client_key")
     return (
-        lookup(having_number(invoices), multiplying_keys(clients, history), "client_key")
+        lookup(rows, multiplying_keys(clients, history), "client_key")
         .groupBy("invoice_no")
         .agg(F.sum(copies).alias("ledger_rows"))
         .where(F.col("ledger_rows") > 1)
@@ -101,14 +101,16 @@ def invoice_ledger_rows(invoices: DataFrame, clients: DataFrame, history: DataFr
     return fan_out(per_register_row(invoices, clients), history, "client_key", "row_id").select(*LEDGER_COLUMNS)
 
 
-def duplicate_invoice_numbers(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> DataFrame:
-    """Every ledger row whose number occurs again, because it was entered again or its client key repeats.
-
-    Only the invoices for which one of the two holds are joined with the register. The history gives just a count.
-    """
+def duplicated_invoices(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> DataFrame:
+    """The invoices whose number was entered again or whose client key repeats, staged with their `history_rows`."""
     rows = flag_matches(having_number(invoices), repeated_numbers(invoices), "invoice_no", "entered_again")
     rows = lookup(rows, multiplying_keys(clients, history), "client_key").where("entered_again OR history_rows > 0")
-    named = fan_out(rows, clients, "client_key", "row_id", like=invoices)
+    return staged(rows.select("row_id", "invoice_no", "issued_on", "client_key", "amount", "history_rows"))
+
+
+def duplicate_invoice_numbers(duplicated: DataFrame, clients: DataFrame) -> DataFrame:
+    """Every ledger row of the `duplicated_invoices`. Only they meet the register; the history gives just a count."""
+    named = per_register_row(duplicated, clients)
     runs = in_runs(named, "history_rows").repartition("row_id", "client_row", "run")
     return unrolled(runs, "history_rows").select("invoice_no", "issued_on", "client_name", "amount")
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.session import parallelism
+from tallybook.session import parallelism, staged
 
 # A key's product in a join is cut into cells of at least this many rows, and at most this many per task.
 CELL_ROWS = 256
@@ -34,14 +34,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def fan_out(rows: DataFrame, table: DataFrame, key: str, row_id: str, like: DataFrame | None = None) -> DataFrame:
+def fan_out(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
     """A `lookup` in a table whose keys repeat, so that a row comes back once per match.
 
     A repeated key makes a large result out of few bytes, which Spark does not recognise as skew. So both sides
     are counted first, and each large product is cut into a grid: either side is salted along its own axis and
-    repeated along the other. `like` is a cheaper superset of `rows` to count in their place.
+    repeated along the other.
     """
-    row_parts, table_parts = _grids(rows if like is None else like, table, key)
+    sides = rows.select(key, F.lit(True).alias("is_row")).union(table.select(key, F.lit(False)))
+    counts = F.count_if("is_row").alias("row_count"), F.count_if(~F.col("is_row")).alias("copies")
+    return _lookup_in_grids(rows, table, key, row_id, sides.groupBy(key).agg(*counts))
+
+
+def _lookup_in_grids(rows: DataFrame, table: DataFrame, key: str, row_id: str, sizes: DataFrame) -> DataFrame:
+    """`sizes` has each key's `row_count` in `rows` and its `copies` in `table`."""
+    row_parts, table_parts = _grids(sizes)
     if not row_parts:
         return lookup(rows, table, key)
 
@@ -65,21 +72,14 @@ def _cut_along(
     return salted, other.withColumn(axis, F.explode(F.sequence(F.lit(0), parts - 1)))
 
 
-def _grids(rows: DataFrame, table: DataFrame, key: str) -> tuple[dict[object, int], dict[object, int]]:
+def _grids(sizes: DataFrame) -> tuple[dict[object, int], dict[object, int]]:
     """Into how many parts, a power of two, the rows and the table's rows of each large key are cut.
 
     Only as many keys as there are cells can each have over a cell's share of the result, so no more are fetched.
     """
-    most_cells = min(CELLS_PER_TASK * parallelism(rows.sparkSession), MAX_CELLS)
-    sides = rows.select(key, F.lit(True).alias("is_row")).union(table.select(key, F.lit(False)))
+    most_cells = min(CELLS_PER_TASK * parallelism(sizes.sparkSession), MAX_CELLS)
     product = F.col("row_count").cast("double") * F.col("copies")
-    largest = (
-        sides.groupBy(key)
-        .agg(F.count_if("is_row").alias("row_count"), F.count_if(~F.col("is_row")).alias("copies"))
-        .where((F.col("copies") > 1) & (product >= 2 * CELL_ROWS))
-        .orderBy(product.desc())
-        .limit(most_cells)
-    )
+    largest = sizes.where((F.col("copies") > 1) & (product >= 2 * CELL_ROWS)).orderBy(product.desc()).limit(most_cells)
     row_parts, table_parts = {}, {}
     for value, row_count, copies in largest.collect():
         halvings = int(math.log2(min(row_count * copies / CELL_ROWS, most_cells)))
@@ -117,10 +117,15 @@ def full_outer(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> Data
     """Full outer join in which a null key matches a null key.
 
     Spark can neither broadcast nor split a full outer join, so this is a `fan_out` plus the rows of `table`
-    that nothing refers to.
+    that nothing refers to. One count of `rows` per key, staged with the table, serves both: it sizes the grids, and
+    it is missing for the rows without a partner. Staging also tells Spark whether the table is small.
     """
-    unreferenced = lookup(table, rows.select(key).distinct(), key, "left_anti")
-    return fan_out(rows, table, key, row_id).unionByName(unreferenced, allowMissingColumns=True)
+    row_count = F.col("_row_count")
+    counted = staged(lookup(table, rows.groupBy(key).agg(F.count("*").alias("_row_count")), key))
+    referenced, unreferenced = counted.where(row_count.isNotNull()), counted.where(row_count.isNull())
+    sizes = referenced.groupBy(key).agg(F.max(row_count).alias("row_count"), F.count("*").alias("copies"))
+    joined = _lookup_in_grids(rows, referenced.drop("_row_count"), key, row_id, sizes)
+    return joined.unionByName(unreferenced.drop("_row_count"), allowMissingColumns=True)
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:

@@ -28,7 +28,8 @@ def _ledger(books: Books, _: date) -> DataFrame:
 
 
 def _duplicates(books: Books, _: date) -> DataFrame:
-    return ledger.duplicate_invoice_numbers(books.invoices, books.clients, books.history)
+    duplicated = ledger.duplicated_invoices(books.invoices, books.clients, books.history)
+    return ledger.duplicate_invoice_numbers(duplicated, books.clients)
 
 
 def _summary(books: Books, as_of: date) -> DataFrame:

@@ -24,8 +24,9 @@ def build_ledger(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def duplicate_invoice_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the ledger rows whose invoice number occurs more than once, and warn if there are any."""
     books = Books(spark, input_dir)
-    with meanwhile(spark, ledger.warn_of_repeated_numbers, books.invoices, books.clients, books.history):
-        return ledger.duplicate_invoice_numbers(books.invoices, books.clients, books.history)
+    duplicated = ledger.duplicated_invoices(books.invoices, books.clients, books.history)
+    with meanwhile(spark, ledger.warn_of_repeated_numbers, duplicated, books.clients, books.history):
+        return ledger.duplicate_invoice_numbers(duplicated, books.clients)
 
 
 def renumber_clashing_invoices(

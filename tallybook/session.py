@@ -106,9 +106,9 @@ def concurrently(spark: SparkSession, step: Callable[[str], DataFrame], names: I
 
 
 @contextmanager
-def meanwhile(spark: SparkSession, step: Callable[..., object], *arguments: object) -> Iterator[None]:
-    """Run `step` beside a `with` block, which ends only when both have."""
+def meanwhile(spark: SparkSession, step: Callable[..., object], *arguments: object) -> Iterator[Callable[[], object]]:
+    """Run `step` beside a `with` block, which ends only when both have. The block gets a function that waits for it."""
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(inheritable_thread_target(spark)(step), *arguments)
-        yield
+        yield running.result
         running.result()
