@@ -8,6 +8,7 @@ from tallybook.functions.text import first_match
 from tallybook.schemas import AMOUNT
 
 SIGNED_AMOUNT = "[+-][0-9]{1,12},[0-9]{2}"
+BANK_CODE = "[A-Z]{8}"
 PAYMENT_REF = "VS:([0-9]+)"
 # The look-behind keeps the search linear in long runs of digits; it does not change what is found.
 ACCOUNT = "(?<![0-9])[0-9]++/[0-9]{4}"
@@ -23,6 +24,11 @@ def signed_amount(line: Column | str) -> Column:
     return F.replace(first_match(line, SIGNED_AMOUNT), F.lit(","), F.lit(".")).try_cast(AMOUNT)
 
 
+def bank_code(line: Column | str) -> Column:
+    """The line's first eight capitals in a row, by which the bank tells its movements apart, or null."""
+    return first_match(line, BANK_CODE)
+
+
 def payment_ref(line: Column | str) -> Column:
     """The digits of the line's first variable symbol, leading zeros kept, or null."""
     return first_match(line, PAYMENT_REF, 1)

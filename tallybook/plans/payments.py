@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook import defaults
-from tallybook.operators import offsets, payments
+from tallybook.operators import coverage, offsets, payments, receivables
 from tallybook.session import cached
 from tallybook.sources.books import Books
 from tallybook.sources.tables import Outputs
@@ -22,6 +22,18 @@ def statement_transactions(spark: SparkSession, input_dir: str, output_dir: str
         return outputs.table("transactions").replace(lines.where(dated).drop("line"))
 
 
+def double_counted_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find movements that count more than once because overlapping statements show them in different layouts."""
+    return coverage.double_counted_transactions(Books(spark, input_dir).statement_lines)
+
+
+def statement_coverage(spark: SparkSession, input_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
+    """Find the periods that no statement covers, and how many seemingly unpaid invoices fell due in them."""
+    books = Books(spark, input_dir)
+    unpaid = receivables.unpaid_rows(books.invoices, books.paid, books.statement_lines, as_of)
+    return coverage.statement_coverage(books.invoices, unpaid, books.statement_lines, as_of)
+
+
 def invoice_settlement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell open, partly paid, settled and overpaid invoices apart."""
     return payments.invoice_settlement(*_invoices_and_credits(spark, input_dir))

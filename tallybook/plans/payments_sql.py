@@ -1,6 +1,6 @@
 """What the payment jobs return, in DuckDB SQL."""
 
-from tallybook.plans.shared_sql import AS_OF, CREDIT, INVOICE, MENTION, PARSED_LINE
+from tallybook.plans.shared_sql import AS_OF, CREDIT, INVOICE, MENTION, PARSED_LINE, UNPAID
 
 STATEMENT_TRANSACTIONS = f"""
 WITH {PARSED_LINE}
@@ -10,6 +10,32 @@ SELECT file_name, line_no, booked_on, amount, payment_ref,
 FROM statement_lines JOIN parsed_line USING (line) WHERE booked_on IS NOT NULL AND amount IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY line ORDER BY received_at, file_name, line_no) = 1"""
 
+DOUBLE_COUNTED_TRANSACTIONS = f"""
+WITH coded AS (
+    SELECT *, nullif(regexp_extract(line, '[A-Z]{{8}}'), '') AS bank_code
+    FROM ({STATEMENT_TRANSACTIONS}) JOIN statement_lines USING (file_name, line_no))
+SELECT bank_code, booked_on, amount, count(*) OVER movement AS text_count,
+       (amount * (text_count - 1))::DECIMAL(28, 2) AS excess, file_name, line_no, payment_ref
+FROM coded WHERE bank_code IS NOT NULL WINDOW movement AS (PARTITION BY bank_code, booked_on, amount)
+QUALIFY text_count > 1
+    AND row_number() OVER (movement ORDER BY length(payment_ref) DESC NULLS LAST, file_name, line_no) = 1"""
+
+STATEMENT_COVERAGE = f"""
+WITH {PARSED_LINE}, {UNPAID}, period AS (
+    SELECT min(booked_on) AS opens, max(booked_on) AS closes FROM statement_lines JOIN parsed_line USING (line)
+    WHERE booked_on IS NOT NULL AND amount IS NOT NULL GROUP BY file_name),
+calendar AS (
+    SELECT d, EXISTS (FROM period WHERE d BETWEEN opens AND closes) AS covered,
+           d - (row_number() OVER (PARTITION BY EXISTS (FROM period WHERE d BETWEEN opens AND closes) ORDER BY d))::INT
+               AS island
+    FROM (SELECT unnest(generate_series(min(issued_on), {AS_OF} - 1, INTERVAL 1 DAY))::DATE AS d FROM invoices)),
+run AS (SELECT min(d) AS first_day, max(d) AS last_day, covered FROM calendar GROUP BY covered, island)
+SELECT *, (SELECT count(*) FROM period WHERE opens <= last_day AND closes >= first_day) AS file_count,
+       (SELECT count(*) FROM unpaid WHERE due_on BETWEEN first_day AND last_day) AS unpaid_rows,
+       (SELECT coalesce(sum(amount), 0) FROM unpaid WHERE due_on BETWEEN first_day AND last_day)::DECIMAL(28, 2)
+           AS unpaid_amount
+FROM run"""
+
 INVOICE_SETTLEMENT = f"""
 WITH {INVOICE}, {CREDIT}, running AS (
     SELECT *, sum(amount) OVER (PARTITION BY invoice_no ORDER BY booked_on) AS so_far FROM credit),
