@@ -9,6 +9,7 @@ from typing import NamedTuple
 import pytest
 
 from tallybook.cli import JOBS
+from tests.awkward_books import ISSUER
 from tests.support import records, tuples, write_books
 
 
@@ -30,6 +31,10 @@ def register(*keys: str | None) -> dict[str, list[dict]]:
     return {"client_register": [{"client_key": key, "client_name": f"Name {at % 2}"} for at, key in enumerate(keys)]}
 
 
+def history(*rows: tuple) -> dict[str, list[dict]]:
+    return {"client_history": records("client_key started_on", *rows)}
+
+
 def statement(*lines: str) -> dict[str, list[dict]]:
     return {"statement_lines": [{"line": line} for line in lines]}
 
@@ -54,7 +59,192 @@ PAYMENTS = invoices(
     "2024-02-30;+70,00;VS:703",
 )
 
+# Descriptions with how they are printed. The first has 60 characters and the second 61.
+WRAPPED = {
+    f"{'a' * 29}: {'b' * 29}": f"{'a' * 29}: {'b' * 29}",
+    f"{'a' * 29}: {'b' * 30}": f"{'a' * 29}:\n{'b' * 30}",
+    f"{'ž' * 30} {'😀' * 29}": f"{'ž' * 30} {'😀' * 29}",
+    f"{'ž' * 30} {'😀' * 30}": f"{'ž' * 30}\n{'😀' * 30}",
+    f" Web : {'b' * 50}: od 9:00 ": f"Web:\n{'b' * 50}: od 9:00",
+    f"jedna dvě tři čtyři {'p' * 50}": f"jedna dvě\ntři čtyři {'p' * 50}",
+    f"dvě  mezery {'x' * 50}": f"dvě \nmezery {'x' * 50}",
+    "x" * 61: "\n" + "x" * 61,
+    " sazba /// tisk///": "sazba\ntisk\n",
+    f"{'a' * 60}: b /// c": f"{'a' * 60}: b\nc",
+    None: "",
+}
+ISSUED_IN_CROWNS = {"issuer_profile": [ISSUER | {"account": "19-2/0800", "currency": "Kč"}]}
+BILLED = invoices(
+    "client_key issued_on amount",
+    ("a", "2023-12-31", "10.50"),
+    ("a", "2024-02-01", 20),
+    ("a", "2024-03-31", "29.50"),
+    ("b", "2024-03-01", 20),
+    ("b", "2024-03-02", None),
+    ("c", None, None),
+    (None, "2024-03-01", 20),
+)
+
 CASES = {
+    "wrap_descriptions": Case(
+        invoices("invoice_no description", *enumerate(WRAPPED)), list(enumerate(WRAPPED.values()))
+    ),
+    "payment_requests": Case(
+        invoices(
+            "invoice_no client_key amount",
+            *[(1, None, 5), (1, "b", 10), (1, "a", 20), (1, "a", 30), (2, "a", None), (2, "a", 40), (None, "a", 50)],
+        )
+        | ISSUED_IN_CROWNS,
+        [(1, "19-2/0800", 20), (2, "19-2/0800", None)],
+    ),
+    "join_history": Case(
+        register("a", "a", None, "only registered")
+        | history(("a", "2020-01-01"), ("a", None), (None, "2021-01-01"), ("A", "2022-01-01")),
+        [
+            *((client_row, "a", 1, "2020-01-01") for client_row in (1, 2)),
+            *((client_row, "a", 2, None) for client_row in (1, 2)),
+            (3, None, 3, "2021-01-01"),
+            (4, "only registered", None, None),
+            (None, "A", 4, "2022-01-01"),
+        ],
+        "client_row client_key history_row started_on",
+    ),
+    "flag_history": Case(
+        invoices("client_key", ("a",), (None,), ("undated",), ("A",), ("",))
+        | history(("a", "2020-01-01"), ("a", "2021-01-01"), (None, "2020-01-01"), ("undated", None)),
+        [(1, True), (2, True), (3, True), (4, False), (5, False)],
+        "row_id has_history",
+    ),
+    "invoice_by_number": Case(
+        invoices("invoice_no client_key", (7, "a"), (8, "a"), (7, "unknown"))
+        | register("a", "b", "a")
+        | history(("a", None), ("a", None), ("b", None)),
+        [(1, 1, 1), (1, 1, 2), (1, 3, 1), (1, 3, 2), (3, None, None)],
+        "row_id client_row history_row",
+        {"invoice_no": 7},
+    ),
+    "client_size_ranking": Case(
+        BILLED,
+        [("a", 3, 60, 1, 0.6, 0.6), ("b", 2, 20, 2, 0.2, 0.8), (None, 1, 20, 3, 0.2, 1), ("c", 1, 0, 4, 0, 1)],
+    ),
+    "client_monthly_revenue": Case(
+        BILLED,
+        [
+            ("a", "2023-12-31", 10.5, 10, 10),
+            ("a", "2024-01-31", 0, 10, 5),
+            ("a", "2024-02-29", 20, 30, 10),
+            ("a", "2024-03-31", 29.5, 49, 16),
+            ("b", "2024-03-31", 20, 20, 20),
+        ],
+    ),
+    "top_clients_per_quarter": Case(
+        invoices(
+            "client_key issued_on amount",
+            *((key, "2024-01-01", 5) for key in "kjihgfedcba"),
+            *[("k", "2024-03-31", 1), ("a", "2024-10-01", None), (None, "2024-01-01", 99), ("j", None, 99)],
+        )
+        | register("k", "k"),
+        [
+            ("2024-03-31", 1, "k", "Name 0", 6),
+            *(("2024-03-31", rank, key, None, 5) for rank, key in enumerate("abcdefghi", 2)),
+            ("2024-12-31", 1, "a", None, 0),
+        ],
+    ),
+    "cohort_revenue": Case(
+        BILLED
+        | history(("a", "2024-01-01"), ("a", "2010-01-01"), ("b", "2024-12-31"), ("d", "2024-05-05"), ("c", None)),
+        [(2024, -1, 3, 1, 10.5), (2024, 0, 3, 2, 69.5)],
+    ),
+    "client_entity_groups": Case(
+        BILLED
+        | {
+            "client_register": records(
+                "client_key company_id vat_id",
+                *[("c", "01", None), ("b", "01", ""), ("b", None, "CZ1"), ("a", "", "CZ1")],
+                *[("d", "1", ""), ("e", "CZ1", "CZ2"), (None, "01", "CZ2")],
+            )
+        },
+        [("a", "a", 3, 80), ("b", "a", 3, 80), ("c", "a", 3, 80), ("d", "d", 1, 0), ("e", "e", 1, 0)],
+    ),
+    "multi_item_invoices": Case(
+        invoices(
+            "row_id invoice_no client_key due_on description amount",
+            *[(9, 1, None, "2024-02-01", "tisk", "2.5"), (3, 1, None, "2024-03-01", "sazba", 10)],
+            *[(5, 1, None, None, None, None), (6, 1, "b", None, "vazba", None), (7, None, None, None, "nic", 1)],
+        )
+        | ISSUED_IN_CROWNS,
+        [
+            (1, None, None, "2024-02-01", 3, 12.5, "sazba ---> 10.00 Kč\n --->  Kč\ntisk ---> 2.50 Kč"),
+            (1, "b", None, None, 1, 0, "vazba --->  Kč"),
+        ],
+    ),
+    "revenue_report_from_files": Case(
+        {
+            "inbox_files": records(
+                "file_name file_kind file_text",
+                ("1", "invoices", "vystavení,odběratel,částka\n2024-01-31,a,10\n2024-04-31,a,99\n,a,99\n"),
+                ("2", "invoices", "částka,vystavení\n2.50,2024-03-01\n,2024-03-02\n"),
+                ("3", "clients", "odběratel\na\na\n"),
+            )
+        },
+        [("2024-01-31", 2, 20), ("2024-02-29", 0, 0), ("2024-03-31", 2, 2.5)],
+    ),
+    "late_entry_restatements": Case(
+        invoices(
+            "issued_on recorded_at amount",
+            *[("2024-01-15", "2023-12-01", 1), ("2024-01-15", "2024-01-31 23:59:59", 2)],
+            *[("2024-01-31", "2024-02-01", 4), ("2024-01-01", "2024-02-29 23:59:59", None)],
+            *[("2024-01-15", "2024-05-05", -8), ("2024-02-15", "2024-02-16", 16), (None, "2024-05-05", 32)],
+        ),
+        [("2024-01-31", "2024-02-29", 2, 4, 7), ("2024-01-31", "2024-05-31", 1, -8, -1)],
+    ),
+    "logged_versus_invoiced": Case(
+        BILLED
+        | {
+            "time_log": records(
+                "entry_id client_key started_at duration hourly_rate",
+                *[(1, "a", "2024-01-01", "1:00:00", 100)] * 2,
+                *[(2, "a", "2024-12-31 23:00:00", "1:30", 100), (3, "a", "2023-01-01", "n/a", 100)],
+                *[(4, "d", "2022-01-01", "0:30:00", 15), (5, None, "2024-01-01", "1:00:00", 100)],
+            )
+        },
+        [("a", 2023, 0, 0, 10.5, -10.5), ("a", 2024, 3690, 102, 49.5, 52.5), ("b", 2024, 0, 0, 20, -20)]
+        + [("d", 2022, 1800, 7, 0, 7)],
+    ),
+    "double_counted_transactions": Case(
+        statement(
+            *["2024-01-05;ABCDEFGH;+10,00;VS:7"] * 2,
+            *["<td>2024-01-05</td> ABCDEFGHI +10,00 VS:007", "2024-01-05 ABCDEFGH +10,00"],
+            *["2024-01-05;ZZZZZZZZ;+10,00;VS:7", "2024-01-06;ABCDEFGH;+10,00"],
+            *["2024-01-07 POPLATEK -2,50", "2024-01-07;POPLATEK;-2,50"],
+            *["2024-01-08 abcdefgh +1,00", "2024-01-08;abcdefgh;+1,00"],
+        ),
+        [("ABCDEFGH", "2024-01-05", 10, 3, 20, 3, "007"), ("POPLATEK", "2024-01-07", -2.5, 2, -2.5, 7, None)],
+        "bank_code booked_on amount text_count excess line_no payment_ref",
+    ),
+    "statement_coverage": Case(
+        invoices(
+            "invoice_no issued_on due_on amount",
+            *[(771, "2024-01-10", "2024-01-09", 1), (772, None, "2024-02-10", 2), (773, None, "2024-02-11", 4)],
+            *[(773, None, "2024-02-29", None), (774, None, "2024-02-20", 8), (775, None, "2024-02-20", 16)],
+        )
+        | paid(774)
+        | {
+            "statement_lines": records(
+                "file_name line",
+                *[("old", "2024-01-09 +1,00"), ("a", "2024-01-31 -1,00"), ("a", "2023-12-01 +1,00")],
+                *[("b", "2024-02-01 +1,00"), ("b", "2024-02-10 +1,00"), ("b", "2024-02-20 VS:775")],
+                *[("c", "2024-03-01 +1,00"), ("copy of c", "2024-03-01 +1,00"), ("ahead", "2024-06-15 +1,00")],
+            )
+        },
+        [
+            ("2024-01-10", "2024-02-10", True, 2, 1, 2),
+            ("2024-02-11", "2024-02-29", False, 0, 2, 4),
+            ("2024-03-01", "2024-03-01", True, 2, 0, 0),
+            ("2024-03-02", "2024-06-14", False, 0, 0, 0),
+        ],
+        ordered=True,
+    ),
     "ledger_quality_report": Case(
         invoices(
             "invoice_no issued_on due_on client_key description amount",
