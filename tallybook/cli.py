@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from tallybook import plans
 from tallybook.session import build_session
+from tallybook.sources.books import Books
 from tallybook.sources.tables import Table
 
 
@@ -36,6 +37,9 @@ JOBS = _find_jobs()
 # No default for these could suit a user's own books, or be found again afterwards.
 ASKED_FOR = ("output_dir", "as_of", "cutoff", "invoice_no", "first_number")
 
+# Jobs that issue documents warn of repeated numbers themselves. Before these reports, the command line does.
+_REPORT_MODULES = ("revenue", "clients", "receivables", "payments", "estimates", "predictions")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -47,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallybook").setLevel(logging.INFO)
 
     spark = build_session(master)
+    if JOBS[job].__module__.rpartition(".")[2] in _REPORT_MODULES:
+        Books(spark, options["input_dir"]).warn_of_repeated_numbers()
     result = JOBS[job](spark, **{name: value for name, value in options.items() if value is not None})
     if save:
         Table(spark, save).replace(result)

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.money import or_zero, total
 from tallybook.operators import ledger
+from tallybook.operators.merges import MERGED
 from tallybook.operators.ordered import numbered, running_totals
 from tallybook.operators.relational import lookup, where_present
 from tallybook.schemas import CLIENT_DETAILS, INVOICE_FIELDS
 from tallybook.session import staged
 
+# The `origin` of a hand-kept row that a repair gave its number.
+RENUMBERED = "renumbered"
+
 _COMPARED = (*INVOICE_FIELDS[1:], *CLIENT_DETAILS, "started_on")
 
 
@@ -74,9 +78,10 @@ def new_numbers(invoices: DataFrame, paid: DataFrame, first_number: int) -> Data
 
 
 def renumbered(invoices: DataFrame, changes: DataFrame) -> DataFrame:
-    """The whole book with the `new_numbers` in place."""
+    """The whole book with the `new_numbers` in place. A delivered row keeps its `origin`, as it has no other source."""
     changed = invoices.join(changes.select("row_id", "new_no"), "row_id", "left")
-    return changed.withColumn("invoice_no", F.coalesce("new_no", "invoice_no")).drop("new_no")
+    origin = F.when(F.isnull("new_no") | (F.col("origin") == MERGED), F.col("origin")).otherwise(RENUMBERED)
+    return changed.withColumns({"invoice_no": F.coalesce("new_no", "invoice_no"), "origin": origin}).drop("new_no")
 
 
 def _with_unused_number(turns: DataFrame, used: DataFrame, first_number: int) -> DataFrame:

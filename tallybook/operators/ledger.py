@@ -90,7 +90,12 @@ def repeated_in_ledger(invoices: DataFrame, clients: DataFrame, history: DataFra
 
 def warn_of_repeated_numbers(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> None:
     """Log a warning if the ledger of these invoices repeats a number. That never stops a job."""
-    count, lowest = repeated_in_ledger(invoices, clients, history).agg(F.count("*"), F.min("invoice_no")).first()
+    warn_of(repeated_in_ledger(invoices, clients, history))
+
+
+def warn_of(repeats: DataFrame) -> None:
+    """Log a warning if `repeated_in_ledger` has found any number."""
+    count, lowest = repeats.agg(F.count("*"), F.min("invoice_no")).first()
     if count:
         advice = "issuing_warnings shows which rows are printed"
         log.warning("%d invoice numbers occur more than once in the ledger, from %d up; %s", count, lowest, advice)
@@ -125,14 +130,15 @@ def distinct_numbers(rows: DataFrame) -> DataFrame:
     return having_number(rows).select("invoice_no").distinct()
 
 
-def one_row_per_number(invoices: DataFrame, *columns: str) -> DataFrame:
+def one_row_per_number(invoices: DataFrame, *columns: str, **figures: Column) -> DataFrame:
     """The row that counts as the invoice of each number: lowest client key, nulls last, then lowest row_id.
 
-    Name the `columns` that are needed to keep the others out of the scan and the shuffle.
+    Name the `columns` that are needed to keep the others out of the scan and the shuffle. `figures` are
+    aggregates over all the number's rows.
     """
     rows = having_number(invoices).withColumn("keyless", F.col("client_key").isNull())
     order = ["keyless", "client_key", "row_id"]
-    return first_per_key(rows, "invoice_no", order, columns or ("row_id", *_INVOICE_VALUES))
+    return first_per_key(rows, "invoice_no", order, columns or ("row_id", *_INVOICE_VALUES), **figures)
 
 
 def one_row_per_client(clients: DataFrame, *columns: str) -> DataFrame:

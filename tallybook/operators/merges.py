@@ -1,5 +1,7 @@
 """Applying delivered records to the invoice book, the client register and the time log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,17 @@ from tallybook.operators.relational import flag_matches, lookup, where_present
 from tallybook.schemas import CLIENT_DETAILS, INVOICE_FIELDS, TABLES
 from tallybook.session import staged
 
+# The `origin` of a row that a delivered file brought.
+MERGED = "merged"
+
+# Delivered rows that replace none get positions above this one, where rows entered later by hand cannot meet them.
+DELIVERED_POSITIONS = 10**15
+
+
+def received_as_recorded() -> Column:
+    """A delivered invoice counts as entered when its file arrived."""
+    return F.col("received_at").alias("recorded_at")
+
 
 def last_invoice_versions(records: DataFrame, *extra: Column) -> DataFrame:
     """The last delivered record of each number, with its `source_file`, any `extra` values and the `version_count`."""
@@ -45,12 +58,22 @@ def with_time_status(records: DataFrame) -> DataFrame:
     return lookup(records, last, "entry_id").withColumn("status", status).drop("last")
 
 
-def with_positions(changes: DataFrame, table: DataFrame, key: str, position: str) -> DataFrame:
-    """Give each change, one per `key`, the `position` of the first row that it replaces, or the next one free."""
-    placed = staged(changes.join(table.groupBy(key).agg(F.min(position).alias(position)), key, "left"))
-    last_position = table.agg(F.max(position)).first()[0] or 0
-    added = numbered(placed.where(F.isnull(position)).drop(position), position, order=[key])
-    return where_present(placed, position).unionByName(added.withColumn(position, F.col(position) + last_position))
+def invoice_changes(latest: DataFrame, book: DataFrame) -> DataFrame:
+    """The `last_invoice_versions` as rows of the book's working copy."""
+    return _placed(latest, book, "invoice_no", "row_id")
+
+
+def client_changes(latest: DataFrame, register: DataFrame) -> DataFrame:
+    """The `last_client_versions` as rows of the register's working copy."""
+    return _placed(latest, register, "client_key", "client_row")
+
+
+def history_additions(records: DataFrame, history: DataFrame) -> DataFrame:
+    """The delivered starts that the history's working copy lacks, after all its rows. Their `origin` is their place."""
+    same_record = ["origin", "client_key", "started_on"]
+    records = records.withColumn("origin", F.concat_ws(", record ", "file_name", "record_no"))
+    new = staged(lookup(records, history.select(*same_record), same_record, "left_anti"))
+    return _after_all_rows(new, history, "history_row", ["file_name", "record_no"]).select(*history.columns)
 
 
 def merge_invoices(book: DataFrame, changes: DataFrame) -> DataFrame:
@@ -74,5 +97,18 @@ def merge_clients(register: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _placed(changes: DataFrame, table: DataFrame, key: str, position: str) -> DataFrame:
+    """Give each change, one per `key`, the `position` of the first row that it replaces, or else a new one."""
+    placed = staged(changes.join(table.groupBy(key).agg(F.min(position).alias(position)), key, "left"))
+    added = _after_all_rows(placed.where(F.isnull(position)).drop(position), table, position, [key])
+    rows = where_present(placed, position).unionByName(added)
+    return rows.withColumn("origin", F.lit(MERGED)).select(*table.columns)
+
+
+def _after_all_rows(rows: DataFrame, table: DataFrame, position: str, order: Sequence[str]) -> DataFrame:
+    last_position = max(table.agg(F.max(position)).first()[0] or 0, DELIVERED_POSITIONS)
+    return numbered(rows, position, order).withColumn(position, F.col(position) + last_position)
+
+
 def _last_delivered(values: Column) -> Column:
     return F.max_by(values, F.struct("received_at", "file_name", "record_no"))

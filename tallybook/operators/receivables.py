@@ -63,8 +63,13 @@ def order_by_issue_date(rows: DataFrame) -> DataFrame:
 def unpaid_invoices(
     invoices: DataFrame, clients: DataFrame, paid: DataFrame, lines: DataFrame, as_of: date
 ) -> DataFrame:
-    """The unpaid ledger rows in order of issue. A row is repeated for its client's register rows only once sorted."""
-    rows = lookup(unpaid_rows(invoices, paid, lines, as_of), repeated(clients, "client_key"), "client_key")
+    """The unpaid ledger rows in order of issue."""
+    return unpaid_list(unpaid_rows(invoices, paid, lines, as_of), clients)
+
+
+def unpaid_list(unpaid: DataFrame, clients: DataFrame) -> DataFrame:
+    """The `unpaid_rows` in order of issue. A row is repeated for its client's register rows only once sorted."""
+    rows = lookup(unpaid, repeated(clients, "client_key"), "client_key")
     # A sort reads its input twice, first for a sample. Behind this small shuffle, the joins run only once.
     in_order = order_by_issue_date(in_runs(rows.repartition("row_id"), "copies"))
     return unrolled(in_order, "copies").select("issued_on", "client_key", "amount", "invoice_no")

@@ -139,10 +139,13 @@ def repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
-def first_per_key(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The `columns` of each key's first row. As an aggregation, it shrinks a hot key before the shuffle."""
+def first_per_key(
+    rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], **figures: Column
+) -> DataFrame:
+    """The `columns` of each key's first row, and any aggregate `figures`. A hot key shrinks before the shuffle."""
     first = F.min(F.struct(*dict.fromkeys((*order, *columns)))).alias("first")
-    return rows.groupBy(key).agg(first).select(key, *(f"first.{name}" for name in columns))
+    grouped = rows.groupBy(key).agg(first, *(figure.alias(name) for name, figure in figures.items()))
+    return grouped.select(key, *(f"first.{name}" for name in columns), *figures)
 
 
 def with_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:

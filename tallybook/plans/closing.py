@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tallybook import defaults
 from tallybook.operators import documents, ledger, receivables, revenue, timesheets
 from tallybook.operators.periods import last_periods
 from tallybook.operators.relational import row_counts
-from tallybook.session import concurrently
+from tallybook.session import concurrently, meanwhile
 from tallybook.sources.books import Books, empty_table
 from tallybook.sources.tables import Outputs
 
@@ -86,18 +87,23 @@ def close_books_run(
 ) -> DataFrame:
     """Publish the routine reports as tables and return the number of rows in each.
 
-    The inputs are checked before anything is written. Each table is labelled with the date and the input files
-    it was built from, so a second run builds only those that are missing or out of date.
+    The inputs are checked before anything is written, and repeated numbers are warned of before anything is
+    published. Each table is labelled with the date and the input files it was built from, so a second run builds
+    only those that are missing or out of date.
     """
     jobs = list(dict.fromkeys(jobs))
     if not jobs or not OUTPUTS.keys() >= set(jobs):
         raise ValueError(f"Choose jobs from {', '.join(OUTPUTS)}; got {jobs}")
-    books, outputs = Books(spark, input_dir), Outputs(spark, output_dir)
+    books = Books(spark, input_dir)
     inputs = sorted({table for job in jobs for table in OUTPUTS[job].reads})
     books.check(inputs)
     versions = books.versions(inputs)
 
-    def publish(job: str) -> DataFrame:
+    def warn() -> None:
+        tables = (books.read(name) if name in inputs else empty_table(spark, name) for name in _LEDGER_TABLES)
+        ledger.warn_of_repeated_numbers(*tables)
+
+    def publish(outputs: Outputs, job: str) -> DataFrame:
         table = outputs.table(job)
         label = f"as of {as_of} from {[versions[name] for name in OUTPUTS[job].reads]}"
         if table.last_label() == label:
@@ -106,8 +112,6 @@ def close_books_run(
         log.info("Building %s", job)
         return table.replace(OUTPUTS[job].build(books, as_of), label)
 
-    published = concurrently(spark, publish, jobs)
-    if "invoices" in inputs:
-        tables = (books.read(name) if name in inputs else empty_table(spark, name) for name in _LEDGER_TABLES)
-        ledger.warn_of_repeated_numbers(*tables)
+    with meanwhile(spark, warn) as warned:
+        published = concurrently(spark, partial(publish, Outputs(spark, output_dir, gate=warned)), jobs)
     return row_counts(published, "output_name")

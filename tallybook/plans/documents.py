@@ -1,6 +1,5 @@
-"""Jobs that issue invoice documents and payment requests. While issuing, each warns of repeated numbers."""
+"""Jobs that issue invoice documents and payment requests. Each warns of repeated numbers before it issues any."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,8 @@ from tallybook.sources.tables import Outputs
 def invoice_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Issue the full text of every invoice, replacing the document table."""
     books = Books(spark, input_dir)
-    return _issue(books.invoices, books, Outputs(spark, output_dir).documents().replace)
+    with books.publishing(output_dir, books.invoices) as outputs:
+        return outputs.documents().replace(_documents(books.invoices, books))
 
 
 def write_invoice_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,7 +38,8 @@ def recent_invoice_documents(
     """Issue the weekly batch: the documents of all recent invoices. Other stored documents stay."""
     books = Books(spark, input_dir)
     recent = ledger.recent_rows(books.invoices, as_of, days)
-    return _issue(recent, books, Outputs(spark, output_dir).documents().upsert)
+    with books.publishing(output_dir, recent) as outputs:
+        return outputs.documents().upsert(_documents(recent, books))
 
 
 def invoice_document_by_number(
@@ -46,7 +47,7 @@ def invoice_document_by_number(
 ) -> DataFrame:
     """Issue the document of one invoice. An unknown number gives no row."""
     books = Books(spark, input_dir)
-    ledger.warn_of_repeated_numbers(ledger.invoice_by_number(books.invoices, invoice_no), books.clients, books.history)
+    books.warn_of_repeated_numbers(ledger.invoice_by_number(books.invoices, invoice_no))
     document = documents.document_by_number(books.invoices, books.clients, books.history, books.issuer, invoice_no)
     return Outputs(spark, output_dir).documents().upsert(document)
 
@@ -71,7 +72,7 @@ def invoice_pdf_export(
         invoices = ledger.invoice_by_number(invoices, invoice_no)
     if days is not None:
         invoices = ledger.recent_rows(invoices, as_of, days)
-    ledger.warn_of_repeated_numbers(invoices, books.clients, books.history)
+    books.warn_of_repeated_numbers(invoices)
     printable = documents.printable_documents(invoices, books.clients, books.history, books.issuer, qr_codes)
     return export.publish_pdfs(printable, outputs)
 
@@ -155,10 +156,8 @@ def tenure_bars(spark: SparkSession, input_dir: str) -> DataFrame:
     return _notes(spark, input_dir).select("invoice_no", "bar")
 
 
-def _issue(invoices: DataFrame, books: Books, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The warning stops nothing, so the documents are stored without waiting for it."""
-    with meanwhile(books.spark, ledger.warn_of_repeated_numbers, invoices, books.clients, books.history):
-        return store(documents.invoice_documents(invoices, books.clients, books.history, books.issuer))
+def _documents(invoices: DataFrame, books: Books) -> DataFrame:
+    return documents.invoice_documents(invoices, books.clients, books.history, books.issuer)
 
 
 def _with_client_name(books: Books, *columns: str) -> DataFrame:

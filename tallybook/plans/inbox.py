@@ -172,36 +172,40 @@ def import_books(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return row_counts(concurrently(spark, store, DELIVERED_TABLES), "table_name")
 
 
-def merge_invoice_corrections(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_invoice_corrections(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Upsert delivered new and corrected invoices into a stored copy of the book; return the merged book.
 
-    The copy is stored as `invoices`: with the books' own folder as `output_dir`, every other job reads it.
+    The inbox is in `inbox_dir` or else with the books. The copy is stored as `invoices`: with the books' own folder
+    as `output_dir`, every other job reads it, together with the rows that are entered later.
     """
     outputs = Outputs(spark, output_dir)
-    table = outputs.table("invoices", key=["invoice_no"])
-    before = table.read() if table.exists() else table.replace(Books(spark, input_dir).invoices)
-    records = Delivery(open_inbox(spark, input_dir), outputs).load_changes("invoices", "invoice_no")
-    latest = merges.last_invoice_versions(records, F.col("received_at").alias("recorded_at"))
-    table.upsert(merges.with_positions(latest, before, "invoice_no", "row_id").select(*before.columns))
+    book = Books(spark, input_dir).working_copy("invoices", outputs)
+    before = book.store()
+    records = Delivery(open_inbox(spark, inbox_dir or input_dir), outputs).load_changes("invoices", "invoice_no")
+    latest = merges.last_invoice_versions(records, merges.received_as_recorded())
+    book.table.upsert(merges.invoice_changes(latest, before))
     return merges.merge_invoices(before, latest)
 
 
-def merge_client_updates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_client_updates(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Upsert delivered client details into a stored register of one row per client; return the register.
 
-    It is stored as `client_register`: with the books' own folder as `output_dir`, every other job reads it. The
-    stored table also keeps the first row without a key, to which invoices without a key are addressed.
+    The inbox is in `inbox_dir` or else with the books. The register is stored as `client_register`: with the books'
+    own folder as `output_dir`, every other job reads it, together with the rows that are entered later. The stored
+    table also keeps the first row without a key, to which invoices without a key are addressed.
     """
     outputs = Outputs(spark, output_dir)
-    table, columns = outputs.table("client_register", key=["client_key"]), TABLES["client_register"].names
-    if table.last_label() != _ONE_ROW_PER_CLIENT:
-        clients = table.read() if table.exists() else Books(spark, input_dir).clients
-        firsts = ledger.one_row_per_client(clients, "client_row", *CLIENT_DETAILS)
-        table.replace(firsts.select(*columns), _ONE_ROW_PER_CLIENT)
-    before = table.read()
-    placed = merges.with_positions(_client_changes(spark, input_dir, outputs), before, "client_key", "client_row")
-    changes = table.upsert(placed.select(*columns), label=_ONE_ROW_PER_CLIENT)
-    return merges.merge_clients(where_present(before, "client_key"), changes)
+    register = Books(spark, input_dir).working_copy("client_register", outputs)
+    if not register.is_stored or register.table.last_label() != _ONE_ROW_PER_CLIENT:
+        firsts = ledger.one_row_per_client(register.rows, "client_row", *CLIENT_DETAILS, "origin")
+        register.replace(firsts.select(*register.rows.columns), _ONE_ROW_PER_CLIENT)
+    placed = merges.client_changes(_client_changes(spark, inbox_dir or input_dir, outputs), register.rows)
+    changes = register.table.upsert(placed, label=_ONE_ROW_PER_CLIENT)
+    return merges.merge_clients(where_present(register.rows, "client_key"), changes)
 
 
 def reissue_changed_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -209,15 +213,16 @@ def reissue_changed_documents(spark: SparkSession, input_dir: str, output_dir: s
 
     A stored document that an earlier delivery changed is also put right if this one goes back to the register.
     """
-    books, outputs = Books(spark, input_dir), Outputs(spark, output_dir)
-    updates, table = _client_changes(spark, input_dir, outputs), outputs.documents()
-    changed = documents.changed_documents(books.invoices, books.clients, books.history, books.issuer, updates)
-    if not table.exists():
-        return table.upsert(changed)
-    changed = staged(changed)
-    outdated = documents.outdated_documents(books.invoices, books.history, books.issuer, updates, table.read())
-    table.upsert(changed.unionByName(receivables.exclude_numbers(outdated, changed)))
-    return changed
+    books = Books(spark, input_dir)
+    with books.publishing(output_dir, books.invoices) as outputs:
+        updates, table = _client_changes(spark, input_dir, outputs), outputs.documents()
+        changed = documents.changed_documents(books.invoices, books.clients, books.history, books.issuer, updates)
+        if not table.exists():
+            return table.upsert(changed)
+        changed = staged(changed)
+        outdated = documents.outdated_documents(books.invoices, books.history, books.issuer, updates, table.read())
+        table.upsert(changed.unionByName(receivables.exclude_numbers(outdated, changed)))
+        return changed
 
 
 def _load(spark: SparkSession, input_dir: str, output_dir: str | None, kind: str) -> DataFrame:

@@ -16,9 +16,8 @@ from tallybook.sources.tables import Outputs
 def build_ledger(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join invoices, client details and cooperation starts into the ledger, and store it."""
     books = Books(spark, input_dir)
-    with meanwhile(spark, ledger.warn_of_repeated_numbers, books.invoices, books.clients, books.history):
-        rows = ledger.assemble_ledger(books.invoices, books.clients, books.history)
-        return Outputs(spark, output_dir).table("ledger").replace(rows)
+    with books.publishing(output_dir, books.invoices) as outputs:
+        return outputs.table("ledger").replace(ledger.assemble_ledger(books.invoices, books.clients, books.history))
 
 
 def duplicate_invoice_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -34,11 +33,13 @@ def renumber_clashing_invoices(
 ) -> DataFrame:
     """Give unused numbers to the invoices that are never printed because theirs is missing or taken.
 
-    Returns the changed rows. The whole repaired book is stored as the `invoices` that other jobs read.
+    Returns the changed rows. The whole repaired book is stored as the `invoices` that other jobs read, together with
+    the rows that are entered later. In another folder than the books' own, it takes the place of any earlier copy.
     """
     books = Books(spark, input_dir)
-    changes = staged(clashes.new_numbers(books.invoices, books.paid, first_number))
-    Outputs(spark, output_dir).table("invoices").replace(clashes.renumbered(books.invoices, changes))
+    book = books.working_copy("invoices", Outputs(spark, output_dir), afresh=True)
+    changes = staged(clashes.new_numbers(book.rows, books.paid, first_number))
+    book.replace(clashes.renumbered(book.rows, changes))
     return changes
 
 
@@ -53,8 +54,9 @@ def export_yearly_books(spark: SparkSession, input_dir: str, output_dir: str | N
 
     The export takes the place of an earlier one, which is kept under `superseded/`.
     """
-    invoices = Books(spark, input_dir).invoices
-    folder = Outputs(spark, output_dir).publish("yearly_books", partial(csv_files.write_yearly_books, invoices))
+    books = Books(spark, input_dir)
+    with books.publishing(output_dir, books.invoices) as outputs:
+        folder = outputs.publish("yearly_books", partial(csv_files.write_yearly_books, books.invoices))
     return csv_files.read_yearly_books(spark, folder)
 
 

@@ -2,6 +2,9 @@
 
 Run again with the same `output_dir`, a job resumes where it stopped and takes in only the new files. With
 `every`, such as `"1 minute"`, it keeps running. `files_per_batch` limits the size of a micro-batch.
+
+A job follows the same current tables that batch jobs read. If a repair, a merge or an edit has changed rows that it
+took in earlier, it builds its table anew (`streaming.editions`). Tables that it only looks up are read at each start.
 """
 
 from datetime import date
@@ -26,7 +29,10 @@ def stream_monthly_revenue(
     """Keep the monthly revenue report current as invoices arrive, however late they are entered."""
     books = Books(spark, input_dir)
     with Streams(Outputs(spark, output_dir), every) as streams:
-        arriving = books.read_stream("invoices", files_per_batch)
+        edition = streams.follow(books, "monthly_revenue", "invoices")
+        if edition.is_new:
+            books.warn_of_repeated_numbers()
+        arriving = edition.read_stream("invoices", files_per_batch)
         table = invoices.follow_monthly_revenue(streams, arriving, books.clients)
     return table.read()
 
@@ -41,7 +47,8 @@ def stream_duplicate_numbers(
     """Raise an alert as soon as an invoice number is entered a second time, however long after the first."""
     books = Books(spark, input_dir)
     with Streams(Outputs(spark, output_dir), every) as streams:
-        table = invoices.follow_duplicate_numbers(streams, books.read_stream("invoices", files_per_batch))
+        edition = streams.follow(books, "duplicate_numbers", "invoices")
+        table = invoices.follow_duplicate_numbers(streams, edition.read_stream("invoices", files_per_batch))
     return table.read()
 
 
@@ -55,7 +62,7 @@ def stream_invoice_documents(
     """Issue documents as invoices are entered, keeping one current document per number."""
     books = Books(spark, input_dir)
     with Streams(Outputs(spark, output_dir), every) as streams:
-        arriving = books.read_stream("invoices", files_per_batch)
+        arriving = streams.follow(books, "invoice_documents", "invoices").read_stream("invoices", files_per_batch)
         table = invoices.follow_documents(streams, arriving, books.clients, books.history, books.issuer)
     return table.read()
 
@@ -88,8 +95,10 @@ def stream_unpaid_invoices(
     """
     books = Books(spark, input_dir)
     with Streams(Outputs(spark, output_dir), every) as streams:
-        arriving = books.read_stream("invoices", files_per_batch)
-        lines = books.read_stream("statement_lines", files_per_batch)
+        edition = streams.follow(books, "unpaid_invoices", "invoices", "statement_lines")
+        if edition.is_new:
+            books.warn_of_repeated_numbers()
+        arriving, lines = (edition.read_stream(name, files_per_batch) for name in ("invoices", "statement_lines"))
         table = statements.follow_open_invoices(streams, arriving, lines, books.paid)
     return receivables.exclude_numbers(receivables.overdue(table.read(), as_of), books.paid).drop("due_on")
 
@@ -104,7 +113,8 @@ def stream_daily_receipts(
     """Keep daily totals of incoming payments, counting repeated and overlapping downloads once."""
     books = Books(spark, input_dir)
     with Streams(Outputs(spark, output_dir), every) as streams:
-        lines = books.read_stream("statement_lines", files_per_batch)
+        edition = streams.follow(books, "daily_receipts", "statement_lines")
+        lines = edition.read_stream("statement_lines", files_per_batch)
         table = statements.follow_daily_receipts(streams, lines, books.invoices)
     return table.read()
 
@@ -119,5 +129,6 @@ def stream_time_billing(
     """Price time entries as they arrive and keep each client's monthly total, counting each entry once."""
     books = Books(spark, input_dir)
     with Streams(Outputs(spark, output_dir), every) as streams:
-        table = timesheets.follow_time_billing(streams, books.read_stream("time_log", files_per_batch))
+        edition = streams.follow(books, "time_billing", "time_log")
+        table = timesheets.follow_time_billing(streams, edition.read_stream("time_log", files_per_batch))
     return table.read()

@@ -1,15 +1,19 @@
 """The input tables of one issuer, read with their declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.operators.ledger import warn_of_repeated_numbers
 from tallybook.operators.relational import lookup
 from tallybook.schemas import TABLES
+from tallybook.session import meanwhile
 from tallybook.sources.filesystem import FileSystem
-from tallybook.sources.tables import Table
+from tallybook.sources.tables import Commits, Outputs, Table
+from tallybook.sources.working_copies import ENTERED, REVISED_BY, Source, WorkingCopy
 
 OPTIONAL_TABLES = ("client_history", "paid_overrides")
 
@@ -23,17 +27,33 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def file_stamp() -> Column:
+    """A number for the file from which a row is read, which changes when that file is rewritten."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def file_stream(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files at `path`, and all that are added there, as a stream of rows of the named table."""
+    # By default Spark would ignore a file that was last modified a week before the newest one it has seen.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 class Books:
-    """A folder that holds each table as `<name>.parquet`, or as `<name>` if one of the jobs stored it.
+    """A folder that holds each table as a hand-kept `<name>.parquet`, as `<name>` if a job stored it, or as both.
 
-    Where there are both, the stored table is the newer and takes the other's place, except that a stored paid list
-    or time log adds to the plain one. The client history and the paid list may be missing and then read as empty.
+    Invoices, clients and history are then the stored rows with all that was changed by hand since (`working_copies`).
+    A stored paid list, time log or statement archive adds to the hand-kept one, and a stored issuer takes the other's
+    place. The client history and the paid list may be missing and then read as empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._files = FileSystem(spark, self.folder)
+        self._listings: dict[str, frozenset[int]] = {}
 
     @cached_property
     def invoices(self) -> DataFrame:
@@ -66,29 +86,74 @@ class Books:
     def has(self, name: str) -> bool:
         return self._is_plain(name) or self._is_stored(name)
 
+    def lie_in(self, folder: str) -> bool:
+        """Whether that is the books' own folder, however its path is spelled."""
+        return self._files.uri(self.folder) == FileSystem(self.spark, folder).uri(folder)
+
     def read(self, name: str) -> DataFrame:
-        plain = self.spark.read.schema(TABLES[name]).parquet(self._parquet(name)) if self._is_plain(name) else None
+        """The table as it is now. Raises `ConflictingEdits` if a row was changed both by a job and by hand."""
+        plain = self._plain(name) if self._is_plain(name) else None
         if self._is_stored(name):
+            if name in REVISED_BY:
+                return self.working_copy(name).rows.drop("origin")
             stored = self._stored(name).read().select(*TABLES[name].names)
-            if plain is None or name not in _EXTENDED_BY:
+            if plain is None or name == "issuer_profile":
                 return stored
-            return stored.unionByName(lookup(plain, stored.select(_EXTENDED_BY[name]), _EXTENDED_BY[name], "left_anti"))
+            key = _EXTENDED_BY.get(name)
+            return stored.unionByName(lookup(plain, stored.select(key), key, "left_anti") if key else plain)
         if plain is not None:
             return plain
         if name in OPTIONAL_TABLES:
             return empty_table(self.spark, name)
         raise FileNotFoundError(f"{self.folder} has no table {name}")
 
+    def working_copy(self, name: str, outputs: Outputs | None = None, afresh: bool = False) -> WorkingCopy:
+        """The copy of the table that jobs revise, here or among `outputs`. One elsewhere can be begun `afresh`."""
+        table = (outputs or Outputs(self.spark, self.folder)).table(name, REVISED_BY[name])
+        is_elsewhere = outputs is not None and not self.lie_in(outputs.folder)
+        if is_elsewhere and afresh:
+            table.start_afresh()
+        if is_elsewhere and self._is_stored(name):
+            version = self.versions([name])[name]
+            as_one_file = self.working_copy(name).rows.withColumn("file", F.lit(version).cast("long"))
+            source = Source(as_one_file, frozenset([version]))
+        elif self._is_plain(name):
+            files = self.files(name)
+            source = Source(self._plain(name).withColumns({"origin": F.lit(ENTERED), "file": file_stamp()}), files)
+        elif table.exists():
+            source = None
+        else:
+            nothing = self.read(name).withColumns({"origin": F.lit(ENTERED), "file": F.lit(None).cast("long")})
+            source = Source(nothing, frozenset())
+        return WorkingCopy(name, table, source)
+
+    def files(self, name: str) -> frozenset[int]:
+        """The `file_stamp` of each file of the hand-kept table, as first listed. Spark holds such a list anyway."""
+        if name not in self._listings and self._is_plain(name):
+            stamps = self._listed([self._parquet(name)]).select(file_stamp()).collect()
+            self._listings[name] = frozenset(stamp for (stamp,) in stamps)
+        return self._listings.setdefault(name, frozenset())
+
+    def revision(self, name: str) -> str | None:
+        """The name of the last write to the stored table, if there is one."""
+        return Commits(self.spark, f"{self.folder}/{name}").live()[-1].split("/")[-1] if self._is_stored(name) else None
+
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of `<name>.parquet` as a stream, which picks up every file that is added to it."""
-        if not self._is_plain(name):
-            raise FileNotFoundError(f"{self.folder} has no {name}.parquet to follow")
-        # By default Spark would ignore a file that was last modified a week before the newest one it has seen.
-        reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a pattern, the path may also be a single file, which a file stream otherwise refuses.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        """The hand-kept rows alone as a stream. `streaming.editions` gives the whole current table."""
+        # As a pattern, the path may also be a single file or not be there yet, which a file stream otherwise refuses.
+        return file_stream(self.spark, name, f"{self.folder}/{{{name}.parquet}}", files_per_batch)
+
+    def warn_of_repeated_numbers(self, invoices: DataFrame | None = None) -> None:
+        """Log a warning if the ledger of these `invoices`, or of all, repeats a number. That never stops a job."""
+        clients = self.clients if self.has("client_register") else empty_table(self.spark, "client_register")
+        if self.has("invoices"):
+            warn_of_repeated_numbers(self.invoices if invoices is None else invoices, clients, self.history)
+
+    @contextmanager
+    def publishing(self, output_dir: str | None, invoices: DataFrame | None = None) -> Iterator[Outputs]:
+        """Outputs that are written while `warn_of_repeated_numbers` runs, but that nobody sees before it has."""
+        with meanwhile(self.spark, self.warn_of_repeated_numbers, invoices) as warned:
+            yield Outputs(self.spark, output_dir, gate=warned)
 
     def check(self, names: Iterable[str]) -> None:
         """Raise a ValueError that lists every missing table and every missing or mistyped column."""
@@ -100,10 +165,8 @@ class Books:
         """For each table, a number that changes when one of its files is added, removed or rewritten."""
         places = {name: (self._parquet(name), f"{self.folder}/{name}") for name in names}
         paths = {name: list(filter(self._files.exists, places[name])) for name in names}
-        # This source does not open a file unless its content is asked for.
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        stamp = F.xxhash64("path", "length", "modificationTime").alias("stamp")
-        stamps = (files.load(paths[name]).select(F.lit(name).alias("name"), stamp) for name in filter(self.has, names))
+        stamp, present = file_stamp().alias("stamp"), filter(self.has, names)
+        stamps = (self._listed(paths[name]).select(F.lit(name).alias("name"), stamp) for name in present)
         found = reduce(DataFrame.union, stamps).groupBy("name").agg(F.bit_xor("stamp")).collect()
         return dict.fromkeys(names, 0) | dict(found)
 
@@ -119,6 +182,13 @@ class Books:
             if found.get(column) != data_type
         ]
 
+    def _listed(self, paths: list[str]) -> DataFrame:
+        """One row per file. This source does not open a file unless its content is asked for."""
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+
+    def _plain(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(self._parquet(name))
+
     def _is_plain(self, name: str) -> bool:
         return self._files.exists(self._parquet(name))
 

@@ -10,6 +10,7 @@ from tallybook.session import cached
 from tallybook.sources import csv_files, json_files, screening
 from tallybook.sources.inbox import Inbox
 from tallybook.sources.tables import Outputs
+from tallybook.sources.working_copies import REVISED_BY
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,14 @@ class Delivery:
         table = self._outputs.table("loaded_statements", _FILE)
         return table.upsert(self._inbox.statement_lines(), remove=self._inbox.file_names("statement"))
 
+    def load_records_for(self, name: str) -> DataFrame:
+        """The sound records that can be merged into the named table, each with the file it came from."""
+        if name == "statement_lines":
+            return self.load_statements()
+        kind = "paid" if name == "paid_overrides" else CSV_TABLES[name][0]
+        keys = REVISED_BY.get(name)
+        return self.load_changes(kind, *keys) if keys else screening.accepted(self.load(kind))
+
     def loaded_so_far(self, kind: str) -> DataFrame:
         """The sound records that this and all earlier loads into the same folder have stored."""
         return self._outputs.table(f"loaded_{kind}").read()

@@ -21,6 +21,8 @@ from tallybook.sources.filesystem import FileSystem
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
+Gate = Callable[[], object]
+
 _MARKER = "_commit.json"
 _REMOVED = "row_removed"
 
@@ -29,11 +31,12 @@ class Commits:
     """The finished writes to one folder.
 
     A `sole_writer` lists the folder once and then keeps track of its own writes, so that a stream's batches do
-    not slow down with its age.
+    not slow down with its age. A write is made to count only after `gate` has returned.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False):
+    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False, gate: Gate = lambda: None):
         self.path = path
+        self._gate = gate
         self._files = FileSystem(spark, path)
         self._sole_writer = sole_writer
         self._known: list[str] | None = None
@@ -52,13 +55,18 @@ class Commits:
     def add(self, mode: str, write: Callable[[str], None], **details: Any) -> str:
         """Let `write` fill a new subfolder, then make it count. Returns the subfolder."""
         earlier = self.live()
-        number = max((int(self._name_parts(folder)[0]) for folder in earlier), default=0) + 1
+        number = max(map(self.number, earlier), default=0) + 1
         folder = f"{self.path}/commit={number:010d}-{mode}-{uuid.uuid4().hex[:8]}"
         write(folder)
+        self._gate()
         self._files.create_text(f"{folder}/{_MARKER}", json.dumps(details))
         self._known = [folder] if mode == REPLACE else [*earlier, folder]
         return folder
 
+    @classmethod
+    def number(cls, folder: str) -> int:
+        return int(cls._name_parts(folder)[0])
+
     @classmethod
     def mode(cls, folder: str) -> str:
         return cls._name_parts(folder)[1]
@@ -72,7 +80,7 @@ class Table:
     """A Parquet table. Upserts go by `key`, which several rows may share.
 
     Every write returns the rows it stored, read back, and may carry a `label` by which a job that starts
-    again recognises work it has finished.
+    again recognises work it has finished. A `basis` names what the table was made from, until it is replaced.
     """
 
     def __init__(
@@ -82,9 +90,12 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         sole_writer: bool = False,
+        gate: Gate = lambda: None,
     ):
         self._spark = spark
-        self._commits = Commits(spark, path, sole_writer)
+        self._commits = Commits(spark, path, sole_writer, gate)
+        self._is_outdated = False
+        self.basis: str | None = None
         self.path = path
         self.key = list(key)
         self.partition_by = list(partition_by)
@@ -94,11 +105,22 @@ class Table:
 
     def write_count(self) -> int:
         """How many writes a reader has to combine."""
-        return len(self._commits.live())
+        return 0 if self._is_outdated else len(self._commits.live())
 
-    def last_label(self) -> str | None:
+    def last_detail(self, name: str) -> Any:
         live = self._commits.live()
-        return self._commits.details(live[-1])["label"] if live else None
+        return self._commits.details(live[-1]).get(name) if live else None
+
+    def last_label(self) -> str | None:
+        return self.last_detail("label")
+
+    def labels(self) -> set[str | None]:
+        """The labels of all the writes that make up the current rows."""
+        return {self._commits.details(folder)["label"] for folder in self._commits.live()}
+
+    def start_afresh(self) -> None:
+        """Act as if there were no table yet, so that the next write replaces it. Readers keep the old one till then."""
+        self._is_outdated = True
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what this DataFrame returns."""
@@ -139,10 +161,11 @@ class Table:
         """Fold the accumulated changes into one write, after which the earlier subfolders are not needed."""
         rows = self.read()
         details = self._commits.details(self._commits.live()[-1])
-        self.key, self.partition_by = details["key"], details["partition_by"]
+        self.key, self.partition_by, self.basis = details["key"], details["partition_by"], details.get("basis")
         return self.replace(rows, details["label"])
 
     def _write(self, mode: str, rows: DataFrame, schema: StructType, label: str | None) -> DataFrame:
+        mode = REPLACE if self._is_outdated else mode
         folder = self._commits.add(
             mode,
             lambda target: rows.write.parquet(target, partitionBy=self.partition_by or None),
@@ -150,7 +173,9 @@ class Table:
             key=self.key,
             partition_by=self.partition_by,
             label=label,
+            basis=self.basis or (None if mode == REPLACE else self.last_detail("basis")),
         )
+        self._is_outdated = False
         if _REMOVED not in rows.columns:
             return self._scan([folder], schema)
         return self._scan([folder], rows.schema).where(F.col(_REMOVED).isNull()).drop(_REMOVED)
@@ -163,8 +188,11 @@ class Table:
 class Outputs:
     """The folder in which jobs keep their tables. Without one, a run gets its own in the shared folder."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, sole_writer: bool = False):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, sole_writer: bool = False, gate: Gate = lambda: None
+    ):
         self.spark = spark
+        self._gate = gate
         self._sole_writer = sole_writer
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "run")
 
@@ -172,7 +200,7 @@ class Outputs:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), key, partition_by, self._sole_writer)
+        return Table(self.spark, self.path(name), key, partition_by, self._sole_writer, self._gate)
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Let `write` fill a plain folder that other tools can read, and put it in the place of `name`.
@@ -181,6 +209,7 @@ class Outputs:
         """
         files, version = FileSystem(self.spark, self.folder), f"{name}-{uuid.uuid4().hex[:8]}"
         write(self.path(f"_unfinished-{version}"))
+        self._gate()
         if files.exists(self.path(name)):
             files.move(self.path(name), self.path(f"superseded/{version}"))
         files.move(self.path(f"_unfinished-{version}"), self.path(name))

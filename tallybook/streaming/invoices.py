@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.money import total
 from tallybook.operators import documents, ledger, merges, revenue
 from tallybook.operators.periods import fill_periods
+from tallybook.session import checkpointed
 from tallybook.sources import csv_files, screening
 from tallybook.sources.inbox import TableInbox
 from tallybook.sources.tables import Table
@@ -48,14 +49,18 @@ def follow_duplicate_numbers(streams: Streams, invoices: DataFrame) -> Table:
 def follow_documents(
     streams: Streams, invoices: DataFrame, clients: DataFrame, history: DataFrame, issuer: DataFrame
 ) -> Table:
-    """Issue the document of every number that a batch touches, from the best row seen for it so far."""
+    """Issue the document of every number that a batch touches, from the best row seen for it so far.
+
+    A batch first warns if any of those numbers is by now repeated in the ledger.
+    """
     table = streams.outputs.documents()
 
     def write(batch: DataFrame, label: str) -> None:
-        rows = ledger.with_client_profile(batch, clients, history)
-        table.upsert(documents.compose(rows, issuer), label=label)
+        rows, once_or_twice = checkpointed(batch), F.explode(F.sequence(F.lit(1), F.least("entries", F.lit(2))))
+        ledger.warn_of_repeated_numbers(rows.withColumn("entry", once_or_twice), clients, history)
+        table.upsert(documents.compose(ledger.with_client_profile(rows, clients, history), issuer), label=label)
 
-    streams.start(ledger.one_row_per_number(invoices), table, write)
+    streams.start(ledger.one_row_per_number(invoices, entries=F.count("*")), table, write)
     return table
 
 

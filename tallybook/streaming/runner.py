@@ -1,6 +1,7 @@
 """Running streams into tables exactly once."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallybook.session import configured
+from tallybook.sources.books import Books
 from tallybook.sources.tables import Outputs, Table
+from tallybook.streaming.editions import Edition
 
 # State without a watermark grows with the books, so it belongs on disk and not on the heap.
 STATE_SETTINGS = {
@@ -20,6 +23,9 @@ STATE_SETTINGS = {
 
 MAX_PENDING_WRITES = 50
 
+# How often a job that keeps running looks whether the books were revised.
+CHECK_SECONDS = 60
+
 
 class Streams:
     """The streaming queries of one job, with their checkpoints beside their tables.
@@ -33,15 +39,19 @@ class Streams:
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._queries: list[StreamingQuery] = []
         self._sinks: list[tuple[StructType, Table, Callable[..., object]]] = []
+        self._edition: Edition | None = None
 
     def __enter__(self) -> "Streams":
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
         try:
-            running = [] if error_type else self._queries
+            running, checked_at = [] if error_type else self._queries, time.monotonic()
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
+                if self._edition and (not running or time.monotonic() - checked_at >= CHECK_SECONDS):
+                    self._edition.check()
+                    checked_at = time.monotonic()
         finally:
             self.stop()
         for schema, table, write in self._sinks:
@@ -53,18 +63,28 @@ class Streams:
         for query in self._queries:
             query.stop()
 
-    def start(self, rows: DataFrame, table: Table, write: Callable[..., object]) -> None:
+    def follow(self, books: Books, job: str, *names: str) -> Edition:
+        """Tie the job's streams to an edition of the named tables, from which to read them."""
+        self._edition = Edition(books, names, self.outputs.path(f"editions/{job}"))
+        return self._edition
+
+    def start(self, rows: DataFrame, table: Table, write: Callable[..., object], also: Sequence[Table] = ()) -> None:
         """Call `write(batch, label=...)` for each micro-batch; it must commit to `table` under that label.
 
-        After a stop Spark may deliver the last batch again. The label shows whether it already took effect.
+        After a stop Spark may deliver the last batch again. The label shows whether it already took effect. The
+        first batch of a later edition replaces the table, and those that `write` `also` keeps.
         """
+        edition = f"-edition-{self._edition.number}" if self._edition and self._edition.number > 1 else ""
 
         def write_once(batch: DataFrame, batch_id: int) -> None:
-            label = f"stream batch {batch_id}"
+            label = f"stream{edition} batch {batch_id}"
             if table.last_label() == label:
                 # The batch still has to be computed, or the stream's state would not advance.
                 batch.write.format("noop").mode("append").save()
                 return
+            if edition and batch_id == 0:
+                for outdated in (table, *also):
+                    outdated.start_afresh()
             # A stateful stream turns adaptive execution off, but joins on the batch need it to split hot keys.
             with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 if needs_compacting(table):
@@ -76,7 +96,7 @@ class Streams:
         spark = rows.sparkSession
         left_open = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
         with configured(spark, left_open):
-            self._queries.append(writer.start(checkpointLocation=f"{table.path}/_stream"))
+            self._queries.append(writer.start(checkpointLocation=f"{table.path}/_stream{edition}"))
 
 
 def first_arrivals(rows: DataFrame, identity: str) -> DataFrame:

@@ -46,5 +46,5 @@ def follow_open_invoices(streams: Streams, invoices: DataFrame, lines: DataFrame
         table.upsert(receivables.exclude_numbers(arrived, settled), remove=cleared, label=label)
 
     payable = where_present(invoices, "due_on").drop("description", "recorded_at")
-    streams.start(payable.unionByName(lines.select("line"), allowMissingColumns=True), table, write)
+    streams.start(payable.unionByName(lines.select("line"), allowMissingColumns=True), table, write, [archive])
     return table

@@ -18,5 +18,5 @@ def follow_time_billing(streams: Streams, entries: DataFrame) -> Table:
             quarantine.upsert(timesheets.unbillable(assessed))
             add_to_totals(table, timesheets.monthly_time_totals(timesheets.billable(assessed)), label)
 
-    streams.start(first_arrivals(entries, "entry_id"), table, write)
+    streams.start(first_arrivals(entries, "entry_id"), table, write, [quarantine])
     return table

@@ -8,6 +8,7 @@ from datetime import date
 
 import pytest
 
+from tallybook.operators.merges import DELIVERED_POSITIONS
 from tallybook.plans import documents, inbox, revenue, timesheets
 from tallybook.schemas import CLIENT_DETAILS, INVOICE_FIELDS
 from tallybook.session import configured
@@ -199,7 +200,8 @@ def test_other_jobs_read_the_merged_book_and_register(spark, tmp_path):
     inbox.merge_invoice_corrections(spark, books, books)
     inbox.merge_client_updates(spark, books, books)
     assert revenue.revenue_summary(spark, books).first().current_year_revenue == 321
-    assert sorted(tuples(Books(spark, books).clients, "client_row", "client_key")) == [(1, "alfa"), (2, "beta")]
+    register = sorted(tuples(Books(spark, books).clients, "client_row", "client_key"))
+    assert register == [(1, "alfa"), (DELIVERED_POSITIONS + 1, "beta")]
 
 
 def test_each_file_has_one_kind_whichever_job_reads_it(spark, tmp_path):

@@ -111,7 +111,11 @@ def test_a_stream_lists_its_table_once_and_keeps_it_compact(spark, tmp_path, out
     monkeypatch.setattr(FileSystem, "glob", lambda self, pattern: listings.append(pattern) or glob(self, pattern))
     monkeypatch.setattr("tallybook.streaming.runner.MAX_PENDING_WRITES", 2)
     alerts = streams.stream_duplicate_numbers(spark, str(tmp_path), output_dir, files_per_batch=1)
-    assert tuples(alerts, "row_count") == [(5,)] and len(listings) == 1
+    assert tuples(alerts, "row_count") == [(5,)]
+    assert [Path(pattern).relative_to(output_dir).parts[0] for pattern in listings] == [
+        "editions",
+        "duplicate_number_alerts",
+    ]
     assert Outputs(spark, output_dir).table("duplicate_number_alerts").write_count() <= 3
 
 
