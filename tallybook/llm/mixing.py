@@ -2,7 +2,8 @@
 
 Each source queues its documents in a shuffled order, once per epoch. A copy's virtual finish time is the words
 its source has queued up to and including it, divided by the source's target. Sorting all copies by that time
-interleaves the sources so that every prefix of the mix has their proportions; the mix ends at the budget.
+interleaves the sources so that every prefix of the mix has their proportions; the mix ends at the budget. The
+copy that crosses its source's target is cut there, so all sources reach theirs at time 1, however long their texts.
 
 Both running totals are cut into ranges, so neither a huge source nor the whole queue passes through one task,
 and neither carries any text.
@@ -10,31 +11,35 @@ and neither carries any text.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.columns import ROW_KEY, WORD, row_key, text_or_empty
+from tallybook.llm.columns import ROW_KEY, WHITE_SPACE, WORD, row_key, text_or_empty
 from tallybook.llm.tables import side_table
 from tallybook.operators.ordered import numbered, running_totals
-from tallybook.operators.relational import lookup
-from tallybook.session import staged
+from tallybook.operators.relational import lookup, repeated
+from tallybook.session import parallelism, staged
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# The mix is put in order in parts of between so many words, one for each task if those bounds allow.
+PART_WORDS = (1 << 16, 1 << 24)
+
 _DOCUMENT = [*ROW_KEY, "source"]
 
 
 def fair_queue(docs: DataFrame, weights: Weights, budget_share: float, max_epochs: int, seed: int = 0) -> DataFrame:
-    """One row per document and `epoch`, with its `finish` time and whether the mix has `admitted` that copy.
+    """One row per document and `epoch`, with that copy's `words`, its `finish` time and whether it is `admitted`.
 
     The budget is `budget_share` times all words. `weights` gives each source's weight (0 if it is not listed),
     or is a cycle that is dealt to the sources in code point order. No source's `target` exceeds `max_epochs`
-    times its `source_size`; what it cannot supply goes to the others by weight. Documents are taken whole.
+    times its `source_size`; what it cannot supply goes to the others by weight. Each source gets its target,
+    rounded down to a whole word: all its copies are whole but the last, which may have fewer `words` than `size`.
 
     A null source is a source of its own and comes last in a cycle. A null or empty text has `size` 0 and is never
-    admitted. A very long document can leave its source short by its own size. Ties in time go by the seeded
-    shuffle, so reruns agree. A repeated row is queued as often as it occurs, and `doc_id` may be null. Other
-    columns are ignored, and an empty table gives an empty queue.
+    admitted. A text longer than its source's target is cut to that. Ties in time go by the seeded shuffle, so
+    reruns agree. A repeated row is queued as often as it occurs, and `doc_id` may be null. Other columns are
+    ignored, and an empty table gives an empty queue.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or budget_share < 0 or max_epochs < 1:
@@ -48,25 +53,29 @@ def fair_queue(docs: DataFrame, weights: Weights, budget_share: float, max_epoch
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     targets = side_table(_with_targets(_with_weights(sources, weights), budget, max_epochs), F.octet_length("source"))
 
-    shuffled = running_totals(sizes, ["lot", "doc_id"], ["source"], queued=F.col("size"), place=F.lit(1))
-    waits = (F.col("size") > 0) & (F.col("target") > 0)
-    finish = F.when(waits, (F.col("epoch") * F.col("source_size") + F.col("queued")) / F.col("target"))
+    size, quota = F.col("size"), F.floor("target")
+    whole_budget = targets.agg(F.sum(quota)).first()[0] or 0
+    before = F.col("epoch") * F.col("source_size") + F.col("queued") - size
+    waits = (size > 0) & (quota > 0)
+
+    shuffled = running_totals(sizes, ["lot", "doc_id"], ["source"], queued=size, place=F.lit(1))
     copies = staged(
         lookup(shuffled, targets, "source")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("finish", finish)
+        .withColumn("words", F.when(before < quota, F.least(size, quota - before)).otherwise(size))
+        .withColumn("finish", F.when(waits, (before + F.col("words")) / quota))
         .drop("queued")
     )
-    served = running_totals(copies, ["finish", "lot", "doc_id"], mix_words=F.when(waits, F.col("size")))
-    return served.withColumn("admitted", waits & (F.col("mix_words") <= budget)).drop("lot")
+    served = running_totals(copies, ["finish", "lot", "doc_id"], mix_words=F.when(waits, F.col("words")))
+    return served.withColumn("admitted", waits & (F.col("mix_words") <= whole_budget)).drop("lot")
 
 
 def taken_words(queue: DataFrame) -> DataFrame:
     """One row per document of a `fair_queue`, with the `copies` of it and the words `taken` into the mix."""
+    taken = F.sum(F.when(F.col("admitted"), F.col("words")).otherwise(0))
     return (
         queue.groupBy("doc_id", "size", "source_size", "target", "source", "place")
-        .agg(F.count_if("admitted").alias("copies"))
-        .withColumn("taken", F.col("copies") * F.col("size"))
+        .agg(taken.alias("taken"), F.count_if("admitted").alias("copies"))
         .select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
     )
 
@@ -74,13 +83,38 @@ def taken_words(queue: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, queue: DataFrame) -> DataFrame:
     """The mix itself: the rows of `docs` with all their columns, once per admitted copy, in the queue's order.
 
-    Rows that agree in `doc_id`, `source` and `text` stand in for each other.
+    A copy that is cut keeps its `text` up to the end of its last admitted word. A copy's place in the queue tells
+    its partition, so nothing is sampled, and files written from the result are numbered in the order of the mix.
+
+    Rows that agree in `doc_id`, `source` and `text` stand in for each other; either of the first two may be null.
+    Null and empty texts never come back, and an empty table gives an empty one.
     """
-    # Keys that cannot be null let the join reuse the shuffle that makes the rows distinct.
     keys = {"doc_id": F.coalesce("doc_id", F.lit(0)), "row_hash": F.xxhash64(*_DOCUMENT)}
-    admitted = queue.where("admitted").withColumns(keys).select(*keys, "mix_words")
+    cut_to = F.when(F.col("words") < F.col("size"), F.col("words")).alias("cut_to")
+    copies = staged(queue.withColumns(keys).select(*keys, "epoch", "admitted", "mix_words", cut_to))
+    admitted = copies.where("admitted").drop("epoch", "admitted")
+    all_words = admitted.agg(F.max("mix_words")).first()[0] or 1
+    most_parts, fewest_parts = (-(-all_words // words) for words in PART_WORDS)
+    parts = max(min(parallelism(docs.sparkSession), most_parts), fewest_parts)
+
     rows = docs.select(F.struct("*").alias("doc"), *row_key(), "source").withColumns(keys).select(*keys, "doc")
-    return rows.dropDuplicates(list(keys)).join(admitted, list(keys)).orderBy("mix_words").select("doc.*")
+    repeats = side_table(repeated(copies.where(F.col("epoch") == 0), "row_hash"))
+    if not repeats.isEmpty():
+        once_each = rows.join(repeats, "row_hash", "left_semi").dropDuplicates(list(keys))
+        rows = rows.join(repeats, "row_hash", "left_anti").unionByName(once_each)
+    return (
+        rows.join(admitted.hint("shuffle_hash"), list(keys))
+        .select("mix_words", F.col("doc").withField("text", _cut(F.col("doc.text"), F.col("cut_to"))).alias("doc"))
+        .repartitionById(parts, ((F.col("mix_words") - 1) / all_words * parts).cast("int"))
+        .sortWithinPartitions("mix_words")
+        .select("doc.*")
+    )
+
+
+def _cut(text: Column, words: Column) -> Column:
+    """The text up to the end of so many words, or all of it if `words` is null."""
+    pattern = F.concat(F.lit(rf"\A(?:[{WHITE_SPACE}]*+{WORD}+){{"), words.cast("string"), F.lit("}+"))
+    return F.when(words.isNull(), text).otherwise(F.regexp_substr(text, pattern))
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
