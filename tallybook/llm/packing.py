@@ -9,7 +9,7 @@ Each task packs the documents it reads. No text and no token is shuffled.
 
 import os
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 from pathlib import Path
 from typing import NamedTuple
@@ -23,25 +23,27 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallybook.llm.batches import map_texts
 from tallybook.llm.columns import text_or_empty
+from tallybook.llm.tables import in_stored_order
 from tallybook.llm.tokens import TOKEN, Encoder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
-
-# A task finishes its open sequences whenever they have room for this many tokens, which bounds its memory.
 OPEN_TOKENS = 8 << 20
 
+_MAX_DOCUMENT_TOKENS = 1 << 31
+
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 
 
 class Piece(NamedTuple):
-    """Consecutive tokens of one document, from its token number `start`."""
+    """Consecutive tokens of the document at a `position` of the input, from its token number `start`."""
 
     doc_id: int | None
     doc_tokens: int
     start: int
     ids: bytes
+    position: int = 0
 
     @property
     def length(self) -> int:
@@ -49,7 +51,7 @@ class Piece(NamedTuple):
 
     def part(self, skip: int, length: int) -> "Piece":
         ids = self.ids[skip * TOKEN.itemsize : (skip + length) * TOKEN.itemsize]
-        return Piece(self.doc_id, self.doc_tokens, self.start + skip, ids)
+        return Piece(self.doc_id, self.doc_tokens, self.start + skip, ids, self.position)
 
 
 class SumOfSquaresPacker:
@@ -113,6 +115,8 @@ def pack_documents(
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = 0,
     top_up: bool = True,
+    open_tokens: int = OPEN_TOKENS,
+    keep_order: bool = False,
 ) -> DataFrame:
     """One row per piece: `doc_id`, `start`, `length`, `doc_tokens`, `sequence_id`, `offset` and its `ids`.
 
@@ -121,8 +125,13 @@ def pack_documents(
     pieces are cut at the end, so that only one sequence per batch of leftovers needs padding. The tokenizer is a
     file on the submitting machine, by default `TOKENIZER_FILE` in the folder that TOKENIZER_DIR names.
 
-    Sequence numbers rise with the input's partitions. Within one, documents are placed in an order that depends
-    only on their content, so a task that runs again repeats its result.
+    `open_tokens` bounds a task's memory: once its unfinished sequences have room for so many tokens, it finishes
+    them all as such a batch and goes on with none. That changes which pieces share a sequence, and loses nothing.
+
+    With `keep_order`, documents are placed in the order in which their table was written, a sequence holds those of
+    one file only, and its number rises with the position of its first piece. Otherwise the numbers rise with the
+    input's partitions, within which documents are placed in an order that depends only on their content. Either
+    way the numbers have gaps, and a task that runs again repeats its result.
 
     A null or empty text is `end_id` alone. A repeated row is packed as often as it occurs, and `doc_id` may be
     null. Other columns are ignored, and an empty table gives an empty one.
@@ -131,27 +140,40 @@ def pack_documents(
         raise ValueError("A sequence must hold at least one token.")
     tokenizer_json = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text("utf-8")
 
+    def by_first_piece(sequence: list[Piece]) -> int:
+        return sequence[0].position * (_MAX_DOCUMENT_TOKENS // capacity + 1) + sequence[0].start // capacity
+
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = None, SumOfSquaresPacker(capacity)
-        sequence_ids = count(TaskContext.get().partitionId() << 32)
+        encoder, packer, open_part = None, SumOfSquaresPacker(capacity), None
+        in_turn = count(TaskContext.get().partitionId() << 32)
+        number = by_first_piece if keep_order else lambda _: next(in_turn)
         for batch in batches:
             encoder = encoder or Encoder(tokenizer_json)
             finished = []
-            for document in _documents(batch, encoder, end_id):
+            for part, document in zip(batch["part"].to_pylist(), _documents(batch, encoder, end_id)):
+                if part != open_part or packer.unfinished * capacity >= open_tokens:
+                    finished += packer.finish(top_up)
+                    open_part = part
                 for start in range(0, document.length, capacity):
                     finished += packer.place(document.part(start, capacity))
-                if packer.unfinished * capacity >= OPEN_TOKENS:
-                    finished += packer.finish(top_up)
-            yield _piece_rows(finished, sequence_ids)
-        yield _piece_rows(packer.finish(top_up), sequence_ids)
+            yield _piece_rows(finished, number)
+        yield _piece_rows(packer.finish(top_up), number)
 
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    in_fixed_order = texts.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
-    return map_texts(in_fixed_order, pack, from_arrow_schema(_PIECES))
+    if keep_order:
+        rows, order = in_stored_order(docs, "doc_id", "text"), ["position"]
+    else:
+        rows = docs.select("doc_id", "text", F.lit(0).alias("position"), F.lit(0).alias("part"))
+        order = [F.xxhash64("doc_id"), "doc_id", "text"]
+    texts = rows.withColumn("text", text_or_empty()).sortWithinPartitions(*order)
+    return map_texts(texts, pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
-    """One row per `sequence_id` with its real `tokens` and its `ids`, padded unless `tokens` is a power of two."""
+    """One row per `sequence_id` with its real `tokens` and its `ids`, padded unless `tokens` is a power of two.
+
+    `pieces` are those of `pack_documents`, in which only `doc_id` can be null, and no group exceeds `capacity` rows.
+    Other columns are ignored, and an empty table gives an empty one.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), joined.alias("ids"))
@@ -162,13 +184,14 @@ def assemble_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
 def _documents(batch: pa.RecordBatch, encoder: Encoder, end_id: int) -> Iterator[Piece]:
     ids, bounds = encoder.encode(batch["text"])
     ending = np.array(end_id, TOKEN).tobytes()
-    for doc_id, start, end in zip(batch["doc_id"].to_pylist(), bounds.tolist(), bounds[1:].tolist()):
-        yield Piece(doc_id, end - start + 1, 0, ids[start:end].tobytes() + ending)
+    rows = zip(batch["doc_id"].to_pylist(), batch["position"].to_pylist(), bounds.tolist(), bounds[1:].tolist())
+    for doc_id, position, start, end in rows:
+        yield Piece(doc_id, end - start + 1, 0, ids[start:end].tobytes() + ending, position)
 
 
-def _piece_rows(sequences: list[list[Piece]], sequence_ids: Iterator[int]) -> pa.RecordBatch:
+def _piece_rows(sequences: list[list[Piece]], number: Callable[[list[Piece]], int]) -> pa.RecordBatch:
     rows = []
-    for sequence, sequence_id in zip(sequences, sequence_ids):
+    for sequence, sequence_id in zip(sequences, map(number, sequences)):
         offset = 0
         for piece in sequence:
             rows.append((piece.doc_id, piece.start, piece.length, piece.doc_tokens, sequence_id, offset, piece.ids))

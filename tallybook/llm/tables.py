@@ -1,8 +1,10 @@
 """Reading the corpus tables, and preparing the side tables that are joined to them."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.operators.ordered import running_totals
 from tallybook.session import staged
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -27,3 +29,24 @@ def side_table(rows: DataFrame, variable_bytes: Column | None = None) -> DataFra
         row_bytes += F.coalesce(variable_bytes, F.lit(0))
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
+def in_stored_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """The `columns`, with each row's `position` in the table from 0, and that of its file's first row as `part`.
+
+    Spark numbers a table's files in the order of its partitions, but reads them back largest first. This finds the
+    order again without moving a row. Rows that do not come straight from Parquet files are stored first.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        placed = rows.select(*columns, file["file_path"].alias("file"), file["row_index"].alias("position"))
+    except AnalysisException:
+        return in_stored_order(staged(rows.select(*columns)), *columns)
+    files = staged(placed.groupBy("file").agg(F.count("*").alias("rows"), F.max("position").alias("last")))
+    if not files.where(F.col("rows") != F.col("last") + 1).isEmpty():
+        return in_stored_order(staged(rows.select(*columns)), *columns)
+
+    # From 100,000 files up, their numbers grow longer.
+    counted = running_totals(files.withColumn("length", F.length("file")), ["length", "file"], end=F.col("rows"))
+    parts = side_table(counted.select("file", (F.col("end") - F.col("rows")).alias("part")), F.octet_length("file"))
+    return placed.join(parts, "file").select(*columns, (F.col("part") + F.col("position")).alias("position"), "part")

@@ -77,12 +77,11 @@ def test_each_piece_goes_where_the_squared_counts_come_out_least():
     assert Counter(sum(piece.length for piece in sequence) for sequence in packer.finish(top_up=False)) == levels
 
 
-def test_odd_documents_are_put_together_again_from_their_pieces(spark, token_ids, monkeypatch):
-    monkeypatch.setattr("tallybook.llm.packing.OPEN_TOKENS", 8 * 64)
+def test_odd_documents_are_put_together_again_from_their_pieces(spark, token_ids):
     chance = random.Random(3)
     rows = [(doc_id, prose(chance, chance.randint(1, 60), "bb")) for doc_id in range(200)]
     rows += [(200, None), (201, ""), (202, prose(chance, 30_000)), (None, "no id")]
-    pieces = pack_documents(with_clashing_columns(documents(spark, rows)), capacity=64).collect()
+    pieces = pack_documents(with_clashing_columns(documents(spark, rows)), capacity=64, open_tokens=8 * 64).collect()
 
     rebuilt = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
@@ -102,6 +101,24 @@ def test_a_repeated_row_is_packed_twice_and_order_of_arrival_does_not_matter(spa
     assert pack_documents(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("kept_as", ["files", "rows", "files read twice"])
+def test_sequence_numbers_can_follow_the_order_in_which_the_table_was_written(spark, tmp_path, kept_as):
+    # Later files are larger, so Spark reads them first.
+    text = "array_join(transform(sequence(0, id), word -> md5(concat(id, ':', word))), ' ') AS text"
+    docs = spark.range(0, 90, numPartitions=12).selectExpr("id AS doc_id", text)
+    if kept_as != "rows":
+        docs.write.parquet(str(tmp_path / "docs"))
+        docs = spark.read.parquet(str(tmp_path / "docs")).coalesce(2)
+    copies = 2 if kept_as == "files read twice" else 1
+    pieces = pack_documents(docs.union(docs) if copies == 2 else docs, capacity=256, keep_order=True).collect()
+
+    in_order = sorted(pieces, key=lambda piece: piece.sequence_id)
+    openers = [(piece.doc_id, piece.start) for piece in in_order if piece.offset == 0]
+    assert copies == 2 or openers == sorted(openers)
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == dict.fromkeys(range(90), copies)
+    assert sum(tokens != 256 for tokens in filled(pieces).values()) <= 12 and max(filled(pieces).values()) == 256
+
+
 @pytest.mark.parametrize(("text", "padding"), [("a b c", 0), ("a b c d", 11)])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, token_ids, text, padding):
     (sequence,) = assemble_sequences(pack_documents(documents(spark, [(1, text)]), capacity=16), 16, pad_id=7).collect()
