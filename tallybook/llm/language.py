@@ -4,11 +4,12 @@ The blended-spectrum presence kernel of two strings counts the character n-grams
 that both contain, scaled so that a string has 1 with itself. One ridge regression per language, against all the
 others, is fitted on the kernel values to a few hundred landmark strings (the Nyström approximation).
 
-In a long text nearly every n-gram is present, so texts are judged in windows and the verdicts averaged.
+In a long text nearly every n-gram is present, so texts are judged in windows and the verdicts averaged. The
+more alike the languages are, the lower all outputs lie, so a score is measured against its language's usual one.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tallybook.llm.batches import limit_batches, text_slices
 from tallybook.llm.columns import text_or_empty
 from tallybook.llm.sampling import balanced_sample
-from tallybook.operators.relational import with_computed
+from tallybook.operators.relational import flag_matches, with_computed
 
 UNDETERMINED = "und"
 
@@ -27,6 +28,14 @@ ORDER = 3
 FEATURE_BITS = 14
 WINDOW_CHARS = 2048
 
+# Each language gets this many landmarks, as far as their matrix stays within 128 MB.
+LANDMARKS_PER_LANGUAGE = 8
+MAX_LANDMARKS = 2048
+
+# A language's usual output is the one that this share of its examples falls short of, but never under the floor.
+USUAL_QUANTILE = 0.25
+USUAL_FLOOR = 0.1
+
 _WINDOWS_PER_PRODUCT = 64
 _EXCERPT_CHARS = (24, 48, 96, 192)
 _SCRAMBLE = np.uint32(0x9E3779B1)
@@ -35,7 +44,7 @@ _IS_LETTER = np.strings.isalpha(np.arange(0x110000, dtype="<u4").view("<U1"))
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a row per hashed n-gram and a column per language.
+    """`weights` has a row per hashed n-gram and a column per language, and `usual_outputs` an entry per language.
 
     The kernel to the landmarks is a product of presence matrices, X Lᵀ, and the outputs are (X Lᵀ) α. The model
     keeps Lᵀ α, so scoring a batch of windows is one matrix product whatever the number of landmarks.
@@ -43,20 +52,26 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    usual_outputs: np.ndarray
 
     def predict(self, texts: Sequence[str]) -> tuple[list[str], np.ndarray]:
-        """Each text's language and score: that regression's output, cut to between 0 and 1, averaged by letters."""
+        """Each text's language, which has the highest output, and its score: that output over the usual, at most 1."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        outputs, letters = self.outputs(texts)
+        best = outputs.argmax(axis=1)
+        names = [self.languages[language] if count else UNDETERMINED for language, count in zip(best, letters)]
+        return names, np.minimum(outputs.max(axis=1) / self.usual_outputs[best], 1)
+
+    def outputs(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each regression's output for each text, cut to between 0 and 1 and averaged by letters, and their number."""
         windows, owners = _windows(texts)
         outputs, letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for batch, present, scale, letter_counts in presence_batches(windows):
             verdicts = np.clip((present @ self.weights) * scale[:, None], 0, 1)
             np.add.at(outputs, owners[batch], verdicts * letter_counts[:, None])
             np.add.at(letters, owners[batch], letter_counts)
-        best = outputs.argmax(axis=1)
-        names = [self.languages[language] if count else UNDETERMINED for language, count in zip(best, letters)]
-        return names, outputs.max(axis=1) / np.maximum(letters, 1)
+        return outputs / np.maximum(letters, 1)[:, None], letters
 
 
 def fit_language_model(
@@ -69,18 +84,19 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn `lang` from `text`, on a sample of at most `max_examples` whole texts and `max_bytes`.
 
-    Rows without a `doc_id`, a `lang` or any letter teach nothing. If none is left, the model knows no language.
+    There are at least `landmarks`, and more for many languages; the languages take turns in supplying them. Rows
+    without a `doc_id`, a `lang` or any letter teach nothing. If none is left, the model knows no language.
     """
     sample = balanced_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), max_examples, max_bytes, seed)
     sample = sample.filter(pc.match_substring_regex(sample["text"], r"\pL"))
     if not sample.num_rows:
-        return LanguageModel((), np.zeros((1 << FEATURE_BITS, 0), np.float32))
+        return LanguageModel((), np.zeros((1 << FEATURE_BITS, 0), np.float32), np.ones(0))
     languages, classes = np.unique(sample["label"].to_numpy(), return_inverse=True)
 
-    random = np.random.default_rng(seed)
-    windows, owners, emphasis = _training_windows(sample["text"].to_pylist(), random)
-    chosen = random.choice(len(windows), min(landmarks, len(windows)), replace=False, p=emphasis / emphasis.sum())
-    basis = unit_presence([windows[at] for at in chosen])
+    texts, random = sample["text"].to_pylist(), np.random.default_rng(seed)
+    windows, owners, emphasis = _training_windows(texts, random)
+    landmarks = max(landmarks, min(LANDMARKS_PER_LANGUAGE * len(languages), MAX_LANDMARKS))
+    basis = unit_presence([windows[at] for at in _drawn_in_turns(classes[owners], emphasis, random)[:landmarks]])
     targets = np.eye(len(languages))[classes[owners]]
 
     gram, moments = ridge * (basis @ basis.T).astype(np.float64), np.zeros((len(basis), len(languages)))
@@ -89,7 +105,11 @@ def fit_language_model(
         gram += (kernel.T * emphasis[batch]) @ kernel
         moments += (kernel.T * emphasis[batch]) @ targets[batch]
     coefficients = np.linalg.lstsq(gram, moments, rcond=1e-7)[0]
-    return LanguageModel(tuple(languages), basis.T @ coefficients.astype(np.float32))
+    model = LanguageModel(tuple(languages), basis.T @ coefficients.astype(np.float32), np.ones(len(languages)))
+
+    outputs, _ = model.outputs(texts)
+    usual = [np.quantile(outputs[classes == language, language], USUAL_QUANTILE) for language in range(len(languages))]
+    return replace(model, usual_outputs=np.maximum(usual, USUAL_FLOOR))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -107,6 +127,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return rows.select(doc.alias("doc")).select("doc.*")
 
 
+def losses_by_language(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each `lang` of `before`, null included, that a filter took rows from: its `documents`, and those `dropped`.
+
+    Rows go by `doc_id`, so those that share one, or have none, count as kept if any is. Empty tables give no row.
+    """
+    rows = flag_matches(before.select("doc_id", "lang"), after, "doc_id", "kept")
+    figures = F.count("*").alias("documents"), F.count_if(~F.col("kept")).alias("dropped")
+    return rows.groupBy("lang").agg(*figures).where(F.col("dropped") > 0)
+
+
 def unit_presence(windows: Sequence[str]) -> np.ndarray:
     """One row per window, such that the product of two rows is their kernel value."""
     batches = presence_batches(windows)
@@ -158,6 +188,13 @@ def _training_windows(texts: Sequence[str], random: np.random.Generator) -> tupl
     return windows, np.append(owners, np.arange(len(texts))), np.append(emphasis, np.ones(len(texts)))
 
 
+def _drawn_in_turns(classes: np.ndarray, emphasis: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """All places in a random order, in which each class has its n-th before any has one more."""
+    shuffled = np.lexsort((random.exponential(1 / emphasis), classes))
+    turns = np.arange(len(classes)) - np.searchsorted(classes[shuffled], classes[shuffled])
+    return shuffled[np.argsort(turns, kind="stable")]
+
+
 def _verdict(model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

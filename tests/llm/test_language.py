@@ -38,6 +38,27 @@ def test_the_kernel_counts_shared_n_grams_of_all_lengths_once():
     assert rows @ rows.T == pytest.approx(np.array(expected), abs=1e-6)
 
 
+def test_with_every_example_a_landmark_the_fit_is_plain_kernel_ridge_regression(spark):
+    chance = random.Random(20)
+    # So short a text is its own excerpt, and thus counts twice.
+    texts, unseen = ([prose(chance, 6, lang)[:24] for lang in [*SYLLABLES] * count] for count in (8, 3))
+    targets, rows = np.tile(np.eye(3), (8, 1)), unit_presence(texts)
+    coefficients = np.linalg.solve(rows @ rows.T + 0.1 / 2 * np.eye(len(texts)), targets)
+    fitted, expected = (np.clip(unit_presence(some) @ rows.T @ coefficients, 0, 1) for some in (texts, unseen))
+    usual = np.array([np.quantile(fitted[language::3, language], 0.25) for language in range(3)])
+
+    model = fit_language_model(documents(spark, zip(range(24), texts, [*SYLLABLES] * 8)), ridge=0.1)
+    names, scores = model.predict(unseen)
+    assert model.outputs(unseen)[0] == pytest.approx(expected, abs=1e-3)
+    assert names == [list(SYLLABLES)[best] for best in expected.argmax(axis=1)]
+    assert scores == pytest.approx(np.minimum(expected.max(axis=1) / usual[expected.argmax(axis=1)], 1), abs=1e-3)
+
+
+def test_an_exact_tie_goes_to_the_first_language(model):
+    twins = LanguageModel(("first", "second"), model.weights[:, [0, 0]], np.ones(2))
+    assert twins.predict(["kalomi napu"])[0] == ["first"]
+
+
 def test_new_texts_of_any_length_are_recognised(model):
     chance = random.Random(7)
     cases = [(lang, prose(chance, words, lang)) for lang in SYLLABLES for words in (3, 30, 30_000)]
