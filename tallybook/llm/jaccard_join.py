@@ -10,8 +10,9 @@
 
 Pairs never become rows: a tile reports one count and one link of a spanning forest for each text.
 
-Counting all links takes every tile, which is quadratic in the blocks of a family. Classes alone need fewer: a tree
-of tiles first connects each family, and then blocks meet only where their texts are not yet known to be one class.
+Counting all links takes every tile, which is quadratic in the blocks of a family. Classes alone need fewer. Each
+block first meets only itself and a few guests, which stand for its bucket in all blocks cut from it, and that makes
+a family one class. Then the texts that still differ in class from most of a bucket meet all the others in it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -35,6 +36,9 @@ from tallybook.session import staged
 BLOCK_SHINGLES = 1 << 20
 _SHINGLES_PER_TEXT = 1 << 11
 
+# So many of a bucket's own texts, and as many of those at home elsewhere, are guests of each block cut from it.
+GUESTS = 4
+
 _TILE = ["low_block", "high_block"]
 
 
@@ -53,8 +57,8 @@ def jaccard_join(
     including itself, and `class_id` is the lowest `doc_id` that a chain of links reaches. No link is false. One
     right at the threshold is missed a few times in a million, and a stronger one far more rarely. Nothing is
     capped: `block_shingles` only sizes the tasks. Without `count_links` there is no `n_links`, and the same classes
-    take work that is only linear in a family of mutual near copies. That needs a second pass, so it pays only
-    where such a family fills many blocks.
+    take work that is only linear in a family of mutual near copies. Texts that come close to such a family
+    without joining it must still be compared with all of it.
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts are copies of each other. A long
     text is used whole. Repeated rows are copies, and rows that share a `doc_id` share a class. A row without a
@@ -71,18 +75,20 @@ def jaccard_join(
         .agg(F.min(F.struct(*ROW_KEY, "shingles", "signature")).alias("first"), F.count("*").alias("n_copies"))
         .select("content", "first.*", "n_copies")
     )
-    placed = _in_blocks(representatives, minhash.band_width(threshold), block_shingles)
+    placed = _in_blocks(_with_homes(representatives, minhash.band_width(threshold)), block_shingles)
     required = minhash.required_matches(threshold, tolerance)
 
-    def links_from(meetings: DataFrame) -> DataFrame:
-        survivors = staged(_prune_tiles(_seat_in_tiles(placed, meetings), representatives, required))
+    def links_from(seats: DataFrame) -> DataFrame:
+        survivors = staged(_prune_tiles(seats, representatives, required))
         return staged(_verify_tiles(survivors, texts, threshold, shingle_words))
 
     if count_links:
-        return _classes(signed, representatives, links_from(_all_meetings(placed)))
-    verified = links_from(_connecting_meetings(placed))
-    if not placed.where(F.col("part") > 0).isEmpty():
-        verified = verified.union(links_from(_remaining_meetings(placed, verified)))
+        return _classes(signed, representatives, links_from(_seat_in_tiles(placed, _meetings(placed, "buckets"))))
+    verified = links_from(_seat_with_guests(placed))
+    undecided = _undecided(placed, verified)
+    if not undecided.isEmpty():
+        placed = _in_blocks(undecided, block_shingles)
+        verified = verified.union(links_from(_seat_in_tiles(placed, _both_ways(_meetings(placed, "foreign_buckets")))))
     return _classes(signed, representatives, verified).drop("n_links")
 
 
@@ -125,8 +131,11 @@ def _sign(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(texts, sign, "doc_id long, text_id long, content binary, shingles long, signature binary")
 
 
-def _in_blocks(representatives: DataFrame, band_width: int, block_shingles: int) -> DataFrame:
-    """Each text that shares `buckets` with others. Its `block` is a `part` of the most crowded one, its `home`."""
+def _with_homes(representatives: DataFrame, band_width: int) -> DataFrame:
+    """Each text that shares `buckets` with others, of which the one with the greatest `crowd` is its `home`.
+
+    Texts of the same `known` class are never compared, and so far each is one of its own.
+    """
     band_bytes = band_width * minhash.SIGNATURE_VALUE.itemsize
     bands = (
         F.xxhash64(F.lit(band), F.substring("signature", band * band_bytes + 1, band_bytes))
@@ -135,61 +144,79 @@ def _in_blocks(representatives: DataFrame, band_width: int, block_shingles: int)
     load = (F.col("shingles") + _SHINGLES_PER_TEXT).alias("load")
     members = representatives.select(*ROW_KEY, load, F.explode(F.array(*bands)).alias("bucket"))
     crowds = side_table(members.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1))
-    homed = staged(
+    return staged(
         members.join(crowds, "bucket")
         .groupBy(*ROW_KEY, "load")
-        .agg(F.max_by("bucket", F.struct("crowd", "bucket")).alias("home"), F.collect_list("bucket").alias("buckets"))
+        .agg(F.max(F.struct("crowd", "bucket")).alias("fullest"), F.collect_list("bucket").alias("buckets"))
+        .withColumns({"home": F.col("fullest.bucket"), "crowd": F.col("fullest.crowd"), "known": F.xxhash64(*ROW_KEY)})
+        .drop("fullest")
     )
+
+
+def _in_blocks(homed: DataFrame, block_shingles: int) -> DataFrame:
+    """Give each text its `block`, a part of bounded size of the texts with its `home`."""
     homes = homed.groupBy("home").agg(F.ceil(F.sum("load") / block_shingles).alias("blocks"))
     part = F.pmod(F.xxhash64(*ROW_KEY), F.coalesce("blocks", F.lit(1)))
     large_homes = side_table(homes.where(F.col("blocks") > 1))
-    parted = homed.join(large_homes, "home", "left").select(*ROW_KEY, "home", part.alias("part"), "buckets")
-    return parted.withColumn("block", F.xxhash64("home", "part"))
-
+    return homed.join(large_homes, "home", "left").withColumn("block", F.xxhash64("home", part)).drop("blocks")
 
-def _all_meetings(placed: DataFrame) -> DataFrame:
-    """Each `block` with every `other` that has a `bucket` in common with it, itself included."""
-    reach = placed.select("block", F.explode("buckets").alias("bucket")).distinct()
-    return _meetings(reach, reach)
 
+def _seat_with_guests(placed: DataFrame) -> DataFrame:
+    """One tile for each block, with its own texts and its home's guests.
 
-def _connecting_meetings(placed: DataFrame) -> DataFrame:
-    """All meetings among the homes' first blocks, and a binary tree over the blocks of each home."""
-    parent = F.xxhash64("home", F.shiftright("part", 1))
-    tree = placed.where(F.col("part") > 0).select("block", parent.alias("other"), F.col("home").alias("bucket"))
-    return _all_meetings(placed.where(F.col("part") == 0)).union(_both_ways(tree.distinct()))
+    The home's own guests tie its blocks together. The others come from the most crowded homes, and tie it to those.
+    """
+    text = F.struct("crowd", "home", *ROW_KEY, "known", "block")
+    guests = (
+        placed.withColumn("bucket", F.explode("buckets"))
+        .groupBy("bucket", F.col("home") == F.col("bucket"), F.pmod(F.hash(*ROW_KEY), F.lit(GUESTS)))
+        .agg(F.max(text).alias("guest"))
+        .select(F.col("bucket").alias("home"), "guest")
+    )
+    visits = placed.select("home", "block").distinct().join(guests, "home").where("guest.block != block")
+    seats = placed.select(text.alias("guest"), "block").union(visits.select("guest", "block"))
+    tile = (F.col("block").alias(name) for name in _TILE)
+    return seats.select(*(f"guest.{name}" for name in (*ROW_KEY, "known")), *tile, F.lit(True).alias("is_low"))
 
 
-def _remaining_meetings(placed: DataFrame, verified: DataFrame) -> DataFrame:
-    """The meetings that could still join two classes, once the `_connecting_meetings` are `verified`.
+def _undecided(placed: DataFrame, verified: DataFrame) -> DataFrame:
+    """The texts in `buckets` that hold several `known` classes and have not been one tile, with new homes.
 
-    A block is settled in a bucket if all its texts there are of the bucket's main class. Two such need not meet.
+    A pair that may still join two classes has a text that is not of its bucket's main class; for that text, it is
+    one of its `foreign_buckets`. All such texts around one class share a home, so that they fill few blocks.
     """
     components = connected_components(_forests(verified))
-    only_class = F.when(F.min("class_id") == F.max("class_id"), F.min("class_id"))
-    reach = staged(
-        replace_with_root(placed.withColumn("class_id", F.col("doc_id")), "class_id", components)
-        .select("block", (F.col("part") > 0).alias("is_later"), "class_id", F.explode("buckets").alias("bucket"))
-        .groupBy("block", "is_later", "bucket")
-        .agg(only_class.alias("class_id"))
+    classed = staged(replace_with_root(placed.withColumn("known", F.col("doc_id")), "known", components))
+    members = classed.select(*ROW_KEY, "load", "known", "block", F.explode("buckets").alias("bucket"))
+    shares = members.groupBy("bucket", "known").agg(
+        F.count("*").alias("share"), F.min("block").alias("low_block"), F.max("block").alias("high_block")
     )
-    main_classes = (
-        reach.where("is_later")
-        .groupBy("bucket", "class_id")
-        .agg(F.count("class_id").alias("blocks"))
+    is_open = (F.count("*") > 1) & (F.min("low_block") != F.max("high_block"))
+    open_buckets = (
+        lookup(shares, classed.groupBy("known").agg(F.count("*").alias("class_size")), "known")
         .groupBy("bucket")
-        .agg(F.max_by("class_id", F.struct("blocks", "class_id")).alias("main_class"))
+        .agg(F.max(F.struct("share", "class_size", "known")).alias("main"), is_open.alias("is_open"))
+        .where("is_open")
+    )
+    is_foreign = F.col("known") != F.col("main.known")
+    return staged(
+        lookup(members, open_buckets, "bucket", "inner")
+        .groupBy(*ROW_KEY, "load", "known")
+        .agg(
+            F.xxhash64(F.max("main")["known"], F.max(is_foreign)).alias("home"),
+            F.collect_list("bucket").alias("buckets"),
+            F.collect_list(F.when(is_foreign, F.col("bucket"))).alias("foreign_buckets"),
+        )
     )
-    reach = staged(lookup(reach, main_classes, "bucket", "inner"))
-    unsettled = reach.where(F.coalesce(F.col("class_id") != F.col("main_class"), F.lit(True)))
-    of_later = _meetings(unsettled.where("is_later"), reach)
-    of_first = _meetings(unsettled.where(~F.col("is_later")), reach.where("is_later"))
-    return _both_ways(of_later.union(of_first))
 
 
-def _meetings(reach: DataFrame, other_reach: DataFrame) -> DataFrame:
-    """A crowded bucket makes many pairs of blocks out of few rows, so its product is spread over tasks."""
-    others = other_reach.select(F.col("block").alias("other"), "bucket")
+def _meetings(placed: DataFrame, own_buckets: str) -> DataFrame:
+    """Each `block` with every `other`, itself included, that has a `bucket` among its column `own_buckets`.
+
+    A crowded bucket makes many pairs of blocks out of few rows, so its product is spread over tasks.
+    """
+    reach = placed.select("block", F.explode(own_buckets).alias("bucket")).distinct()
+    others = placed.select(F.col("block").alias("other"), F.explode("buckets").alias("bucket")).distinct()
     return fan_out(reach, others, "bucket", "block").where(F.isnotnull("other")).select("block", "other", "bucket")
 
 
@@ -209,6 +236,7 @@ def _seat_in_tiles(placed: DataFrame, meetings: DataFrame) -> DataFrame:
         .where(F.arrays_overlap("buckets", "in_common"))
         .select(
             *ROW_KEY,
+            "known",
             F.least("block", "other").alias("low_block"),
             F.greatest("block", "other").alias("high_block"),
             (F.col("block") <= F.col("other")).alias("is_low"),
@@ -223,9 +251,9 @@ def _prune_tiles(seats: DataFrame, representatives: DataFrame, required: list[in
     def prune(tile: pa.Table) -> pa.Table:
         tile = _in_key_order(tile)
         signed = np.frombuffer(b"".join(tile["signature"].to_pylist()), minhash.SIGNATURE_VALUE).reshape(len(tile), -1)
-        is_low = tile["is_low"].to_numpy()
+        is_low, known = tile["is_low"].to_numpy(), tile["known"].to_numpy()
         is_one_block = tile["low_block"][0] == tile["high_block"][0]
-        left, right = np.nonzero(np.triu((is_low[:, None] != is_low) | is_one_block, 1))
+        left, right = np.nonzero(np.triu((is_low[:, None] != is_low) | is_one_block, 1) & (known[:, None] != known))
         left, right = minhash.prune(signed, left, right, required)
 
         alive = np.zeros((len(tile), len(tile)), bool)

@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from tallybook.llm import jaccard_join as join
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import bag, tuples
@@ -46,18 +48,27 @@ def test_chains_and_outsiders_around_a_family_get_their_true_classes(spark, noth
     assert bag(result, "doc_id", "class_id") == expected
 
 
-def test_each_text_of_a_large_family_visits_only_a_few_tiles(spark, monkeypatch):
+@pytest.mark.parametrize(("changes", "fewest_homes"), [(1, 2), (4, 5)])
+def test_twice_the_family_makes_twice_the_visits(spark, monkeypatch, changes, fewest_homes):
     chance = random.Random(16)
     original = prose(chance, 400)
-    rows = [(doc_id, changed(chance, original, 1)) for doc_id in range(1000)]
-    seats, prune_tiles = [], join._prune_tiles
+    outsiders = [(-number, changed(chance, original, 16)) for number in range(1, 6)]
+    family = [(doc_id, changed(chance, original, changes)) for doc_id in range(2000)]
+    visits, homes, prune_tiles, seat_with_guests = {}, {}, join._prune_tiles, join._seat_with_guests
 
-    def counting(seated, *others):
-        seats.append(seated.count())
+    def counting_visits(seated, *others):
+        visits[size] = visits.get(size, 0) + seated.count()
         return prune_tiles(seated, *others)
 
-    monkeypatch.setattr(join, "_prune_tiles", counting)
-    result = join.jaccard_join(documents(spark, rows), block_shingles=4 * SMALL_BLOCKS, count_links=False)
-
-    assert set(tuples(result, "class_id")) == {(0,)}
-    assert sum(seats) <= 4 * len(rows)
+    def counting_homes(placed):
+        homes[size] = placed.where("doc_id >= 0").select("home").distinct().count()
+        return seat_with_guests(placed)
+
+    monkeypatch.setattr(join, "_prune_tiles", counting_visits)
+    monkeypatch.setattr(join, "_seat_with_guests", counting_homes)
+    for size in (1000, 2000):
+        docs = documents(spark, [*outsiders, *family[:size]])
+        result = join.jaccard_join(docs, block_shingles=4 * SMALL_BLOCKS, count_links=False)
+        assert bag(result, "class_id") == {(0,): size} | {(doc_id,): 1 for doc_id, _ in outsiders}
+        assert visits[size] <= 4 * size and homes[size] >= fewest_homes
+    assert visits[2000] <= 2.2 * visits[1000]
