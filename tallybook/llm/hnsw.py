@@ -5,13 +5,18 @@ that is a random draw of levels. Node 0 is the entry point. Many searches or ins
 NumPy does the work.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 NO_NODE = -1
 
+# Recall is measured on the nearest `PROBED_NEIGHBOURS` of at most `PROBES` nodes.
+PROBES = 128
+PROBED_NEIGHBOURS = 10
+
 _INSERTED_TOGETHER = 128
+_ROUNDING = 1e-6
 
 # A search ranks nodes by one sortable key: the bits of the distance, then the node, then whether it was expanded.
 _EXPANDED = 1
@@ -50,6 +55,26 @@ class Graph:
         """For each unit query, the `beam` nearest nodes found, nearest first and padded with `NO_NODE`."""
         return _nodes(self._explore(self.layers[0], queries, self._descend(queries, 0), beam))
 
+    def beam_for(self, recall: float, beam: int) -> int:
+        """Widen `beam` by halves until searches find this share of what comparing with every node finds.
+
+        A node would find its neighbours through its own links. So the probes are the last nodes, which only the
+        bottom layer holds, and all links to them are cut for the test.
+        """
+        stored = len(self.unit_vectors) - min(PROBES, len(self.unit_vectors) // 4)
+        if stored <= max(beam, PROBED_NEIGHBOURS):
+            return max(beam, len(self.unit_vectors))
+        without_probes = replace(self, neighbours=np.where(self.neighbours < stored, self.neighbours, NO_NODE))
+        probes = self.unit_vectors[stored:]
+        exact = probes @ self.unit_vectors[:stored].T
+        bars = np.partition(exact, -PROBED_NEIGHBOURS)[:, -PROBED_NEIGHBOURS, None] - _ROUNDING
+        while beam < stored:
+            found = without_probes.search(probes, max(beam, PROBED_NEIGHBOURS))[:, :PROBED_NEIGHBOURS]
+            if ((np.take_along_axis(exact, found, axis=1) >= bars) & (found != NO_NODE)).mean() >= recall:
+                break
+            beam += beam // 2
+        return beam
+
     def _descend(self, queries: np.ndarray, level: int) -> np.ndarray:
         """Where a greedy walk through the layers above `level` ends."""
         entries = np.zeros(len(queries), np.int32)

@@ -1,37 +1,59 @@
 """Approximate nearest neighbours by cosine: one small-world graph per shard, and a merge of the shards' results.
 
-Vectors are dealt to shards by the hash of their id, so a cluster or a much repeated vector spreads evenly. Queries
-visit every shard, in blocks, and a task holds one shard and one block at a time.
+Vectors are dealt to shards by the hash of their id, so a cluster or a much repeated vector spreads evenly. For a
+search, each task takes in a bounded set of shards once and then streams all the queries past them. So the index
+moves once, however many queries there are.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybook.llm.batches import bounds_of, ranges
-from tallybook.llm.hnsw import NO_NODE, Graph
+from tallybook.llm.batches import bounds_of, limit_batches, ranges
+from tallybook.llm.hnsw import NO_NODE, PROBED_NEIGHBOURS, Graph
 from tallybook.llm.tables import side_table
 from tallybook.session import staged
 
-SHARD_VECTORS = 8192
-BLOCK_QUERIES = 4096
+# A shard has about so many vectors, or fewer if they would have more than so many values together.
+SHARD_VECTORS = 1 << 15
+SHARD_VALUES = 1 << 23
 
-_INDEX = "dimensions int, shard long, degree int, vectors binary, neighbours binary, vec_ids binary, id_bounds binary"
+HOST_BYTES = 192 << 20
+
+_INDEX = (
+    "dimensions int, shard long, degree long, beam long, bytes long, "
+    "vectors binary, neighbours binary, vec_ids binary, id_bounds binary"
+)
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _RESCORED_VALUES = 1 << 21
 
+Found = tuple[np.ndarray, ...]
+
+
+class _Shard(NamedTuple):
+    vectors: np.ndarray
+    norms: np.ndarray
+    graph: Graph
+    beam: int
+    vec_ids: np.ndarray
+    id_bounds: np.ndarray
+
 
 def build_index(
-    embeddings: DataFrame, shard_vectors: int = SHARD_VECTORS, degree: int = 16, beam: int = 64
+    embeddings: DataFrame, shard_vectors: int = SHARD_VECTORS, degree: int = 16, beam: int = 64, recall: float = 0.97
 ) -> DataFrame:
-    """One row per shard of about `shard_vectors`, which can be stored as an ordinary table.
+    """One row per shard of at most about `shard_vectors`, which can be stored as an ordinary table.
 
     A row holds flat arrays: the distinct `vectors`, the graph's `neighbours`, and the `vec_ids` of each vector
-    between its `id_bounds`. Equal vectors are one node, so they cannot crowd out other links. Every usable row of
+    between its `id_bounds`. Equal vectors are one node, so they cannot crowd out other links. Each shard is tested
+    against brute force, and notes the `beam` that its searches need to reach `recall`. Every usable row of
     `embeddings` is indexed; see `search_index` for the others.
     """
     if degree < 2 or beam < degree:
@@ -43,55 +65,66 @@ def build_index(
         shuffle = np.random.default_rng(0).permutation(len(vectors))
         vectors, nodes = vectors[shuffle], np.argsort(shuffle)[nodes.reshape(-1)]
         members = np.unique(np.column_stack([nodes, vec_ids]), axis=0)
+        graph = Graph.build(_unit(vectors), degree, beam)
         arrays = {
             "vectors": vectors,
-            "neighbours": Graph.build(_unit(vectors), degree, beam).neighbours,
+            "neighbours": graph.neighbours,
             "vec_ids": members[:, 1],
             "id_bounds": bounds_of(np.bincount(members[:, 0])),
         }
-        header = {"dimensions": pa.array(key[:1]), "shard": pa.array(key[1:]), "degree": pa.array([degree], pa.int32())}
+        header = {
+            "dimensions": pa.array(key[:1]),
+            "shard": pa.array(key[1:]),
+            "degree": [degree],
+            "beam": [graph.beam_for(recall, beam)],
+            "bytes": [sum(values.nbytes for values in arrays.values())],
+        }
         return pa.table(header | {name: [values.tobytes()] for name, values in arrays.items()})
 
     usable = _usable(embeddings)
-    shards = _parts_needed(usable, "shards", shard_vectors)
-    sharded = usable.join(shards, "dimensions").withColumn("shard", _part_of("shards"))
+    shard_size = F.least(F.lit(shard_vectors), F.ceil(SHARD_VALUES / F.col("dimensions")))
+    shards = side_table(usable.groupBy("dimensions").agg(F.ceil(F.count("*") / shard_size).alias("shards")))
+    sharded = usable.join(shards, "dimensions").withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.col("shards")))
     return staged(sharded.groupBy("dimensions", "shard").applyInArrow(build, _INDEX))
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 128, block_queries: int = BLOCK_QUERIES
+    index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 0, host_bytes: int = HOST_BYTES
 ) -> DataFrame:
     """The `k` nearest vectors found for each query, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Queries and embeddings have the columns `vec_id` and `embedding`. The score is the exact cosine in double
-    precision, ties go to the smaller `vec_id`, and a query never finds its own id. A wider `beam` finds more.
+    precision, ties go to the smaller `vec_id`, and a query never finds its own id. A `beam` wider than the shards'
+    own finds more. A task holds about `host_bytes` of shards, and the queries are sent to each such task once.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite value, take no part.
     Vectors meet only those of their own length. An id that is repeated counts once, with its best score. Other
     columns are ignored, and no queries or an empty index give an empty table.
     """
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
-            return _FOUND.empty_table()
-        return _search_shard(shard.to_pylist()[0], block, k, max(beam, k + 1))
-
-    def every(number: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
-
-    queries = staged(_usable(queries))
-    blocks = _parts_needed(queries, "blocks", block_queries)
-    shards = side_table(index.groupBy("dimensions").agg((F.max("shard") + 1).alias("shards")))
-    hosts = index.join(blocks, "dimensions").withColumn("block", every("blocks"))
-    visits = (
-        queries.join(blocks, "dimensions")
-        .join(shards, "dimensions")
-        .select("dimensions", every("shards").alias("shard"), _part_of("blocks").alias("block"), "vec_id", "embedding")
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards: list[_Shard] = []
+        for (_, are_queries), parts in groupby(_cut_by_kind(batches), _kind):
+            if are_queries:
+                yield from (pa.record_batch(list(found), _FOUND) for found in _search_all(shards, parts, k, beam))
+            else:
+                shards = [_opened(row) for part in parts for row in part.to_pylist()]
+
+    spark = index.sparkSession
+    needed = F.greatest(F.ceil(F.sum("bytes") / host_bytes), F.lit(spark.sparkContext.defaultParallelism))
+    hosts = side_table(index.groupBy("dimensions").agg(F.least(needed, F.count("*")).cast("int").alias("hosts")))
+    hosted = index.join(hosts, "dimensions").withColumn("host", (F.col("shard") % F.col("hosts")).cast("int"))
+    every_host = F.explode(F.sequence(F.lit(0), F.col("hosts") - 1))
+    visits = _usable(queries).join(hosts, "dimensions").withColumn("host", every_host)
+    limit_batches(spark)
+    found = (
+        hosted.unionByName(visits, allowMissingColumns=True)
+        .repartitionById(hosts.agg(F.max("hosts")).first()[0] or 1, "host")
+        .sortWithinPartitions("dimensions", F.asc_nulls_first("vec_id"))
+        .mapInArrow(search, from_arrow_schema(_FOUND))
     )
-    meeting = ["dimensions", "shard", "block"]
-    found = hosts.groupBy(*meeting).cogroup(visits.groupBy(*meeting)).applyInArrow(search, from_arrow_schema(_FOUND))
 
-    # Each task passes on only its own k best of a query, so the merge does not grow with the shards.
+    # Each task passes on only its own k best of a query, however many shards it holds.
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -104,27 +137,46 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _parts_needed(rows: DataFrame, name: str, part_rows: int) -> DataFrame:
-    """For each length of vector, into how many parts its rows must be dealt."""
-    return side_table(rows.groupBy("dimensions").agg(F.ceil(F.count("*") / part_rows).alias(name)))
+def _cut_by_kind(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that each have one `_kind`."""
+    for batch in filter(len, batches):
+        changes = np.diff(batch["dimensions"]) | np.diff(np.asarray(batch["vec_id"].is_valid(), int))
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+            yield batch.slice(start, end - start)
 
 
-def _part_of(parts: str) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.col(parts))
+def _kind(rows: pa.RecordBatch) -> tuple[int, bool]:
+    """The length of the vectors, and whether the rows are queries and not shards."""
+    return rows["dimensions"][0].as_py(), rows["vec_id"][0].is_valid
 
 
-def _search_shard(shard: dict, block: pa.Table, k: int, beam: int) -> pa.Table:
-    """Walk the graph in single precision, then rank all that the walk kept by the exact cosine."""
-    vectors = np.frombuffer(shard["vectors"], np.float64).reshape(-1, shard["dimensions"])
-    vec_ids, id_bounds = (np.frombuffer(shard[name], np.int64) for name in ("vec_ids", "id_bounds"))
-    graph = Graph(_unit(vectors), np.frombuffer(shard["neighbours"], np.int32), shard["degree"])
-    norms = np.linalg.norm(vectors, axis=1)
+def _opened(row: dict) -> _Shard:
+    vectors = np.frombuffer(row["vectors"], np.float64).reshape(-1, row["dimensions"])
+    graph = Graph(_unit(vectors), np.frombuffer(row["neighbours"], np.int32), row["degree"])
+    vec_ids, id_bounds = (np.frombuffer(row[name], np.int64) for name in ("vec_ids", "id_bounds"))
+    return _Shard(vectors, np.linalg.norm(vectors, axis=1), graph, row["beam"], vec_ids, id_bounds)
 
+
+def _search_all(shards: list[_Shard], blocks: Iterable[pa.RecordBatch], k: int, beam: int) -> Iterator[Found]:
+    """Queries come in the order of their ids. A block's last id may recur in the next, so its best wait for that."""
+    waiting: list[Found] = []
+    for block in blocks:
+        found = _merged([*waiting, *(_search_shard(shard, block, k, beam) for shard in shards)], k)
+        is_last = found[0] == block["vec_id"][-1].as_py()
+        yield tuple(column[~is_last] for column in found)
+        waiting = [tuple(column[is_last] for column in found)]
+    yield from waiting
+
+
+def _search_shard(shard: _Shard, block: pa.RecordBatch, k: int, beam: int) -> Found:
+    """Walk the graph in single precision, then rank all that the walk kept by the exact cosine."""
+    vectors, norms, graph, own_beam, vec_ids, id_bounds = shard
+    beam = max(beam, own_beam * max(k, PROBED_NEIGHBOURS) // PROBED_NEIGHBOURS, k + 1)
     found = []
-    together = max(1, _RESCORED_VALUES // (beam * max(shard["dimensions"], 64)))
+    together = max(1, _RESCORED_VALUES // (beam * max(vectors.shape[1], 64)))
     for start in range(0, block.num_rows, together):
         some = block.slice(start, together)
-        queries = _matrix(some)
+        queries = _matrix(pa.table(some))
         reached = graph.search(_unit(queries), beam)
         asker, node = np.nonzero(reached != NO_NODE)[0], reached[reached != NO_NODE]
         cosines = (queries[asker] * vectors[node]).sum(axis=1) / (np.linalg.norm(queries, axis=1)[asker] * norms[node])
@@ -132,10 +184,14 @@ def _search_shard(shard: dict, block: pa.Table, k: int, beam: int) -> pa.Table:
         ids_taken = np.minimum(np.diff(id_bounds)[node], k + 1)
         query_ids = np.repeat(some["vec_id"].to_numpy()[asker], ids_taken)
         found.append(_best(query_ids, vec_ids[ranges(id_bounds[node], ids_taken)], np.repeat(cosines, ids_taken), k))
-    return pa.table(list(_best(*map(np.concatenate, zip(*found)), k)), schema=_FOUND)
+    return _merged(found, k)
+
+
+def _merged(parts: Iterable[Found], k: int) -> Found:
+    return _best(*map(np.concatenate, zip(*parts)), k)
 
 
-def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> Found:
     """Each query's `k` best distinct ids other than its own."""
     order = np.lexsort((-scores, vec_ids, query_ids))
     is_first = np.append(True, (np.diff(query_ids[order]) != 0) | (np.diff(vec_ids[order]) != 0))[: len(order)]

@@ -4,11 +4,13 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallybook.llm import jobs
 from tallybook.llm.hnsw import NO_NODE, Graph
 from tallybook.llm.neighbours import build_index, search_index
+from tallybook.session import configured
 from tests.llm.support import sample_folder, sample_rows, with_clashing_columns
 from tests.support import tuples
 
@@ -58,15 +60,34 @@ def test_a_beam_wider_than_the_graph_gives_all_nodes_nearest_first(nodes):
     assert (found[:, nodes:] == NO_NODE).all()
 
 
-def test_shards_and_blocks_of_queries_are_merged(spark, nothing_is_small):
+@pytest.mark.parametrize(("shard_vectors", "shards"), [(400, 4), (50, 30)])
+def test_shards_and_blocks_of_queries_are_merged(spark, nothing_is_small, shard_vectors, shards):
     vectors = np.random.default_rng(2).normal(size=(1500, 24))
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), EMBEDDINGS)
-    index = build_index(rows, shard_vectors=400)
+    index = build_index(rows, shard_vectors)
     indexed = [vec_id for shard in index.collect() for vec_id in np.frombuffer(shard.vec_ids, np.int64)]
     assert sorted(indexed) == list(range(1500))
-    assert index.count() == 4
-    found = search_index(index, rows.where("vec_id % 10 = 0"), beam=32, block_queries=60)
-    assert_recall(tuples(found), vectors, range(0, 1500, 10), 0.97)
+    assert index.count() == shards
+    queries = rows.where("vec_id % 10 = 0")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "61"}):
+        assert_recall(tuples(search_index(index, queries.union(queries))), vectors, range(0, 1500, 10), 0.97)
+
+
+def test_wide_unclustered_vectors_get_a_wider_beam_and_the_index_moves_once(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(8000, 256))
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(8000), "embedding": list(vectors)}))
+    index, frame_type, shuffled = build_index(rows), type(rows), []
+    assert index.select("beam").first().beam > 128
+
+    def counting(moved, *arguments):
+        shuffled.append(tuples(moved.selectExpr("count(vectors)", "count(embedding)"))[0])
+        return repartition(moved, *arguments)
+
+    repartition = frame_type.repartitionById
+    monkeypatch.setattr(frame_type, "repartitionById", counting)
+    assert_recall(tuples(search_index(index, rows.where("vec_id % 50 = 0"))), vectors, range(0, 8000, 50), 0.95)
+    search_index(index, rows)
+    assert shuffled == [(1, 160), (1, 8000)]
 
 
 def test_a_vector_that_a_third_of_the_rows_share_ties_to_the_smallest_ids(spark):
