@@ -7,19 +7,24 @@ repeated rows, see also the operator that it calls.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm import settings
 from tallybook.llm.jaccard_join import jaccard_join, one_per_class
-from tallybook.llm.language import fit_language_model, identify_languages
+from tallybook.llm.language import fit_language_model, identify_languages, losses_by_language
 from tallybook.llm.lines import dedup_lines
 from tallybook.llm.mixing import fair_queue, mixed_documents
 from tallybook.llm.packing import pack_documents
 from tallybook.llm.tables import DOCUMENT_COLUMNS, read_table
 from tallybook.session import build_session, new_folder
 
+log = logging.getLogger(__name__)
+
+REPORTED_LANGUAGES = 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble none of the languages that the rows are labelled with.
@@ -35,23 +40,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that three or more documents share, and recount `n_chars`. Every row stays, even if emptied."""
-    return dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+    return _recounted(dedup_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest `doc_id` of each class of exact and near copies. Null and empty texts are one class."""
-    return one_per_class(docs.select(*DOCUMENT_COLUMNS), jaccard_join(docs))
+    return one_per_class(docs.select(*DOCUMENT_COLUMNS), jaccard_join(docs, count_links=False))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at their target weights: a row comes back twice, once or, like any empty text, never."""
+    """Interleave the sources at their target weights: a row comes back twice, once or, like any empty text, never.
+
+    Each source's last copy is cut at its target, and `n_chars` is recounted. The rows are in the order of the mix.
+    """
     queue = fair_queue(docs, settings.WEIGHT_CYCLE, settings.BUDGET_SHARE, settings.MAX_EPOCHS)
-    return mixed_documents(docs.select(*DOCUMENT_COLUMNS), queue)
+    return _recounted(mixed_documents(docs.select(*DOCUMENT_COLUMNS), queue))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, repeats included, and place its pieces in sequences. A null text is the empty one."""
-    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    """Tokenise every row, repeats included, and place its pieces in sequences. A null text is the empty one.
+
+    `sequence_id` rises with the order in which the rows were stored, so any stretch of sequences has the mix's shares.
+    """
+    return pack_documents(docs, keep_order=True).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -67,17 +78,28 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the `documents` in `sf_dir`, and return the packed pieces.
 
     Each stage is stored under its name in `output_dir`, which must not hold an earlier run, or else in a new
-    folder under `spark.checkpoint.dir`.
+    folder under `spark.checkpoint.dir`. The languages that lose the most documents in the first stage are logged.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
+        before, docs = docs, spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
+        if stage is keep_known_languages:
+            _report(losses_by_language(before, docs))
     return docs
 
 
+def _report(losses: DataFrame) -> None:
+    for lang, documents, dropped in losses.orderBy(F.desc("dropped"), "lang").take(REPORTED_LANGUAGES):
+        log.warning("Language ID dropped %d of the %d documents labelled %s", dropped, documents, lang)
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a text corpus.")
     parser.add_argument("input_dir", help="folder with documents.parquet")

@@ -1,11 +1,16 @@
 """Each stage's decisions take effect on all that the stage before it kept."""
 
+import os
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallybook.llm.packing import TOKENIZER_FILE
 from tallybook.llm.tables import DOCUMENT_COLUMNS
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import tuples
@@ -64,16 +69,81 @@ def test_one_document_of_each_class_stays(stages):
 
 def test_the_mix_repeats_documents_within_its_budget(stages):
     before, after = (sum(len(row.text.split()) for row in stages[name]) for name in ("jaccard_join", "source_mixing"))
-    assert set(stages["source_mixing"]) <= set(stages["jaccard_join"])
+    texts = {row.doc_id: row.text for row in stages["jaccard_join"]}
+    cut = set(stages["source_mixing"]) - set(stages["jaccard_join"])
+    assert len({row.source for row in cut}) == len(cut)
+    assert all(texts[row.doc_id].startswith(row.text) and row.n_chars == len(row.text) for row in cut)
     assert before < after <= 1.5 * before and max(ids(stages["source_mixing"]).values()) == 2
 
 
 def test_every_copy_in_the_mix_is_packed_whole(stages):
-    copies, tokens = ids(stages["source_mixing"]), Counter()
-    for piece in stages["packing"]:
-        tokens[piece.doc_id] += piece.length
-    assert tokens == {piece.doc_id: copies[piece.doc_id] * piece.doc_tokens for piece in stages["packing"]}
-    assert tokens.keys() == copies.keys()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    mixed = Counter((row.doc_id, token) for row in stages["source_mixing"] for token in tokenizer.encode(row.text).ids)
+    endings = Counter((row.doc_id, 0) for row in stages["source_mixing"])
+    packed = Counter((piece.doc_id, token) for piece in stages["packing"] for token in np.frombuffer(piece.ids, "<u4"))
+    assert packed == mixed + endings
+
+
+def test_the_sequences_follow_the_mix_across_files(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr("tallybook.llm.mixing.PART_WORDS", (1000, 10_000))
+    chance = random.Random(17)
+    rows = [(doc_id, prose(chance, chance.randint(20, 90)), "aa", f"source{doc_id % 3}") for doc_id in range(2400)]
+    documents(spark, [*rows, (9999, "1 2 3", "aa")]).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages").orderBy("sequence_id", "offset").collect()
+    assert "dropped 1 of the 2401 documents labelled aa" in caplog.text
+
+    files = sorted(tmp_path.glob("stages/source_mixing/*.parquet"))
+    mixed = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    packed = [piece.doc_id for piece in pieces if piece.start == 0]
+    places = [np.argsort(doc_ids, kind="stable") for doc_ids in (mixed, packed)]
+    assert len(files) > 16 and np.corrcoef(*places)[0, 1] > 0.99
+
+    def shares(some: list) -> np.ndarray:
+        tokens = np.bincount([piece.doc_id % 3 for piece in some], [piece.length for piece in some])
+        return tokens / tokens.sum()
+
+    # Weights of 3, 1 and 2, of which the first is held to two epochs.
+    assert shares(pieces[: len(pieces) // 2]) == pytest.approx([12 / 27, 5 / 27, 10 / 27], abs=0.015)
+    assert max(Counter(packed[: len(packed) * 2 // 5]).values()) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", {None: 1, 3: 2, 4: 1}),
+        ("line_dedup", {None: 1, 1: 1, 2: 1, 3: 2, 4: 1}),
+        ("jaccard_join", {None: 1, 1: 1, 3: 1, 4: 1}),
+        ("source_mixing", {None: 2, 3: 4, 4: 2}),
+        ("packing", {None: 1, 1: 1, 2: 1, 3: 2, 4: 1}),
+    ],
+)
+def test_each_stage_takes_odd_rows_directly(spark, name, expected):
+    chance = random.Random(18)
+    repeated = (3, prose(chance, 30), "aa", "small")
+    rows = [(None, prose(chance, 30)), (1, None), (2, ""), repeated, repeated, (4, prose(chance, 50_000), "aa", "long")]
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(documents(spark, rows)), "")
+    assert name == "packing" or tuple(result.columns) == DOCUMENT_COLUMNS
+    assert ids((result.where("start = 0") if name == "packing" else result).collect()) == expected
+
+
+def test_the_language_stage_keeps_many_like_languages_and_a_rare_one(spark):
+    chance = random.Random(19)
+    syllables = [first + second for first in "bdfgklmnprst" for second in "aeiou"]
+    languages = {f"l{number}": chance.sample(syllables, 20) for number in range(150)}
+    rare = {"han": [chr(point) for point in range(0x4E00, 0x5400)]}
+
+    def text(units: list[str]) -> str:
+        return " ".join("".join(chance.choices(units, k=chance.randint(1, 4))) for _ in range(chance.randint(20, 150)))
+
+    labelled = [(text(units), lang) for lang, units in [*languages.items()] * 26 + [*rare.items()] * 3]
+    unseen = [(text(units), None) for units in languages.values()]
+    junk = [("2024 - 17", None), ("zzzz qqqq xxxx", None), (text(list("αβγδεζηθικλμ")), None)]
+    rows = [(doc_id, *row) for doc_id, row in enumerate([*junk, *unseen, *labelled])]
+    kept = dict(tuples(corpus_pipeline.keep_known_languages(spark, documents(spark, rows), ""), "doc_id", "lang"))
+
+    assert min(kept) >= len(junk) and Counter(kept.values())["han"] == 3
+    assert len(kept) >= 0.99 * (len(labelled) + len(unseen))
+    assert sum(kept.get(doc_id) == lang for doc_id, lang in enumerate(languages, len(junk))) >= 0.99 * len(unseen)
 
 
 def test_without_labels_every_text_with_a_letter_stays(spark):
