@@ -37,6 +37,8 @@ def merge_groups(parts: DataFrame, keys: Sequence[str], k: int = K) -> DataFrame
     """The `sketch` of each group of sketched rows, such as a book's chapters or a source's documents.
 
     Every task keeps only its own k smallest hashes of a group before the shuffle, so a group may have any size.
+    A null key is a group of its own. Null and empty sketches and repeated rows add nothing, though their group stays.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     smallest_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("sketch"))
     hashes = parts.select(*keys, F.explode_outer("sketch").alias("sketch"))

@@ -79,7 +79,8 @@ def read_captures(archives: DataFrame) -> DataFrame:
     Each has its `page_id`, `url`, `date`, `record_type`, `payload_bytes` and `payload_digest`, its place as
     `archive`, `offset` and `length`, and for a revisit the `page_id` that it `refers_to`. A revisit takes its
     size from that response, or has nulls if the response is in none of the files. Every payload is hashed anew,
-    and one that contradicts its SHA-1 digest fails the job.
+    and one that contradicts its SHA-1 digest fails the job. A null `archive` is skipped and a repeated one
+    read again. Other columns are ignored, and an empty table gives an empty one.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +107,11 @@ def read_captures(archives: DataFrame) -> DataFrame:
 
 
 def fetch_payloads(captures: DataFrame) -> DataFrame:
-    """The `page_id` and `payload` of each response among the captures, read from its offset alone."""
+    """The `page_id` and `payload` of each response among the captures, read from its offset alone.
+
+    Revisits and rows without a `record_type` give no row, a repeated capture is read again, and `page_id` may be
+    null. Other columns are ignored, and an empty table gives an empty one.
+    """
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _few_at_a_time(batches):
