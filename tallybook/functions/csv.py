@@ -58,6 +58,13 @@ def fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"), 1)
 
 
+def looks_like_several(record: Column) -> Column:
+    """Whether a record has several lines, each of which has on its own as many fields as the whole, and several."""
+    size = F.size(fields(record))
+    sizes = F.array_distinct(F.transform(filled_lines(record), lambda line: F.size(fields(line))))
+    return F.when(record.contains("\n"), (size > 1) & (sizes == F.array(size))).otherwise(False)
+
+
 def field_value(field: Column) -> Column:
     """The text of a field without its quoting; null if it is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -5,10 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions import csv
 from tallybook.operators import merges
 from tallybook.session import cached
 from tallybook.sources import csv_files, json_files, screening
 from tallybook.sources.inbox import Inbox
+from tallybook.sources.layouts import LAYOUTS
 from tallybook.sources.tables import Outputs
 from tallybook.sources.working_copies import REVISED_BY
 
@@ -92,6 +94,17 @@ class Delivery:
         with cached(rows):
             sound = self._outputs.table(name, _FILE).upsert(screening.accepted(rows), remove=files)
             flawed = quarantine.upsert(screening.rejected(rows), remove=files)
+            if kind in LAYOUTS:
+                _warn_of_hidden_records(rows)
         if not flawed.isEmpty():
             log.warning("Some delivered input could not be used; see %s", quarantine.path)
         return sound.unionByName(flawed, allowMissingColumns=True).select(*rows.columns)
+
+
+def _warn_of_hidden_records(records: DataFrame) -> None:
+    """A stray quote that a later inch mark happens to close is valid CSV, so it can only be suspected."""
+    suspects = records.where(F.col("problem").isNull() & csv.looks_like_several(F.col("record")))
+    count, first = suspects.agg(F.count("*"), F.min(F.struct("file_name", "record_no"))).first()
+    if count:
+        advice = "csv_line_account lists the files"
+        log.warning("%d records may hide others inside quotes, first in %s, record %d; %s", count, *first, advice)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallybook.functions import csv
 from tallybook.functions.text import without_byte_order_mark
 from tallybook.operators.relational import lookup
+from tallybook.session import staged
 from tallybook.sources import splits
 from tallybook.sources.books import Books
 from tallybook.sources.filesystem import FileSystem, listed_files
@@ -152,7 +153,8 @@ class FolderInbox:
     def csv_records(self, kind: str) -> DataFrame:
         records = splits.csv_records(self._text(kind, lineSep="\n"), self._is_csv_of(kind), self._max_record_bytes)
         is_of_kind = F.coalesce(kind_of_header(F.col("header")) == kind, self._is_named(kind))
-        headers = (
+        # Staged, the headers have a known size, and unless they are very many the records need not move to meet them.
+        headers = staged(
             records.where(F.col("record_no") == 0)
             .withColumn("header", csv.header_names(F.col("record")))
             .select("uri", self._file_name(), "header", (is_of_kind & ~F.col("stray_quote")).alias("fits"))

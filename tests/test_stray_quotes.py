@@ -123,6 +123,18 @@ def test_a_file_in_which_every_line_leaves_a_quote_open_is_cut_in_one_pass(spark
     assert tuples(records.groupBy("flaw").count()) == [("stray_quote", 200_000)]
 
 
+@pytest.mark.parametrize(("last_but_one", "warned"), [('monitor 24"', True), ("tisk", False)])
+def test_loading_warns_if_two_slips_pair_up_into_valid_quoting(spark, tmp_path, caplog, last_but_one, warned):
+    files = as_rows({"faktury.csv": invoices_after_a_stray_quote(last_but_one)})
+    inbox.load_invoice_files(spark, write_books(tmp_path, inbox_files=files))
+    assert ("1 records may hide others inside quotes, first in faktury.csv, record 1;" in caplog.text) == warned
+
+
+def test_the_records_of_a_file_are_not_brought_together_to_meet_their_header(spark, tmp_path):
+    scanned = scans.scan_invoices(spark, write_files(tmp_path, {"faktury.csv": "číslo\n1\n"}))
+    assert "BroadcastHashJoin" in scanned._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_the_account_finds_every_line_and_the_records_that_valid_quoting_hides(spark, tmp_path):
     files = {
         "faktury_a.csv": invoices_after_a_stray_quote("tisk"),
