@@ -41,7 +41,8 @@ def join_clients(invoices: DataFrame, clients: DataFrame) -> DataFrame:
 
 def join_history(clients: DataFrame, history: DataFrame) -> DataFrame:
     """Add when each cooperation began, keeping the rows of both sides that have no partner."""
-    return full_outer(clients, history, "client_key", "client_row")
+    unregistered = lookup(history, clients.select("client_key").distinct(), "client_key", "left_anti")
+    return fan_out(clients, history, "client_key", "client_row").unionByName(unregistered, allowMissingColumns=True)
 
 
 def assemble_ledger(invoices: DataFrame, clients: DataFrame, history: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def warn_of_repeated_numbers(invoices: DataFrame, clients: DataFrame, history: D
 
 
 def warn_of(repeats: DataFrame) -> None:
-    """Log a warning if `repeated_in_ledger` has found any number."""
+    """Log a warning if there are any `repeats`, which have one row for each repeated number."""
     count, lowest = repeats.agg(F.count("*"), F.min("invoice_no")).first()
     if count:
         advice = "issuing_warnings shows which rows are printed"

@@ -24,7 +24,7 @@ def duplicate_invoice_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the ledger rows whose invoice number occurs more than once, and warn if there are any."""
     books = Books(spark, input_dir)
     duplicated = ledger.duplicated_invoices(books.invoices, books.clients, books.history)
-    with meanwhile(spark, ledger.warn_of_repeated_numbers, duplicated, books.clients, books.history):
+    with meanwhile(spark, ledger.warn_of, ledger.distinct_numbers(duplicated)):
         return ledger.duplicate_invoice_numbers(duplicated, books.clients)
 
 
