@@ -40,8 +40,12 @@ def change_of(name: str, table: DataFrame, records: DataFrame) -> DataFrame:
 
 def after(books: Tables, changes: Tables) -> dict[str, DataFrame]:
     """The books with the changes in place."""
-    kept = {name: lookup(books[name], changes[name].select(key), key, "left_anti") for name, key in _REPLACED_BY.items()}
-    return {name: kept.get(name, books[name]).union(changes[name].select(*books[name].columns)) for name in changes}
+
+    def kept(name: str) -> DataFrame:
+        key = _REPLACED_BY.get(name)
+        return lookup(books[name], changes[name].select(key), key, "left_anti") if key else books[name]
+
+    return {name: kept(name).union(change.select(*books[name].columns)) for name, change in changes.items()}
 
 
 def signs_of_payment(books: Tables, changes: Tables, as_of: date) -> DataFrame:

@@ -18,6 +18,7 @@ from tallybook.operators.relational import flag_matches, in_runs, lookup, repeat
 from tallybook.session import checkpointed
 
 REMINDER_PAGE_SIZE = 25
+UNPAID_COLUMNS = ("issued_on", "client_key", "amount", "invoice_no")
 
 
 def overdue(invoices: DataFrame, as_of: date) -> DataFrame:
@@ -72,7 +73,7 @@ def unpaid_list(unpaid: DataFrame, clients: DataFrame) -> DataFrame:
     rows = lookup(unpaid, repeated(clients, "client_key"), "client_key")
     # A sort reads its input twice, first for a sample. Behind this small shuffle, the joins run only once.
     in_order = order_by_issue_date(in_runs(rows.repartition("row_id"), "copies"))
-    return unrolled(in_order, "copies").select("issued_on", "client_key", "amount", "invoice_no")
+    return unrolled(in_order, "copies").select(*UNPAID_COLUMNS)
 
 
 def receivables_aging(unpaid: DataFrame, as_of: date) -> DataFrame:

@@ -110,7 +110,7 @@ def _record_run(spark: SparkSession, books: Tables, delivered: Tables, as_of: da
     changes = concurrently(spark, change, CHANGED_TABLES)
     signs, new_books = impact.signs_of_payment(books, changes, as_of), impact.after(books, changes)
     unpaid = receivables.exclude_numbers(receivables.overdue(new_books["invoices"], as_of), signs)
-    with meanwhile(spark, recorded, "unpaid", unpaid.select("row_id", "issued_on", "client_key", "amount", "invoice_no")):
+    with meanwhile(spark, recorded, "unpaid", unpaid.select("row_id", *receivables.UNPAID_COLUMNS)):
         recorded("affected", impact.affected_invoices(books, changes, signs, books["issuer_profile"], as_of))
 
 
@@ -126,10 +126,11 @@ def _carry_out(journal: Commits, outputs: Outputs) -> None:
         return change
 
     concurrently(spark, apply_change, CHANGED_TABLES)
-    with Books(spark, outputs.folder).publishing(outputs.folder) as published:
+    books = Books(spark, outputs.folder)
+    with books.publishing(outputs.folder) as published:
         issued = spark.read.parquet(f"{folder}/affected").where(F.col("document_change") != "same")
         published.documents().upsert(issued.select("invoice_no", "issue_year", "document_name", "body"))
-        unpaid = receivables.unpaid_list(spark.read.parquet(f"{folder}/unpaid"), outputs.table("client_register").read())
+        unpaid = receivables.unpaid_list(spark.read.parquet(f"{folder}/unpaid"), books.clients)
         published.table("unpaid_report").replace(unpaid)
     journal.add(APPEND, lambda _: None, label="finished")
 

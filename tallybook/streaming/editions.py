@@ -25,8 +25,9 @@ class Edition:
         self._books = books
         self._names = names
         self._record = Commits(books.spark, path, sole_writer=True)
-        current = {name: books.read(name) for name in names}
+        # The files are listed first, so one that arrives meanwhile cannot pass for part of what was read.
         states, recorded = self._states(books), self._record.live()
+        current = {name: books.read(name) for name in names}
         self._seen = self._record.details(recorded[-1])["tables"] if recorded else None
         self.is_new = not self._goes_on_in(states)
 

@@ -84,7 +84,8 @@ def test_a_run_into_another_folder_leaves_whole_books_there(spark, books, inbox_
 def test_a_run_that_is_stopped_again_and_again_ends_as_an_unbroken_one(spark, books, inbox_dir, monkeypatch):
     documents.invoice_documents(spark, books, books)
     create_text = FileSystem.create_text
-    stops = ["/inbox_runs/", "/client_history/commit=0000000002", "/invoice_documents/", "/inbox_runs/commit=0000000002"]
+    second_write = "commit=0000000002"
+    stops = ["/inbox_runs/", f"/client_history/{second_write}", "/invoice_documents/", f"/inbox_runs/{second_write}"]
 
     def create_or_stop(self, path, text):
         if stops and stops[0] in path:
