@@ -47,21 +47,23 @@ def merge_groups(parts: DataFrame, keys: Sequence[str], k: int = K) -> DataFrame
 
 
 def sketch(text: Column, k: int = K, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The sketch of a text. One with fewer words than a shingle is a single shingle."""
+    """The sketch of a text, from the hashes of its words. One with fewer words than a shingle is a single shingle."""
     nothing = F.array().cast("array<long>")
 
     def of_words(tokens: Column) -> Column:
         shingles = F.greatest(F.size(tokens) - (shingle_words - 1), F.lit(1))
 
+        def shingle_at(start: Column) -> Column:
+            return _hashed(*(F.get(tokens, start + ahead) for ahead in range(shingle_words)))
+
         def with_part(so_far: Column, first: Column) -> Column:
-            starts = F.sequence(first, F.least(first + (PART_SHINGLES - 1), shingles))
-            hashes = F.transform(starts, lambda at: _hashed(F.slice(tokens, at, shingle_words)))
-            return merge(so_far, hashes, k)
+            starts = F.sequence(first, F.least(first + PART_SHINGLES, shingles) - 1)
+            return merge(so_far, F.transform(starts, shingle_at), k)
 
-        merged = F.aggregate(F.sequence(F.lit(1), shingles, F.lit(PART_SHINGLES)), nothing, with_part)
+        merged = F.aggregate(F.sequence(F.lit(0), shingles - 1, F.lit(PART_SHINGLES)), nothing, with_part)
         return F.when(F.size(tokens) > 0, merged).otherwise(nothing)
 
-    return let(words(text), of_words)
+    return let(F.transform(words(text), lambda word: F.xxhash64(word)), of_words)
 
 
 def merge(left: Column, right: Column, k: int = K) -> Column:
@@ -99,8 +101,8 @@ def as_hex(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
-def _hashed(shingle: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(shingle), 1)
+def _hashed(*word_hashes: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*word_hashes), 1)
 
 
 def _horizon(hashes: Column, k: int) -> Column:

@@ -53,7 +53,7 @@ def test_estimates_for_large_texts_are_close_and_unbiased(spark):
 
 def test_a_very_long_text_sketched_in_parts_has_the_smallest_hashes_of_all_its_shingles(spark):
     count = 5 * fingerprints.PART_SHINGLES + 7
-    shingle = F.array(*(F.concat(F.lit("w"), F.col("id") + ahead) for ahead in range(5)))
+    shingle = F.array(*(F.xxhash64(F.concat(F.lit("w"), F.col("id") + ahead)) for ahead in range(5)))
     hashes = spark.range(count - 4).select(F.shiftrightunsigned(F.xxhash64(shingle), 1))
     every_hash = sorted(value for (value,) in tuples(hashes))
     docs = documents(spark, [(1, numbered_words(0, count))])
