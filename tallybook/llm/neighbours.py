@@ -21,8 +21,9 @@ from tallybook.llm.hnsw import NO_NODE, PROBED_NEIGHBOURS, Graph
 from tallybook.llm.tables import side_table
 from tallybook.session import staged
 
-# A shard has about so many vectors, or fewer if they would have more than so many values together.
-SHARD_VECTORS = 1 << 15
+# A shard has about so many vectors, or fewer if they would have more than so many values together. Larger shards
+# pay only for clustered vectors: on others, the beam that a search needs grows as fast as the shard.
+SHARD_VECTORS = 1 << 13
 SHARD_VALUES = 1 << 23
 
 HOST_BYTES = 192 << 20
@@ -47,7 +48,7 @@ class _Shard(NamedTuple):
 
 
 def build_index(
-    embeddings: DataFrame, shard_vectors: int = SHARD_VECTORS, degree: int = 16, beam: int = 64, recall: float = 0.97
+    embeddings: DataFrame, shard_vectors: int = SHARD_VECTORS, degree: int = 16, beam: int = 64, recall: float = 0.95
 ) -> DataFrame:
     """One row per shard of at most about `shard_vectors`, which can be stored as an ordinary table.
 
