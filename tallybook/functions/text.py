@@ -1,11 +1,13 @@
 """Matching, stripping and line-breaking text."""
 
+import codecs
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
+UTF_8 = "utf-8"
 
 # How bookkeepers mark a line break in a name or description, and the length above which one is added.
 LINE_MARK = "///"
@@ -35,6 +37,21 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def decoded(raw: Column, encoding: str) -> Column:
+    """What the bytes of a text scan say in `encoding`, which is UTF-8 or a code page that extends ASCII.
+
+    Spark decodes no Central European code page, so each byte is read as Latin-1 and exchanged for its own letter.
+    """
+    if codecs.lookup(encoding).name == UTF_8:
+        return raw
+    decoder = codecs.getincrementaldecoder(encoding)
+    letters = "".join(decoder("replace").decode(bytes([byte])) for byte in range(256))
+    latin = bytes(range(256)).decode("latin-1")
+    if len(letters) != len(latin) or letters[:128] != latin[:128]:
+        raise ValueError(f"{encoding} is neither UTF-8 nor a one-byte code page that extends ASCII.")
+    return F.translate(F.decode(raw.cast("binary"), "ISO-8859-1"), latin[128:], letters[128:])
+
+
 def printed(value: Column) -> Column:
     """The value as text, with null as empty."""
     return F.coalesce(value.cast("string"), F.lit(""))

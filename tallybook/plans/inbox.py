@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook import defaults
+from tallybook.functions.text import UTF_8
 from tallybook.operators import documents, ledger, merges, receivables, revenue, timesheets
 from tallybook.operators.ordered import numbered
 from tallybook.operators.periods import fill_periods
@@ -155,13 +156,16 @@ def time_billing_from_files(spark: SparkSession, input_dir: str, output_dir: str
     return timesheets.billed(records).select("file_name", "record_no", *TABLES["time_log"].names, "status", *prices)
 
 
-def import_books(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_books(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, encoding: str = UTF_8
+) -> DataFrame:
     """Turn raw files into the input tables of all other jobs, and return the number of rows in each.
 
-    Afterwards `output_dir` can serve as any job's `input_dir`.
+    Afterwards `output_dir` can serve as any job's `input_dir`. A folder's CSV files may have a code page, such as
+    cp1250, as their `encoding`.
     """
     outputs = Outputs(spark, output_dir)
-    books = _delivered_books(spark, input_dir, outputs, *DELIVERED_TABLES)
+    books = _delivered_books(spark, input_dir, outputs, *DELIVERED_TABLES, encoding=encoding)
 
     def store(name: str) -> DataFrame:
         rows, row_number = books[name], TABLES[name].names[0]
@@ -229,8 +233,10 @@ def _load(spark: SparkSession, input_dir: str, output_dir: str | None, kind: str
     return Delivery(open_inbox(spark, input_dir), Outputs(spark, output_dir)).load(kind).drop("received_at", "record")
 
 
-def _delivered_books(spark: SparkSession, input_dir: str, outputs: Outputs, *names: str) -> dict[str, DataFrame]:
-    books = concurrently(spark, Delivery(open_inbox(spark, input_dir), outputs).load_as_table, names)
+def _delivered_books(
+    spark: SparkSession, input_dir: str, outputs: Outputs, *names: str, encoding: str = UTF_8
+) -> dict[str, DataFrame]:
+    books = concurrently(spark, Delivery(open_inbox(spark, input_dir, encoding=encoding), outputs).load_as_table, names)
     ledger_tables = (books[name] if name in books else empty_table(spark, name) for name in _LEDGER_TABLES)
     ledger.warn_of_repeated_numbers(*ledger_tables)
     return books

@@ -95,16 +95,24 @@ class Delivery:
             sound = self._outputs.table(name, _FILE).upsert(screening.accepted(rows), remove=files)
             flawed = quarantine.upsert(screening.rejected(rows), remove=files)
             if kind in LAYOUTS:
-                _warn_of_hidden_records(rows)
+                _warn_of_doubtful_records(rows, kind)
         if not flawed.isEmpty():
             log.warning("Some delivered input could not be used; see %s", quarantine.path)
         return sound.unionByName(flawed, allowMissingColumns=True).select(*rows.columns)
 
 
-def _warn_of_hidden_records(records: DataFrame) -> None:
-    """A stray quote that a later inch mark happens to close is valid CSV, so it can only be suspected."""
-    suspects = records.where(F.col("problem").isNull() & csv.looks_like_several(F.col("record")))
-    count, first = suspects.agg(F.count("*"), F.min(F.struct("file_name", "record_no"))).first()
-    if count:
-        advice = "csv_line_account lists the files"
-        log.warning("%d records may hide others inside quotes, first in %s, record %d; %s", count, *first, advice)
+def _warn_of_doubtful_records(records: DataFrame, kind: str) -> None:
+    """Two slips give valid CSV, and so can only be suspected.
+
+    A later inch mark may close a stray quote, and a file with semicolons has just one column, which is unknown.
+    """
+    no_value = F.coalesce(*(F.col(column.name).cast("string") for column in LAYOUTS[kind])).isNull()
+    doubts = [
+        (csv.looks_like_several(F.col("record")), "may hide others inside quotes", "csv_line_account lists the files"),
+        (no_value, "give no value at all", "check the header, and that commas separate the fields"),
+    ]
+    place = F.struct("file_name", "record_no")
+    figures = (F.struct(F.count_if(applies), F.min(F.when(applies, place))) for applies, _, _ in doubts)
+    for (count, first), (_, doubt, advice) in zip(records.where(F.isnull("problem")).agg(*figures).first(), doubts):
+        if count:
+            log.warning("%d records %s, first in %s, record %d; %s", count, doubt, *first, advice)

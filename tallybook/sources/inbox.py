@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions import csv
-from tallybook.functions.text import without_byte_order_mark
+from tallybook.functions.text import UTF_8, decoded, without_byte_order_mark
 from tallybook.operators.relational import lookup
 from tallybook.session import staged
 from tallybook.sources import splits
@@ -43,7 +43,8 @@ class Inbox(Protocol):
         """`record_no` from 1, the unparsed `record`, the names in its file's `header`, and any fatal `flaw`.
 
         The flaw is `header` if the file's header is unusable, and `stray_quote` if the record is a line that opens
-        a quote which is never properly closed. The lines after such a one are read as if it were not there.
+        a quote which is never properly closed. The lines after such a one are read as if it were not there. Before
+        either comes `encoding`, if the record or the header has bytes that are not UTF-8.
         """
 
     def line_counts(self, kind: str) -> DataFrame:
@@ -53,7 +54,7 @@ class Inbox(Protocol):
         """`line_no` from 1 and `line`."""
 
 
-def open_inbox(spark: SparkSession, folder: str, loose_statements: bool = False) -> Inbox:
+def open_inbox(spark: SparkSession, folder: str, loose_statements: bool = False, encoding: str = UTF_8) -> Inbox:
     """The folder's `inbox_files` and `time_files` tables if it has either, or else the files in the folder itself."""
     books = Books(spark, folder)
     tables = [books.read("inbox_files")] if books.has("inbox_files") else []
@@ -61,7 +62,7 @@ def open_inbox(spark: SparkSession, folder: str, loose_statements: bool = False)
         tables.append(books.read("time_files").withColumn("file_kind", F.lit("time")))
     if tables:
         return TableInbox(reduce(DataFrame.unionByName, tables))
-    return FolderInbox(spark, books.folder, loose_statements)
+    return FolderInbox(spark, books.folder, loose_statements, encoding=encoding)
 
 
 class TableInbox:
@@ -122,6 +123,8 @@ class FolderInbox:
 
     `max_record_bytes` bounds what one task gathers into a record of several lines. A quote that would be closed
     only beyond it counts as a stray one, so the limit can turn one record into several but never loses a line.
+
+    The CSV files, and only those, may all have another `encoding`: a code page such as a spreadsheet's cp1250.
     """
 
     def __init__(
@@ -130,11 +133,13 @@ class FolderInbox:
         folder: str,
         loose_statements: bool = False,
         max_record_bytes: int = splits.MAX_RECORD_BYTES,
+        encoding: str = UTF_8,
     ):
         self._spark = spark
         self._folder = folder
         self._loose_statements = loose_statements
         self._max_record_bytes = max_record_bytes
+        self._encoding = encoding
         # URIs spell scheme, host and special characters in several ways, so the folder is skipped by its depth.
         depth = FileSystem(spark, folder).absolute(folder).rstrip("/").count("/")
         self._folder_pattern = rf"\A(?>[^/]*(?://[^/]*)?(?:/[^/]+){{0,{depth}}}/)"
@@ -151,19 +156,21 @@ class FolderInbox:
         return files.where(self._is_named(kind) | (by_content == kind)).drop("uri")
 
     def csv_records(self, kind: str) -> DataFrame:
-        records = splits.csv_records(self._text(kind, lineSep="\n"), self._is_csv_of(kind), self._max_record_bytes)
+        records = splits.csv_records(self._csv_lines(kind), self._is_csv_of(kind), self._max_record_bytes)
         is_of_kind = F.coalesce(kind_of_header(F.col("header")) == kind, self._is_named(kind))
         # Staged, the headers have a known size, and unless they are very many the records need not move to meet them.
         headers = staged(
             records.where(F.col("record_no") == 0)
             .withColumn("header", csv.header_names(F.col("record")))
-            .select("uri", self._file_name(), "header", (is_of_kind & ~F.col("stray_quote")).alias("fits"))
+            .withColumns({"fits": is_of_kind & ~F.col("stray_quote"), "garbled": F.col("bad_bytes")})
+            .select("uri", self._file_name(), "header", "fits", "garbled")
         )
         headed = lookup(records.where(F.col("record_no") > 0), headers, "uri")
-        return headed.withColumn("flaw", _flaw(F.col("stray_quote"))).drop("uri", "fits", "stray_quote")
+        flaw = F.when(F.col("garbled") | F.col("bad_bytes"), "encoding").otherwise(_flaw(F.col("stray_quote")))
+        return headed.withColumn("flaw", flaw).drop("uri", "fits", "garbled", "stray_quote", "bad_bytes")
 
     def line_counts(self, kind: str) -> DataFrame:
-        counts = splits.filled_line_counts(self._text(kind, lineSep="\n"), self._is_csv_of(kind))
+        counts = splits.filled_line_counts(self._csv_lines(kind), self._is_csv_of(kind))
         return counts.select(self._file_name(), "lines")
 
     def statement_lines(self) -> DataFrame:
@@ -196,6 +203,9 @@ class FolderInbox:
             )
         )
 
+    def _csv_lines(self, kind: str) -> DataFrame:
+        return self._text(kind, lineSep="\n").withColumn("value", decoded(F.col("value"), self._encoding))
+
     def _is_named(self, kind: str) -> Column:
         return F.col("uri").rlike(self._in_folder(_name_pattern(kind)))
 

@@ -4,7 +4,8 @@ A scan is strict: it fails on the first malformed record and says where that is.
 returns such records too, without values and with their `problem`. The loading jobs also quarantine them.
 
 In a CSV file, a quote that is never properly closed costs only its own line, which gets the problem `stray_quote`.
-So does one whose record would exceed `max_record_bytes`. The lines after it are records like any others.
+So does one whose record would exceed `max_record_bytes`. The lines after it are records like any others. Bytes that are
+not UTF-8 give the problem `encoding`, to all records if they are in the header, unless `encoding` names a code page.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import strict_date
-from tallybook.functions.text import fill
+from tallybook.functions.text import UTF_8, fill
 from tallybook.sources import screening
 from tallybook.sources.books import empty_table
 from tallybook.sources.delivery import read_kind
@@ -23,24 +24,24 @@ from tallybook.sources.splits import MAX_RECORD_BYTES
 
 
 def scan_invoices(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES, encoding: str = UTF_8
 ) -> DataFrame:
     """Invoices, each with the `file_name` and `record_no` it came from."""
-    return _scan(spark, path, "invoices", strict, max_record_bytes=max_record_bytes)
+    return _scan(spark, path, "invoices", strict, max_record_bytes=max_record_bytes, encoding=encoding)
 
 
 def scan_clients(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES, encoding: str = UTF_8
 ) -> DataFrame:
     """Client details, each with the `file_name` and `record_no` it came from. IDs stay text."""
-    return _scan(spark, path, "clients", strict, max_record_bytes=max_record_bytes)
+    return _scan(spark, path, "clients", strict, max_record_bytes=max_record_bytes, encoding=encoding)
 
 
 def scan_client_history(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES, encoding: str = UTF_8
 ) -> DataFrame:
     """Cooperation starts, each with the `file_name` and `record_no` it came from."""
-    return _scan(spark, path, "history", strict, max_record_bytes=max_record_bytes)
+    return _scan(spark, path, "history", strict, max_record_bytes=max_record_bytes, encoding=encoding)
 
 
 def scan_issuer(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -71,7 +72,7 @@ def parse_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: parsed(name) for name in columns})
 
 
-def _scan(spark: SparkSession, path: str, kind: str, strict: bool, **options: int) -> DataFrame:
+def _scan(spark: SparkSession, path: str, kind: str, strict: bool, **options: int | str) -> DataFrame:
     return _screened(read_kind(FolderInbox(spark, path, **options), kind), strict)
 
 

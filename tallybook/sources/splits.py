@@ -35,16 +35,17 @@ def filled_line_counts(text: DataFrame, wanted: Column) -> DataFrame:
 
 
 def csv_records(text: DataFrame, wanted: Column, max_record_bytes: int) -> DataFrame:
-    """Each `record` with its `record_no` from 0, and whether it is a line with a `stray_quote`.
+    """Each `record` with its `record_no` from 0, and whether it is a line with a `stray_quote` or has `bad_bytes`.
 
     Every line that is not empty lies in exactly one record, wherever the splits fall and whatever the size limit.
-    Only the records that span lines are regrouped.
+    Only the records that span lines are regrouped. Bytes that are not UTF-8 show as U+FFFD.
     """
     lines = staged(_lines_in_records(text, wanted, max_record_bytes))
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
     regrouped = lines.where("spans").groupBy(*_RECORD, "stray_quote").agg(F.array_join(in_order, "\n").alias("line"))
     records = regrouped.union(lines.where(~F.col("spans")).select(*regrouped.columns))
-    return records.select(*_RECORD, _without_return(F.col("line")).alias("record"), "stray_quote")
+    record, bad_bytes = _without_return(F.make_valid_utf8("line")), ~F.is_valid_utf8("line")
+    return records.select(*_RECORD, record.alias("record"), "stray_quote", bad_bytes.alias("bad_bytes"))
 
 
 def _lines_in_records(text: DataFrame, wanted: Column, max_record_bytes: int) -> DataFrame:
