@@ -8,7 +8,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tallybook.llm.batches import SLICE_BYTES, bounds_of, from_bytes, limit_batches, map_texts, to_bytes
 from tallybook.llm.columns import text_or_empty
@@ -50,13 +50,18 @@ _WORD_SPLIT = {
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]+")
 
 
-def load_vocabulary(path: str | None = None) -> Vocabulary:
+def load_vocabulary(path: str | None = None, markers: Sequence[str] = (), special_as_text: bool = False) -> Vocabulary:
     """Read a `tokenizers` file on the submitting machine, by default `TOKENIZER_FILE` in TOKENIZER_DIR.
 
     It must be a byte-level BPE that either keeps the text as it is or marks word ends in lower-case text. Any
     other raises a ValueError, as does a merge list that uses a token before its last making.
+
+    Each of the `markers`, such as those of `infilling`, becomes one token with the next free id. With
+    `special_as_text`, a text that spells out one of the file's special tokens gets ordinary tokens for it, so that
+    no document can forge an end of text.
     """
     tokenizer = Tokenizer.from_file(str(path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
+    tokenizer.add_tokens([AddedToken(marker, normalized=False) for marker in markers])
     layout = json.loads(tokenizer.to_str())
     if not _can_be_streamed(layout):
         raise ValueError(f"{path} is not a byte-level BPE tokenizer whose lookahead is bounded.")
@@ -69,13 +74,14 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         return (f"{spelling.removesuffix(word_end)} " if ends_word else spelling).translate(byte_of).encode("latin-1")
 
     spellings = [tokenizer.id_to_token(number) or "" for number in range(max(ids.values()) + 1)]
+    spelled_out = [token for token in layout["added_tokens"] if not (special_as_text and token["special"])]
     return Vocabulary(
         ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
         products=[ids[left + right] for left, right in merges],
         lookahead=sufficient_lookahead(merges),
         byte_ids=[ids[letter] for letter in letters],
         last_byte_ids=[ids[letter + (word_end or "")] for letter in letters],
-        added_ids={token["content"]: token["id"] for token in layout["added_tokens"]},
+        added_ids={token["content"]: token["id"] for token in spelled_out},
         spellings=spellings,
         contents=[content(spelling) for spelling in spellings],
         normalizer=tokenizer.normalizer,
@@ -89,8 +95,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No special token is added, and nothing is truncated or padded; one that the text spells out gets its id. Where
     a merge fits twice, the leftmost place wins. A null or empty text has no ids. A text or a word of any length
-    needs no more working memory than a short one, beyond the row itself. Repeated rows and a null `doc_id` come
-    back as they are. Other columns are ignored, and an empty table gives an empty one.
+    needs no more working memory than a short one, beyond the row itself; only a tokenizer that normalises must hold
+    a whole run of combining marks, which it sorts. Repeated rows and a null `doc_id` come back as they are. Other
+    columns are ignored, and an empty table gives an empty one.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

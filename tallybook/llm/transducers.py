@@ -106,7 +106,7 @@ class StreamEncoder:
     """Turns a text into ids, wherever it is cut into pieces. After a `final` piece, the next text begins.
 
     Each step holds back only what more text could change: the start of an added token, a letter with its combining
-    marks, the last characters of a word, and the merges' lookahead.
+    marks if it is to be normalised, the last characters of a word, and the merges' lookahead.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -129,7 +129,9 @@ class StreamEncoder:
             *closed, rest = self._added.split(self._raw + piece)
             for before, added in zip(closed[::2], closed[1::2]):
                 ids += [*self._words(before, final=True), self._vocabulary.added_ids[added]]
-            cut = len(rest) if is_last else _last_starter(rest, len(rest) - self._added_length, len(piece))
+            cut = len(rest) if is_last else max(len(rest) - self._added_length, 0)
+            if not is_last and self._vocabulary.normalizer is not None:
+                cut = _last_starter(rest, cut, len(piece))
             ids += self._words(rest[:cut], is_last)
             self._raw = rest[cut:]
         return ids

@@ -10,9 +10,10 @@ from itertools import accumulate, product
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tallybook.llm import bpe, jobs
+from tallybook.llm.infilling import Markers, fill_in_middle
 from tallybook.llm.transducers import MergeTransducer, StreamDecoder, StreamEncoder, Vocabulary, sufficient_lookahead
 from tests.llm.support import documents, plan_of, prose, sample_folder, sample_rows, with_clashing_columns
 
@@ -114,6 +115,30 @@ def test_any_ids_decode_as_the_library_does_wherever_they_are_cut(name):
         assert text == tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def test_an_endless_run_of_combining_marks_is_not_held_unless_it_must_be_sorted():
+    vocabulary, tokenizer = both("byte_bpe_50k.json")
+    encoder, text, ids = StreamEncoder(vocabulary), "e" + "\u0301\u0323" * 5000, []
+    for piece in in_random_pieces(text, random.Random(5), 200):
+        ids += encoder.feed(piece)
+        assert encoder.held < 600
+    assert ids + encoder.feed("", final=True) == expected_ids(tokenizer, text)
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_infilling_markers_are_single_tokens_and_special_ones_cannot_be_forged(spark, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    vocabulary, tokenizer = bpe.load_vocabulary(path, Markers(), special_as_text=True), Tokenizer.from_file(path)
+    first_free, end_of_text = tokenizer.get_vocab_size(), tokenizer.token_to_id("<|endoftext|>")
+    tokenizer.add_tokens([AddedToken(marker, normalized=False) for marker in Markers()])
+    tokenizer.encode_special_tokens = True
+
+    examples = fill_in_middle(documents(spark, list(enumerate(odd_texts(1000)))), rate_percent=100, spm_percent=0)
+    encoded = dict(bpe.encode_documents(examples.coalesce(1), vocabulary).collect())
+    assert encoded == {row.doc_id: expected_ids(tokenizer, row.text) for row in examples.collect()}
+    for ids in encoded.values():
+        assert [token - first_free for token in ids if token >= first_free] == [0, 1, 2] and end_of_text not in ids
+
+
 def test_a_character_is_held_until_its_last_byte_arrives():
     vocabulary, _ = both("byte_bpe_50k.json")
     decoder = StreamDecoder(vocabulary, as_bytes=True)
