@@ -5,17 +5,18 @@ depends on the dimensions alone, is fetched and split into its components (`qdwh
 and applied to every row without a shuffle.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallybook.llm.batches import limit_batches
+from tallybook.llm.batches import bounds_of, limit_batches
 from tallybook.llm.qdwh import leading_eigenpairs
 from tallybook.session import staged
 
@@ -110,6 +111,46 @@ def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
     return usable.withColumn("whitened", project("embedding"))
 
 
+def unwhiten(rows: DataFrame, model: Whitening) -> DataFrame:
+    """`rows` with the vector that their `whitened` coordinates stand for, in the array `restored`.
+
+    With all components that is the embedding itself, and with fewer the nearest point in their span. It is null
+    unless the coordinates are as many as the components, and all usable. Rows are independent, so repeated rows and
+    other columns come back as they are, except that `restored` is replaced. An empty table gives an empty one.
+    """
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast((model.mean, (model.axes * np.sqrt(model.variances)).T))
+
+    @F.arrow_udf("array<double>")
+    def restore(coordinates: pa.Array) -> pa.Array:
+        mean, expansion = shared.value
+        vectors = _matrix(coordinates.drop_null(), len(expansion)) @ expansion + mean
+        bounds = bounds_of(np.asarray(coordinates.is_valid()) * len(mean))
+        return pa.ListArray.from_arrays(bounds, vectors.ravel(), mask=coordinates.is_null())
+
+    limit_batches(spark)
+    fits = _is_sound("whitened") & (F.size("whitened") == len(model.variances))
+    return rows.withColumn("restored", restore(F.when(fits, F.col("whitened"))))
+
+
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Store the model in a new folder, without any loss, so that later vectors are whitened into the same space."""
+    totals = {"count": model.count, "sums": model.sums, "total_variance": model.total_variance}
+    text = json.dumps(totals | {"variances": model.variances.tolist()})
+    axes = pa.array([None, *model.axes.T], pa.list_(pa.float64()))
+    parts = {"component": np.arange(len(axes)), "axis": axes, "summary": [text, *[None] * len(model.variances)]}
+    spark.createDataFrame(pa.table(parts)).coalesce(1).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that `save_whitening` stored: a row with its summary, and then one with each component's axis."""
+    parts = spark.read.parquet(path).limit(MAX_DIMENSIONS + 1).toArrow().sort_by("component")
+    summary = json.loads(parts["summary"][0].as_py())
+    sums, variances = tuple(summary["sums"]), np.array(summary["variances"])
+    axes = _matrix(parts["axis"].combine_chunks().drop_null(), len(sums)).T
+    return Whitening(summary["count"], sums, axes, variances, summary["total_variance"])
+
+
 def identity_error(vectors: DataFrame, model: Whitening) -> float:
     """The largest distance of an entry of the whitened vectors' covariance from the identity's; 0 if it has none."""
     _, _, covariance = _moments(whiten(vectors, model).select(F.col("whitened").alias("embedding")))
@@ -158,9 +199,9 @@ def _scatter(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
     return upper + np.triu(upper, 1).T
 
 
-def _is_sound() -> Column:
-    is_bounded = F.forall("embedding", lambda entry: F.abs(entry.cast("double")) <= MAX_ENTRY)
-    return (F.size("embedding") > 0) & is_bounded
+def _is_sound(vector: str = "embedding") -> Column:
+    is_bounded = F.forall(vector, lambda entry: F.abs(entry.cast("double")) <= MAX_ENTRY)
+    return (F.size(vector) > 0) & is_bounded
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:

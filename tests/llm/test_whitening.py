@@ -106,6 +106,34 @@ def test_the_grid_and_the_deviation_give_null_instead_of_overflowing(spark):
     assert [row[0] for row in deviations] == [None, None, 36]
 
 
+@pytest.mark.parametrize("components", [6, 2])
+def test_a_stored_model_whitens_alike_and_restoring_loses_only_the_omitted_variance(spark, tmp_path, components):
+    vectors = np.random.default_rng(6).normal(size=(200, 6)) @ np.random.default_rng(7).normal(size=(6, 6)) + 1000
+    rows = table(spark, vectors.tolist()).coalesce(1)
+    fitted = whitening.fit_whitening(rows, components)
+    whitening.save_whitening(spark, fitted, f"{tmp_path}/model")
+    model = whitening.load_whitening(spark, f"{tmp_path}/model")
+    np.testing.assert_equal(vars(model), vars(fitted))
+
+    result = whitening.unwhiten(whitening.whiten(rows, model), model)
+    restored = np.array([row.restored for row in sorted(result.collect())])
+    omitted = np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[: 6 - components].sum()
+    assert ((restored - vectors) ** 2).sum(axis=1).mean() == pytest.approx(omitted, rel=1e-9, abs=1e-18)
+
+
+def test_unusable_coordinates_restore_to_null_and_an_empty_model_can_be_stored(spark, tmp_path):
+    model = whitening.Whitening(2, (2**70, 4), np.array([[0.0], [1.0]]), np.array([9.0]), 9.0)
+    coordinates = [None, [1.0], [], [None], [math.nan], [1.0, 2.0], [1.0]]
+    rows = table(spark, coordinates).coalesce(1).toDF("restored", "whitened")
+    restored = [row.restored for row in whitening.unwhiten(rows, model).collect()]
+    assert restored == [None, [2.0**69, 5], None, None, None, None, [2.0**69, 5]]
+    assert whitening.unwhiten(rows.limit(0), model).isEmpty()
+
+    empty = whitening.fit_whitening(table(spark, []))
+    whitening.save_whitening(spark, empty, f"{tmp_path}/model")
+    np.testing.assert_equal(vars(whitening.load_whitening(spark, f"{tmp_path}/model")), vars(empty))
+
+
 def test_too_many_dimensions_are_refused(spark, monkeypatch):
     monkeypatch.setattr(whitening, "MAX_DIMENSIONS", 2)
     with pytest.raises(ValueError, match="dimensions"):
