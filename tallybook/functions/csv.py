@@ -72,6 +72,16 @@ def field_value(field: Column) -> Column:
     return F.when(~field.isin("", '""'), F.when(is_quoted, inner).otherwise(field))
 
 
+def record_of(values: Column) -> Column:
+    """The record that holds these texts, each quoted only if it has to be. A null is an empty field."""
+
+    def field(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(value)
+
+    return F.array_join(F.transform(values, field), ",", "")
+
+
 def header_names(record: Column) -> Column:
     """The column names in a header record."""
     return F.transform(fields(record), field_value)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook import defaults
+from tallybook.functions.csv import record_of
 from tallybook.functions.text import UTF_8
 from tallybook.operators import documents, ledger, merges, receivables, revenue, timesheets
 from tallybook.operators.ordered import numbered
@@ -18,7 +19,7 @@ from tallybook.operators.relational import flag_matches, row_counts, where_prese
 from tallybook.rendering import export
 from tallybook.schemas import CLIENT_DETAILS, TABLES
 from tallybook.session import concurrently, staged
-from tallybook.sources import csv_files
+from tallybook.sources import csv_files, mending
 from tallybook.sources.books import Books, empty_table
 from tallybook.sources.delivery import CSV_TABLES, DELIVERED_TABLES, Delivery
 from tallybook.sources.inbox import open_inbox
@@ -68,6 +69,24 @@ def csv_line_account(spark: SparkSession, input_dir: str) -> DataFrame:
     return reduce(DataFrame.union, accounts.values())
 
 
+def mend_rejected_records(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, encoding: str = UTF_8
+) -> DataFrame:
+    """Judge every CSV record that loading rejects, and deliver anew those that can have only one meaning.
+
+    Stray quotes, unquoted and trailing commas, and numbers, dates and amounts in everyday notation can be mended.
+    Those records, unless a later delivery has replaced them, are written as CSV files to `<output_dir>/mended`. The
+    books are not touched: after a look at the result, give that folder to `apply_inbox_run` as its inbox.
+    """
+    source = open_inbox(spark, input_dir, encoding=encoding)
+    by_kind = concurrently(spark, partial(mending.mend_records, source), LAYOUTS)
+    labelled = (records.select(F.lit(kind).alias("file_kind"), "*") for kind, records in by_kind.items())
+    judged = staged(reduce(DataFrame.union, labelled))
+    mended = judged.where(F.col("verdict") == mending.MENDED)
+    Outputs(spark, output_dir).publish("mended", partial(csv_files.write_records, mended))
+    return judged.withColumn("mended_record", record_of(F.col("values"))).drop("values")
+
+
 def revenue_report_from_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw invoice and client files to the stored monthly revenue report."""
     outputs = Outputs(spark, output_dir)

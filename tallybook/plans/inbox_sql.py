@@ -121,12 +121,15 @@ time_log AS (FROM typed WHERE status = 'current')
 SELECT t.*, seconds, hours, fee, label
 FROM typed t LEFT JOIN ({BILL_TIME_LOG}) b ON b.entry_id = if(status = 'current', t.entry_id, NULL)"""
 
-CSV_LINE_ACCOUNT = rf"""
-WITH verdict AS (
+_VERDICT = f"""verdict AS (
     SELECT 'invoices' AS file_kind, file_name, record_no, problem FROM ({LOAD_INVOICE_FILES})
     UNION ALL SELECT 'clients', file_name, record_no, problem FROM ({LOAD_CLIENT_FILES})
     UNION ALL SELECT 'history', file_name, record_no, problem FROM ({LOAD_HISTORY_FILES})
-    UNION ALL SELECT 'time', file_name, record_no, if(entry_id IS NULL, status, NULL) FROM ({TIME_BILLING_FROM_FILES})),
+    UNION ALL SELECT 'time', file_name, record_no, if(entry_id IS NULL, status, NULL)
+              FROM ({TIME_BILLING_FROM_FILES}))"""
+
+CSV_LINE_ACCOUNT = rf"""
+WITH {_VERDICT},
 record AS (
     SELECT *, [l FOR l IN regexp_split_to_array(record, '\r?\n') IF l <> ''] AS own FROM ({_CSV_RECORDS}))
 SELECT file_kind, file_name, sum(len(own))::BIGINT AS lines,
@@ -141,6 +144,94 @@ SELECT file_kind, file_name, sum(len(own))::BIGINT AS lines,
        0::BIGINT AS unaccounted_lines
 FROM record LEFT JOIN verdict USING (file_kind, file_name, record_no) GROUP BY 1, 2 HAVING lines > 1"""
 
+# Each kind of file's headers in order, as `header:name:type`.
+_COLUMNS = """(VALUES
+    ('invoices', 'číslo:invoice_no:number vystavení:issued_on:date splatnost:due_on:date odběratel:client_key:text '
+                 || 'popis:description:text částka:amount:amount'),
+    ('clients', 'odběratel:client_key:text název:client_name:text ič:company_id:text dič:vat_id:text '
+                || 'sídlo:address:text'),
+    ('history', 'odběratel:client_key:text začátek:started_on:date'),
+    ('time', 'záznam:entry_id:number odběratel:client_key:text zahájení:started_at:time hms:duration:text '
+             || 'sazba:hourly_rate:rate')) layout(file_kind, columns)"""
+_BLANK = r"[ \x{A0}\x{202F}]"
+_FIGURE = rf"^(-?(?:\d{{1,3}}(?:{_BLANK}\d{{3}})+|\d+)(?:[.,]\d\d?)?)(?:,-)?(?:{_BLANK}?Kč)?$"
+_MOMENT = r"^(\d{4})-(\d\d?)-(\d\d?)(?:[T ]([01]?\d|2[0-3]):([0-5]\d)(?::([0-5]\d))?)?$"
+_DAY = "(m.y || '-' || lpad(m.mo, 2, '0') || '-' || lpad(m.d, 2, '0'))"
+
+MEND_REJECTED_RECORDS = rf"""
+WITH {_VERDICT},
+arrival AS (
+    SELECT file_kind, file_name, received_at FROM inbox_files
+    UNION ALL SELECT 'time', file_name, received_at FROM time_files),
+delivered AS (
+    SELECT *, {{'at': received_at, 'file': file_name, 'record': record_no}} AS delivery,
+           regexp_extract_all(',' || record, ',((?:"[^"]*")*[^,]*)', 1) AS raw, len(raw) - len(header) AS surplus
+    FROM ({_CSV_RECORDS}) JOIN verdict USING (file_kind, file_name, record_no)
+    JOIN arrival USING (file_kind, file_name)),
+tried AS (
+    SELECT *, array_to_string(raw[place:place + surplus], ',') AS joined
+    FROM (SELECT *, unnest(range(1, len(header) + 1)) AS place FROM delivered WHERE surplus >= 0 AND flaw <> 'header')),
+cut AS (
+    SELECT file_kind, delivery, header, 0 AS place, if(surplus > 0, 'trailing_commas', NULL) AS fix, raw,
+           false AS is_guess
+    FROM delivered WHERE problem NOT IN ('header', 'stray_quote') AND surplus >= 0
+                     AND len([f FOR f IN raw[len(header) + 1:] IF f NOT IN ('', '""')]) = 0
+    UNION ALL
+    SELECT file_kind, delivery, header, place, if(is_open, 'stray_quote', 'unquoted_comma'),
+           raw[:place - 1] || [joined || if(is_open, '"', '')] || raw[place + surplus + 1:],
+           NOT is_open AND regexp_matches(joined, ',[^ ]') AND coalesce(header[place], '') NOT IN ('částka', 'sazba')
+    FROM tried WHERE if(is_open, regexp_full_match(joined || '"', '("[^"]*")+'), joined NOT LIKE '"%'
+                        AND regexp_replace(replace(joined, ', ', ' '), '\d,(\d\d?|-)([^0-9,]|$)', '', 'g')
+                            NOT LIKE '%,%')),
+field AS (
+    SELECT *, split(spec, ':') AS about, raw[list_position(header, about[1])] AS quoted,
+           nullif(if(quoted LIKE '"%"', replace(quoted[2:-2], '""', '"'), quoted), '') AS written,
+           regexp_replace(written, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS bare,
+           regexp_extract(regexp_replace(bare, '^(\d\d?)\. ?(\d\d?)\. ?(\d{{4}})', '\3-\2-\1'), '{_MOMENT}',
+                          ['y', 'mo', 'd', 'h', 'mi', 's']) AS m,
+           replace(regexp_replace(regexp_extract(replace(bare, '−', '-'), '{_FIGURE}', 1), '{_BLANK}', '', 'g'),
+                   ',', '.') AS figure
+    FROM (SELECT *, unnest(split(columns, ' ')) AS spec, generate_subscripts(split(columns, ' '), 1) AS ordinal
+          FROM cut JOIN {_COLUMNS} USING (file_kind)
+          WHERE len([f FOR f IN raw IF regexp_full_match(f, '("[^"]*")*"[^"]*')]) = 0)),
+tidied AS (
+    SELECT *, CASE about[3] WHEN 'text' THEN written
+              WHEN 'number' THEN nullif(regexp_extract(bare, '^(?:FA-?|č\. ?)?(\d{{1,18}})(?:\.0)?$', 1), '')
+              WHEN 'amount' THEN if(regexp_full_match(figure, '-?\d{{1,16}}(\.\d+)?'), figure, NULL)
+              WHEN 'rate' THEN if(regexp_full_match(figure, '-?\d{{1,9}}'), figure, NULL)
+              WHEN 'date' THEN if(trim(m.h || m.mi || m.s, '0') = '', ({valid_date(_DAY)})::VARCHAR, NULL)
+              ELSE ({valid_date(_DAY)})::VARCHAR || ' ' || lpad(nullif(m.h, ''), 2, '0') || ':' || m.mi || ':'
+                   || lpad(m.s, 2, '0') END AS tidy
+    FROM field),
+reading AS (
+    SELECT file_kind, delivery,
+           list(CASE WHEN about[3] IN ('number', 'rate') THEN try_cast(tidy AS BIGINT)::VARCHAR
+                     WHEN about[3] = 'amount' THEN try_cast(tidy AS DECIMAL(18, 2))::VARCHAR ELSE tidy END
+                ORDER BY ordinal) AS texts,
+           concat_ws(',', fix, string_agg(about[2], ',' ORDER BY ordinal) FILTER (tidy IS DISTINCT FROM written))
+               AS fixes, bool_or(is_guess) AS is_guess
+    FROM tidied GROUP BY file_kind, delivery, place, fix
+    HAVING bool_and(tidy IS NOT NULL OR coalesce(bare, '') = '' AND about[2] <> 'entry_id')),
+mended AS (
+    SELECT file_kind, delivery, any_value(texts) AS texts, min(fixes) FILTER (NOT is_guess) AS fixes FROM reading
+    GROUP BY 1, 2 HAVING count(DISTINCT texts) = 1 AND NOT bool_and(is_guess)),
+latest AS (
+    SELECT file_kind, if(file_kind = 'clients', key, try_cast(key AS BIGINT)::VARCHAR) AS key, max(delivery) AS last
+    FROM (SELECT file_kind, delivery, texts[1] AS key FROM mended
+          UNION ALL
+          SELECT file_kind, delivery, fields[list_position(header, split_part(columns, ':', 1))]
+          FROM delivered JOIN {_COLUMNS} USING (file_kind) WHERE problem IS NULL)
+    WHERE file_kind <> 'history' GROUP BY 1, 2)
+SELECT d.file_kind, file_name, record_no, problem,
+       CASE WHEN texts IS NOT NULL THEN if(d.delivery < last, 'superseded', 'mended')
+            WHEN EXISTS (FROM reading r WHERE r.file_kind = d.file_kind AND r.delivery = d.delivery) THEN 'ambiguous'
+            ELSE 'unmendable' END AS verdict,
+       fixes, record,
+       array_to_string([if(regexp_matches(t, '[",\r\n]'), '"' || replace(t, '"', '""') || '"', coalesce(t, ''))
+                        FOR t IN texts], ',') AS mended_record
+FROM delivered d LEFT JOIN mended USING (file_kind, delivery)
+LEFT JOIN latest l ON l.file_kind = d.file_kind AND l.key = texts[1] WHERE problem IS NOT NULL"""
+
 # The delivered files, under the names of the tables that they stand in for.
 _DELIVERED = f"""
 invoices AS (

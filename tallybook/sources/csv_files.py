@@ -96,6 +96,14 @@ def line_account(inbox: Inbox, kind: str) -> DataFrame:
     )
 
 
+def write_records(records: DataFrame, folder: str) -> None:
+    """Write each record's `values` under the header of its `file_kind`, so that the folder can serve as an inbox."""
+    for kind, layout in LAYOUTS.items():
+        columns = (F.get("values", place).alias(column.header) for place, column in enumerate(layout))
+        rows = records.where(F.col("file_kind") == kind).select(*columns)
+        rows.write.options(**_EXPORT_DIALECT).csv(folder, mode="append", quoteAll=True)
+
+
 def write_yearly_books(invoices: DataFrame, folder: str) -> None:
     """Write the invoices as CSV, in one `book=<year>` subfolder per year of issue and one `book=undated`."""
     book = F.coalesce(F.year("issued_on").cast("string"), F.lit("undated"))

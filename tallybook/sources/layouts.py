@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import strict_date, strict_time
+from tallybook.functions.notation import plain_amount, plain_date, plain_number, plain_time
 from tallybook.functions.text import matches
 from tallybook.schemas import AMOUNT
 
@@ -25,23 +26,27 @@ def _rate(text: Column) -> Column:
 
 
 class CsvColumn(NamedTuple):
-    """`parse` turns the field's text into its value, or into null if it is malformed."""
+    """`parse` turns the field's text into its value, or into null if it is malformed.
+
+    `tidy` rewrites other notations into the one that `parse` takes. Only the mending of rejected records uses it.
+    """
 
     header: str
     name: str
     parse: Callable[[Column], Column] = lambda text: text
+    tidy: Callable[[Column], Column] = lambda text: text
     required: bool = False
 
 
 # The headers of each kind of file.
 LAYOUTS = {
     "invoices": (
-        CsvColumn("číslo", "invoice_no", _number),
-        CsvColumn("vystavení", "issued_on", strict_date),
-        CsvColumn("splatnost", "due_on", strict_date),
+        CsvColumn("číslo", "invoice_no", _number, plain_number),
+        CsvColumn("vystavení", "issued_on", strict_date, plain_date),
+        CsvColumn("splatnost", "due_on", strict_date, plain_date),
         CsvColumn("odběratel", "client_key"),
         CsvColumn("popis", "description"),
-        CsvColumn("částka", "amount", _amount),
+        CsvColumn("částka", "amount", _amount, plain_amount),
     ),
     "clients": (
         CsvColumn("odběratel", "client_key"),
@@ -52,14 +57,14 @@ LAYOUTS = {
     ),
     "history": (
         CsvColumn("odběratel", "client_key"),
-        CsvColumn("začátek", "started_on", strict_date),
+        CsvColumn("začátek", "started_on", strict_date, plain_date),
     ),
     "time": (
-        CsvColumn("záznam", "entry_id", _number, required=True),
+        CsvColumn("záznam", "entry_id", _number, plain_number, required=True),
         CsvColumn("odběratel", "client_key"),
-        CsvColumn("zahájení", "started_at", strict_time),
+        CsvColumn("zahájení", "started_at", strict_time, plain_time),
         CsvColumn("hms", "duration"),
-        CsvColumn("sazba", "hourly_rate", _rate),
+        CsvColumn("sazba", "hourly_rate", _rate, plain_amount),
     ),
 }
 
