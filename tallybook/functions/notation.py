@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.text import strip
 
-# The plain, the no-break and the narrow no-break space.
-_BLANK = r"[   ]"
+_BLANK = "[ \N{NO-BREAK SPACE}\N{NARROW NO-BREAK SPACE}]"
 
 
 def plain_number(text: Column) -> Column:

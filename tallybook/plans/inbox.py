@@ -76,7 +76,8 @@ def mend_rejected_records(
 
     Stray quotes, unquoted and trailing commas, and numbers, dates and amounts in everyday notation can be mended.
     Those records, unless a later delivery has replaced them, are written as CSV files to `<output_dir>/mended`. The
-    books are not touched: after a look at the result, give that folder to `apply_inbox_run` as its inbox.
+    books are not touched: after a look at the result, give that folder to `apply_inbox_run` as its inbox, and to
+    `time_billing_from_files` for the time entries.
     """
     source = open_inbox(spark, input_dir, encoding=encoding)
     by_kind = concurrently(spark, partial(mending.mend_records, source), LAYOUTS)

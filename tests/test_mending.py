@@ -8,7 +8,10 @@ from decimal import Decimal
 import pytest
 
 from tallybook.plans.inbox import mend_rejected_records
+from tallybook.plans.upkeep import apply_inbox_run
 from tallybook.sources import scans
+from tallybook.sources.books import Books
+from tests.awkward_books import ISSUER
 from tests.support import assert_matches_sql, bag, sql_for, tuples, write_books
 
 HEADERS = {
@@ -55,6 +58,7 @@ CASES = {
     "time": [
         ("1,a,31.3.2024 2:30,1:00,300 Kč", "mended", "started_at,hourly_rate", "1,a,2024-03-31 02:30:00,1:00,300"),
         ("2,a,2024-01-01T10:00:00,1:00,", "mended", "started_at", "2,a,2024-01-01 10:00:00,1:00,"),
+        ("5,a,,1:00,1\N{NO-BREAK SPACE}200\N{NARROW NO-BREAK SPACE}Kč", "mended", "hourly_rate", "5,a,,1:00,1200"),
         ("3,a,2024-01-01,1:00,300", "unmendable", None, None),
         ("4,a,,1:00,0,5", "ambiguous", None, None),
         (",a,,1:00,300", "unmendable", None, None),
@@ -102,3 +106,13 @@ def test_the_mended_folder_is_a_sound_inbox_without_the_superseded_records(spark
     ]
     assert bag(clients, "client_key", "address") == Counter([("alfa", "Dlouhá 5, Brno"), ("beta", "Aš")])
     assert bag(history, "client_key") == Counter([("alfa",), ("alfa",), ("gama",)])
+
+
+def test_the_mended_records_reach_the_books_and_leave_a_later_version_alone(spark, run, tmp_path):
+    invoices = [{"invoice_no": 1, "description": "dřívější"}, {"invoice_no": 15, "description": "pozdější"}]
+    folder = write_books(tmp_path, invoices=invoices, client_register=[], statement_lines=[], issuer_profile=[ISSUER])
+    affected = apply_inbox_run(spark, folder, folder, f"{run[2]}/mended")
+    changes = {1: "changed"} | dict.fromkeys([2, 3, 4, 5, 6, 7, 16], "new")
+    assert dict(tuples(affected, "invoice_no", "document_change")) == changes
+    descriptions = dict(tuples(Books(spark, folder).invoices, "invoice_no", "description"))
+    assert (descriptions[1], descriptions[15], descriptions[16]) == ("bez konce", "pozdější", "nová")
