@@ -11,6 +11,10 @@ before a comma or a line end. Otherwise the opening quote is a stray one: its li
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What may stand between fields. Where the comma is the decimal sign, spreadsheets write one of the others.
+COMMA = ","
+SEPARATORS = (COMMA, ";", "\t")
+
 _QUOTED = '(?:"[^"]*+")*+'
 _ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"[^"]*+\z'
 
@@ -26,6 +30,16 @@ _STILL_OPEN = rf'(?:[^"\n]++|"")*+(?:",(?:{_FIELD_IN_LINE},)*+{_QUOTED_IN_LINE}"
 _UNCLOSED_LINES = rf"[^\n]++(?:\n{_STILL_OPEN})*+"
 
 
+def exchanged(text: Column, separator: Column) -> Column:
+    """The text with its commas and its separators in each other's places. Doing that again gives the text back.
+
+    So a file with any of the `SEPARATORS` is cut up like one with commas. Bytes that are not UTF-8 stay as they are.
+    """
+    pair = F.concat(separator, F.lit(COMMA))
+    letters = F.call_function("translate", F.decode(text.cast("binary"), "ISO-8859-1"), pair, F.reverse(pair))
+    return F.when(separator == COMMA, text).otherwise(F.encode(letters, "ISO-8859-1").cast("string"))
+
+
 def ends_in_quotes(text: Column) -> Column:
     """Whether a quoted field is open at the end of a line or record that begins outside quotes."""
     return text.contains('"') & text.rlike(_ENDS_IN_QUOTES)

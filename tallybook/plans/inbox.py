@@ -1,6 +1,7 @@
 """Jobs that work on delivered raw files.
 
 `input_dir` holds either the tables `inbox_files` and `time_files` or the files themselves; see `sources.inbox`.
+With `spreadsheets`, a job takes CSV files as a spreadsheet saves them, each in its own separator and encoding.
 """
 
 from datetime import date
@@ -63,14 +64,19 @@ def load_issuer_configs(spark: SparkSession, input_dir: str, output_dir: str | N
     return configs.withColumn("is_valid", F.col("problem").isNull()).drop("problem")
 
 
-def csv_line_account(spark: SparkSession, input_dir: str) -> DataFrame:
+def csv_line_account(spark: SparkSession, input_dir: str, spreadsheets: bool = False) -> DataFrame:
     """Show where every line of each delivered CSV file went, and which files may hide records inside quotes."""
-    accounts = concurrently(spark, partial(csv_files.line_account, open_inbox(spark, input_dir)), LAYOUTS)
+    source = open_inbox(spark, input_dir, spreadsheets=spreadsheets)
+    accounts = concurrently(spark, partial(csv_files.line_account, source), LAYOUTS)
     return reduce(DataFrame.union, accounts.values())
 
 
 def mend_rejected_records(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, encoding: str = UTF_8
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    encoding: str = UTF_8,
+    spreadsheets: bool = False,
 ) -> DataFrame:
     """Judge every CSV record that loading rejects, and deliver anew those that can have only one meaning.
 
@@ -79,7 +85,7 @@ def mend_rejected_records(
     books are not touched: after a look at the result, give that folder to `apply_inbox_run` as its inbox, and to
     `time_billing_from_files` for the time entries.
     """
-    source = open_inbox(spark, input_dir, encoding=encoding)
+    source = open_inbox(spark, input_dir, encoding=encoding, spreadsheets=spreadsheets)
     by_kind = concurrently(spark, partial(mending.mend_records, source), LAYOUTS)
     labelled = (records.select(F.lit(kind).alias("file_kind"), "*") for kind, records in by_kind.items())
     judged = staged(reduce(DataFrame.union, labelled))
@@ -131,6 +137,7 @@ def pdfs_from_files(
     days: int = defaults.RECENT_DAYS,
     invoice_no: int | None = None,
     qr_codes: bool = True,
+    spreadsheets: bool = False,
 ) -> DataFrame:
     """Go from the raw configuration and books to PDFs with payment QR codes: of the last `days`, or of one number.
 
@@ -138,7 +145,7 @@ def pdfs_from_files(
     its file could not be stored, `lossy` if it cannot show some character, and otherwise `written`.
     """
     outputs = Outputs(spark, output_dir)
-    books = _delivered_books(spark, input_dir, outputs, *_LEDGER_TABLES, "issuer_profile")
+    books = _delivered_books(spark, input_dir, outputs, *_LEDGER_TABLES, "issuer_profile", spreadsheets=spreadsheets)
     invoices, clients, history, issuer = books.values()
     if invoice_no is None:
         invoices = ledger.recent_rows(invoices, as_of, days)
@@ -160,14 +167,16 @@ def pdfs_from_files(
     )
 
 
-def time_billing_from_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def time_billing_from_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, spreadsheets: bool = False
+) -> DataFrame:
     """Go from a time tracker's overlapping CSV exports to a priced time log that bills each entry once.
 
     Returns every record with its `status`; only the last delivered one of an entry is `current` and priced. The
     entries of this and all earlier runs are stored as the `time_log` that other jobs read, and as `priced_time`.
     """
     outputs = Outputs(spark, output_dir)
-    delivery = Delivery(open_inbox(spark, input_dir), outputs)
+    delivery = Delivery(open_inbox(spark, input_dir, spreadsheets=spreadsheets), outputs)
     records = merges.with_time_status(delivery.load("time"))
     time_log = outputs.table("time_log").replace(merges.last_time_entries(delivery.loaded_so_far("time")))
     outputs.table("priced_time").replace(timesheets.bill_time_log(time_log))
@@ -177,15 +186,19 @@ def time_billing_from_files(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def import_books(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, encoding: str = UTF_8
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    encoding: str = UTF_8,
+    spreadsheets: bool = False,
 ) -> DataFrame:
     """Turn raw files into the input tables of all other jobs, and return the number of rows in each.
 
     Afterwards `output_dir` can serve as any job's `input_dir`. A folder's CSV files may have a code page, such as
-    cp1250, as their `encoding`.
+    cp1250, as their `encoding`. With `spreadsheets`, each file's separator and encoding are told from its header.
     """
     outputs = Outputs(spark, output_dir)
-    books = _delivered_books(spark, input_dir, outputs, *DELIVERED_TABLES, encoding=encoding)
+    books = _delivered_books(spark, input_dir, outputs, *DELIVERED_TABLES, encoding=encoding, spreadsheets=spreadsheets)
 
     def store(name: str) -> DataFrame:
         rows, row_number = books[name], TABLES[name].names[0]
@@ -254,9 +267,9 @@ def _load(spark: SparkSession, input_dir: str, output_dir: str | None, kind: str
 
 
 def _delivered_books(
-    spark: SparkSession, input_dir: str, outputs: Outputs, *names: str, encoding: str = UTF_8
+    spark: SparkSession, input_dir: str, outputs: Outputs, *names: str, **reading: str | bool
 ) -> dict[str, DataFrame]:
-    books = concurrently(spark, Delivery(open_inbox(spark, input_dir, encoding=encoding), outputs).load_as_table, names)
+    books = concurrently(spark, Delivery(open_inbox(spark, input_dir, **reading), outputs).load_as_table, names)
     ledger_tables = (books[name] if name in books else empty_table(spark, name) for name in _LEDGER_TABLES)
     ledger.warn_of_repeated_numbers(*ledger_tables)
     return books

@@ -44,19 +44,21 @@ def apply_inbox_run(
     output_dir: str | None = None,
     inbox_dir: str | None = None,
     as_of: date = defaults.AS_OF,
+    spreadsheets: bool = False,
 ) -> DataFrame:
     """Take an inbox into the books, bring documents and the unpaid list up to date, and list the invoices affected.
 
     The inbox, as a table or as files, is in `inbox_dir` or else with the books. Delivered invoices and clients
     replace those of their number or key, and history, paid numbers and statements are added. The new books are
-    stored in `output_dir`, which may be their own folder and can then serve as any job's `input_dir`.
+    stored in `output_dir`, which may be their own folder and can then serve as any job's `input_dir`. With
+    `spreadsheets`, CSV files are taken as a spreadsheet saves them, each in its own separator and encoding.
 
     All that a run will write is first recorded in `inbox_runs`. If it stops after that, the next run finishes it from
     the record, so no row is lost or doubled and the report is the same. Let no other job change the books in between.
     """
     books, outputs = Books(spark, input_dir), Outputs(spark, output_dir)
     books.check(_READ_BY_A_RUN)
-    delivery = Delivery(open_inbox(spark, inbox_dir or input_dir), outputs)
+    delivery = Delivery(open_inbox(spark, inbox_dir or input_dir, spreadsheets=spreadsheets), outputs)
     delivered = concurrently(spark, delivery.load_records_for, CHANGED_TABLES)
     request = {"label": f"inbox {_fingerprint(delivered)} as of {as_of}", "books": books.versions(_READ_BY_A_RUN)}
 

@@ -8,7 +8,7 @@ from tallybook.functions import csv
 from tallybook.operators.relational import with_computed
 from tallybook.schemas import TABLES
 from tallybook.sources.inbox import Inbox
-from tallybook.sources.layouts import LAYOUTS
+from tallybook.sources.layouts import LAYOUTS, CsvColumn
 
 # A CSV file with quoted line feeds is read by a single task, so exported files are kept to this size.
 RECORDS_PER_FILE = 250_000
@@ -31,15 +31,19 @@ def read_records(inbox: Inbox, kind: str, *extra: Column) -> DataFrame:
     The problem is a flaw that the inbox found, `field_count` or the first malformed column, and such a record has
     no values. Empty and absent fields are null, and no problem unless the column is required. `extra` columns may
     use those of `Inbox.csv_records`.
+
+    A spreadsheet saves an unused row as bare separators, which get the problem `blank`.
     """
     layout = LAYOUTS[kind]
-    fields, header = F.col("fields"), F.col("header")
+    fields, header, separator = F.col("fields"), F.col("header"), F.col("separator")
     places = {c.name: (F.array_position(header, c.header) - 1).cast("int") for c in layout}
     records = (
-        with_computed(inbox.csv_records(kind), fields=csv.fields(F.col("record")))
+        with_computed(inbox.csv_records(kind), fields=csv.fields(csv.exchanged(F.col("record"), separator)))
         .withColumns({f"{c.name}_text": F.get(fields, places[c.name]) for c in layout})
         .withColumns({f"{c.name}_text": csv.field_value(F.col(f"{c.name}_text")) for c in layout})
     )
+    if inbox.spreadsheets:
+        records = _in_books_notation(records, layout)
     records = with_computed(records, **{c.name: c.parse(F.col(f"{c.name}_text")) for c in layout})
 
     malformed = (F.when(F.isnull(c.name) & (F.isnotnull(f"{c.name}_text") | c.required), c.name) for c in layout)
@@ -55,6 +59,14 @@ def read_records(inbox: Inbox, kind: str, *extra: Column) -> DataFrame:
     )
 
 
+def _in_books_notation(records: DataFrame, layout: tuple[CsvColumn, ...]) -> DataFrame:
+    written = {f"{c.name}_written": csv.exchanged(F.col(f"{c.name}_text"), F.col("separator")) for c in layout}
+    tidied = {f"{c.name}_tidied": c.tidy(F.col(f"{c.name}_written")) for c in layout}
+    texts = {f"{c.name}_text": F.nullif(f"{c.name}_tidied", F.lit("")) for c in layout}
+    flaw = F.coalesce("flaw", F.when(F.array_join("fields", "") == "", "blank"))
+    return with_computed(with_computed(records, **written), **tidied).withColumns(texts | {"flaw": flaw})
+
+
 def line_account(inbox: Inbox, kind: str) -> DataFrame:
     """Where the lines of each file of this kind went. A file with nothing but a header gets no row.
 
@@ -65,7 +77,8 @@ def line_account(inbox: Inbox, kind: str) -> DataFrame:
     record, header, problem = F.col("record"), F.col("header"), F.col("problem")
 
     def is_record_like(line: Column, place: Column) -> Column:
-        return (place > 0) & (F.size(header) > 1) & (F.size(csv.fields(line)) == F.size(header))
+        fields = csv.fields(csv.exchanged(line, F.col("separator")))
+        return (place > 0) & (F.size(header) > 1) & (F.size(fields) == F.size(header))
 
     lines = F.when(record.contains("\n"), csv.filled_lines(record)).otherwise(F.array(record))
     quoted_header = F.concat(F.lit('"'), F.array_join(header, '","', ""), F.lit('"'))

@@ -1,6 +1,7 @@
 """Loading an inbox: sound records are stored as typed tables and the others are quarantined."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,20 +96,21 @@ class Delivery:
             sound = self._outputs.table(name, _FILE).upsert(screening.accepted(rows), remove=files)
             flawed = quarantine.upsert(screening.rejected(rows), remove=files)
             if kind in LAYOUTS:
-                _warn_of_doubtful_records(rows, kind)
+                _warn_of_doubtful_records(rows, kind, csv.SEPARATORS if self._inbox.spreadsheets else [csv.COMMA])
         if not flawed.isEmpty():
             log.warning("Some delivered input could not be used; see %s", quarantine.path)
         return sound.unionByName(flawed, allowMissingColumns=True).select(*rows.columns)
 
 
-def _warn_of_doubtful_records(records: DataFrame, kind: str) -> None:
+def _warn_of_doubtful_records(records: DataFrame, kind: str, separators: Sequence[str]) -> None:
     """Two slips give valid CSV, and so can only be suspected.
 
     A later inch mark may close a stray quote, and a file with semicolons has just one column, which is unknown.
     """
     no_value = F.coalesce(*(F.col(column.name).cast("string") for column in LAYOUTS[kind])).isNull()
+    trials = (csv.looks_like_several(csv.exchanged(F.col("record"), F.lit(separator))) for separator in separators)
     doubts = [
-        (csv.looks_like_several(F.col("record")), "may hide others inside quotes", "csv_line_account lists the files"),
+        (F.array_contains(F.array(*trials), True), "may hide others inside quotes", "csv_line_account lists the files"),
         (no_value, "give no value at all", "check the header, and that commas separate the fields"),
     ]
     place = F.struct("file_name", "record_no")

@@ -1,5 +1,6 @@
 """Delivered raw files, cut into records and lines. They come either as rows of a table or as a folder."""
 
+import codecs
 from functools import reduce
 from typing import Protocol
 
@@ -7,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions import csv
-from tallybook.functions.text import UTF_8, decoded, without_byte_order_mark
+from tallybook.functions.text import UTF_8, decoded, first_match, matches, without_byte_order_mark
 from tallybook.operators.relational import lookup
 from tallybook.session import staged
 from tallybook.sources import splits
 from tallybook.sources.books import Books
 from tallybook.sources.filesystem import FileSystem, listed_files
-from tallybook.sources.layouts import LAYOUTS, kind_of_header
+from tallybook.sources.layouts import KNOWN_HEADERS, LAYOUTS, kind_of_header, separator_of
 
 # How the files of each kind are named in a bookkeeper's folder. The first pattern that fits decides.
 FILE_NAMES = {
@@ -26,12 +27,21 @@ FILE_NAMES = {
     "config": r"konfigurace[^/]*\.json",
 }
 
+# What Czech spreadsheets save text in, unless they are told to use UTF-8.
+SPREADSHEET_CODE_PAGE = "cp1250"
+
 # Consecutive records of a file stay together in runs of 2 to this power when they are spread over tasks.
 _RUN_BITS = 10
 
 
 class Inbox(Protocol):
-    """Every result has the columns `file_name` and `received_at`, and those named below."""
+    """Every result has the columns `file_name` and `received_at`, and those named below.
+
+    With `spreadsheets`, CSV files may be as a spreadsheet saves them: each has the separator that its header shows,
+    and values may be in any notation that has a single meaning.
+    """
+
+    spreadsheets: bool
 
     def file_names(self, kind: str) -> DataFrame:
         """Just `file_name`, of every file that may be of this kind, even if it is empty."""
@@ -40,7 +50,7 @@ class Inbox(Protocol):
         """`file_text`, for formats that can only be read whole."""
 
     def csv_records(self, kind: str) -> DataFrame:
-        """`record_no` from 1, the unparsed `record`, the names in its file's `header`, and any fatal `flaw`.
+        """`record_no` from 1, the unparsed `record`, its file's `separator` and `header` names, and any fatal `flaw`.
 
         The flaw is `header` if the file's header is unusable, and `stray_quote` if the record is a line that opens
         a quote which is never properly closed. The lines after such a one are read as if it were not there. Before
@@ -54,15 +64,17 @@ class Inbox(Protocol):
         """`line_no` from 1 and `line`."""
 
 
-def open_inbox(spark: SparkSession, folder: str, loose_statements: bool = False, encoding: str = UTF_8) -> Inbox:
+def open_inbox(
+    spark: SparkSession, folder: str, loose_statements: bool = False, encoding: str = UTF_8, spreadsheets: bool = False
+) -> Inbox:
     """The folder's `inbox_files` and `time_files` tables if it has either, or else the files in the folder itself."""
     books = Books(spark, folder)
     tables = [books.read("inbox_files")] if books.has("inbox_files") else []
     if books.has("time_files"):
         tables.append(books.read("time_files").withColumn("file_kind", F.lit("time")))
     if tables:
-        return TableInbox(reduce(DataFrame.unionByName, tables))
-    return FolderInbox(spark, books.folder, loose_statements, encoding=encoding)
+        return TableInbox(reduce(DataFrame.unionByName, tables), spreadsheets)
+    return FolderInbox(spark, books.folder, loose_statements, encoding=encoding, spreadsheets=spreadsheets)
 
 
 class TableInbox:
@@ -71,8 +83,9 @@ class TableInbox:
     One task has to cut up each file, as it is one value. All further work is spread over the cluster.
     """
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, spreadsheets: bool = False):
         self._files = files
+        self.spreadsheets = spreadsheets
 
     def file_names(self, kind: str) -> DataFrame:
         return self.whole_files(kind).select("file_name")
@@ -82,9 +95,11 @@ class TableInbox:
 
     def csv_records(self, kind: str) -> DataFrame:
         text, header = without_byte_order_mark(F.col("file_text")), F.get("records", 0)
+        first_line, separator = first_match(text, r"[^\r\n]+"), F.col("separator")
         return (
             self.whole_files(kind)
-            .select("file_name", "received_at", csv.records(text).alias("records"))
+            .withColumn("separator", separator_of(first_line) if self.spreadsheets else F.lit(csv.COMMA))
+            .select("file_name", "received_at", separator, csv.records(csv.exchanged(text, separator)).alias("records"))
             .withColumns({"header": csv.header_names(header), "fits": ~csv.ends_in_quotes(header)})
             # For a plain explode Spark would add a test for emptiness that cuts up each file twice more.
             .select("*", F.posexplode_outer("records").alias("record_no", "record"))
@@ -93,6 +108,7 @@ class TableInbox:
             .withColumn("record_no", F.col("record_no").cast("long"))
             .repartition("file_name", F.shiftright("record_no", _RUN_BITS))
             .withColumn("flaw", _flaw(csv.ends_in_quotes(F.col("record"))))
+            .withColumn("record", csv.exchanged(F.col("record"), separator))
             .drop("fits")
         )
 
@@ -125,6 +141,8 @@ class FolderInbox:
     only beyond it counts as a stray one, so the limit can turn one record into several but never loses a line.
 
     The CSV files, and only those, may all have another `encoding`: a code page such as a spreadsheet's cp1250.
+    With `spreadsheets` they are read once more, for their headers, and each can differ from the others. It is UTF-8
+    if its header's accented letters are, and otherwise in the named code page or else `SPREADSHEET_CODE_PAGE`.
     """
 
     def __init__(
@@ -134,12 +152,16 @@ class FolderInbox:
         loose_statements: bool = False,
         max_record_bytes: int = splits.MAX_RECORD_BYTES,
         encoding: str = UTF_8,
+        spreadsheets: bool = False,
     ):
         self._spark = spark
         self._folder = folder
         self._loose_statements = loose_statements
         self._max_record_bytes = max_record_bytes
         self._encoding = encoding
+        self._code_page = SPREADSHEET_CODE_PAGE if codecs.lookup(encoding).name == UTF_8 else encoding
+        self._dialects: dict[str, DataFrame] = {}
+        self.spreadsheets = spreadsheets
         # URIs spell scheme, host and special characters in several ways, so the folder is skipped by its depth.
         depth = FileSystem(spark, folder).absolute(folder).rstrip("/").count("/")
         self._folder_pattern = rf"\A(?>[^/]*(?://[^/]*)?(?:/[^/]+){{0,{depth}}}/)"
@@ -160,14 +182,15 @@ class FolderInbox:
         is_of_kind = F.coalesce(kind_of_header(F.col("header")) == kind, self._is_named(kind))
         # Staged, the headers have a known size, and unless they are very many the records need not move to meet them.
         headers = staged(
-            records.where(F.col("record_no") == 0)
+            self._with_dialect(records.where(F.col("record_no") == 0), kind)
             .withColumn("header", csv.header_names(F.col("record")))
             .withColumns({"fits": is_of_kind & ~F.col("stray_quote"), "garbled": F.col("bad_bytes")})
-            .select("uri", self._file_name(), "header", "fits", "garbled")
+            .select("uri", self._file_name(), "separator", "header", "fits", "garbled")
         )
         headed = lookup(records.where(F.col("record_no") > 0), headers, "uri")
         flaw = F.when(F.col("garbled") | F.col("bad_bytes"), "encoding").otherwise(_flaw(F.col("stray_quote")))
-        return headed.withColumn("flaw", flaw).drop("uri", "fits", "garbled", "stray_quote", "bad_bytes")
+        as_written = headed.withColumns({"flaw": flaw, "record": csv.exchanged(F.col("record"), F.col("separator"))})
+        return as_written.drop("uri", "fits", "garbled", "stray_quote", "bad_bytes")
 
     def line_counts(self, kind: str) -> DataFrame:
         counts = splits.filled_line_counts(self._csv_lines(kind), self._is_csv_of(kind))
@@ -175,8 +198,7 @@ class FolderInbox:
 
     def statement_lines(self) -> DataFrame:
         # A bank's own header may well say "částka", so only a header with nothing else in it marks one of the books.
-        known = [column.header for layout in LAYOUTS.values() for column in layout]
-        is_book = F.forall(csv.header_names(F.col("first_line")), lambda name: name.isin(known))
+        is_book = F.forall(csv.header_names(F.col("first_line")), lambda name: name.isin(KNOWN_HEADERS))
         wanted = self._is_named("statement") | ~F.coalesce(is_book, F.lit(False))
         lines = splits.numbered_lines(self._text("statement"), wanted)
         return lines.select(self._file_name(), "line_no", "line", "received_at")
@@ -199,12 +221,35 @@ class FolderInbox:
                 uri.alias("uri"),
                 F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
                 F.col("_metadata.file_block_start").alias("split"),
+                F.monotonically_increasing_id().alias("position"),
                 "value",
             )
         )
 
     def _csv_lines(self, kind: str) -> DataFrame:
-        return self._text(kind, lineSep="\n").withColumn("value", decoded(F.col("value"), self._encoding))
+        """The lines in UTF-8, and `exchanged` so that commas separate their fields."""
+        lines, raw = self._text(kind, lineSep="\n"), F.col("value")
+        if not self.spreadsheets:
+            return lines.withColumn("value", decoded(raw, self._encoding))
+        with_commas = csv.exchanged(self._in_own_encoding(raw), F.col("separator"))
+        return self._with_dialect(lines, kind).withColumn("value", with_commas).select(*lines.columns)
+
+    def _with_dialect(self, rows: DataFrame, kind: str) -> DataFrame:
+        """Add the `separator` of each row's file and, for spreadsheets, whether that is `in_code_page`."""
+        if not self.spreadsheets:
+            return rows.withColumn("separator", F.lit(csv.COMMA))
+        if kind not in self._dialects:
+            header = F.col("first_line")
+            goes_by_name = matches(header, r"\p{ASCII}*+") & (self._code_page == self._encoding)
+            self._dialects[kind] = staged(
+                splits.first_lines(self._text(kind, lineSep="\n"))
+                .withColumn("in_code_page", goes_by_name | ~F.is_valid_utf8(header))
+                .select("uri", "in_code_page", separator_of(self._in_own_encoding(header)).alias("separator"))
+            )
+        return lookup(rows, self._dialects[kind], "uri")
+
+    def _in_own_encoding(self, raw: Column) -> Column:
+        return F.when(F.col("in_code_page"), decoded(raw, self._code_page)).otherwise(raw)
 
     def _is_named(self, kind: str) -> Column:
         return F.col("uri").rlike(self._in_folder(_name_pattern(kind)))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallybook.functions import csv
 from tallybook.functions.dates import strict_date, strict_time
 from tallybook.functions.notation import plain_amount, plain_date, plain_number, plain_time
 from tallybook.functions.text import matches
@@ -28,7 +29,7 @@ def _rate(text: Column) -> Column:
 class CsvColumn(NamedTuple):
     """`parse` turns the field's text into its value, or into null if it is malformed.
 
-    `tidy` rewrites other notations into the one that `parse` takes. Only the mending of rejected records uses it.
+    `tidy` rewrites other notations into the one that `parse` takes, in spreadsheets and in rejected records.
     """
 
     header: str
@@ -68,6 +69,18 @@ LAYOUTS = {
     ),
 }
 
+KNOWN_HEADERS = list(dict.fromkeys(column.header for layout in LAYOUTS.values() for column in layout))
+
+
+def separator_of(header: Column) -> Column:
+    """The separator at which this line falls into the most known column names. The comma wins a tie."""
+
+    def trial(place: int, separator: Column) -> Column:
+        known = F.array_intersect(csv.header_names(csv.exchanged(header, separator)), F.lit(KNOWN_HEADERS))
+        return F.struct(F.size(known).alias("names"), F.lit(-place).alias("rank"), separator.alias("separator"))
+
+    return F.greatest(*(trial(place, F.lit(sign)) for place, sign in enumerate(csv.SEPARATORS)))["separator"]
+
 
 def kind_of_header(names: Column) -> Column:
     """The kind that has the most of these column names to itself; null if no one kind does."""

@@ -34,8 +34,9 @@ def mend_records(inbox: Inbox, kind: str) -> DataFrame:
     between digits for part of a text, where that may as well separate two fields.
     """
     is_rejected = F.isnotnull("problem")
-    texts = (F.when(is_rejected, F.col(name)).alias(name) for name in ("record", "header"))
-    records = staged(read_records(inbox, kind, F.col("header")).select(*_DELIVERY, _key(kind), "problem", *texts))
+    texts = (F.when(is_rejected, F.col(name)).alias(name) for name in ("record", "header", "separator"))
+    delivered = read_records(inbox, kind, F.col("header"), F.col("separator"))
+    records = staged(delivered.select(*_DELIVERY, _key(kind), "problem", *texts))
     rejected = records.where(is_rejected).drop("key")
 
     readings = _valid_readings(_cuts(rejected, kind), kind).groupBy(*_DELIVERY)
@@ -61,14 +62,16 @@ def _cuts(rejected: DataFrame, kind: str) -> DataFrame:
     """Each way to cut a record into the `texts` of its header's columns, and the `fix` that this way assumes.
 
     Either empty fields trail the record, or all the surplus commas lie in one value, whose `place` is tried in turn.
+    In a file with another separator, that one plays the comma's part.
     """
     fields, width, place, surplus = F.col("fields"), F.size("header"), F.col("place"), F.col("surplus")
     problem, joined, as_written = F.col("problem"), F.col("joined"), F.col("place") == 0
-    readable = rejected.where(~problem.isin("header", "encoding"))
+    readable = rejected.where(~problem.isin("header", "encoding", "blank"))
+    separator = F.col("separator")
     places = F.sequence(F.lit(0), F.when(problem.isin("field_count", "stray_quote"), width).otherwise(0))
     tries = (
-        with_computed(readable, fields=csv.fields(F.col("record")))
-        .select(*_DELIVERY, "problem", "header", "fields", (F.size(fields) - width).alias("surplus"))
+        with_computed(readable, fields=csv.fields(csv.exchanged(F.col("record"), separator)))
+        .select(*_DELIVERY, "problem", "header", separator, "fields", (F.size(fields) - width).alias("surplus"))
         .where(surplus >= 0)
         .withColumn("place", F.explode(places))
     )
@@ -87,8 +90,9 @@ def _cuts(rejected: DataFrame, kind: str) -> DataFrame:
     plausible = with_computed(tries, fix=fix, cut=cut).where(F.isnotnull("fix") | as_written & (surplus == 0))
     is_money = F.get("header", place - 1).isin([c.header for c in LAYOUTS[kind] if c.tidy is plain_amount])
     is_guess = F.col("fix").eqNullSafe("unquoted_comma") & joined.rlike(",(?! )") & ~is_money.eqNullSafe(True)
+    texts = F.transform("cut", lambda field: csv.exchanged(csv.field_value(field), separator))
     return plausible.where(~F.exists("cut", csv.ends_in_quotes)).select(
-        *_DELIVERY, "header", "fix", is_guess.alias("is_guess"), F.transform("cut", csv.field_value).alias("texts")
+        *_DELIVERY, "header", "fix", is_guess.alias("is_guess"), texts.alias("texts")
     )
 
 

@@ -6,6 +6,8 @@ returns such records too, without values and with their `problem`. The loading j
 In a CSV file, a quote that is never properly closed costs only its own line, which gets the problem `stray_quote`.
 So does one whose record would exceed `max_record_bytes`. The lines after it are records like any others. Bytes that are
 not UTF-8 give the problem `encoding`, to all records if they are in the header, unless `encoding` names a code page.
+Under a header that names none of the expected columns, all records have the problem `header`. With `spreadsheets`, each
+file's separator and encoding are told from its header, and notation such as `7.5.2024` and `1 250,50` is understood.
 """
 
 from collections.abc import Sequence
@@ -17,31 +19,48 @@ from tallybook.functions.dates import strict_date
 from tallybook.functions.text import UTF_8, fill
 from tallybook.sources import screening
 from tallybook.sources.books import empty_table
+from tallybook.sources.csv_files import read_records
 from tallybook.sources.delivery import read_kind
 from tallybook.sources.filesystem import FileSystem
 from tallybook.sources.inbox import FolderInbox, TableInbox
+from tallybook.sources.layouts import LAYOUTS
 from tallybook.sources.splits import MAX_RECORD_BYTES
 
 
 def scan_invoices(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES, encoding: str = UTF_8
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    encoding: str = UTF_8,
+    spreadsheets: bool = False,
 ) -> DataFrame:
     """Invoices, each with the `file_name` and `record_no` it came from."""
-    return _scan(spark, path, "invoices", strict, max_record_bytes=max_record_bytes, encoding=encoding)
+    return _scan_csv(spark, path, "invoices", strict, max_record_bytes, encoding, spreadsheets)
 
 
 def scan_clients(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES, encoding: str = UTF_8
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    encoding: str = UTF_8,
+    spreadsheets: bool = False,
 ) -> DataFrame:
     """Client details, each with the `file_name` and `record_no` it came from. IDs stay text."""
-    return _scan(spark, path, "clients", strict, max_record_bytes=max_record_bytes, encoding=encoding)
+    return _scan_csv(spark, path, "clients", strict, max_record_bytes, encoding, spreadsheets)
 
 
 def scan_client_history(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES, encoding: str = UTF_8
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    encoding: str = UTF_8,
+    spreadsheets: bool = False,
 ) -> DataFrame:
     """Cooperation starts, each with the `file_name` and `record_no` it came from."""
-    return _scan(spark, path, "history", strict, max_record_bytes=max_record_bytes, encoding=encoding)
+    return _scan_csv(spark, path, "history", strict, max_record_bytes, encoding, spreadsheets)
 
 
 def scan_issuer(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -72,8 +91,18 @@ def parse_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: parsed(name) for name in columns})
 
 
-def _scan(spark: SparkSession, path: str, kind: str, strict: bool, **options: int | str) -> DataFrame:
-    return _screened(read_kind(FolderInbox(spark, path, **options), kind), strict)
+def _scan(spark: SparkSession, path: str, kind: str, strict: bool) -> DataFrame:
+    return _screened(read_kind(FolderInbox(spark, path), kind), strict)
+
+
+def _scan_csv(
+    spark: SparkSession, path: str, kind: str, strict: bool, max_record_bytes: int, encoding: str, spreadsheets: bool
+) -> DataFrame:
+    inbox = FolderInbox(spark, path, max_record_bytes=max_record_bytes, encoding=encoding, spreadsheets=spreadsheets)
+    is_foreign = F.size(F.array_intersect("header", F.lit([column.header for column in LAYOUTS[kind]]))) == 0
+    problem = F.when(is_foreign & ~F.col("flaw").eqNullSafe("encoding"), "header").otherwise(F.col("problem"))
+    records = read_records(inbox, kind, problem.alias("verdict"))
+    return _screened(records.withColumn("problem", F.col("verdict")).drop("verdict"), strict)
 
 
 def _screened(rows: DataFrame, strict: bool) -> DataFrame:

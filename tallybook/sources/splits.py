@@ -3,8 +3,8 @@
 Each split is summed up on its own. A window over those sums, one row per split, tells what each split inherits
 from the ones before it, so no file passes through one task.
 
-The input is a text scan with `uri`, `received_at`, `split` and `value`. `wanted` picks files by their `uri` and
-their `first_line` that is not empty.
+The input is a text scan with `uri`, `received_at`, `split`, a `position` that rises within it, and `value`.
+`wanted` picks files by their `uri` and their `first_line` that is not empty.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -28,6 +28,13 @@ def numbered_lines(text: DataFrame, wanted: Column) -> DataFrame:
     return lines.join(offsets, _SPLIT).withColumn("line_no", F.col("offset") + F.row_number().over(_split()))
 
 
+def first_lines(text: DataFrame) -> DataFrame:
+    """Each `uri` with its `first_line` that is not empty, or null. Only one line of each split is shuffled."""
+    sums = _lines(text).groupBy(*_SPLIT).agg(_first_line())
+    earliest = F.min_by("first_line", F.when(F.isnotnull("first_line"), F.col("split")))
+    return sums.groupBy("uri").agg(earliest.alias("first_line"))
+
+
 def filled_line_counts(text: DataFrame, wanted: Column) -> DataFrame:
     """Each `uri` with its number of `lines` that are not empty."""
     sums = _lines(text).groupBy(*_SPLIT).agg(F.count_if(_is_filled()).alias("lines"), _first_line())
@@ -139,7 +146,7 @@ def _ends_open(entry: Column) -> Column:
 
 
 def _lines(text: DataFrame) -> DataFrame:
-    return text.withColumnRenamed("value", "line").withColumn("position", F.monotonically_increasing_id())
+    return text.withColumnRenamed("value", "line")
 
 
 def _is_filled() -> Column:
@@ -147,7 +154,9 @@ def _is_filled() -> Column:
 
 
 def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    """Cut by bytes, as a code page's last letter and the return could pass for one UTF-8 character."""
+    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
 def _first_line() -> Column:
