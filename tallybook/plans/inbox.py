@@ -20,7 +20,7 @@ from tallybook.operators.relational import flag_matches, row_counts, where_prese
 from tallybook.rendering import export
 from tallybook.schemas import CLIENT_DETAILS, TABLES
 from tallybook.session import concurrently, staged
-from tallybook.sources import csv_files, mending
+from tallybook.sources import csv_files, headers, mending
 from tallybook.sources.books import Books, empty_table
 from tallybook.sources.delivery import CSV_TABLES, DELIVERED_TABLES, Delivery
 from tallybook.sources.inbox import open_inbox
@@ -71,6 +71,13 @@ def csv_line_account(spark: SparkSession, input_dir: str, spreadsheets: bool = F
     return reduce(DataFrame.union, accounts.values())
 
 
+def csv_column_account(spark: SparkSession, input_dir: str, spreadsheets: bool = False) -> DataFrame:
+    """Show which columns of each delivered CSV file are read, ignored or absent, and which names look misspelt."""
+    source = open_inbox(spark, input_dir, spreadsheets=spreadsheets)
+    accounts = concurrently(spark, partial(headers.column_account, source), LAYOUTS)
+    return reduce(DataFrame.union, accounts.values())
+
+
 def mend_rejected_records(
     spark: SparkSession,
     input_dir: str,

@@ -153,6 +153,31 @@ _COLUMNS = """(VALUES
     ('history', 'odběratel:client_key:text začátek:started_on:date'),
     ('time', 'záznam:entry_id:number odběratel:client_key:text zahájení:started_at:time hms:duration:text '
              || 'sazba:hourly_rate:rate')) layout(file_kind, columns)"""
+_LETTERS = "regexp_replace(translate(lower({}), 'áčďéěíňóřšťúůýž', 'acdeeinorstuuyz'), '[^a-z]', '', 'g')"
+
+CSV_COLUMN_ACCOUNT = f"""
+WITH cell AS (
+    SELECT file_kind, file_name, header, generate_subscripts(fields, 1)::INTEGER AS position, unnest(fields) AS field
+    FROM ({_CSV_RECORDS}) WHERE record_no > 0 AND flaw IS NULL),
+counted AS (
+    SELECT file_kind, file_name, header, position, count(*) AS records, count(field) AS filled_values
+    FROM cell GROUP BY ALL),
+named AS (
+    SELECT *, header[position] AS column_name, [split_part(c, ':', 1) FOR c IN string_split(columns, ' ')] AS expected
+    FROM counted JOIN {_COLUMNS} USING (file_kind)),
+judged AS (
+    SELECT *, [e FOR e IN expected IF NOT list_contains(header, e)] AS absent,
+           CASE WHEN column_name IS NULL OR NOT list_contains(expected, column_name) THEN 'ignored'
+                WHEN list_position(header, column_name) = position THEN 'read' ELSE 'repeated' END AS status
+    FROM named)
+SELECT file_kind, file_name, records, column_name, position, status, filled_values,
+       [a FOR a IN absent
+        IF status = 'ignored'
+           AND 5 * levenshtein({_LETTERS.format("column_name")}, {_LETTERS.format("a")}) <= length(a)][1] AS probably
+FROM judged
+UNION ALL
+SELECT file_kind, file_name, records, unnest(absent), NULL, 'absent', 0, NULL FROM judged WHERE position = 1"""
+
 _BLANK = r"[ \x{A0}\x{202F}]"
 _FIGURE = rf"^(-?(?:\d{{1,3}}(?:{_BLANK}\d{{3}})+|\d+)(?:[.,]\d\d?)?)(?:,-)?(?:{_BLANK}?Kč)?$"
 _MOMENT = r"^(\d{4})-(\d\d?)-(\d\d?)(?:[T ]([01]?\d|2[0-3]):([0-5]\d)(?::([0-5]\d))?)?$"
