@@ -47,6 +47,11 @@ class Whitening:
     def mean(self) -> np.ndarray:
         return np.array([total / self.count for total in self.sums])
 
+    @property
+    def projection(self) -> np.ndarray:
+        """What a centred vector is multiplied by to give its coordinates."""
+        return self.axes / np.sqrt(self.variances)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the variance in all dimensions."""
@@ -84,7 +89,8 @@ def fit_whitening(vectors: DataFrame, components: int | None = None) -> Whitenin
     Directions in which the vectors do not vary give no component, so one vector or none gives none at all.
     Components of equal variance are some orthonormal axes of their subspace.
     """
-    count, sums, covariance = _moments(vectors)
+    count, sums = _totals(vectors)
+    covariance = _covariance(vectors, count, sums)
     variances, axes = leading_eigenpairs(covariance, len(sums) if components is None else components)
     varies = variances > MIN_VARIANCE_SHARE * variances.max(initial=0)
     axes = axes * [math.copysign(1, max(axis, key=abs)) for axis in axes.T]
@@ -98,7 +104,7 @@ def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
     `whitened` is replaced. An empty table gives an empty one.
     """
     spark = embeddings.sparkSession
-    shared = spark.sparkContext.broadcast((model.mean, model.axes / np.sqrt(model.variances)))
+    shared = spark.sparkContext.broadcast((model.mean, model.projection))
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
@@ -107,8 +113,7 @@ def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * projection.shape[1], coordinates.ravel())
 
     limit_batches(spark)
-    usable = embeddings.where(_is_sound() & (F.size("embedding") == len(model.sums)))
-    return usable.withColumn("whitened", project("embedding"))
+    return _fitting(embeddings, model).withColumn("whitened", project("embedding"))
 
 
 def unwhiten(rows: DataFrame, model: Whitening) -> DataFrame:
@@ -153,7 +158,8 @@ def load_whitening(spark: SparkSession, path: str) -> Whitening:
 
 def identity_error(vectors: DataFrame, model: Whitening) -> float:
     """The largest distance of an entry of the whitened vectors' covariance from the identity's; 0 if it has none."""
-    _, _, covariance = _moments(whiten(vectors, model).select(F.col("whitened").alias("embedding")))
+    usable = _fitting(vectors, model)
+    covariance = _covariance(usable, *_totals(usable), model.projection)
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
@@ -164,29 +170,54 @@ def scaled_deviation(embedding: Column, model: Whitening) -> Column:
     return F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
 
 
-def _moments(vectors: DataFrame) -> tuple[int, tuple[int | float, ...], np.ndarray]:
-    """The count, sums and covariance of vectors of one length. They are centred first, so a far mean costs nothing."""
+def _totals(vectors: DataFrame) -> tuple[int, tuple[int | float, ...]]:
+    """The count and the sums of vectors of one length. Each batch sums its own, and Spark adds those up."""
     is_integer = isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
-    entries = vectors.select(F.posexplode("embedding").alias("dimension", "entry"))
-    total = F.sum(F.col("entry").cast("decimal(38, 0)" if is_integer else "double")).alias("total")
-    by_dimension = entries.groupBy("dimension").agg(F.count("*").alias("vectors"), total)
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            entries = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
+            sums = _exact_sums(entries.astype(np.int64)) if is_integer else entries.sum(axis=0, dtype=np.float64)
+            counts = np.full(len(sums), len(batch))
+            yield pa.record_batch({"dimension": np.arange(len(sums)), "vectors": counts, "total": sums})
+
+    limit_batches(vectors.sparkSession)
+    schema = f"dimension long, vectors long, total {'decimal(38, 0)' if is_integer else 'double'}"
+    partial = vectors.select("embedding").mapInArrow(partial_sums, schema)
+    by_dimension = partial.groupBy("dimension").agg(*(F.sum(name).alias(name) for name in ("vectors", "total")))
     totals = by_dimension.orderBy("dimension").limit(MAX_DIMENSIONS + 1).collect()
     if len(totals) > MAX_DIMENSIONS:
         raise ValueError(f"Vectors may have at most {MAX_DIMENSIONS} dimensions.")
     if not totals:
-        return 0, (), np.zeros((0, 0))
-    count, sums = totals[0].vectors, tuple(int(row.total) if is_integer else row.total for row in totals)
-    return count, sums, _scatter(vectors, np.array([total / count for total in sums])) / count
+        return 0, ()
+    return totals[0].vectors, tuple(int(row.total) if is_integer else row.total for row in totals)
 
 
-def _scatter(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
-    """The sum of the centred vectors' outer products. Each task sums its own, and Spark adds those up cell by cell."""
-    size = len(mean)
+def _exact_sums(entries: np.ndarray) -> pa.Array:
+    """The columns' sums. The upper and the lower 32 bits are summed apart, so that neither sum can overflow."""
+    upper, lower = (half.sum(axis=0).astype(object) for half in (entries >> 32, entries & 0xFFFFFFFF))
+    return pa.array(((upper << 32) + lower).tolist(), pa.decimal128(38, 0))
+
+
+def _covariance(
+    vectors: DataFrame, count: int, sums: tuple[int | float, ...], projection: np.ndarray | None = None
+) -> np.ndarray:
+    """The covariance of vectors with these `_totals`, or that of their products with the `projection`.
+
+    They are centred first, so a far mean costs nothing. Each task sums the outer products of its own, and Spark adds
+    those up cell by cell.
+    """
+    if not count:
+        return np.zeros((0, 0))
+    mean = np.array([total / count for total in sums])
+    size = len(mean) if projection is None else projection.shape[1]
 
     def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((size, size))
         for batch in batches:
-            centred = _matrix(batch["embedding"], size) - mean
+            centred = _matrix(batch["embedding"], len(mean)) - mean
+            if projection is not None:
+                centred = centred @ projection
             products += centred.T @ centred
         cells = np.flatnonzero(np.triu(products))
         yield pa.record_batch({"cell": cells, "product": products.ravel()[cells]})
@@ -196,12 +227,18 @@ def _scatter(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
     summed = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
     upper = np.zeros((size, size))
     upper.put(summed["cell"].to_numpy(), summed["product"].to_numpy())
-    return upper + np.triu(upper, 1).T
+    return (upper + np.triu(upper, 1).T) / count
+
+
+def _fitting(embeddings: DataFrame, model: Whitening) -> DataFrame:
+    return embeddings.where(_is_sound() & (F.size("embedding") == len(model.sums)))
 
 
 def _is_sound(vector: str = "embedding") -> Column:
-    is_bounded = F.forall(vector, lambda entry: F.abs(entry.cast("double")) <= MAX_ENTRY)
-    return (F.size(vector) > 0) & is_bounded
+    """A lambda would take the stage out of generated code. The search for NaN gives null if an entry is null."""
+    entries = F.col(vector).cast("array<double>")
+    is_bounded = (F.array_min(entries) >= -MAX_ENTRY) & (F.array_max(entries) <= MAX_ENTRY)
+    return is_bounded & ~F.array_contains(entries, math.nan)
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:

@@ -91,6 +91,21 @@ def test_the_error_shows_when_other_vectors_do_not_fit_the_model(spark):
     assert whitening.identity_error(table(spark, [[3.0], [-3.0]]), model) == 8
 
 
+def test_the_error_is_that_of_the_coordinates_which_whitening_gives(spark):
+    fitted, others = np.random.default_rng(8).normal(size=(2, 60, 5)) * [1, 2, 3, 4, 5]
+    model = whitening.fit_whitening(table(spark, fitted.tolist()), 3)
+    rows = table(spark, [*(others + 1e6).tolist(), None, [1.0], [1.0, 2.0, None, 4.0, 5.0]])
+    coordinates = np.array([row.whitened for row in whitening.whiten(rows, model).collect()])
+    expected = np.abs(np.cov(coordinates.T, bias=True) - np.eye(3)).max()
+    assert whitening.identity_error(rows, model) == pytest.approx(expected, rel=1e-8)
+
+
+def test_integer_sums_are_exact_beyond_a_long(spark):
+    vectors = [[2**63 - 1 - step, step - 2**63, (-1) ** step * step] for step in range(9)]
+    model = whitening.fit_whitening(table(spark, vectors, "long").coalesce(2))
+    assert model.sums == tuple(map(sum, zip(*vectors)))
+
+
 @pytest.mark.parametrize("vectors", [[], [None], [[0.5, 0.25]] * 3])
 def test_nothing_that_varies_gives_no_component(spark, tmp_path, vectors):
     table(spark, vectors, "float").write.parquet(f"{tmp_path}/embeddings.parquet")
