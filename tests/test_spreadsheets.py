@@ -11,7 +11,7 @@ from itertools import product
 import pytest
 
 from tallybook.functions.csv import SEPARATORS
-from tallybook.plans import inbox
+from tallybook.plans import inbox, upkeep
 from tallybook.session import configured
 from tallybook.sources import scans
 from tallybook.sources.books import Books
@@ -20,7 +20,8 @@ from tallybook.sources.delivery import Delivery
 from tallybook.sources.inbox import FolderInbox, TableInbox
 from tallybook.sources.mending import mend_records
 from tallybook.sources.tables import Outputs
-from tests.support import bag, frame, tuples, write_files
+from tests.awkward_books import ISSUER
+from tests.support import bag, frame, tuples, write_books, write_files
 from tests.test_encodings import saved
 from tests.test_stray_quotes import SMALL_SPLITS, as_rows
 
@@ -126,3 +127,12 @@ def test_books_of_mixed_dialects_are_imported(spark, tmp_path, output_dir):
     assert tuples(books.invoices, "invoice_no", "client_key", "amount") == [(1, "žula", Decimal("10.50"))]
     assert tuples(books.history, "client_key", "started_on") == [("žula", date(2020, 2, 1))]
     assert tuples(books.time_log, "entry_id", "client_key", "hourly_rate") == [(7, "žula", 300)]
+
+
+def test_a_delivered_spreadsheet_corrects_the_books(spark, tmp_path, output_dir):
+    entered = [{"invoice_no": 1, "client_key": "žula", "amount": 10}]
+    tables = {"invoices": entered, "client_register": [], "statement_lines": [], "issuer_profile": [ISSUER]}
+    folder = write_books(tmp_path / "books", **tables)
+    delivered = saved(tmp_path, "faktury.csv", "číslo;odběratel;částka\r\n1;žula;12,5\r\n".encode("cp1250"))
+    upkeep.apply_inbox_run(spark, folder, output_dir, delivered, spreadsheets=True)
+    assert tuples(Books(spark, output_dir).invoices, "invoice_no", "amount") == [(1, Decimal("12.50"))]
