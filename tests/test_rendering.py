@@ -2,6 +2,7 @@
 
 import json
 import re
+import tarfile
 import zlib
 from pathlib import Path
 from xml.etree import ElementTree
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 from tallybook.plans import documents, inbox
 from tallybook.plans.inbox_sql import PDF_CONTENTS_FROM_FILES
-from tallybook.rendering import pdf, qr
+from tallybook.rendering import export, pdf, qr
 from tallybook.sources.json_files import ISSUER_DETAILS
 from tests.awkward_books import ISSUER
 from tests.support import assert_matches_sql, records, tuples, write_books
@@ -88,7 +89,7 @@ def svg_modules(svg: str) -> np.ndarray:
     return modules
 
 
-def read_pdf(content: bytes) -> tuple[list[list[str]], np.ndarray | None]:
+def read_pdf(content: bytes, deflated: bool = True) -> tuple[list[list[str]], np.ndarray | None]:
     """The lines of each page and the QR symbol, found through the file's cross-reference table."""
     file = content.decode("latin-1")
     index = file[int(re.search(r"startxref\n(\d+)\n%%EOF\n$", file)[1]) :]
@@ -104,7 +105,9 @@ def read_pdf(content: bytes) -> tuple[list[list[str]], np.ndarray | None]:
         contents = objects[re.search(r"/Contents (\d+)", objects[kid])[1]]
         head = re.search(r"/Length (\d+)>>\nstream\n", contents)
         assert contents.startswith("\nendstream", head.end() + int(head[1]))
-        stream = zlib.decompress(contents[head.end() :][: int(head[1])].encode("latin-1")).decode("cp1252")
+        assert ("/FlateDecode" in contents[: head.start()]) == deflated
+        stored = contents[head.end() :][: int(head[1])].encode("latin-1")
+        stream = (zlib.decompress(stored) if deflated else stored).decode("cp1252")
         pages.append([line_text(line) for line in stream.split("\n") if line.startswith("T* ")])
         if image := re.search(r" ID\n([0-9a-f]+)>", stream):
             symbol = np.unpackbits(np.frombuffer(bytes.fromhex(image[1]), np.uint8)).reshape(33, 40)[:, :33] == 0
@@ -213,6 +216,54 @@ def test_pdfs_can_be_written_without_payment_codes(spark, tmp_path, output_dir):
     assert symbol is None and not receipt.has_qr
 
 
+def unpacked(output_dir: str) -> dict[tuple[str, str], bytes]:
+    """Each archived file, by its archive's path and its own name."""
+    folder, files = Path(output_dir, "pdf"), {}
+    for path in folder.rglob("*.tar.gz"):
+        with tarfile.open(path) as archive:
+            files |= {(str(path.relative_to(folder)), file.name): archive.extractfile(file).read() for file in archive}
+    return files
+
+
+def test_a_large_export_takes_few_files_and_little_disk(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(export, "MAX_LOOSE_PDFS", 599)
+    monkeypatch.setattr(export, "PDFS_PER_ARCHIVE", 50)
+    invoices = records("invoice_no client_key amount", *((number * 7919, "alfa", number) for number in range(1, 601)))
+    books = write_books(tmp_path, invoices=invoices, client_register=[], issuer_profile=[ISSUER])
+
+    places = tuples(documents.invoice_pdf_export(spark, books, output_dir), "path", "file_name")
+
+    files = [file for file in Path(output_dir, "pdf").rglob("*") if file.is_file()]
+    assert len(places) == 600 and sorted(places) == sorted(unpacked(output_dir))
+    assert 12 <= len(files) < 100 and sum(file.stat().st_size for file in files) < 600 * 700
+
+
+def test_archived_pdfs_show_the_same_as_loose_ones(spark, awkward, output_dir):
+    loose = {row.invoice_no: row for row in documents.invoice_pdf_export(spark, awkward, output_dir).collect()}
+    receipts = documents.invoice_pdf_export(spark, awkward, output_dir, archives=True).collect()
+    files = unpacked(output_dir)
+
+    assert sorted(receipt.invoice_no for receipt in receipts) == sorted(loose) and len(files) == len(loose)
+    for receipt in receipts:
+        twin, content = loose[receipt.invoice_no], files[receipt.path, receipt.file_name]
+        pages, symbol = read_pdf(content, deflated=False)
+        twin_pages, twin_symbol = read_pdf(Path(output_dir, "pdf", twin.path).read_bytes())
+        assert pages == twin_pages and np.array_equal(symbol, twin_symbol)
+        assert receipt.asDict() == twin.asDict() | {"path": receipt.path, "byte_count": len(content)}
+
+
+def test_archives_survive_a_failing_pdf_and_a_later_export(spark, tmp_path, output_dir):
+    invoices = records("invoice_no client_key amount", (1, "../a", 5), (2, "x" * 400, 5), (3, None, None))
+    books = write_books(tmp_path, invoices=invoices, client_register=[], issuer_profile=[ISSUER])
+
+    receipts = documents.invoice_pdf_export(spark, books, output_dir, archives=True)
+    documents.invoice_pdf_export(spark, books, output_dir, invoice_no=1, archives=True)
+
+    assert tuples(receipts.where("error IS NOT NULL"), "invoice_no", "path") == [(2, None)]
+    first, second = "export-1/1.tar.gz", "export-2/1.tar.gz"
+    assert sorted(unpacked(output_dir)) == [(first, "1_..%2Fa.pdf"), (first, "3_.pdf"), (second, "1_..%2Fa.pdf")]
+
+
 def test_characters_that_cannot_be_shown_are_named():
     assert pdf.lost_characters("Příliš žluťoučký kůň úpěl ĎÁBELSKÉ ÓDY? (a\\b)\n█▓▒\t€") == ""
     assert pdf.lost_characters("Łódź ā ж 😀\x7f") == "\x7fāŁж😀"
