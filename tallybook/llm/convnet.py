@@ -6,8 +6,9 @@ So one plain insult counts amid much harmless text, while an ambiguous word coun
 kind than chance puts into a text that long.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -102,6 +103,17 @@ class ConvNet:
     def dense_weights(self) -> list[np.ndarray]:
         return [self.filters, self.filter_bias, self.output, self.output_bias]
 
+    def to_rows(self) -> np.ndarray:
+        """A copy of all weights in rows of `DIMENSIONS`: the embeddings, then the dense ones, filled up with zeros."""
+        dense = np.concatenate([weights.ravel() for weights in self.dense_weights])
+        return np.vstack([self.embeddings, np.pad(dense, (0, -len(dense) % DIMENSIONS)).reshape(-1, DIMENSIONS)])
+
+    def with_rows(self, rows: np.ndarray) -> "ConvNet":
+        """A network of this shape whose weights are views of `rows`, laid out as by `to_rows`."""
+        own = [self.embeddings, *self.dense_weights]
+        parts = np.split(rows.reshape(-1), np.cumsum([weights.size for weights in own]))
+        return ConvNet(*(part.reshape(weights.shape) for part, weights in zip(parts, own)))
+
     def _features(self, peaks: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
         """What the linear layer sees of each text: its rectified peaks, and last the logarithm of its length."""
         pooled = np.maximum(peaks + self.filter_bias, 0).reshape(len(texts), len(self.output) - 1)
@@ -123,15 +135,24 @@ class ConvNet:
 
 
 def train(examples: Encoded, labels: np.ndarray, steps: int, random: np.random.Generator) -> ConvNet:
-    """Fit on batches with equally many texts of each label, which must both occur.
+    """A new network, fitted to examples that are all at hand."""
+    return descend(initial_net(row_counts(examples, labels), random), examples, labels, steps, random)
+
+
+def steps_to_see_all(labels: np.ndarray) -> int:
+    """The steps after which `descend` has learnt from every example."""
+    return -(-int(np.bincount(labels).max()) // (_BATCH_TEXTS // 2))
+
+
+def descend(net: ConvNet, examples: Encoded, labels: np.ndarray, steps: int, random: np.random.Generator) -> ConvNet:
+    """Fit `net` in place, on batches with equally many texts of each label, which must both occur.
 
     The dense weights follow Adam, and the few embedding rows of each batch plain gradient descent.
     """
-    net = _initial_net(examples, labels, random)
-    by_label = np.flatnonzero(labels == 0), np.flatnonzero(labels == 1)
+    by_label = [_in_turns(np.flatnonzero(labels == label), random) for label in (0, 1)]
     means, squares = ([np.zeros_like(weights) for weights in net.dense_weights] for _ in range(2))
     for step in range(1, steps + 1):
-        batch = np.concatenate([random.choice(members, _BATCH_TEXTS // 2) for members in by_label])
+        batch = np.array([at for members in by_label for at in islice(members, _BATCH_TEXTS // 2)])
         texts = Encoded([examples.texts[at] for at in batch], examples.buckets)
         dense, rows, row_gradients = net.gradients(texts, labels[batch])
         pace = 1 - step / (steps + 1)
@@ -147,6 +168,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def _in_turns(members: np.ndarray, random: np.random.Generator) -> Iterator[int]:
+    """All members in a random order, again and again."""
+    while len(members):
+        yield from random.permutation(members)
+
+
 def _strongest(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Take the `PEAKS` highest values out of each row. They and their places come as columns, the highest first."""
     rows = np.arange(len(responses))
@@ -168,15 +195,23 @@ def _stem_hashes(words: pa.Array) -> list[np.ndarray]:
     return [hashes[length - 1] for length in STEM_BYTES]
 
 
-def _initial_net(examples: Encoded, labels: np.ndarray, random: np.random.Generator) -> ConvNet:
-    """Start the first dimension at each row's evidence, and let every filter respond to it.
+def row_counts(examples: Encoded, labels: np.ndarray) -> np.ndarray:
+    """For each label and embedding row, the number of texts that use the row. Counts of different texts add up."""
+    counts = np.zeros((2, BUCKETS + 1), np.int64)
+    for text, label in zip(examples.texts, labels):
+        counts[label, examples.buckets[text]] += 1
+    return counts
+
+
+def initial_net(counts: np.ndarray, random: np.random.Generator) -> ConvNet:
+    """Start the first dimension at each row's evidence in the `row_counts`, and let every filter respond to it.
 
     Max pooling teaches only the word that already wins. From a random start, that is rarely the telling one
     among hundreds, and the network memorises its examples instead.
     """
     embeddings = random.standard_normal((BUCKETS + 1, DIMENSIONS), np.float32)
     embeddings *= 0.01
-    embeddings[:BUCKETS, 0], embeddings[BUCKETS] = _evidence(examples, labels), 0
+    embeddings[:BUCKETS, 0], embeddings[BUCKETS] = _evidence(counts), 0
     filters = random.normal(0, 0.1, _FILTER_MASK.shape) * _FILTER_MASK
     filters[:, 0] += 0.3
     return ConvNet(
@@ -188,11 +223,8 @@ def _initial_net(examples: Encoded, labels: np.ndarray, random: np.random.Genera
     )
 
 
-def _evidence(examples: Encoded, labels: np.ndarray) -> np.ndarray:
+def _evidence(counts: np.ndarray) -> np.ndarray:
     """By how much a row's log odds of label 1 exceed those of all rows, less two standard errors; at least 0."""
-    counts = np.zeros((2, BUCKETS + 1))
-    for text, label in zip(examples.texts, labels):
-        counts[label, examples.buckets[text]] += 1
     clean, marked = counts[0, :BUCKETS] + 1, counts[1, :BUCKETS] + 1e-9
     overall = (counts[1].sum() + 1) / (counts[0].sum() + 1)
     return np.maximum(np.log(marked / clean / overall) - 2 * np.sqrt(1 / marked + 1 / clean), 0)

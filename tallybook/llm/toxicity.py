@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm import convnet
-from tallybook.llm.batches import map_texts
+from tallybook.llm.batches import limit_batches, map_texts
 from tallybook.llm.columns import text_or_empty
 from tallybook.llm.language import LanguageModel
-from tallybook.llm.sampling import balanced_sample
+from tallybook.llm.tables import side_table
+from tallybook.operators.ordered import numbered
+from tallybook.session import staged
 
 # The score at which a text is at its language's threshold.
 DECISION_SCORE = 0.7
@@ -27,6 +29,11 @@ CALIBRATION_EVERY = 5
 # How strongly a language's threshold is drawn to the common one, in log loss per squared logit.
 _SHRINKAGE = 0.5
 
+# Logits are counted, and changes of weights added, as whole multiples of these units. Sums of whole numbers do not
+# depend on the order in which tasks finish.
+_LOGIT_UNIT = 2.0**-8
+_WEIGHT_UNIT = 2.0**-16
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -50,31 +57,35 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     languages: LanguageModel,
-    max_examples: int = 8192,
-    max_bytes: int = 32 << 20,
+    shard_examples: int = 8192,
+    shard_bytes: int = 32 << 20,
     steps: int = 400,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn `labels.toxic` from `docs.text`, on a sample of at most `max_examples` whole texts and `max_bytes`.
+    """Learn `labels.toxic` from the whole `docs.text` of every labelled document. No text reaches the driver.
 
-    Every fifth example of each label is kept from the network and sets the thresholds; the fewer those are, the
-    nearer the thresholds stay to the network's own.
+    The network starts from word counts over all its examples. These are dealt into shards of about `shard_examples`
+    texts and `shard_bytes` at most. Each shard trains a copy for `steps`, or for as many more as it takes to see all
+    its texts, and the copies are averaged. Every fifth example of each label is kept from the network and sets the
+    thresholds; the fewer those are, the nearer the thresholds stay to the network's own.
 
     Null labels and labels without a document are ignored, and any value but 0 means toxic. Of conflicting labels
-    for one `doc_id`, the toxic one wins. Unless both toxic and clean examples remain, the model gives every text 0.
+    for one `doc_id`, the toxic one wins, and of its texts the lowest. Unless both toxic and clean examples remain,
+    the model gives every text 0. The model does not depend on the order or the partitions of the rows.
     """
-    marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") != 0).cast("int").alias("label"))
-    sample = balanced_sample(docs, marks, max_examples, max_bytes, seed)
-    toxic = sample["label"].to_numpy()
-    if len(set(toxic)) < 2:
+    marks = _numbered_marks(docs, labels, seed)
+    spared = F.col("number") % CALIBRATION_EVERY == 0
+    totals = marks.where(~spared).groupBy("label").agg(F.count("*"), F.sum("bytes")).collect()
+    if len(totals) < 2:
         return ToxicityModel(None, languages, {}, 0.0)
 
-    number_in_label = np.where(toxic == 1, np.cumsum(toxic), np.cumsum(1 - toxic))
-    spared = np.flatnonzero(number_in_label % CALIBRATION_EVERY == 0)
-    taught = np.flatnonzero(number_in_label % CALIBRATION_EVERY != 0)
-    encoded = convnet.encode(sample["text"].take(taught))
-    net = convnet.train(encoded, toxic[taught], steps, np.random.default_rng(seed))
-    return ToxicityModel(net, languages, *_calibrate(net, languages, sample.take(spared)))
+    _, counts, sizes = zip(*sorted(totals))
+    shards = min(max(math.ceil(sum(counts) / shard_examples), math.ceil(sum(sizes) / shard_bytes)), max(counts))
+    examples = _with_texts(marks, docs)
+    taught = examples.where(~spared)
+    start = convnet.initial_net(_row_counts(taught), np.random.default_rng(seed))
+    net = _trained(start, _dealt(taught, counts, shards), shards, steps, seed)
+    return ToxicityModel(net, languages, *_calibrate(net, languages, examples.where(spared)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -103,13 +114,99 @@ def best_threshold(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray, p
     return (low + high) / 2
 
 
-def _calibrate(net: convnet.ConvNet, languages: LanguageModel, sample: pa.Table) -> tuple[dict[str, float], float]:
-    """The sample is balanced, so each example is weighted back to its label's real share."""
-    texts, toxic = sample["text"], sample["label"].to_numpy()
-    logits = net.logits(convnet.encode(texts))
-    weights = sample["label_rows"].to_numpy() / np.bincount(toxic)[toxic]
-    weights = weights * len(weights) / weights.sum()
+def _numbered_marks(docs: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
+    """Each labelled document's `label`, a random `number` from 1 within that label, its `bytes` and its `copies`."""
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") != 0).cast("int").alias("label")).dropna()
+    sizes = docs.groupBy("doc_id").agg(
+        F.coalesce(F.max(F.octet_length("text")), F.lit(0)).alias("bytes"), F.count("*").alias("copies")
+    )
+    drawn = staged(marks.join(sizes, "doc_id").withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")))
+    return staged(numbered(drawn, "number", order=["lot", "doc_id"], group=["label"]).drop("lot"))
+
+
+def _with_texts(marks: DataFrame, docs: DataFrame) -> DataFrame:
+    """The `label`, `number` and `text` of each mark. Only the texts of a repeated `doc_id` need to meet."""
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        texts = docs.select("doc_id", text_or_empty().alias("text"))
+        return texts.join(side_table(some.select("doc_id", "label", "number")), "doc_id").drop("doc_id")
+
+    single, repeated = texts_of(marks.where(F.col("copies") == 1)), marks.where(F.col("copies") > 1)
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(texts_of(repeated).groupBy("label", "number").agg(F.min("text").alias("text")))
+
+
+def _row_counts(examples: DataFrame) -> np.ndarray:
+    """The `convnet.row_counts` of all examples."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, convnet.BUCKETS + 1), np.int64)
+        for batch in batches:
+            counts += convnet.row_counts(convnet.encode(batch["text"]), batch["label"].to_numpy())
+        rows = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
+        yield pa.record_batch({"row": rows, "clean": counts[0, rows], "toxic": counts[1, rows]})
+
+    counted = map_texts(examples.select("text", "label"), count, "row int, clean long, toxic long")
+    rows, *sums = (column.to_numpy() for column in counted.groupBy("row").sum("clean", "toxic").toArrow().columns)
+    totals = np.zeros((2, convnet.BUCKETS + 1), np.int64)
+    totals[:, rows] = sums
+    return totals
+
+
+def _dealt(taught: DataFrame, counts: tuple[int, ...], shards: int) -> DataFrame:
+    """Deal each label's examples to the `shard`s in turn. A label with too few to go round is dealt again."""
+    turn = F.col("number") - 1 - F.floor(F.col("number") / CALIBRATION_EVERY)
+    of_label = F.when(F.col("label") == 0, counts[0]).otherwise(counts[1])
+    return taught.withColumn("shard", F.explode(F.sequence(turn % shards, F.lit(shards - 1), of_label)))
+
+
+def _trained(start: convnet.ConvNet, dealt: DataFrame, shards: int, steps: int, seed: int) -> convnet.ConvNet:
+    """The mean of the networks that the shards make of `start`. Only the weights that have moved are exchanged."""
+    names = [f"change_{at}" for at in range(convnet.DIMENSIONS)]
+
+    def learn(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("label", "ascending"), ("number", "ascending")])
+        labels, random = shard["label"].to_numpy(), np.random.default_rng([seed, shard["shard"][0].as_py()])
+        weights, enough = start.to_rows(), max(steps, convnet.steps_to_see_all(labels))
+        convnet.descend(start.with_rows(weights), convnet.encode(shard["text"]), labels, enough, random)
+        weights -= start.to_rows()
+        changes = np.rint(weights / _WEIGHT_UNIT).astype(np.int32)
+        rows = np.flatnonzero(changes.any(axis=1)).astype(np.int32)
+        return pa.table({"row": rows, **{name: changes[rows, at] for at, name in enumerate(names)}})
+
+    limit_batches(dealt.sparkSession)
+    means = (
+        dealt.withColumn("shard", F.col("shard").cast("int"))
+        .repartitionById(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(learn, ", ".join(f"{name} int" for name in ("row", *names)))
+        .groupBy("row")
+        .agg(*((F.sum(name) * _WEIGHT_UNIT / shards).cast("float").alias(name) for name in names))
+        .toArrow()
+    )
+    averaged = start.to_rows()
+    averaged[means["row"].to_numpy()] += np.column_stack([means[name].to_numpy() for name in names])
+    return start.with_rows(averaged)
+
+
+def _calibrate(net: convnet.ConvNet, languages: LanguageModel, spared: DataFrame) -> tuple[dict[str, float], float]:
+    """Set the thresholds from a histogram of all logits, whose size follows their range and not their number."""
+
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, _ = languages.predict(batch["text"].to_pylist())
+            units = np.rint(net.logits(convnet.encode(batch["text"])) / _LOGIT_UNIT).astype(np.int64)
+            yield pa.record_batch({"language": pa.array(names, pa.string()), "units": units, "label": batch["label"]})
+
+    judged = map_texts(spared.select("text", "label"), judge, "language string, units long, label int")
+    histogram = judged.groupBy(*judged.columns).count().toArrow()
+    in_order = histogram.sort_by([(name, "ascending") for name in judged.columns])
+    names, units, toxic, weights = (column.to_numpy() for column in in_order.columns)
+    logits = units * _LOGIT_UNIT
     common = best_threshold(logits, toxic, weights, prior=0.0, pull=_SHRINKAGE / 100)
-    names = np.array(languages.predict(texts.to_pylist())[0], object)
-    own = {name: best_threshold(logits, toxic, weights * (names == name), common, _SHRINKAGE) for name in set(names)}
-    return own, common
+
+    def threshold(own: np.ndarray) -> float:
+        return best_threshold(logits[own], toxic[own], weights[own], common, _SHRINKAGE)
+
+    return {name: threshold(names == name) for name in set(names)}, common

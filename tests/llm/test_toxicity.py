@@ -1,14 +1,17 @@
 """The classifier learns words and phrases, and finds them anywhere in held-out texts. The insults are made up."""
 
+import json
 import random
+import uuid
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tallybook.llm import convnet, jobs
 from tallybook.llm.language import fit_language_model
@@ -74,15 +77,69 @@ def test_logits_agree_with_plain_loops_over_filters_and_positions(model):
         assert logit == pytest.approx(expected, abs=1e-4)
 
 
+@pytest.fixture
+def encoded_texts(monkeypatch, tmp_path):
+    """A function that gives the texts that tasks have encoded so far, as one set per stage, in order."""
+    encode = convnet.encode
+
+    def note(texts):
+        if task := TaskContext.get():
+            (tmp_path / uuid.uuid4().hex).write_text(json.dumps([task.stageId(), texts.to_pylist()]))
+        return encode(texts)
+
+    def by_stage() -> list[set[str]]:
+        seen = defaultdict(set)
+        for stage, texts in (json.loads(file.read_text()) for file in tmp_path.iterdir()):
+            seen[stage].update(texts)
+        return [seen[stage] for stage in sorted(seen)]
+
+    monkeypatch.setattr(convnet, "encode", note)
+    return by_stage
+
+
+def test_every_labelled_text_is_learnt_from_however_many_there_are(spark, model, encoded_texts):
+    texts = [f"kalomi napu{doc_id} {'grubnik' * (doc_id % 10 == 0)}" for doc_id in range(12_000)]
+    labels = spark.createDataFrame([(doc_id, int("grubnik" in text)) for doc_id, text in enumerate(texts)], LABELS)
+    whole = fit_toxicity_model(documents(spark, enumerate(texts)), labels, model.languages, steps=20)
+    counted, taught, calibrating = encoded_texts()
+    assert counted == taught == set(texts) - calibrating and len(calibrating) == 2400
+    assert (whole.scores(pa.array(["kalomi napu grubnik", "kalomi napu"])) >= DECISION_SCORE).tolist() == [True, False]
+
+
+def test_descent_visits_every_example(monkeypatch):
+    labels, seen, gradients = (np.arange(500) < 7).astype(int), set(), convnet.ConvNet.gradients
+
+    def note(net, batch, marks):
+        seen.update(map(id, batch.texts))
+        return gradients(net, batch, marks)
+
+    monkeypatch.setattr(convnet.ConvNet, "gradients", note)
+    examples = convnet.encode(pa.array([f"napu{number}" for number in range(500)]))
+    convnet.train(examples, labels, convnet.steps_to_see_all(labels), np.random.default_rng(0))
+    assert seen == set(map(id, examples.texts))
+
+
+def test_a_label_rarer_than_the_shards_is_learnt_alike_in_any_order_of_rows(spark, model):
+    chance = random.Random(23)
+    rows = [(doc_id, with_insertion(chance, "grubnik" if doc_id < 3 else "")) for doc_id in range(100)]
+    labels = spark.createDataFrame([(doc_id, int(doc_id < 3)) for doc_id in range(100)], LABELS)
+    texts = pa.array([text for _, text in rows])
+    first, second = (
+        fit_toxicity_model(docs, labels, model.languages, shard_examples=17, steps=60).scores(texts)
+        for docs in (documents(spark, rows), documents(spark, rows[::-1], partitions=7))
+    )
+    assert first.tolist() == second.tolist()
+    assert (first >= DECISION_SCORE).tolist() == [True] * 3 + [False] * 97
+
+
 @pytest.mark.parametrize(("clean", "spared"), [(3, 0), (30, 6)])
-def test_thresholds_never_come_from_taught_rows_and_a_toxic_label_wins(spark, model, monkeypatch, clean, spared):
-    chance, seen, encode = random.Random(22), [], convnet.encode
+def test_thresholds_never_come_from_taught_rows_and_a_toxic_label_wins(spark, model, encoded_texts, clean, spared):
+    chance = random.Random(22)
     texts = [with_insertion(chance, "grubnik" if doc_id < 3 else "") for doc_id in range(3 + clean)]
     labels = spark.createDataFrame([*((doc_id, 0) for doc_id in range(3 + clean)), (0, 1), (1, 1), (2, 1)], LABELS)
-    with monkeypatch.context() as patch:
-        patch.setattr(convnet, "encode", lambda some: seen.append(set(some.to_pylist())) or encode(some))
-        thin = fit_toxicity_model(documents(spark, enumerate(texts)), labels, model.languages, steps=100)
-    taught, calibrating = seen
+    thin = fit_toxicity_model(documents(spark, enumerate(texts)), labels, model.languages, steps=100)
+    counted, taught, calibrating = encoded_texts() if spared else [*encoded_texts(), set()]
+    assert counted == taught and taught | calibrating == set(texts)
     assert not taught & calibrating and len(calibrating) == spared
     assert (thin.scores(pa.array(texts)) >= DECISION_SCORE).tolist() == [True] * 3 + [False] * clean
 
