@@ -8,7 +8,7 @@ from tallybook.functions.dates import printed_date
 from tallybook.functions.money import total
 from tallybook.functions.text import fill, printed, split_marked_lines, wrap_description
 from tallybook.operators import ledger
-from tallybook.operators.relational import lookup, where_present, with_single_row
+from tallybook.operators.relational import lookup, where_present, with_computed, with_single_row
 from tallybook.schemas import CLIENT_DETAILS
 from tallybook.session import checkpointed
 
@@ -87,24 +87,21 @@ def thank_you_notes(invoices: DataFrame, history: DataFrame, issuer: DataFrame)
 
 def compose(rows: DataFrame, issuer: DataFrame, *extra: Column | str) -> DataFrame:
     """The document of each row of `ledger.first_row_per_invoice`. Missing values print as empty."""
-    fields = text_fields()
-    body = fill(
-        BODY,
-        heading=fill(HEADING),
-        addressee=_addressee(),
-        item=fill(ITEM, description=fields["description_text"]),
-        note=notes.thank_you_note(F.col("started_on"), F.col("issued_on"), F.col("retires_on")),
-        **fields,
-    )
-    # Documents are stored by year. Sorting the short rows now spares the writer from sorting the long texts.
-    by_year = rows.withColumn("issue_year", F.year("issued_on")).sortWithinPartitions("issue_year")
-    return ledger.attach_issuer(by_year, issuer).select(
-        "invoice_no",
-        "issue_year",
-        fields["document_name"].alias("document_name"),
-        body.alias("body"),
-        *extra,
-    )
+    by_year = ledger.attach_issuer(_by_year(rows, "issued_on"), issuer)
+    return by_year.select("invoice_no", "issue_year", *_name_and_body(), *extra)
+
+
+def compose_versions(rows: DataFrame, issuer: DataFrame) -> DataFrame:
+    """Replace each number's `old` and `new` ledger row, both structs, by its `document_name` and `body`.
+
+    A null version stays null. Adds the `issue_year` of the new one.
+    """
+    rows = ledger.attach_issuer(_by_year(rows, "new.issued_on"), issuer)
+    for version in ("old", "new"):
+        text = F.when(F.isnotnull(version), F.struct(*_name_and_body()))
+        composed = with_computed(rows.select("*", f"{version}.*"), text=text)
+        rows = composed.withColumn(version, F.col("text")).select(*rows.columns)
+    return rows.drop(*issuer.columns)
 
 
 def invoice_documents(invoices: DataFrame, clients: DataFrame, history: DataFrame, issuer: DataFrame) -> DataFrame:
@@ -190,6 +187,24 @@ def _readdressed(invoices: DataFrame, history: DataFrame, updates: DataFrame) ->
     return lookup(ledger.one_row_per_number(ledger.rows_of_numbers(invoices, touched)), profiles, "client_key", "inner")
 
 
+def _by_year(rows: DataFrame, issued_on: str) -> DataFrame:
+    """Documents are stored by year. Sorting the short rows first spares the writer from sorting the long texts."""
+    return rows.withColumn("issue_year", F.year(issued_on)).sortWithinPartitions("issue_year")
+
+
+def _name_and_body() -> tuple[Column, Column]:
+    fields = text_fields()
+    body = fill(
+        BODY,
+        heading=fill(HEADING),
+        addressee=_addressee(),
+        item=fill(ITEM, description=fields["description_text"]),
+        note=notes.thank_you_note(F.col("started_on"), F.col("issued_on"), F.col("retires_on")),
+        **fields,
+    )
+    return fields["document_name"].alias("document_name"), body.alias("body")
+
+
 def _addressee() -> Column:
     return fill(ADDRESSEE, name=split_marked_lines(F.col("client_name")))
 

@@ -5,13 +5,14 @@ Books and changes are both mappings from the names of the `CHANGED_TABLES` to Da
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators import documents, ledger, merges, receivables
 from tallybook.operators.relational import flag_matches, lookup, repeated, where_present
-from tallybook.schemas import CLIENT_DETAILS
+from tallybook.schemas import CLIENT_DETAILS, INVOICE_FIELDS
 from tallybook.session import staged
 
 Tables = Mapping[str, DataFrame]
@@ -34,7 +35,10 @@ def change_of(name: str, table: DataFrame, records: DataFrame) -> DataFrame:
         listed = receivables.exclude_numbers(ledger.distinct_numbers(records), table)
         return listed.withColumns({"origin": F.lit("listed"), "first_seen_at": F.lit(None).cast("timestamp_ntz")})
     same_line = ["file_name", "line_no", "line"]
-    namesakes = lookup(table, records.select("file_name").distinct(), "file_name", "left_semi")
+    # Few delivered files bear the name of an archived one. Staged, they have a known size, and the archive stays put.
+    delivered = records.select("file_name").distinct()
+    names = staged(repeated(table.select("file_name").distinct().union(delivered), "file_name").select("file_name"))
+    namesakes = lookup(table, names, "file_name", "left_semi")
     return lookup(records, namesakes.select(*same_line), same_line, "left_anti").select(*table.columns)
 
 
@@ -67,32 +71,54 @@ def affected_invoices(books: Tables, changes: Tables, signs: DataFrame, issuer:
     """The new document of each number whose document or unpaid state the change alters, and how it does.
 
     Documents are composed only for the numbers that the change can reach: its own, those of its clients, and
-    those whose payment it brings.
+    those whose payment it brings. Their old and new rows meet first, so that no text is shuffled or sorted.
     """
     new_books = after(books, changes)
-    was_unpaid = _unpaid_numbers(books, signs.where("before"), as_of).withColumn("was_unpaid", F.lit(True))
-    is_unpaid = _unpaid_numbers(new_books, signs, as_of).withColumn("is_unpaid", F.lit(True))
-    unpaid = staged(was_unpaid.join(is_unpaid, "invoice_no", "full"))
+    unpaid = staged(_unpaid_numbers(books["invoices"], changes["invoices"], signs, as_of))
 
     clients = changes["client_register"].select("client_key").union(changes["client_history"].select("client_key"))
-    of_clients = lookup(books["invoices"], clients.distinct(), "client_key", "left_semi").select("invoice_no")
-    flipped = unpaid.where(F.isnull("was_unpaid") | F.isnull("is_unpaid")).select("invoice_no")
+    of_clients = lookup(books["invoices"], staged(clients.distinct()), "client_key", "left_semi").select("invoice_no")
+    flipped = unpaid.where(F.col("was_unpaid") != F.col("is_unpaid")).select("invoice_no")
     reached = staged(ledger.distinct_numbers(changes["invoices"].select("invoice_no").union(of_clients).union(flipped)))
+    repeats = ledger.repeated_in_ledger(*_ledger_tables(new_books, reached))
 
-    old_ledger, new_ledger = (_ledger_tables(tables, reached) for tables in (books, new_books))
-    text = F.struct("document_name", "body")
-    old_texts = documents.invoice_documents(*old_ledger, issuer).select("invoice_no", text.alias("old"))
-    document_change = F.when(F.isnull("old"), "new").when(F.col("old") != text, "changed").otherwise("same")
-    affected = (
-        documents.invoice_documents(*new_ledger, issuer)
-        .join(old_texts, "invoice_no", "left")
+    flags = ["was_unpaid", "is_unpaid", "number_repeated"]
+    versions = (
+        reached.join(_printed_rows(books["invoices"], "old"), "invoice_no", "left")
+        .join(_printed_rows(changes["invoices"], "new"), "invoice_no", "left")
         .join(unpaid, "invoice_no", "left")
-        .fillna(False, ["was_unpaid", "is_unpaid"])
+        .join(repeats.select("invoice_no", F.lit(True).alias("number_repeated")), "invoice_no", "left")
+        .fillna(False, flags)
+    )
+    document_change = F.when(F.isnull("old"), "new").when(F.col("old") != F.col("new"), "changed").otherwise("same")
+    return (
+        documents.compose_versions(_with_clients(versions, books, new_books), issuer)
         .withColumn("document_change", document_change)
         .where((F.col("document_change") != "same") | (F.col("was_unpaid") != F.col("is_unpaid")))
-        .select("invoice_no", "document_change", "issue_year", "document_name", "body", "was_unpaid", "is_unpaid")
+        .select("invoice_no", "document_change", "issue_year", "new.document_name", "new.body", *flags)
     )
-    return flag_matches(affected, ledger.repeated_in_ledger(*new_ledger), "invoice_no", "number_repeated")
+
+
+def _printed_rows(invoices: DataFrame, name: str) -> DataFrame:
+    values = INVOICE_FIELDS[1:]
+    return ledger.one_row_per_number(invoices, *values).select("invoice_no", F.struct(*values).alias(name))
+
+
+def _with_clients(versions: DataFrame, books: Tables, new_books: Tables) -> DataFrame:
+    """Complete the `old` and the `new` row with their client's profile. Without a new row, the old one stays."""
+    old, new, rows = F.col("old"), F.coalesce("new", "old"), versions
+    profile = (*CLIENT_DETAILS, "started_on")
+    for name, invoice, tables in (("old_client", old, books), ("new_client", new, new_books)):
+        keyed = rows.withColumn("client_key", invoice["client_key"])
+        joined = ledger.with_client_profile(keyed, tables["client_register"], tables["client_history"])
+        rows = joined.select(*rows.columns, F.struct(*profile).alias(name))
+
+    def completed(invoice: Column, client: str) -> Column:
+        values = (invoice[name].alias(name) for name in INVOICE_FIELDS[1:])
+        return F.when(invoice.isNotNull(), F.struct(*values, *(F.col(client)[name].alias(name) for name in profile)))
+
+    both = {"old": completed(old, "old_client"), "new": completed(new, "new_client")}
+    return rows.withColumns(both).select(*versions.columns)
 
 
 def _register_change(register: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -102,8 +128,29 @@ def _register_change(register: DataFrame, delivered: DataFrame) -> DataFrame:
     return delivered.unionByName(firsts.join(delivered, "client_key", "left_anti"))
 
 
-def _unpaid_numbers(books: Tables, signs: DataFrame, as_of: date) -> DataFrame:
-    return receivables.exclude_numbers(ledger.distinct_numbers(receivables.overdue(books["invoices"], as_of)), signs)
+def _unpaid_numbers(book: DataFrame, delivered: DataFrame, signs: DataFrame, as_of: date) -> DataFrame:
+    """The numbers that are unpaid before or after the change, as `was_unpaid` and `is_unpaid`, in one shuffle."""
+    facts = {
+        "was_overdue": receivables.overdue(book, as_of),
+        "replaced": delivered,
+        "comes_overdue": receivables.overdue(delivered, as_of),
+        "was_paid": signs.where("before"),
+        "gets_paid": signs.where(~F.col("before")),
+    }
+    tagged = (rows.select("invoice_no", F.lit(1 << at).alias("fact")) for at, rows in enumerate(facts.values()))
+    is_overdue = F.when(F.col("replaced"), F.col("comes_overdue")).otherwise(F.col("was_overdue"))
+    return (
+        ledger.having_number(reduce(DataFrame.union, tagged))
+        .groupBy("invoice_no")
+        .agg(F.bit_or("fact").alias("facts"))
+        .withColumns({name: F.getbit("facts", F.lit(at)) == 1 for at, name in enumerate(facts)})
+        .select(
+            "invoice_no",
+            (F.col("was_overdue") & ~F.col("was_paid")).alias("was_unpaid"),
+            (is_overdue & ~F.col("was_paid") & ~F.col("gets_paid")).alias("is_unpaid"),
+        )
+        .where("was_unpaid OR is_unpaid")
+    )
 
 
 def _ledger_tables(books: Tables, numbers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -3,11 +3,14 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallybook.operators.impact import CHANGED_TABLES
 from tallybook.plans import documents, receivables
 from tallybook.plans.upkeep import apply_inbox_run
+from tallybook.session import configured
 from tallybook.sources.books import Books
 from tallybook.sources.filesystem import FileSystem
 from tallybook.sources.tables import Outputs
@@ -81,6 +84,23 @@ def test_a_run_into_another_folder_leaves_whole_books_there(spark, books, inbox_
     assert Books(spark, books).invoices.count() == 7
 
 
+def test_a_run_shuffles_no_document_text_and_stores_compact_files(spark, books, inbox_dir, output_dir, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note(writer, path, **how):
+        plans[path.rpartition("/")[2]] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, **how)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "999"}):
+        assert affected(apply_inbox_run(spark, books, output_dir, inbox_dir)) == AFFECTED
+
+    last_stage, earlier_stages = plans["affected"].split("Exchange hashpartitioning", 1)
+    assert "DODAVATEL" in last_stage and "DODAVATEL" not in earlier_stages
+    files = map(pq.read_metadata, Path(output_dir).rglob("part-*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_a_run_that_is_stopped_again_and_again_ends_as_an_unbroken_one(spark, books, inbox_dir, monkeypatch):
     documents.invoice_documents(spark, books, books)
     create_text = FileSystem.create_text
