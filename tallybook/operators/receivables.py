@@ -15,9 +15,10 @@ from tallybook.operators import ledger
 from tallybook.operators.mentions import mentions, number_ranges
 from tallybook.operators.ordered import numbered
 from tallybook.operators.relational import flag_matches, in_runs, lookup, repeated, unrolled, where_present
-from tallybook.session import checkpointed
+from tallybook.session import checkpointed, staged, tasks_for
 
 REMINDER_PAGE_SIZE = 25
+EVIDENCE_ROWS_PER_TASK = 400_000
 UNPAID_COLUMNS = ("issued_on", "client_key", "amount", "invoice_no")
 
 
@@ -113,22 +114,36 @@ def payment_reminders(unpaid: DataFrame, clients: DataFrame, page_size: int = RE
 
 
 def payment_evidence(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Where each number occurs in the statements. A match only inside longer numbers is `doubtful`."""
-    found = (
-        mentions(lines, number_ranges(invoices))
-        .groupBy("invoice_no", "received_at", "file_name", "line_no")
+    """Where each number occurs in the statements. A match only inside longer numbers is `doubtful`.
+
+    Mentions take far more memory than the stored bytes by which Spark sizes its tasks, so they are counted and dealt
+    out by rows. They are summed in parts first, which spreads a number that many lines mention.
+    """
+    place = ("received_at", "file_name", "line_no")
+    found = staged(mentions(lines, number_ranges(invoices)).select("invoice_no", *place, "whole"))
+    tasks = tasks_for(lines.sparkSession, found.count() + invoices.count(), EVIDENCE_ROWS_PER_TASK)
+    parts = (
+        found.withColumn("part", F.pmod(F.xxhash64("file_name", F.shiftright("line_no", 10)), F.lit(tasks)))
+        .repartition(tasks, "invoice_no", "part")
+        .groupBy("invoice_no", "part", *place)
         .agg(F.max("whole").alias("whole"))
-        .groupBy("invoice_no")
-        .agg(
-            F.count("*").alias("matching_lines"),
-            F.count_if("whole").alias("whole_lines"),
-            F.min(F.struct("received_at", "file_name", "line_no")).alias("first"),
-        )
+        .groupBy("invoice_no", "part")
+        .agg(F.count("*").alias("lines"), F.count_if("whole").alias("whole"), F.min(F.struct(*place)).alias("first"))
     )
+    numbers = ledger.distinct_numbers(invoices).withColumn("invoiced", F.lit(True))
     verdict = F.when(F.col("whole_lines") > 0, "found").when(F.col("matching_lines") > 0, "doubtful")
     return (
-        ledger.distinct_numbers(invoices)
-        .join(found, "invoice_no", "left")
+        parts.drop("part")
+        .unionByName(numbers, allowMissingColumns=True)
+        .repartition(tasks, "invoice_no")
+        .groupBy("invoice_no")
+        .agg(
+            F.sum("lines").alias("matching_lines"),
+            F.sum("whole").alias("whole_lines"),
+            F.min("first").alias("first"),
+            F.max("invoiced").alias("invoiced"),
+        )
+        .where("invoiced")
         .select(
             "invoice_no",
             F.coalesce("matching_lines", F.lit(0)).alias("matching_lines"),

@@ -1,11 +1,13 @@
 """The indexed searches find exactly what comparing everything with everything does."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallybook.operators import matching, receivables
 from tests.support import frame, tuples
@@ -31,6 +33,22 @@ def test_a_number_at_the_end_of_a_huge_run_of_digits_is_found(spark):
     assert tuples(receivables.payment_evidence(invoices, lines), "verdict") == [("doubtful",)]
 
 
+def test_evidence_is_exact_and_takes_more_tasks_as_the_mentions_grow(spark, monkeypatch):
+    monkeypatch.setattr(receivables, "EVIDENCE_ROWS_PER_TASK", 400)
+    numbers = [*range(5000, 8000), 9001, 9002]
+    invoices = frame(spark, "invoices", [{"invoice_no": number} for number in (*numbers, 5000, None)])
+    texts = (f"VS:{number} 3{number} 39001" for number in range(5000, 8000))
+    rows = [{"file_name": "a", "line_no": at, "line": text} for at, text in enumerate(texts, 1)]
+
+    evidence = receivables.payment_evidence(invoices, frame(spark, "statement_lines", rows))
+    found = tuples(evidence.withColumn("task", F.spark_partition_id()))
+
+    paid = [(number, 1, 1, "a", number - 4999, "found") for number in range(5000, 8000)]
+    others = [(9001, 3000, 0, "a", 1, "doubtful"), (9002, 0, 0, None, None, "none")]
+    assert sorted(row[:-1] for row in found) == paid + others
+    assert max(Counter(row[-1] for row in found).values()) <= 200
+
+
 def mutated_names(chance: random.Random) -> list[str]:
     """Families of names a few edits apart, with lengths on both sides of the switch to single trigrams."""
     names = []
