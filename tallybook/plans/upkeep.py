@@ -26,6 +26,10 @@ _READ_BY_A_RUN = (*CHANGED_TABLES, "issuer_profile")
 # A run stores whole books, and each document twice. Such text shrinks much further than by Spark's default codec.
 _COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
+# Documents are stored by year. With a file open for each year, a task passes their texts on instead of sorting them,
+# which takes many times their stored size. Only a task that meets this many years sorts the rest of its rows.
+_OPEN_YEARS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def current_book(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the invoice book as every job now reads it: where each row comes from, and whether its number repeats.
@@ -62,7 +66,7 @@ def apply_inbox_run(
     books, outputs = Books(spark, input_dir), Outputs(spark, output_dir)
     books.check(_READ_BY_A_RUN)
     delivery = Delivery(open_inbox(spark, inbox_dir or input_dir, spreadsheets=spreadsheets), outputs)
-    with configured(spark, _COMPACT_FILES):
+    with configured(spark, _COMPACT_FILES | _OPEN_YEARS):
         record = _run(books, delivery, outputs, as_of)
     return spark.read.parquet(f"{record}/affected").drop("issue_year")
 

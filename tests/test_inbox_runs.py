@@ -101,6 +101,44 @@ def test_a_run_shuffles_no_document_text_and_stores_compact_files(spark, books,
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
 
 
+def test_a_run_sorts_neither_documents_nor_their_rows_by_year(spark, books, inbox_dir, output_dir, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note(writer, path, **how):
+        write(writer, path, **how)
+        if path.endswith("/affected"):
+            plans["affected"] = writer._df._jdf.queryExecution().executedPlan().toString()
+        if "/invoice_documents/" in path:
+            # A writer's own sort shows only in the plan of the write.
+            spark.read.parquet(path).createOrReplaceTempView("stored")
+            writer._df.createOrReplaceTempView("issued")
+            plans["documents"] = spark.sql("EXPLAIN INSERT INTO stored BY NAME SELECT * FROM issued").first().plan
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note)
+    assert affected(apply_inbox_run(spark, books, output_dir, inbox_dir)) == AFFECTED
+    assert "WriteFiles" in plans["documents"] and "Sort" not in plans["documents"]
+    assert "Sort [issue_year" not in plans["affected"]
+
+
+def test_documents_of_any_number_of_years_or_of_none_are_stored_once(spark, tmp_path, output_dir):
+    dated = [(number, "alfa", f"{1950 + number % 50}-05-01") for number in range(100)]
+    odd = [(100, "alfa", None), (100, "alfa", "2024-05-01"), (None, "alfa", "2024-05-01"), (101, None, None)]
+    delivered = {"clients": "odběratel,sídlo\nalfa,Cheb\n", "invoices": "číslo,částka\n102,10\n"}
+    books = write_books(
+        tmp_path,
+        invoices=records("invoice_no client_key issued_on", *dated, *odd),
+        client_register=[],
+        statement_lines=[],
+        issuer_profile=[ISSUER],
+        inbox_files=[{"file_name": kind, "file_kind": kind, "file_text": text} for kind, text in delivered.items()],
+    )
+    report = apply_inbox_run(spark, books, output_dir)
+    stored = Outputs(spark, output_dir).documents().read()
+    years = [(number, 1950 + number % 50) for number in range(100)]
+    assert bag(stored, "invoice_no", "issue_year") == Counter([*years, (100, None), (102, None)])
+    assert bag(stored.drop("issue_year")) == bag(report, "invoice_no", "document_name", "body")
+
+
 def test_a_run_that_is_stopped_again_and_again_ends_as_an_unbroken_one(spark, books, inbox_dir, monkeypatch):
     documents.invoice_documents(spark, books, books)
     create_text = FileSystem.create_text
