keep_books_current: stop rereading the book for facts already known

Symptom: A repair and a merge read the whole book again to learn little, and every reader joined newly entered rows with a list of themselves.
Evidence: Of 16.8 million rows read for 1.2 million invoices, 1.1 million copied unchanged row hashes, 1.1 million looked for the last position and 0.9 million listed the numbers in use.
Fix: Hashes of added files are stored beside the earlier ones, the position search skips files without delivered rows, used numbers come from the pass that finds clashes, and added rows need no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1351 -> 882 s, shuffle 3.81 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 5.03 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 4014 -> 2820 s, shuffle 28.90 -> 27.01 GB, spill 0.00 -> 0.00 GB, read 32.55 -> 31.20 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 1249 -> 903 s, shuffle 3.72 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 4.96 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 321 -> 321 MB.

@@ -62,16 +62,21 @@ def new_numbers(invoices: DataFrame, paid: DataFrame, first_number: int) -> Data
     Oldest first, they take the numbers from `first_number` up that are neither in the book nor on the paid list.
     """
     same_invoice = ["invoice_no", "client_key", "issued_on"]
-    printed = ledger.one_row_per_number(invoices, "client_key", "issued_on")
+    numberless, is_shared = F.isnull("invoice_no"), F.col("entries") > 1
+    # One pass finds both the numbers that can clash and those that are in the way of new ones.
+    printed = ledger.one_row_per_number(invoices, "client_key", "issued_on", entries=F.count("*"))
+    claimed = staged(printed.where(is_shared | (F.col("invoice_no") >= first_number)))
+    shared = claimed.where(is_shared).select("invoice_no", F.struct(*same_invoice).alias("printed"))
     moved = staged(
-        lookup(invoices.select("row_id", *same_invoice, "amount"), printed, same_invoice, "left_anti").withColumn(
-            "invoice", F.struct(*same_invoice, F.when(F.isnull("invoice_no"), F.col("row_id")).alias("own_row"))
-        )
+        lookup(invoices.select("row_id", *same_invoice, "amount"), shared, "invoice_no")
+        .where(numberless | (F.struct(*same_invoice) != F.col("printed")))
+        .drop("printed")
+        .withColumn("invoice", F.struct(*same_invoice, F.when(numberless, F.col("row_id")).alias("own_row")))
     )
     undated = F.isnull("issued_on").alias("undated")
     waiting = moved.groupBy("invoice", undated, "issued_on").agg(F.min("row_id").alias("row_id"))
     turns = staged(numbered(waiting, "turn", order=["undated", "issued_on", "row_id"]).select("invoice", "turn"))
-    used = invoices.select("invoice_no").union(paid.select("invoice_no"))
+    used = claimed.select("invoice_no").union(paid.select("invoice_no"))
     return lookup(moved, _with_unused_number(turns, used, first_number), "invoice").select(
         "row_id", F.col("invoice_no").alias("old_no"), "new_no", "client_key", "issued_on", "amount"
     )

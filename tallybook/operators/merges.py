@@ -106,7 +106,9 @@ def _placed(changes: DataFrame, table: DataFrame, key: str, position: str) -> Da
 
 
 def _after_all_rows(rows: DataFrame, table: DataFrame, position: str, order: Sequence[str]) -> DataFrame:
-    last_position = max(table.agg(F.max(position)).first()[0] or 0, DELIVERED_POSITIONS)
+    # The filter reaches the scan, which then skips all the files that hold no position this high.
+    delivered = table.where(F.col(position) > DELIVERED_POSITIONS)
+    last_position = delivered.agg(F.max(position)).first()[0] or DELIVERED_POSITIONS
     return numbered(rows, position, order).withColumn(position, F.col(position) + last_position)
 
 

@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators.relational import where_present
 from tallybook.schemas import TABLES
 from tallybook.session import staged
 from tallybook.sources.filesystem import FileSystem
@@ -28,6 +29,9 @@ REVISED_BY = {"invoices": ["invoice_no"], "client_register": ["client_key"], "cl
 # The `origin` of a row that no job has changed.
 ENTERED = "entered"
 
+# A basis lies in at most this many folders under `basis/`. The table's last write names them, and all are needed.
+MAX_BASIS_PARTS = 16
+
 
 class ConflictingEdits(ValueError):
     """Rows were changed both by hand and by a job."""
@@ -51,7 +55,7 @@ class WorkingCopy:
         self.table = table
         self._source = source
         self._name, self._columns, self._position = name, TABLES[name].names, TABLES[name].names[0]
-        self._basis_files, self._basis_rows = frozenset(), None
+        self._basis_parts, self._basis_files, self._basis_rows = [], frozenset(), None
         self._additions: DataFrame | None = None
         self.is_stored = table.exists()
         if not self.is_stored:
@@ -87,7 +91,8 @@ class WorkingCopy:
     def _apply_hand_changes(self) -> None:
         position, before, now = self._position, F.col("row_hash"), F.col("now")
         entered = self._of_files(self._source.rows, self._source.files - self._basis_files)
-        known = self._of_files(self._basis_rows, self._basis_files - self._source.files).drop("file")
+        gone = self._basis_files - self._source.files
+        known = self._of_files(self._basis_rows, gone).drop("file")
         compared = entered.select(position, self._row_hash().alias("now")).join(known, position, "full")
         changes = staged(compared.where(~before.eqNullSafe(now)))
 
@@ -103,29 +108,42 @@ class WorkingCopy:
                 f"stored in {self.table.path}. Put them back as they were, and deliver the change as a correction."
             )
 
-        changed = entered.drop("file").join(changes, position, "left_semi")
+        # If files were only added, all their rows are changes, and no reader needs a join to pick them out.
+        changed = where_present(entered.drop("file"), position)
+        if gone:
+            changed = changed.join(changes, position, "left_semi")
         kept = self.rows.join(changes, position, "left_anti") if displaced else self.rows
         self.rows, self.is_stored, self._additions = kept.unionByName(changed), False, None if displaced else changed
 
     def _read_basis(self) -> None:
         """A table that was stored without a basis, as by an import, has taken in none of the hand-kept rows."""
-        spark, name = self.rows.sparkSession, self.table.last_detail("basis")
+        spark, names = self.rows.sparkSession, self.table.last_detail("basis")
         self._basis_rows = self._hashed(self._source.rows).limit(0)
-        if name:
-            folder = f"{self.table.path}/basis/{name}"
+        if names:
+            self._basis_parts = names.split(",")
+            *earlier, folder = map(self._basis_folder, self._basis_parts)
             self._basis_files = frozenset(json.loads(FileSystem(spark, folder).read_text(f"{folder}/_files.json")))
-            self._basis_rows = spark.read.schema(self._basis_rows.schema).parquet(folder)
+            self._basis_rows = spark.read.schema(self._basis_rows.schema).parquet(*earlier, folder)
 
     def _write_basis(self) -> None:
-        """Only the files that are new are hashed. The basis counts once the table's next write names it."""
+        """Only the files that are new are hashed. The basis counts once the table's next write names it.
+
+        Their hashes become one more part of it. The earlier parts are read, and folded into that one, only if
+        a file is gone or the parts are too many.
+        """
         rows = self._hashed(self._of_files(self._source.rows, self._source.files - self._basis_files))
-        if self._basis_rows is not None:
+        parts = [*self._basis_parts, uuid.uuid4().hex]
+        if self._basis_files - self._source.files or len(parts) > MAX_BASIS_PARTS:
             rows = rows.union(self._of_files(self._basis_rows, self._source.files & self._basis_files))
-        self.table.basis = uuid.uuid4().hex
-        folder = f"{self.table.path}/basis/{self.table.basis}"
+            parts = parts[-1:]
+        self.table.basis = ",".join(parts)
+        folder = self._basis_folder(parts[-1])
         rows.write.parquet(folder)
         FileSystem(rows.sparkSession, folder).create_text(f"{folder}/_files.json", json.dumps([*self._source.files]))
 
+    def _basis_folder(self, part: str) -> str:
+        return f"{self.table.path}/basis/{part}"
+
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.select("file", self._position, self._row_hash().alias("row_hash"))
 
